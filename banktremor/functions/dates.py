@@ -1,5 +1,7 @@
 """Publication times in UTC, whatever the session's time zone is."""
 
+from typing import Literal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +36,14 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
+def to_period(day: Column | str, grain: Literal["year", "quarter", "month", "day"]) -> Column:
+    """A date's period as a running number, so that ranges, lags and distances work at any grain."""
+    if grain == "day":
+        return F.unix_date(day)
+    months = {"year": 12, "quarter": 3, "month": 1}[grain]
+    return F.floor((F.year(day) * 12 + F.month(day) - 1) / months).cast("int")
+
+
 def delayed_beyond(sent: Column | str, received: Column | str, hours: int) -> Column:
     """Whether strictly more than ``hours`` passed between the two instants."""
     return F.unix_micros(received) - F.unix_micros(sent) > hours * _MICROS_PER_HOUR

@@ -156,6 +156,26 @@ def fit_text_classifier(
     return SentimentModel(classes, stop_words, terms, idf, coefficients - coefficients.mean(axis=0))
 
 
+def validate_text_classifier(labeled: DataFrame, stop_words: Sequence[str], test_share: float = 0.2) -> DataFrame:
+    """Train on most sentences, and give ``precision`` and ``recall`` per class on the rest.
+
+    A hash of the text decides its side, so that no copy of a test sentence is trained on.
+    """
+    is_test = F.hash(F.lower("text")) / 2**32 + 0.5 < test_share
+    model = fit_text_classifier(labeled.where(~is_test), stop_words)
+    scored = model.score(usable_sentences(labeled.where(is_test)), "text")
+    guesses = [F.struct(F.col(column).alias("p"), F.lit(name).alias("label")) for name, column in PROBABILITY_COLUMNS.items()]
+    cells = scored.groupBy(F.col("label").alias("actual"), F.greatest(*guesses)["label"].alias("guess")).count()
+    label, actual, guess = F.col("label"), F.col("actual"), F.col("guess")
+    counts = {"n_test": actual == label, "n_predicted": guess == label, "n_correct": actual == guess}
+    return (
+        cells.withColumn("label", F.explode(F.array_distinct(F.array(actual, guess))))
+        .groupBy("label")
+        .agg(*[F.sum(F.col("count") * counted.cast("int")).alias(name) for name, counted in counts.items()])
+        .withColumns({"precision": F.try_divide("n_correct", "n_predicted"), "recall": F.try_divide("n_correct", "n_test")})
+    )
+
+
 def _block_sums(coefficients: np.ndarray, block: tuple) -> tuple:
     """A block's loss and gradient, and its terms' first two moments weighted by each document's curvature."""
     truth, vectors = block[0], _Vectors(*block[1])

@@ -63,6 +63,19 @@ def global_moran(units: DataFrame, borders: DataFrame, value: str, period: str =
     )
 
 
+def neighbor_spillover(units: DataFrame, borders: DataFrame) -> DataFrame:
+    """The rate of ``bad_year_f1`` by a unit's own ``bad_year`` and by how many of its neighbours had one."""
+    units = materialize(units.select("geoid", "year", F.col("bad_year").alias("z"), "bad_year_f1"))
+    part = F.try_divide("neighbor_total", "n_neighbors")
+    exposure = F.when(part == 0, "none").when(part <= 0.5, "some").when(part > 0.5, "most").otherwise("isolated")
+    return (
+        _with_neighbors(units, borders, ["year"])
+        .dropna(subset="bad_year_f1")
+        .groupBy(F.col("z").alias("bad_year"), exposure.alias("bad_neighbors"))
+        .agg(F.count("*").alias("n_observations"), F.avg("bad_year_f1").alias("next_bad_rate"))
+    )
+
+
 def local_moran(units: DataFrame, borders: DataFrame, value: str) -> DataFrame:
     """Each unit's standard score, its neighbours' mean score, and the ``quadrant``, where 'HH' is a hot spot."""
     units = materialize(units.select("geoid", value))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from banktremor.functions.dates import to_period
 from banktremor.functions.numbers import parse_year, safe_ratio
 from banktremor.functions.strings import clean_name, trimmed
 from banktremor.operators.cleaning import drop_incomplete, latest_rows
-from banktremor.operators.joins import lookup
+from banktremor.operators.joins import attach_by_period, lookup
 from banktremor.operators.panel import BANK_QUARTER, label_panel
 
 REPORT_KEY = ("cert", "repdte")
@@ -63,3 +64,29 @@ def failure_events(failures: DataFrame, boundaries: DataFrame) -> DataFrame:
     )
     areas = boundaries.select("stusps", trimmed("name").alias("stname"))
     return lookup(areas, events, ["stusps"], "inner").select("stname", "year")
+
+
+def reconcile_totals(rolled_up: DataFrame, reported: DataFrame) -> DataFrame:
+    """Set each area-year's totals from the filings against the reported ones, in the years that have filings.
+
+    ``source`` tells which of the two has the area-year, and each ``_gap`` is relative to the reported figure.
+    """
+    measures = ("asset", "netinc")
+    filed = rolled_up.select("stname", "year", "n_reports", *[F.col(name).alias(f"filed_{name}") for name in measures])
+    stated = reported.select("stname", "year", *[F.col(name).alias(f"reported_{name}") for name in measures])
+    stated = attach_by_period(stated, filed.select("year").distinct(), "year", "inner")
+    source = F.when(F.isnull("n_reports"), "reported").when(F.isnull("reported_asset"), "filed").otherwise("both")
+    columns = []
+    for name in measures:
+        ours, theirs = F.col(f"filed_{name}"), F.col(f"reported_{name}")
+        columns += [ours, theirs, safe_ratio(ours - theirs, F.abs(theirs)).alias(f"{name}_gap")]
+    return filed.join(stated, ["stname", "year"], "full").select("stname", "year", source.alias("source"), *columns)
+
+
+def with_quarters_to_failure(panel: DataFrame, failures: DataFrame) -> DataFrame:
+    """Add ``quarters_ahead``, from each report's quarter to that of the bank's first failure; null if none."""
+    month_day_year = F.regexp_extract(trimmed("faildate"), r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z", 0)
+    day = F.regexp_replace(month_day_year, r"(.+)/(.+)/(.+)", "$3-$1-$2").try_cast("date")
+    failed = failures.where(F.col("restype") == "FAILURE").groupBy("cert").agg(F.min(day).alias("failed_on"))
+    ahead = to_period("failed_on", "quarter") - to_period("repdte", "quarter")
+    return panel.join(failed, "cert", "left").withColumn("quarters_ahead", ahead).drop("failed_on")

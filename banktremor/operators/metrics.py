@@ -93,3 +93,13 @@ def regression_metrics(rows: DataFrame, target: str, prediction: str, by: Sequen
             r_squared(actual, predicted).alias("r2"),
         )
     )
+
+
+def calibration_table(rows: DataFrame, label: str, probability: str, bands: int) -> DataFrame:
+    """The mean forecast against the observed rate in each occupied band of probabilities of equal width."""
+    band = F.least(F.floor(F.col(probability) * bands), F.lit(bands - 1)).cast("int")
+    return (
+        rows.dropna(subset=[label, probability])
+        .groupBy((band + 1).alias("band_no"), (band / bands).alias("p_from"), ((band + 1) / bands).alias("p_to"))
+        .agg(F.count("*").alias("n_rows"), F.avg(probability).alias("mean_forecast"), F.avg(label).alias("observed_rate"))
+    )

@@ -36,10 +36,13 @@ class PanelSpec:
         """One entity's rows in order of time."""
         return Window.partitionBy(self.entity).orderBy(self.period)
 
-    def previous(self, name: str) -> Column:
-        """A column's value in the previous period."""
-        value = F.lag(name).over(self.history)
-        return F.when(self.gap() == 0, value) if self.calendar_strict else value
+    def previous(self, name: str, n: int = 1) -> Column:
+        """A column's value ``n`` periods earlier."""
+        return self.shifted(name, -n) if self.calendar_strict else F.lag(name, n).over(self.history)
+
+    def shifted(self, name: str, periods: int) -> Column:
+        """A column's value exactly that many integer periods later; null if that period has no row."""
+        return F.first(name).over(self.history.rangeBetween(periods, periods))
 
     def gap(self) -> Column:
         """The number of integer periods missing before this row; null on the entity's first row."""
@@ -50,9 +53,9 @@ AREA_YEAR = PanelSpec("stname", "year", "bad_year")
 BANK_QUARTER = PanelSpec("cert", "repdte", "bad_quarter")
 
 
-def panel_lag(panel: DataFrame, names: Sequence[str], spec: PanelSpec = AREA_YEAR) -> DataFrame:
-    """Add ``<name>_l1``, the previous value of each named column."""
-    return panel.withColumns({f"{name}_l1": spec.previous(name) for name in names})
+def panel_lag(panel: DataFrame, names: Sequence[str], spec: PanelSpec = AREA_YEAR, n: int = 1) -> DataFrame:
+    """Add ``<name>_l<n>``, the value of each named column ``n`` periods earlier."""
+    return panel.withColumns({f"{name}_l{n}": spec.previous(name, n) for name in names})
 
 
 def panel_diff(panel: DataFrame, names: Sequence[str], spec: PanelSpec = AREA_YEAR) -> DataFrame:
@@ -125,10 +128,4 @@ def with_leads(
     panel: DataFrame, names: Sequence[str], horizons: Sequence[int], spec: PanelSpec = AREA_YEAR
 ) -> DataFrame:
     """Add ``<name>_f<h>``, the value exactly ``h`` integer periods on. A later period never stands in."""
-    return panel.withColumns(
-        {
-            f"{name}_f{horizon}": F.first(name).over(spec.history.rangeBetween(horizon, horizon))
-            for horizon in horizons
-            for name in names
-        }
-    )
+    return panel.withColumns({f"{name}_f{h}": spec.shifted(name, h) for h in horizons for name in names})

@@ -4,16 +4,20 @@ from banktremor.plans.banks.filings import (
     approx_feature_quantiles,
     approx_indicator_auc,
     area_rollup_from_filings,
+    bank_failure_backtest,
     bank_quarter_panel,
     bank_stress_scores,
     bank_watchlist_by_area,
+    filings_reconciliation,
     filings_upsert,
 )
 from banktremor.plans.forecast.next_year import (
     boosted_stress_model,
     crossed_feature_model,
+    forecast_calibration,
     next_year_stress_forecast,
     permutation_importance,
+    wide_deep_stress_model,
 )
 from banktremor.plans.forecast.signals import (
     failure_event_window,
@@ -44,6 +48,7 @@ from banktremor.plans.geography.concentration import (
     global_moran_by_year,
     local_moran_hot_spots,
     local_moran_significance,
+    neighbor_stress_spillover,
 )
 from banktremor.plans.geography.maps import (
     area_adjacency,
@@ -67,6 +72,7 @@ from banktremor.plans.news.sentiment import (
     news_sentiment_index,
     sector_sentiment_heatmap,
     sentiment_model_training,
+    sentiment_model_validation,
     stock_quarter_sentiment_index,
 )
 from banktremor.plans.news.text import headline_tfidf, sentence_terms, sentence_tfidf, term_vocabulary
@@ -108,6 +114,7 @@ __all__ = [
     "bad_year_clusters",
     "bad_year_probability",
     "bad_year_share_map",
+    "bank_failure_backtest",
     "bank_quarter_panel",
     "bank_stress_scores",
     "bank_watchlist_by_area",
@@ -124,7 +131,9 @@ __all__ = [
     "early_positive_areas",
     "failure_event_window",
     "feature_statistics",
+    "filings_reconciliation",
     "filings_upsert",
+    "forecast_calibration",
     "forecast_feature_table",
     "fundamentals_clean",
     "fundamentals_rejects",
@@ -145,6 +154,7 @@ __all__ = [
     "monitoring_policy_comparison",
     "most_hurt_areas",
     "naive_severity_r2",
+    "neighbor_stress_spillover",
     "nested_model_gain",
     "news_sentiment_index",
     "next_year_stress_forecast",
@@ -164,6 +174,7 @@ __all__ = [
     "sentence_tfidf",
     "sentiment_index_trend",
     "sentiment_model_training",
+    "sentiment_model_validation",
     "sentiment_outcome_points",
     "sentiment_sensitivity_report",
     "severity_regression",
@@ -175,4 +186,5 @@ __all__ = [
     "term_vocabulary",
     "volatility_signal_comparison",
     "walk_forward_evaluation",
+    "wide_deep_stress_model",
 ]

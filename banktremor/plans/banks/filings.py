@@ -1,16 +1,27 @@
 """Keeping each bank's current reports, and applying the panel's methods to single banks and quarters."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from banktremor.models.features import BANK_FEATURES
 from banktremor.models.stress import SAME_QUARTER, two_stage_score
-from banktremor.operators.banks import REPORT_KEY, REPORT_RECENCY, bank_panel, headquarters, rollup_to_region
-from banktremor.operators.metrics import sketch_roc_auc
+from banktremor.operators.banks import (
+    REPORT_KEY,
+    REPORT_RECENCY,
+    bank_panel,
+    headquarters,
+    reconcile_totals,
+    rollup_to_region,
+    with_quarters_to_failure,
+)
+from banktremor.operators.metrics import classification_metrics, sketch_roc_auc
 from banktremor.operators.monitoring import RULE_POLICIES, watchlist
 from banktremor.operators.panel import BANK_QUARTER
 from banktremor.operators.quantiles import sketch_quantiles
 from banktremor.operators.reshaping import arrival_batches, unpivot_metrics
+from banktremor.plans.fundamentals.panel import fundamentals_clean
 from banktremor.sources.keyed_table import KeyedTable
 from banktremor.sources.tables import SCHEMAS, read_table
 from banktremor.workspace import materialize, scratch_folder
@@ -37,6 +48,11 @@ def area_rollup_from_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup_to_region(read_table(spark, data_dir, "filings"), read_table(spark, data_dir, "institutions"))
 
 
+def filings_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the two sources of area totals, to see where the filings could stand in for the yearly figures."""
+    return reconcile_totals(materialize(area_rollup_from_filings(spark, data_dir)), fundamentals_clean(spark, data_dir))
+
+
 def bank_quarter_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the panel's features and tail labels for every bank and quarter."""
     return bank_panel(read_table(spark, data_dir, "filings")).select(
@@ -44,12 +60,33 @@ def bank_quarter_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _scored_banks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return two_stage_score(materialize(bank_quarter_panel(spark, data_dir)), BANK_FEATURES, SAME_QUARTER)
+
+
 def bank_stress_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every bank and quarter a two-stage stress score."""
-    scored = two_stage_score(materialize(bank_quarter_panel(spark, data_dir)), BANK_FEATURES, SAME_QUARTER)
+    scored = _scored_banks(spark, data_dir)
     return scored.select(*REPORT_KEY, "bad_quarter", "p_bad_quarter", "sev_hat", "stress_score")
 
 
+def bank_failure_backtest(spark: SparkSession, data_dir: str, horizons: Sequence[int] = (1, 2, 4, 8)) -> DataFrame:
+    """Measure how well the stress score, a decline and a low return single out the banks that fail soon after.
+
+    Reports from the quarter of a failure onwards are left out. The score is never fitted on failures.
+    """
+    scores = _scored_banks(spark, data_dir).dropna(subset="stress_score")
+    reports = with_quarters_to_failure(scores, read_table(spark, data_dir, "failures"))
+    ahead = F.col("quarters_ahead")
+    trials = reports.where(ahead.isNull() | (ahead > 0)).withColumn("horizon", F.explode(F.lit(list(horizons))))
+    trials = trials.withColumn("fails", F.when(ahead <= F.col("horizon"), 1).otherwise(0))
+    signals = {"stress_score": "stress_score", "severity": "severity", "low_roa": -F.col("roa")}
+    values = unpivot_metrics(trials, ["horizon", "fails"], signals, "signal")
+    metrics = classification_metrics(values, "fails", "value", ["signal", "horizon"])
+    counts = [F.col("n_rows").alias("n_reports"), F.col("n_bad").alias("n_before_failure")]
+    return metrics.select("signal", "horizon", *counts, "roc_auc", "average_precision")
+
+
 def bank_watchlist_by_area(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Pick in every area and quarter the banks whose return changed worst in their previous report."""
     panel = bank_quarter_panel(spark, data_dir).select(*REPORT_KEY, "droa_l1", "bad_quarter")

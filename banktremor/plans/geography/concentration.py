@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from banktremor.operators.autocorrelation import global_moran, local_moran, local_significance
+from banktremor.operators.autocorrelation import global_moran, local_moran, local_significance, neighbor_spillover
 from banktremor.operators.clusters import contiguous_clusters
 from banktremor.operators.inference import compare_group_means, compare_with_rest
 from banktremor.operators.maps import attach_to_boundaries
+from banktremor.operators.panel import with_leads
 from banktremor.operators.periods import period_range
 from banktremor.operators.reports import bad_period_share
 from banktremor.plans.fundamentals.panel import REPORT_YEARS, labeled_panel
@@ -53,3 +54,10 @@ def bad_year_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each year's contiguous belts of areas in a bad year."""
     bad_years = labeled_panel(spark, data_dir).where(F.col("bad_year") == 1).select("stname", "year", "severity")
     return contiguous_clusters(_on_map(spark, data_dir, bad_years), area_adjacency(spark, data_dir), "severity")
+
+
+def neighbor_stress_spillover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask whether stress spreads: how often a bad year follows when none, some or most neighbours had one."""
+    labeled = labeled_panel(spark, data_dir).dropna(subset="droa").select("stname", "year", "bad_year")
+    units = _on_map(spark, data_dir, with_leads(labeled, ["bad_year"], [1]))
+    return neighbor_spillover(units, area_adjacency(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from banktremor.functions.strings import has_text
-from banktremor.models.sentiment import SentimentModel, fit_text_classifier
+from banktremor.models.sentiment import SentimentModel, fit_text_classifier, validate_text_classifier
 from banktremor.operators.headlines import dated_headlines, entity_sentiment_index, sector_sentiment, sentiment_index
 from banktremor.plans.news.headlines import regulatory_headlines
 from banktremor.plans.news.text import read_stop_words
@@ -29,6 +29,12 @@ def sentiment_model_training(spark: SparkSession, data_dir: str, outputs: Output
     return SentimentModel.load(outputs).weight_table(spark)
 
 
+def sentiment_model_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per class how well the classifier labels sentences that it was not trained on."""
+    sentences = spread(read_table(spark, data_dir, "labeled_sentences"))
+    return validate_text_classifier(sentences, read_stop_words(spark, data_dir))
+
+
 def _model_and_news(spark: SparkSession, data_dir: str, model: SentimentModel | None) -> list:
     return concurrently(
         spark, lambda: model or train_classifier(spark, data_dir), lambda: regulatory_headlines(spark, data_dir)

@@ -29,11 +29,11 @@ def read_by_header(
 ) -> DataFrame:
     """All columns as text under their lower-cased header names. Files whose headers disagree stop the job."""
     filesystem.require(spark, path, what)
-    options = {**CSV_DIALECT, "header": True, "multiLine": multiline}
-    header = spark.read.options(**options).csv(path).columns
+    options = {**CSV_DIALECT, "multiLine": multiline}
+    header = [name or "" for name in spark.read.options(**options).csv(path).first() or ()]
     schema = StructType([StructField(name, StringType()) for name in header])
-    rows = spark.read.schema(schema).options(**options, enforceSchema=False).csv(path)
-    rows = rows.toDF(*[name.strip().lower() for name in header])
+    rows = spark.read.schema(schema).options(**options).csv(path, header=True, enforceSchema=False)
+    rows = rows.toDF(*[name.strip().lower() or "unnamed" for name in header])
     require_columns(rows, required, what)
     return rows
 

@@ -14,6 +14,20 @@ from banktremor.sources.outputs import Outputs
 from banktremor.workspace import concurrently, materialize
 
 
+def _read_numbered_sentences(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    sentences = read_labeled_text(spark, path, multiline=multiline)
+    return sentences.select(F.monotonically_increasing_id().alias("sentence_id"), "*")
+
+
+# How each raw table that comes as files is read, without any cleaning.
+RAW_READERS = {
+    "boundaries": read_boundaries,
+    "fundamentals": read_fundamentals,
+    "headlines": read_headlines,
+    "labeled_sentences": _read_numbered_sentences,
+}
+
+
 def ingest_fundamentals(spark: SparkSession, path: str) -> DataFrame:
     """Every record of bank figures, typed; ``is_complete`` tells whether it can enter the panel."""
     return type_fundamentals(read_fundamentals(spark, path)).withColumn("is_complete", all_present(REQUIRED))

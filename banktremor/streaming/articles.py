@@ -10,6 +10,7 @@ from banktremor.operators.markets import is_valid_price
 from banktremor.operators.mentions import area_mentions, area_phrases
 from banktremor.operators.tone import tone_measures, usable_articles
 from banktremor.sources.keyed_table import KeyedTable
+from banktremor.sources.tables import SCHEMAS
 from banktremor.streaming.jobs import StreamJob
 from banktremor.workspace import materialize
 
@@ -68,7 +69,7 @@ class SectorSlidingTone(StreamJob):
             .groupBy("sector", "window_start")
             .agg(*tone_measures("tone_mean", "tone_dispersion"))
         )
-        set_aside = news.where(too_late).dropDuplicates(identity)
+        set_aside = news.where(too_late).dropDuplicates(identity).drop("news_date")
         return [self.upsert(windows, self._table(), "windows"), self.append(set_aside, "too_late")]
 
     def result(self) -> DataFrame:
@@ -77,7 +78,7 @@ class SectorSlidingTone(StreamJob):
 
     def too_late(self) -> DataFrame:
         """The articles that were set aside."""
-        return self.appended("too_late")
+        return self.appended("too_late", SCHEMAS["articles"])
 
     def _table(self) -> KeyedTable:
         schema = "sector string, window_start date, news_count bigint, tone_mean double, tone_dispersion double"
@@ -112,4 +113,8 @@ class NewsPriceJoin(StreamJob):
 
     def result(self) -> DataFrame:
         """All pairs found so far."""
-        return self.appended("pairs")
+        schema = (
+            "article_id bigint, bar_id bigint, ticker string, news_date date, trade_date date, tone double, "
+            "intraday_return double"
+        )
+        return self.appended("pairs", schema)

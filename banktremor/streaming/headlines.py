@@ -55,4 +55,4 @@ class RegulatoryFeed(StreamJob):
 
     def result(self) -> DataFrame:
         """All headlines delivered so far."""
-        return self.appended("feed")
+        return self.appended("feed", "headline_id bigint, title string, stock string, news_date date, keywords string")

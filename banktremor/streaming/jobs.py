@@ -44,9 +44,9 @@ class StreamJob:
         """Deliver each row exactly once to the subfolder ``name``."""
         return self._start(rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}"), name)
 
-    def appended(self, name: str) -> DataFrame:
+    def appended(self, name: str, schema: str) -> DataFrame:
         """What ``append`` has delivered in finished batches."""
-        return self.spark.read.parquet(f"{self.folder}/{name}")
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
 
     def upsert(self, totals: DataFrame, table: KeyedTable, name: str) -> StreamingQuery:
         """Upsert the groups that each batch changes. They are totals, so a replayed batch does no harm."""

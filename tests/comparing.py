@@ -52,3 +52,16 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The named columns, or all of them, as sorted tuples. Nulls come first."""
     chosen = result.select(*columns) if columns else result
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def ordered(rows: DataFrame | pd.DataFrame, *key: str) -> pd.DataFrame:
+    """The rows in pandas, sorted by a key."""
+    frame = rows.toArrow().to_pandas() if isinstance(rows, DataFrame) else rows
+    return frame.sort_values(list(key)).reset_index(drop=True)
+
+
+def assert_close(actual: DataFrame | pd.DataFrame, expected: pd.DataFrame, key: list[str], rtol=1e-6, atol=1e-10):
+    """The same keys, and in every column of ``expected`` the same values within the tolerance."""
+    got, want = ordered(actual, *key)[list(expected.columns)], ordered(expected, *key)
+    assert len(want) > 0
+    pd.testing.assert_frame_equal(got, want, check_dtype=False, check_exact=False, rtol=rtol, atol=atol)
