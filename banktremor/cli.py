@@ -90,8 +90,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    rows = ingest.RAW_READERS[options.table](spark, options.path, multiline=not options.single_line)
-    Outputs(spark, options.tables, options.overwrite).write_parquet(rows, options.table)
+    tables = Outputs(spark, options.tables, options.overwrite)
+    ingest.load_raw_table(options.table, options.path, tables, multiline=not options.single_line)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:

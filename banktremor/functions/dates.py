@@ -10,13 +10,14 @@ from banktremor.functions.strings import trimmed
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _ZONE = r"Z|[+-][0-9]{2}:[0-5][0-9]"
+_COMPLETE_INSTANT = rf"\A{_DAY}{_TIME}(?:{_ZONE})\z"
 _INSTANT = rf"\A{_DAY}(?:{_TIME}(?:{_ZONE})?)?\z"
 
 _SECONDS_PER_DAY = 86_400
 _MICROS_PER_HOUR = 3_600_000_000
 
 
-def parse_instant(text: Column | str) -> Column:
+def parse_instant(text: Column) -> Column:
     """The instant that ``YYYY-MM-DD[ HH:MM:SS[Z|+HH:MM]]`` denotes; null for other or impossible dates.
 
     A ``T`` may stand for the space. No time means midnight, and no offset means UTC.
@@ -28,7 +29,8 @@ def parse_instant(text: Column | str) -> Column:
         .when(length == len("YYYY-MM-DD HH:MM:SS"), "Z")
         .otherwise("")
     )
-    return F.when(stamp.rlike(_INSTANT), F.concat(stamp, implied).try_cast("timestamp_ltz"))
+    complete = F.when(text.rlike(_COMPLETE_INSTANT), text).when(stamp.rlike(_INSTANT), F.concat(stamp, implied))
+    return complete.try_cast("timestamp_ltz")
 
 
 def utc_date(instant: Column | str) -> Column:

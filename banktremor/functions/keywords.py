@@ -12,12 +12,14 @@ REGULATORY_KEYWORDS = ("fdic", "sec", "fed", "regulation", "bank run", "regional
 _WORD_CHARACTERS = r"\p{L}\p{N}_"
 
 
-def keyword_pattern(keywords: Sequence[str], whole_word: bool = False) -> str:
-    """A regular expression that finds any of the literal keywords in lower-cased text."""
-    choice = "|".join(re.escape(keyword.lower()) for keyword in keywords)
-    if whole_word and keywords:
-        return rf"(?:\A|[^{_WORD_CHARACTERS}])(?:{choice})(?![{_WORD_CHARACTERS}])"
-    return choice
+def holds_keyword(lowered: Column, keywords: Sequence[str], whole_word: bool = False) -> Column:
+    """``has_keyword`` for text that is in lower case already."""
+    wanted = [keyword.lower() for keyword in keywords]
+    if whole_word and wanted:
+        choice = "|".join(map(re.escape, wanted))
+        return lowered.rlike(rf"(?:\A|[^{_WORD_CHARACTERS}])(?:{choice})(?![{_WORD_CHARACTERS}])")
+    found = [lowered.contains(keyword) for keyword in wanted or [""]]
+    return F.greatest(*found) if len(found) > 1 else found[0]
 
 
 def has_keyword(
@@ -27,7 +29,7 @@ def has_keyword(
 
     Keywords are substrings unless ``whole_word`` is set, so by default "sec" also catches "Sector".
     """
-    return F.lower(text).rlike(keyword_pattern(keywords, whole_word))
+    return holds_keyword(F.lower(text), keywords, whole_word)
 
 
 def keywords_found(text: Column | str, keywords: Sequence[str] = REGULATORY_KEYWORDS) -> Column:

@@ -12,6 +12,10 @@ FIRST_YEAR, LAST_YEAR = 1, 9999
 # Spark's cast alone would also accept "inf", "12d" and hexadecimal floats.
 _DECIMAL_NOTATION = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
+# Nearly all fields are bare integers, which are several times cheaper to read.
+_BARE_INTEGER = r"\A-?[0-9]{1,15}\z"
+_BARE_YEAR = r"\A[1-9][0-9]{3}\z"
+
 
 def is_finite(value: Column) -> Column:
     """False for NaN, which Spark orders above infinity, and for both infinities."""
@@ -23,18 +27,19 @@ def finite(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
-def parse_number(text: Column | str) -> Column:
+def parse_number(text: Column) -> Column:
     """A finite double from decimal or exponent notation; null for the likes of "n/a", "1,200" or "(35)"."""
     digits = trimmed(text)
-    return F.when(digits.rlike(_DECIMAL_NOTATION), finite(digits.try_cast("double")))
+    bare = F.when(text.rlike(_BARE_INTEGER), text.try_cast("bigint").cast("double"))
+    return bare.when(digits.rlike(_DECIMAL_NOTATION), finite(digits.try_cast("double")))
 
 
-def parse_year(text: Column | str) -> Column:
+def parse_year(text: Column) -> Column:
     """A calendar year from a whole number, so "2020.0" counts and "2020.5" or "FY2020" is null."""
     digits = trimmed(text)
     number = digits.try_cast("double")
     is_year = digits.rlike(_DECIMAL_NOTATION) & number.between(FIRST_YEAR, LAST_YEAR) & (number % 1 == 0)
-    return F.when(is_year, number.try_cast("int"))
+    return F.when(text.rlike(_BARE_YEAR), text.try_cast("int")).when(is_year, number.try_cast("int"))
 
 
 def safe_ratio(numerator: Column, denominator: Column) -> Column:

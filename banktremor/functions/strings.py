@@ -3,16 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character with the Unicode White_Space property, in code point order.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+_BETWEEN_WHITE_SPACE = r"(?s)\A\p{IsWhite_Space}*+(.*\P{IsWhite_Space})"
 
 
 def trimmed(text: Column | str) -> Column:
     """The text without outer white space, tabs and no-break spaces included."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, _BETWEEN_WHITE_SPACE, 1)
 
 
 def clean_name(text: Column | str) -> Column:

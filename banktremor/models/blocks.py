@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 _MERGE_FAN_IN = 64
 _TASKS_PER_CORE = 2
+_LEAST_BYTES_PER_TASK = 4 * 1024 * 1024
 
 
 def add(a: Any, b: Any) -> Any:
@@ -20,12 +21,15 @@ def add(a: Any, b: Any) -> Any:
 
 
 class Blocks:
-    """A distributed set of blocks. A lost executor's share is rebuilt from the rows it came from."""
+    """A distributed set of pickled blocks. A lost executor's share is rebuilt from the rows it came from.
+
+    Each task of a pass sends back a whole gradient, so there are no more tasks than data and cores warrant.
+    """
 
     def __init__(self, cached: RDD):
-        most_tasks = _TASKS_PER_CORE * cached.context.defaultParallelism
-        tasks = min(cached.getNumPartitions(), most_tasks)
-        self._blocks = cached.coalesce(tasks) if tasks == most_tasks else cached
+        warranted = 1 + cached.map(len).sum() // _LEAST_BYTES_PER_TASK
+        tasks = min(warranted, cached.getNumPartitions(), _TASKS_PER_CORE * cached.context.defaultParallelism)
+        self._blocks = cached.coalesce(max(tasks, 1)).map(pickle.loads)
         self._depth = math.ceil(math.log(max(tasks, 2), _MERGE_FAN_IN))
 
     def total(self, measure: Callable[[Any], Any]) -> Any:
@@ -46,7 +50,7 @@ def cached_blocks(rows: DataFrame, pack: Callable[[pa.RecordBatch], Any]) -> Ite
             if batch.num_rows:
                 yield pa.record_batch({"block": [pickle.dumps(pack(batch))]})
 
-    cached = rows.mapInArrow(pack_all, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+    cached = rows.mapInArrow(pack_all, "block binary").rdd.map(lambda row: bytes(row.block))
     cached.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield Blocks(cached)

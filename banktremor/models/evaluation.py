@@ -18,6 +18,7 @@ from banktremor.operators.periods import period_slice
 from banktremor.operators.ranking import with_rank
 from banktremor.workspace import materialize
 
+IMPORTANCE_SCHEMA = "feature string, n_test bigint, base_auc double, shuffled_auc double, importance double"
 _COMPARISON_SCHEMA = (
     "setup string, test_year int, n_train bigint, n_test bigint, auc_bad_year double, "
     "average_precision double, brier double, r2_severity double"
@@ -40,9 +41,8 @@ def compare_feature_sets(rows: DataFrame, setups: Mapping[str, Sequence[str]], l
     features are filled rather than dropped.
     """
     features = list(dict.fromkeys(name for names in setups.values() for name in names))
-    coverage = sorted(
-        rows.groupBy("year").agg(F.count("*").alias("_rows"), *[F.count(name).alias(name) for name in features]).collect()
-    )
+    present = [F.count(name).alias(name) for name in features]
+    coverage = sorted(rows.groupBy("year").agg(F.count("*").alias("_rows"), *present).collect())
     test_years = [year.year for year in coverage[1:]][-1 if last_year_only else 0 :]
     if not test_years or not features:
         return rows.sparkSession.createDataFrame([], _COMPARISON_SCHEMA)

@@ -19,37 +19,44 @@ from pyspark.sql import functions as F
 from banktremor.errors import InputError
 from banktremor.models.blocks import Blocks, cached_blocks
 from banktremor.models.descent import Slope, minimize
+from banktremor.operators.metrics import class_report
 from banktremor.operators.terms import MAX_TERMS, MIN_DOC_FREQ, fit_vocabulary, text_terms, usable_sentences
 from banktremor.sources.outputs import Outputs
 from banktremor.workspace import concurrently, materialize
 
 PROBABILITY_COLUMNS = {"negative": "sent_neg_p", "neutral": "sent_neu_p", "positive": "sent_pos_p"}
+STORED_NAME = "sentiment_model"
 MAX_CLASSES = 200
 TOLERANCE = 2e-6
 
 
 class _Vectors(NamedTuple):
-    """The non-zero entries of a batch's document-term matrix."""
+    """The non-zero entries of a batch's TF-IDF matrix, document by document, and how many each one has.
 
-    documents: np.ndarray
-    terms: np.ndarray
-    weights: np.ndarray
-    n_documents: int
+    Every document ends in a constant 1 in an extra last column, which carries the intercept.
+    """
+
+    columns: np.ndarray
+    values: np.ndarray
+    lengths: np.ndarray
 
 
 def _vectorize(terms: pa.ListArray, vocabulary: pa.Array, idf: np.ndarray) -> _Vectors:
+    width = len(idf) + 1
+    origins = np.arange(len(terms)) * width
     positions = pc.index_in(pc.list_flatten(terms), vocabulary).fill_null(-1).to_numpy()
-    owners = np.repeat(np.arange(len(terms)), pc.list_value_length(terms).fill_null(0).to_numpy())
-    cells, counts = np.unique((owners * len(idf) + positions)[positions >= 0], return_counts=True)
-    documents, columns = (part.astype(np.int32) for part in np.divmod(cells, max(len(idf), 1)))
-    weights = counts * idf[columns]
-    return _Vectors(documents, columns, weights / np.sqrt(np.bincount(documents, weights**2))[documents], len(terms))
+    cells = np.repeat(origins, pc.list_value_length(terms).fill_null(0).to_numpy()) + positions
+    cells, counts = np.unique(np.r_[cells[positions >= 0], origins + len(idf)], return_counts=True)
+    documents, columns = np.divmod(cells, width)
+    raw = counts * np.append(idf, 0)[columns]
+    norms = np.sqrt(np.bincount(documents, raw**2))[documents]
+    return _Vectors(columns, np.divide(raw, norms, out=np.ones_like(raw), where=raw > 0), np.bincount(documents))
 
 
 def _log_probabilities(vectors: _Vectors, coefficients: np.ndarray) -> np.ndarray:
     """One line per class and one column per document."""
-    documents, terms, weights, n_documents = vectors
-    margins = np.array([np.bincount(documents, weights * line[terms], n_documents) + line[-1] for line in coefficients])
+    starts = np.cumsum(vectors.lengths) - vectors.lengths
+    margins = np.array([np.add.reduceat(vectors.values * line.take(vectors.columns), starts) for line in coefficients])
     margins -= margins.max(axis=0)
     return margins - np.log(np.exp(margins).sum(axis=0))
 
@@ -88,45 +95,35 @@ class SentimentModel:
 
     def weight_table(self, spark: SparkSession) -> DataFrame:
         """One row per ``label`` and ``term``, with that ``weight`` and the label's ``intercept``."""
-        rows = self._term_table(spark).select("term", F.posexplode("weights").alias("class_no", "weight"))
-        label, intercept = (F.lit(values)[F.col("class_no")] for values in (list(self.classes), self._intercepts))
-        return rows.select(label.alias("label"), "term", "weight", intercept.alias("intercept"))
+        per_class = self._as_row(spark).select("terms", F.inline(F.arrays_zip("classes", "intercepts", "weights")))
+        per_term = per_class.select("classes", F.inline(F.arrays_zip("terms", "weights")), "intercepts")
+        return per_term.toDF("label", "term", "weight", "intercept")
 
     def save(self, outputs: Outputs) -> None:
-        """Store the model as two tables. The second one marks it as complete."""
-        outputs.write_parquet(self._term_table(outputs.spark), "model_terms")
-        summary = pa.table(
-            {
-                "classes": [list(self.classes)],
-                "intercepts": [self._intercepts],
-                "stop_words": pa.array([list(self.stop_words)], pa.list_(pa.string())),
-            }
-        )
-        outputs.write_parquet(outputs.spark.createDataFrame(summary), "model_classes")
-
-    @staticmethod
-    def is_saved(outputs: Outputs) -> bool:
-        """Whether ``save`` has finished there."""
-        return outputs.has_parquet("model_classes")
+        """Store the whole model in one write, so that its parts can never be of different runs."""
+        outputs.write_parquet(self._as_row(outputs.spark).coalesce(1), STORED_NAME)
 
     @classmethod
     def load(cls, outputs: Outputs) -> "SentimentModel":
         """The model that ``save`` stored."""
-        summary = outputs.read_parquet("model_classes").first()
-        table = outputs.read_parquet("model_terms").toArrow().sort_by("term")
-        weights = pc.list_flatten(table["weights"]).to_numpy().reshape(-1, len(summary.classes)).T
-        coefficients = np.column_stack([weights, summary.intercepts])
-        terms = table["term"].combine_chunks()
-        return cls(summary.classes, summary.stop_words, terms, table["idf"].to_numpy(), coefficients)
-
-    @property
-    def _intercepts(self) -> list[float]:
-        return self.coefficients[:, -1].tolist()
-
-    def _term_table(self, spark: SparkSession) -> DataFrame:
-        starts = np.arange(len(self.terms) + 1, dtype=np.int32) * len(self.classes)
-        weights = pa.ListArray.from_arrays(starts, self.coefficients[:, :-1].T.ravel())
-        return spark.createDataFrame(pa.table({"term": self.terms, "idf": self.idf, "weights": weights}))
+        row = outputs.read_parquet(STORED_NAME).toArrow()
+        part = {name: row[name][0].values for name in row.column_names}
+        weights = part["weights"].flatten().to_numpy().reshape(len(part["classes"]), len(part["terms"]))
+        coefficients = np.column_stack([weights, part["intercepts"]])
+        classes, stop_words = part["classes"].to_pylist(), part["stop_words"].to_pylist()
+        return cls(classes, stop_words, part["terms"], part["idf"].to_numpy(), coefficients)
+
+    def _as_row(self, spark: SparkSession) -> DataFrame:
+        texts, numbers = pa.list_(pa.string()), pa.list_(pa.float64())
+        parts = {
+            "classes": pa.array([self.classes], texts),
+            "stop_words": pa.array([self.stop_words], texts),
+            "terms": pa.array([self.terms.to_pylist()], texts),
+            "idf": pa.array([self.idf], numbers),
+            "weights": pa.array([list(self.coefficients[:, :-1])], pa.list_(numbers)),
+            "intercepts": pa.array([self.coefficients[:, -1]], numbers),
+        }
+        return spark.createDataFrame(pa.table(parts))
 
 
 def fit_text_classifier(
@@ -149,7 +146,8 @@ def fit_text_classifier(
 
         def pack(batch: pa.RecordBatch) -> tuple:
             truth = pc.index_in(batch["label"], pa.array(classes)).to_numpy()
-            return truth, tuple(_vectorize(batch["terms"], *shared.value))
+            columns, values, lengths = _vectorize(batch["terms"], *shared.value)
+            return truth, columns.astype(np.min_scalar_type(columns.max())), values, lengths
 
         with cached_blocks(documents, pack) as blocks:
             coefficients = minimize(partial(_objective, blocks), coefficients, TOLERANCE)
@@ -164,33 +162,25 @@ def validate_text_classifier(labeled: DataFrame, stop_words: Sequence[str], test
     is_test = F.hash(F.lower("text")) / 2**32 + 0.5 < test_share
     model = fit_text_classifier(labeled.where(~is_test), stop_words)
     scored = model.score(usable_sentences(labeled.where(is_test)), "text")
-    guesses = [F.struct(F.col(column).alias("p"), F.lit(name).alias("label")) for name, column in PROBABILITY_COLUMNS.items()]
-    cells = scored.groupBy(F.col("label").alias("actual"), F.greatest(*guesses)["label"].alias("guess")).count()
-    label, actual, guess = F.col("label"), F.col("actual"), F.col("guess")
-    counts = {"n_test": actual == label, "n_predicted": guess == label, "n_correct": actual == guess}
-    return (
-        cells.withColumn("label", F.explode(F.array_distinct(F.array(actual, guess))))
-        .groupBy("label")
-        .agg(*[F.sum(F.col("count") * counted.cast("int")).alias(name) for name, counted in counts.items()])
-        .withColumns({"precision": F.try_divide("n_correct", "n_predicted"), "recall": F.try_divide("n_correct", "n_test")})
-    )
+    guesses = [F.struct(F.col(p).alias("p"), F.lit(name).alias("label")) for name, p in PROBABILITY_COLUMNS.items()]
+    return class_report(scored.withColumn("guess", F.greatest(*guesses)["label"]), "label", "guess")
 
 
 def _block_sums(coefficients: np.ndarray, block: tuple) -> tuple:
     """A block's loss and gradient, and its terms' first two moments weighted by each document's curvature."""
-    truth, vectors = block[0], _Vectors(*block[1])
-    true_cells = truth, np.arange(vectors.n_documents)
+    truth, packed_columns, *entries = block
+    vectors = _Vectors(packed_columns.astype(np.intp), *entries)
+    true_cells = truth, np.arange(len(truth))
 
-    def per_term(per_document: np.ndarray, weights: np.ndarray = vectors.weights) -> np.ndarray:
-        totals = np.bincount(vectors.terms, weights * per_document[vectors.documents], coefficients.shape[1] - 1)
-        return np.append(totals, per_document.sum())
+    def per_term(per_document: np.ndarray, values: np.ndarray = vectors.values) -> np.ndarray:
+        return np.bincount(vectors.columns, values * np.repeat(per_document, vectors.lengths), coefficients.shape[1])
 
     log_p = _log_probabilities(vectors, coefficients)
     errors = np.exp(log_p)
     curvature = (errors * (1 - errors)).sum(axis=0) / (len(coefficients) - 1)
     errors[true_cells] -= 1
     gradient = np.array([per_term(line) for line in errors])
-    return -log_p[true_cells].sum(), gradient, per_term(curvature), per_term(curvature, vectors.weights**2)
+    return -log_p[true_cells].sum(), gradient, per_term(curvature), per_term(curvature, vectors.values**2)
 
 
 def _objective(blocks: Blocks, coefficients: np.ndarray) -> Slope:

@@ -107,9 +107,9 @@ def local_significance(spots: DataFrame, draws: int = DRAWS, seed: int = 0) -> D
     tested = units.where(F.isnotnull("target"))
 
     outcomes = drawn.select(F.col("k").alias("n_neighbors"), "total", F.lit(1).alias("is_draw"))
-    targets = tested.select("geoid", "n_neighbors", "local_i", F.col("target").alias("total"), F.lit(0).alias("is_draw"))
+    targets = tested.select("geoid", "n_neighbors", "local_i", F.col("target").alias("total"))
     swept = running_totals(
-        targets.unionByName(outcomes, allowMissingColumns=True),
+        targets.withColumn("is_draw", F.lit(0)).unionByName(outcomes, allowMissingColumns=True),
         ["n_neighbors"],
         [F.desc("total"), F.desc("is_draw"), "geoid"],
         {"as_high": F.col("is_draw")},

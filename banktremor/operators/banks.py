@@ -58,7 +58,7 @@ def failure_events(failures: DataFrame, boundaries: DataFrame) -> DataFrame:
     """The ``stname`` and ``year`` of outright bank failures; assisted banks do not count."""
     events = (
         failures.where(F.col("restype") == "FAILURE")
-        .select(F.col("pstalp").alias("stusps"), parse_year("failyr").alias("year"))
+        .select(F.col("pstalp").alias("stusps"), parse_year(F.col("failyr")).alias("year"))
         .dropna()
         .distinct()
     )

@@ -41,7 +41,7 @@ def drop_incomplete(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def coerce_numeric(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Turn the named columns into doubles, null where unparsable. Absent columns are skipped."""
-    return rows.withColumns({name: parse_number(name) for name in available(rows, names)})
+    return rows.withColumns({name: parse_number(F.col(name)) for name in available(rows, names)})
 
 
 def normalize_strings(rows: DataFrame, names: Sequence[str], lower: bool = False) -> DataFrame:

@@ -32,7 +32,7 @@ def type_fundamentals(raw: DataFrame) -> DataFrame:
     """Trim and type the known fields, keeping every row and all unknown columns. Bad values become null."""
     require_columns(raw, REQUIRED, "the bank figures")
     for name, parse in _PARSERS.items():
-        raw = with_costly_column(raw, name, parse(name))
+        raw = with_costly_column(raw, name, parse(F.col(name)))
     return coerce_numeric(raw, OPTIONAL_MEASURES)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from banktremor.functions.dates import parse_instant, utc_date
-from banktremor.functions.keywords import REGULATORY_KEYWORDS, has_keyword, keyword_pattern
+from banktremor.functions.keywords import REGULATORY_KEYWORDS, has_keyword, holds_keyword
 from banktremor.functions.statistics import share
 from banktremor.functions.strings import has_text
 from banktremor.operators.cleaning import with_costly_column
@@ -20,7 +20,7 @@ _SKETCH_BITS = 14
 
 def dated_headlines(headlines: DataFrame) -> DataFrame:
     """The headlines with a valid date, with its UTC day as ``news_date`` and that day's ``year``."""
-    dated = with_costly_column(headlines, "news_date", utc_date(parse_instant("date")))
+    dated = with_costly_column(headlines, "news_date", utc_date(parse_instant(F.col("date"))))
     return dated.where(F.isnotnull("news_date")).withColumn("year", F.year("news_date"))
 
 
@@ -28,7 +28,8 @@ def keyword_filter(
     rows: DataFrame, text: str, keywords: Sequence[str] = REGULATORY_KEYWORDS, whole_word: bool = False
 ) -> DataFrame:
     """The rows whose text holds any of the keywords."""
-    return rows.where(has_keyword(text, keywords, whole_word))
+    lowered = with_costly_column(rows, "_lowered", F.lower(text))
+    return lowered.where(holds_keyword(F.col("_lowered"), keywords, whole_word)).drop("_lowered")
 
 
 def regulatory_news(
@@ -41,7 +42,7 @@ def regulatory_news(
 def keyword_profile(dated: DataFrame, keywords: Sequence[str] = REGULATORY_KEYWORDS) -> DataFrame:
     """Per year and keyword, the headlines that it catches: at all, as a whole word, and as the only match."""
     title = F.col("lowered")
-    hits = {f"hit_{index}": title.contains(keyword.lower()) for index, keyword in enumerate(keywords)}
+    hits = {f"hit_{index}": holds_keyword(title, [keyword]) for index, keyword in enumerate(keywords)}
     flagged = dated.select("year", F.lower("title").alias("lowered")).withColumns(hits)
     flagged = flagged.withColumn("is_sole", sum(F.col(hit).cast("int") for hit in hits) == 1)
     counts = [
@@ -49,7 +50,7 @@ def keyword_profile(dated: DataFrame, keywords: Sequence[str] = REGULATORY_KEYWO
             F.lit(keyword).alias("keyword"),
             F.count("*").alias("n_headlines"),
             F.count_if(hit).alias("substring_count"),
-            F.count_if(F.col(hit) & title.rlike(keyword_pattern([keyword], True))).alias("whole_word_count"),
+            F.count_if(F.col(hit) & holds_keyword(title, [keyword], whole_word=True)).alias("whole_word_count"),
             F.count_if(F.col(hit) & F.col("is_sole")).alias("sole_count"),
         )
         for hit, keyword in zip(hits, keywords)

@@ -101,5 +101,21 @@ def calibration_table(rows: DataFrame, label: str, probability: str, bands: int)
     return (
         rows.dropna(subset=[label, probability])
         .groupBy((band + 1).alias("band_no"), (band / bands).alias("p_from"), ((band + 1) / bands).alias("p_to"))
-        .agg(F.count("*").alias("n_rows"), F.avg(probability).alias("mean_forecast"), F.avg(label).alias("observed_rate"))
+        .agg(
+            F.count("*").alias("n_rows"), F.avg(probability).alias("mean_forecast"), F.avg(label).alias("observed_rate")
+        )
+    )
+
+
+def class_report(rows: DataFrame, label: str, prediction: str) -> DataFrame:
+    """Per class that occurs or is predicted: its counts, its ``precision`` and its ``recall``."""
+    cells = rows.groupBy(label, prediction).count().toDF("actual", "guess", "n")
+    own, actual, guess = F.col("label"), F.col("actual"), F.col("guess")
+    counts = {"n_test": actual == own, "n_predicted": guess == own, "n_correct": actual == guess}
+    rates = {"precision": F.try_divide("n_correct", "n_predicted"), "recall": F.try_divide("n_correct", "n_test")}
+    return (
+        cells.withColumn("label", F.explode(F.array_distinct(F.array(actual, guess))))
+        .groupBy("label")
+        .agg(*[F.sum(F.col("n") * counted.cast("int")).alias(name) for name, counted in counts.items()])
+        .withColumns(rates)
     )

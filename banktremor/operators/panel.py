@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from banktremor.functions.numbers import downside_severity, finite, relative_change, safe_ratio
-from banktremor.operators.cleaning import available, quoted, require_columns
+from banktremor.operators.cleaning import available, quoted, require_columns, scrub_non_finite
 
 # A period is bad if its change in return lies below this quantile of the entity's own changes.
 TAIL_QUANTILE = 0.2
@@ -89,7 +89,7 @@ def label_panel(figures: DataFrame, spec: PanelSpec = AREA_YEAR, quantile: float
     """
     require_columns(figures, [spec.entity, spec.period, "asset", "netinc"], "the panel")
     measures = available(figures, GROWTH_MEASURES)
-    panel = figures.withColumn("roa", safe_ratio(F.col("netinc"), F.col("asset")))
+    panel = scrub_non_finite(figures).withColumn("roa", safe_ratio(F.col("netinc"), F.col("asset")))
     panel = panel_growth(panel_diff(panel, ["roa"], spec), measures, spec).withColumns(
         {
             "droa_l1": spec.previous("droa"),
@@ -112,7 +112,7 @@ def relabel_by_calendar(panel: DataFrame, spec: PanelSpec = AREA_YEAR) -> DataFr
 def label_as_known_then(
     panel: DataFrame, spec: PanelSpec = AREA_YEAR, quantile: float = TAIL_QUANTILE
 ) -> DataFrame:
-    """Add ``<label>_then``, judged by a ``threshold`` from the ``n_history`` earlier changes alone."""
+    """Add ``<label>_then``, based on a ``threshold`` from the ``n_history`` earlier changes alone."""
     earlier = spec.history.rowsBetween(Window.unboundedPreceding, -1)
     known = panel.withColumns(
         {

@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from banktremor.operators.cleaning import quoted
 from banktremor.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -15,23 +14,26 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Order, amounts: Ma
     """Add the sum of each amount over the group's rows up to this one; ``order`` must break every tie.
 
     The rows are cut into ranges of even size, so a large group spans many tasks. Each range is summed on
-    its own and then shifted by the total of the group's earlier ranges. The cut is stored, because both
-    steps must see the same one.
+    its own. The one group that it continues from earlier ranges is then shifted by their total, so the
+    broadcast has at most one row per partition. The cut is stored, because both steps must see the same one.
     """
     ranged = materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
-    piece = F.struct(*by, "_range").alias("_piece")
+    piece = ["_range", *by]
     earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        ranged.groupBy(*by, "_range")
+        ranged.groupBy(*piece)
         .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-        .select(piece, *[F.sum(name).over(earlier).alias(f"_before_{name}") for name in amounts])
+        .select(F.struct(*piece).alias("_piece"), *[F.sum(name).over(earlier).alias(name) for name in amounts])
+        .dropna(how="all", subset=list(amounts))
+    )
+    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {name: F.sum(amount).over(so_far) + F.coalesce(name, F.lit(0)) for name, amount in amounts.items()}
+    return (
+        ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), "_range")
+        .join(F.broadcast(offsets), F.struct(*piece) == F.col("_piece"), "left")
+        .withColumns(totals)
+        .drop("_range", "_piece")
     )
-    so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = [
-        (F.sum(amount).over(so_far) + F.coalesce(f"_before_{name}", F.lit(0))).alias(name)
-        for name, amount in amounts.items()
-    ]
-    return ranged.select("*", piece).join(offsets, "_piece").select(*map(quoted, rows.columns), *totals)
 
 
 def with_rank(rows: DataFrame, order: Order, by: Sequence[str] = (), name: str = "rank_no") -> DataFrame:

@@ -81,11 +81,15 @@ def fit_vocabulary(documents: DataFrame, min_doc_freq: int = MIN_DOC_FREQ, max_t
     )
 
 
-def tfidf(documents: DataFrame, vocabulary: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:
-    """The ``weight`` of each vocabulary term in each document, scaled so that the squares sum to 1.
+def tfidf(rows: DataFrame, key: str, text: str, stop_words: Sequence[str], vocabulary: DataFrame) -> DataFrame:
+    """Replace each text by the ``weight`` of each of its vocabulary terms, scaled so that the squares sum to 1.
 
+    The texts are shuffled by their unique key before they are split, while they are several times smaller.
     The cap on the vocabulary bounds both the broadcast and the rows of any one document.
     """
+    keep = [name for name in rows.columns if name not in (key, text)]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    documents = text_terms(rows.repartition(partitions, key), text, stop_words)
     known = F.broadcast(vocabulary.select("term", "term_index", "idf"))
     raw = F.col("term_count") * F.col("idf")
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(key)))

@@ -9,29 +9,33 @@ from banktremor.functions.keywords import REGULATORY_KEYWORDS
 from banktremor.operators.cleaning import drop_incomplete
 from banktremor.operators.fundamentals import REQUIRED, type_fundamentals
 from banktremor.operators.headlines import dated_headlines, keyword_profile, news_attention, regulatory_news
-from banktremor.operators.periods import period_range, trailing_periods
+from banktremor.operators.periods import period_range
 from banktremor.sources.tables import read_table
 from banktremor.workspace import spread
 
-# News counts from this many years before the panel's last year, which is this one if there is no panel.
+# News counts from this many years before the panel's last year, or in the default years if it is empty.
 NEWS_YEARS_BACK = 10
 DEFAULT_NEWS_YEARS = (2010, 2024)
 
 
+def news_years(spark: SparkSession, data_dir: str) -> tuple[int, int]:
+    """The first and last year whose news counts. Finding the panel's last year takes no deduplication."""
+    figures = drop_incomplete(type_fundamentals(read_table(spark, data_dir, "fundamentals")), REQUIRED)
+    last_year = figures.select(F.max("year")).first()[0]
+    return (last_year - NEWS_YEARS_BACK, last_year) if last_year else DEFAULT_NEWS_YEARS
+
+
 def regulatory_headlines(
     spark: SparkSession,
     data_dir: str,
     keywords: Sequence[str] = REGULATORY_KEYWORDS,
     years: tuple[int, int] | None = None,
+    whole_word: bool = False,
 ) -> DataFrame:
     """Select the regulatory and policy headlines of the given years, by default the panel's last eleven."""
-    news = regulatory_news(read_table(spark, data_dir, "headlines"), keywords)
-    news = news.select("headline_id", "title", "stock", "news_date", "year")
-    if years:
-        return period_range(news, *years)
-    figures = drop_incomplete(type_fundamentals(read_table(spark, data_dir, "fundamentals")), REQUIRED)
-    last_year = figures.select(F.max("year")).first()[0]
-    return trailing_periods(news, last_year, NEWS_YEARS_BACK) if last_year else period_range(news, *DEFAULT_NEWS_YEARS)
+    news = regulatory_news(spread(read_table(spark, data_dir, "headlines")), keywords, whole_word)
+    first, last = years or news_years(spark, data_dir)
+    return period_range(news, first, last).select("headline_id", "title", "stock", "news_date", "year")
 
 
 def yearly_news_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,41 +1,48 @@
 """The text model's features as tables: terms, vocabulary and TF-IDF weights."""
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from banktremor.operators.terms import fit_vocabulary, stop_list, term_counts, text_terms, tfidf, usable_sentences
 from banktremor.plans.news.headlines import regulatory_headlines
-from banktremor.sources.tables import read_table
+from banktremor.sources.tables import has_table, read_table
 from banktremor.workspace import spread
 
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
-    """The words that the text model ignores."""
-    return stop_list(read_table(spark, data_dir, "stop_words"))
+    """The words that the text model ignores: those of the table, or Spark's English list if there is none."""
+    if has_table(spark, data_dir, "stop_words"):
+        return stop_list(read_table(spark, data_dir, "stop_words"))
+    return StopWordsRemover.loadDefaultStopWords("english")
 
 
-def _sentences(spark: SparkSession, data_dir: str, stop_words: list[str]) -> DataFrame:
-    return text_terms(usable_sentences(spread(read_table(spark, data_dir, "labeled_sentences"))), "text", stop_words)
+def _corpus(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    stop_words = read_stop_words(spark, data_dir)
+    sentences = usable_sentences(spread(read_table(spark, data_dir, "labeled_sentences")))
+    return text_terms(sentences, "text", stop_words), stop_words
 
 
 def sentence_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words and word pairs of each labelled sentence."""
-    return term_counts(_sentences(spark, data_dir, read_stop_words(spark, data_dir)), ["sentence_id"])
+    sentences, _ = _corpus(spark, data_dir)
+    return term_counts(sentences, ["sentence_id"])
 
 
 def term_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the text model's terms and their inverse document frequencies."""
-    return fit_vocabulary(_sentences(spark, data_dir, read_stop_words(spark, data_dir)))
+    sentences, _ = _corpus(spark, data_dir)
+    return fit_vocabulary(sentences)
 
 
 def sentence_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the entries of the sparse TF-IDF matrix on which the classifier is trained."""
-    sentences = _sentences(spark, data_dir, read_stop_words(spark, data_dir))
-    return tfidf(sentences, fit_vocabulary(sentences), "sentence_id", ["label"]).drop("term_index")
+    sentences, stop_words = _corpus(spark, data_dir)
+    weights = tfidf(sentences.drop("terms"), "sentence_id", "text", stop_words, fit_vocabulary(sentences))
+    return weights.drop("term_index")
 
 
 def headline_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectorise each regulatory headline with the vocabulary and weights of the labelled sentences."""
-    stop_words = read_stop_words(spark, data_dir)
-    titles = regulatory_headlines(spark, data_dir).select("headline_id", "title").dropDuplicates(["headline_id"])
-    vocabulary = fit_vocabulary(_sentences(spark, data_dir, stop_words))
-    return tfidf(text_terms(titles, "title", stop_words), vocabulary, "headline_id")
+    sentences, stop_words = _corpus(spark, data_dir)
+    titles = regulatory_headlines(spark, data_dir).select("headline_id", "title").distinct()
+    return tfidf(titles, "headline_id", "title", stop_words, fit_vocabulary(sentences))

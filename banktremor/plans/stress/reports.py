@@ -31,7 +31,8 @@ def stress_summary_report(
 ) -> DataFrame:
     """Report how often and how badly each mapped area was in a bad year, the most exposed first."""
     report = stress_summary(_mapped_panel(spark, data_dir, years))
-    return _publish(report, "stress_summary_report", outputs, F.desc("bad_year_share"), F.desc("avg_severity"), "stname")
+    order = [F.desc("bad_year_share"), F.desc("avg_severity"), "stname"]
+    return _publish(report, "stress_summary_report", outputs, *order)
 
 
 def _sensitivity(spark: SparkSession, data_dir: str, model: SentimentModel | None, years: tuple[int, int]) -> DataFrame:

@@ -13,19 +13,22 @@ from banktremor.sources.geojson import read_boundaries
 from banktremor.sources.outputs import Outputs
 from banktremor.workspace import concurrently, materialize
 
-
-def _read_numbered_sentences(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
-    sentences = read_labeled_text(spark, path, multiline=multiline)
-    return sentences.select(F.monotonically_increasing_id().alias("sentence_id"), "*")
-
-
-# How each raw table that comes as files is read, without any cleaning.
+# The raw tables that come as files, and the record numbers that their deliveries may lack.
 RAW_READERS = {
     "boundaries": read_boundaries,
     "fundamentals": read_fundamentals,
     "headlines": read_headlines,
-    "labeled_sentences": _read_numbered_sentences,
+    "labeled_sentences": read_labeled_text,
 }
+_RECORD_NUMBERS = {"headlines": "headline_id", "labeled_sentences": "sentence_id"}
+
+
+def load_raw_table(table: str, path: str, tables: Outputs, multiline: bool = True) -> DataFrame:
+    """Store a delivery, uncleaned, as the raw table that the batch jobs read."""
+    rows = RAW_READERS[table](tables.spark, path, multiline=multiline)
+    if (number := _RECORD_NUMBERS.get(table)) and number not in rows.columns:
+        rows = rows.select(F.monotonically_increasing_id().alias(number), "*")
+    return tables.write_parquet(rows, table)
 
 
 def ingest_fundamentals(spark: SparkSession, path: str) -> DataFrame:
@@ -41,7 +44,7 @@ def ingest_labeled_text(spark: SparkSession, path: str, line_end: str | None = N
 
 def ingest_headlines(spark: SparkSession, path: str, outputs: Outputs) -> DataFrame:
     """Store a headline log by UTC year, quarantine the rows without a valid date, and return both."""
-    log = read_headlines(spark, path, also=["headline_id"]).withColumn("published_at", parse_instant("date"))
+    log = read_headlines(spark, path, also=["headline_id"]).withColumn("published_at", parse_instant(F.col("date")))
     log = materialize(log.withColumn("year", F.year(utc_date("published_at"))))
     dated, undated = concurrently(
         spark,

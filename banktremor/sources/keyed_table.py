@@ -52,7 +52,8 @@ class KeyedTable:
         versions = filesystem.children(self.spark, self.folder)
         number = int(versions[-1].split("-")[0]) + 1 if versions else 0
         filed = merged.withColumn(_PERIOD, self.period).hint("rebalance", _PERIOD)
-        filed.write.options(**MARK_SUCCESS).partitionBy(_PERIOD).parquet(f"{self.folder}/{number:010}-{uuid.uuid4().hex}")
+        folder = f"{self.folder}/{number:010}-{uuid.uuid4().hex}"
+        filed.write.options(**MARK_SUCCESS).partitionBy(_PERIOD).parquet(folder)
 
     def superseded_folders(self) -> list[str]:
         """The folders that newer ones have replaced, for whoever is in charge of clearing storage."""

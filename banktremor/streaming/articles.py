@@ -11,7 +11,7 @@ from banktremor.operators.mentions import area_mentions, area_phrases
 from banktremor.operators.tone import tone_measures, usable_articles
 from banktremor.sources.keyed_table import KeyedTable
 from banktremor.sources.tables import SCHEMAS
-from banktremor.streaming.jobs import StreamJob
+from banktremor.streaming.jobs import StreamJob, first_copies, thin_copies
 from banktremor.workspace import materialize
 
 LATE_HOURS = 24
@@ -30,9 +30,9 @@ class AreaToneMonitor(StreamJob):
             "is_late": delayed_beyond("published_at", "received_at", LATE_HOURS),
         }
         news = usable_articles(articles).withColumns(traits)
+        mentions = area_mentions(news, materialize(area_phrases(aliases)), ["article_id", "tone", *traits])
         months = (
-            area_mentions(news, materialize(area_phrases(aliases)), ["article_id", "tone", *traits])
-            .dropDuplicates(["article_id", "stname"])
+            first_copies(mentions.drop("word_no"), ["article_id", "stname"])
             .groupBy("stname", "month_start")
             .agg(*tone_measures("tone_mean", "tone_neg_share"), F.count_if("is_late").alias("late_count"))
         )
@@ -53,23 +53,28 @@ class AreaToneMonitor(StreamJob):
 class SectorSlidingTone(StreamJob):
     """Monitors each sector's tone over a sliding week, and sets aside articles more than two weeks late.
 
-    Lateness is judged on each row, so it does not depend on how batches are cut. The feed must come in
+    Lateness is decided on each row, so it does not depend on how batches are cut. The feed must come in
     order of ``received_at``, give or take those two weeks: the watermark on it lets old ids leave the state.
     Unlike a watermark on ``published_at``, it cannot be pushed ahead by one wrongly dated article.
     """
 
     def start(self, articles: DataFrame, listings: DataFrame) -> list[StreamingQuery]:
         """Start or resume the two queries that fill the windows and the side folder."""
-        news = usable_articles(articles).withWatermark("received_at", f"{TOO_LATE_HOURS} hours")
-        too_late, identity = delayed_beyond("published_at", "received_at", TOO_LATE_HOURS), ["article_id", "received_at"]
+
+        def each_once(rows: DataFrame) -> DataFrame:
+            recent = thin_copies(rows, ["article_id"]).withWatermark("received_at", f"{TOO_LATE_HOURS} hours")
+            return recent.dropDuplicates(["article_id", "received_at"])
+
+        news, too_late = usable_articles(articles), delayed_beyond("published_at", "received_at", TOO_LATE_HOURS)
+        timely = each_once(news.where(~too_late).select("article_id", "received_at", "ticker", "news_date", "tone"))
         starts = F.explode(F.sequence(F.date_sub("news_date", WINDOW_DAYS - 1), "news_date"))
         windows = (
-            with_sector(news.where(~too_late).dropDuplicates(identity), listings)
+            with_sector(timely, listings)
             .withColumn("window_start", starts)
             .groupBy("sector", "window_start")
             .agg(*tone_measures("tone_mean", "tone_dispersion"))
         )
-        set_aside = news.where(too_late).dropDuplicates(identity).drop("news_date")
+        set_aside = each_once(news.where(too_late).drop("news_date"))
         return [self.upsert(windows, self._table(), "windows"), self.append(set_aside, "too_late")]
 
     def result(self) -> DataFrame:
@@ -97,12 +102,8 @@ class NewsPriceJoin(StreamJob):
     def start(self, articles: DataFrame, bars: DataFrame) -> list[StreamingQuery]:
         """Start or resume the job."""
         days = F.explode(F.sequence("news_date", F.date_add("news_date", PAIRING_DAYS)))
-        news = (
-            usable_articles(articles.where(F.isnotnull("ticker")))
-            .select("article_id", "ticker", "news_date", "tone")
-            .dropDuplicates(["article_id"])
-            .withColumn("trade_date", days)
-        )
+        about_stocks = usable_articles(articles).select("article_id", "ticker", "news_date", "tone").dropna()
+        news = first_copies(about_stocks, ["article_id"]).withColumn("trade_date", days)
         moves = bars.where(is_valid_price("open_price") & is_valid_price("close_price")).select(
             "bar_id", "ticker", "trade_date", (F.col("close_price") / F.col("open_price") - 1).alias("intraday_return")
         )

@@ -1,17 +1,19 @@
 """Streaming jobs on the headline log."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from banktremor import filesystem
 from banktremor.functions.keywords import keywords_found
-from banktremor.models.sentiment import SentimentModel
+from banktremor.models.sentiment import STORED_NAME, SentimentModel
 from banktremor.operators.headlines import regulatory_news, sentiment_index
 from banktremor.sources.keyed_table import KeyedTable
 from banktremor.sources.outputs import Outputs
-from banktremor.streaming.jobs import StreamJob
+from banktremor.streaming.jobs import StreamJob, first_copies
 
 
 class DailySentimentIndex(StreamJob):
@@ -23,19 +25,22 @@ class DailySentimentIndex(StreamJob):
 
     def start(self, headlines: DataFrame, train: Callable[[], SentimentModel]) -> list[StreamingQuery]:
         """``train`` is called on the first start only. Every restart scores with that same stored model."""
-        store = Outputs(self.spark, f"{self.folder}/model", overwrite=True)
-        if SentimentModel.is_saved(store):
-            model = SentimentModel.load(store)
-        else:
-            model = train()
-            model.save(store)
-        index = sentiment_index(model.score(regulatory_news(headlines), "title"), ["news_date"])
+        index = sentiment_index(self._model(train).score(regulatory_news(headlines), "title"), ["news_date"])
         return [self.upsert(index, self._table(), "index")]
 
     def result(self) -> DataFrame:
         """The index as of the last finished batch."""
         return self._table().read()
 
+    def _model(self, train: Callable[[], SentimentModel]) -> SentimentModel:
+        folder = f"{self.folder}/model"
+        for attempt in filesystem.children(self.spark, folder):
+            if (store := Outputs(self.spark, f"{folder}/{attempt}")).has_parquet(STORED_NAME):
+                return SentimentModel.load(store)
+        model = train()
+        model.save(Outputs(self.spark, f"{folder}/{uuid.uuid4().hex}"))
+        return model
+
     def _table(self) -> KeyedTable:
         schema = "news_date date, news_count bigint, sent_mean double, sent_neg_share double"
         return KeyedTable(self.spark, f"{self.folder}/index", schema, ["news_date"], F.year("news_date"))
@@ -49,9 +54,9 @@ class RegulatoryFeed(StreamJob):
 
     def start(self, headlines: DataFrame) -> list[StreamingQuery]:
         """Start or resume the job."""
-        fresh = regulatory_news(headlines).dropDuplicates(["headline_id"])
-        tagged = fresh.select("headline_id", "title", "stock", "news_date", keywords_found("title").alias("keywords"))
-        return [self.append(tagged, "feed")]
+        news = regulatory_news(headlines).select("headline_id", "title", "stock", "news_date")
+        fresh = first_copies(news, ["headline_id"])
+        return [self.append(fresh.withColumn("keywords", keywords_found("title")), "feed")]
 
     def result(self) -> DataFrame:
         """All headlines delivered so far."""

@@ -1,9 +1,11 @@
 """What the streaming jobs share: their file source, their folder and how their queries are started."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -16,6 +18,7 @@ _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_SETTINGS = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
@@ -27,6 +30,27 @@ def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
+def thin_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop the copies that lie close together in a task, without any shuffle or state.
+
+    Unlike its batch counterpart, a stream's ``dropDuplicates`` reduces nothing before its shuffle, so a
+    flood of copies of one row would all land in one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("_row", pa.array(np.arange(batch.num_rows)))
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return stream.mapInArrow(thin, stream.schema)
+
+
+def first_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key once, however far apart its copies arrive. Only the keys are kept in the state."""
+    return thin_copies(stream, key).dropDuplicates(list(key))
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A job's ``folder`` holds its results, its progress and its state; starting on it again resumes the job.

@@ -43,10 +43,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has few splits, ahead of heavy work on each row.
 
-    A large table has enough splits already and is returned as it is, without a shuffle.
+    Rows are dealt out by their first column, the record number. A large table has enough splits already
+    and is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, scan.columns[0]) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

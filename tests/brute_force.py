@@ -92,7 +92,8 @@ class TextClassifier:
     def _vectors(self, texts):
         entries = []
         for row, text in enumerate(texts):
-            tokens = [token for token in regex.findall(r"[\p{L}\p{N}_]{2,}", text.lower()) if token not in self.stop_words]
+            words = regex.findall(r"[\p{L}\p{N}_]{2,}", text.lower())
+            tokens = [word for word in words if word not in self.stop_words]
             terms = tokens + [f"{a} {b}" for a, b in zip(tokens, tokens[1:])]
             counts = Counter(self.terms[term] for term in terms if term in self.terms)
             length = np.linalg.norm([count * self.idf[column] for column, count in counts.items()])

@@ -32,8 +32,8 @@ def stated(data_dir: str, name: str) -> pd.DataFrame:
 
 
 def _without_zones(table: pa.Table) -> pa.Table:
-    fields = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
-    return table.cast(pa.schema(fields))
+    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    return table.cast(pa.schema(zip(table.schema.names, types)))
 
 
 def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:

@@ -80,7 +80,8 @@ def _boundaries(rng):
     ]
     names += ["Hub"] * (len(broken) - 3) + ["Atlantis", "Flat", "Once"]
     divisions = ["North", "South", "north", None]
-    rows = [[n + 1, name, f"C{n % 30}", rng.choice(divisions), shape] for n, (name, shape) in enumerate(zip(names, shapes + broken))]
+    areas = enumerate(zip(names, shapes + broken))
+    rows = [[n + 1, name, f"C{n % 30}", rng.choice(divisions), shape] for n, (name, shape) in areas]
     rows[-1][3] = "Lonely"
     geometry = pa.list_(pa.list_(pa.list_(pa.list_(DOUBLE))))
     return {"geoid": LONG, "name": TEXT, "stusps": TEXT, "division": TEXT, "geometry": geometry}, rows
@@ -93,7 +94,8 @@ def _sentences(rng):
         label = rng.choice([mood, mood, mood.upper(), f" {mood}{NBSP}", rng.choice(list(MOODS))])
         rows.append([label, f"The bank's {rng.choice(MOODS[mood])}, and {rng.choice(MOODS[mood])} in Q3_x"])
     rows += [["neutral", "Report due"]] * 80
-    rows += [[None, "profit"], [" ", "loss"], ["positive", None], ["negative", ""], ["neutral", "the and"], ["neutral", " "]]
+    rows += [[None, "profit"], [" ", "loss"], ["positive", None], ["negative", ""]]
+    rows += [["neutral", "the and"], ["neutral", " "]]
     rows += [["positive", 'gain "€5"\r\n… 银行 📉 \x81 gain gain '], ["mixed", "loss widens " * 400]]
     return {"sentence_id": LONG, "label": TEXT, "text": TEXT}, [[n, *row] for n, row in enumerate(rows)]
 
@@ -106,9 +108,10 @@ def _headlines(rng):
         stamp = day.isoformat() + rng.choice(["", " 23:30:00-05:00", "T00:10:00+09:30", " 12:00:00", "T08:00:00Z"])
         title = f"{rng.choice(leads)} {rng.choice(rng.choice(list(MOODS.values())))}"
         rows.append([title, stamp, rng.choice([*TICKERS, "FUND", "FUND", "fund", "", None, "GONE"])])
-    stamps = ["2019-12-31 22:30:00-04:00", f"{NBSP}2016-02-29\n", "2019-02-29", "3/4/2019", "2019-1-1", "2019", "", None]
-    stamps += ["2019-01-01 24:00:00", "2019-01-01 10:00", "2019-01-01Z", "2019-01-01 10:00:00.5", "0000-01-01", "2091-01-01"]
-    rows += [["Fed probe", stamp, "ACME"] for stamp in [*stamps, "1969-12-31 23:59:59", "2019-01-01 10:00:00+25:00"]]
+    stamps = ["2019-12-31 22:30:00-04:00", f"{NBSP}2016-02-29\n", "2019-02-29", "3/4/2019", "2019-1-1", "2019", ""]
+    stamps += [None, "2019-01-01 24:00:00", "2019-01-01 10:00", "2019-01-01Z", "2019-01-01 10:00:00.5", "0000-01-01"]
+    stamps += ["2091-01-01", "1969-12-31 23:59:59", "2019-01-01 10:00:00+25:00"]
+    rows += [["Fed probe", stamp, "ACME"] for stamp in stamps]
     titles = [None, "", "fed", 'Fed "says"\\\nprofit, rises ', "word " * 3000 + "regulation upgrade", "FED PROBE"]
     rows += [[title, "2020-02-03", "ACME"] for title in titles]
     rows = [[n, *row] for n, row in enumerate(rows)]
@@ -117,13 +120,14 @@ def _headlines(rng):
 
 def _aliases(_):
     rows = [[area, area] for area in AREAS]
-    rows += [["St. Oak's Town", " District Of Oak"], ["  twin  CITY", "Shire1"], ["Twin City", "Shire2"], ["Hub", "Hub"]]
+    rows += [["St. Oak's Town", " District Of Oak"], ["  twin  CITY", "Shire1"], ["Twin City", "Shire2"], rows[0]]
     rows += [["--", "Hub"], [None, "Hub"], ["Nowhere", None], ["Nowhere", " "], ["Atlantis", "Atlantis"]]
     return {"phrase": TEXT, "stname": TEXT}, rows + [["a b c d e f g h i j", "Flat"]]
 
 
 def _articles(rng):
-    places = [*AREAS, *["Hub"] * 12, "st oak-s\nTOWN", "twin, city", "Hubs", "Atlantis", "Nowhere", "a b c d e f g h i j"]
+    places = [*AREAS, *["Hub"] * 12]
+    places += ["st oak-s\nTOWN", "twin, city", "Hubs", "Atlantis", "Nowhere", "a b c d e f g h i j"]
     rows = []
     for n in range(900):
         year = 2020 if n % 3 == 0 else rng.randrange(2014, 2021)
@@ -132,7 +136,8 @@ def _articles(rng):
         body = f"In {rng.choice(places)} the {rng.choice(['Fed', 'mill'])} met {rng.choice(places)}"
         rows.append([published, published + delay, "Wire", rng.choice([*TICKERS, "FUND", "FUND", None, "GONE"]), body])
     rows = [[n, *row, rng.gauss(0, 3)] for n, row in enumerate(rows)]
-    for column, value in [(1, None), (5, None), (5, ""), (5, "new " * 4000 + "Hub"), (6, None), (6, NAN), (6, math.inf), (6, 0)]:
+    bodies, tones = [None, "", "new " * 4000 + "Hub"], [None, NAN, math.inf, 0]
+    for column, value in [(1, None), *[(5, body) for body in bodies], *[(6, tone) for tone in tones]]:
         rng.choice(rows)[column] = value
     rows[1][2] = rows[1][1] - timedelta(days=400)
     columns = {"published_at": INSTANT, "received_at": INSTANT, "publisher": TEXT, "ticker": TEXT, "body": TEXT}

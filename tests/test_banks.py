@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 
 from banktremor import plans
-from tests import brute_force
+from tests.brute_force import average_precision, roc_auc, two_stage
 from tests.comparing import assert_close, ordered, run_sql, stated
 
 FEATURES = ["roa_l1", "droa_l1", "dasset", "ddep", "nim"]
@@ -14,7 +14,7 @@ KEY = ["cert", "repdte"]
 def test_stress_scores_and_their_backtest(spark, tables):
     panel = stated(tables, "bank_quarter_panel")
     complete = panel.dropna(subset=[*FEATURES, "severity"])
-    p, severity = brute_force.two_stage(complete, complete, FEATURES, "bad_quarter", "severity")
+    p, severity = two_stage(complete, complete, FEATURES, "bad_quarter", "severity")
     scored = complete.assign(p_bad_quarter=p, sev_hat=severity, stress_score=p * severity, low_roa=-complete.roa)
     result = plans.bank_stress_scores(spark, tables)
     assert_close(result, panel.merge(scored, how="left")[result.columns], KEY, rtol=1e-4)
@@ -25,7 +25,7 @@ def test_stress_scores_and_their_backtest(spark, tables):
     ahead = 4 * (failed.year - reported.year) + failed.quarter - reported.quarter
     alive = ~(ahead <= 0)
     expected = [
-        (signal, horizon, len(fails), fails.sum(), brute_force.roc_auc(fails, x), brute_force.average_precision(fails, x))
+        (signal, horizon, len(fails), fails.sum(), roc_auc(fails, x), average_precision(fails, x))
         for signal in ("stress_score", "severity", "low_roa")
         for horizon in (1, 2, 4, 8)
         for fails, x in [((ahead[alive] <= horizon).astype(int), scored[signal][alive])]
@@ -46,9 +46,10 @@ def test_sketched_quantiles_hold_the_right_rank(spark, tables):
 
 
 def test_sketched_roc_areas(spark, tables):
-    values = stated(tables, "bank_quarter_panel").dropna(subset="droa").melt(["repdte", "bad_quarter"], FEATURES).dropna()
+    panel = stated(tables, "bank_quarter_panel").dropna(subset="droa")
+    values = panel.melt(["repdte", "bad_quarter"], FEATURES).dropna()
     expected = [
-        (*key, group.bad_quarter.sum(), (1 - group.bad_quarter).sum(), brute_force.roc_auc(group.bad_quarter, group.value))
+        (*key, group.bad_quarter.sum(), (1 - group.bad_quarter).sum(), roc_auc(group.bad_quarter, group.value))
         for key, group in values.groupby(["repdte", "variable"])
     ]
     result = plans.approx_indicator_auc(spark, tables)

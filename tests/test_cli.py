@@ -16,17 +16,20 @@ def test_list_describes_every_job(capsys):
 
 
 def test_load_then_run(spark, tmp_path):
-    (tmp_path / "figures.csv").write_text("STNAME,YEAR,ASSET,NETINC\nOak,2019,100,2\nOak,2020,100,1\nElm,2019,100,1\nElm,2020,1,1\n")
+    records = ["STNAME,YEAR,ASSET,NETINC", "Oak,2019,100,2", "Oak,2020,100,1", "Elm,2019,100,1", "Elm,2020,1,1"]
+    (tmp_path / "figures.csv").write_text("\n".join(records))
     tables = ["--tables", str(tmp_path / "tables")]
     assert main(["load", "fundamentals", str(tmp_path / "figures.csv"), *tables], spark) == 0
-    assert main(["run", "rule_watchlists", *tables, "--out", str(tmp_path), "--save", "parquet", "--set", "k=1"], spark) == 0
+    saving = ["--out", str(tmp_path), "--save", "parquet"]
+    assert main(["run", "rule_watchlists", *tables, *saving, "--set", "k=1"], spark) == 0
     assert list(pd.read_parquet(tmp_path / "results" / "rule_watchlists.parquet").stname) == ["Elm"]
 
 
 def test_build_twice_then_evaluate(spark, odd_tables, tmp_path):
     folders = ["--tables", odd_tables, "--out", str(tmp_path)]
     assert main(["run", "sentiment_model_training", "stress_panel_build", *folders], spark) == 0
-    assert main(["run", "stress_panel_build", "holdout_evaluation", *folders, "--model", str(tmp_path), "--overwrite"], spark) == 0
+    rerun = ["--model", str(tmp_path), "--overwrite"]
+    assert main(["run", "stress_panel_build", "holdout_evaluation", *folders, *rerun], spark) == 0
     assert not pd.read_parquet(tmp_path / "area_year_panel.parquet").duplicated(["stname", "year"]).any()
     assert (tmp_path / "holdout_evaluation.csv" / "_SUCCESS").exists()
 

@@ -25,7 +25,8 @@ def plan_of(settings, capsys):
 
 
 def _shuffles(plan):
-    return len(re.findall(r"\bExchange (hash|range|Single)", plan))
+    """The shuffles that the operators need, as opposed to the one that spreads a small scan."""
+    return plan.count("ENSURE_REQUIREMENTS")
 
 
 @pytest.mark.parametrize(

@@ -36,16 +36,19 @@ def test_two_stage_forecast_and_its_calibration(spark, tables, table):
     expected = test[SHOWN].assign(p_bad_next=p, sev_hat_next=severity, stress_next=p * severity)
     assert_close(plans.next_year_stress_forecast(spark, tables), expected, ["stname"], rtol=1e-4)
 
-    bands = expected.assign(band_no=np.minimum(p * 10 // 1, 9) + 1)[test.droa_f1.notna()].groupby("band_no", as_index=False)
-    expected = bands.agg(n_rows=("year", "size"), mean_forecast=("p_bad_next", "mean"), observed_rate=("bad_year_f1", "mean"))
+    banded = expected.assign(band_no=np.minimum(p * 10 // 1, 9) + 1)[test.droa_f1.notna()]
+    expected = banded.groupby("band_no", as_index=False).agg(
+        n_rows=("year", "size"), mean_forecast=("p_bad_next", "mean"), observed_rate=("bad_year_f1", "mean")
+    )
     assert_close(plans.forecast_calibration(spark, tables), expected, ["band_no"], rtol=1e-4)
 
 
 def test_crossed_model_equals_the_fit_with_one_column_per_area(spark, tables, table, many_partitions):
     train, test = (part.assign(cross=part.tone_neg_share * (part.roa < 0)) for part in _split(table))
     areas, dense = train.stname.unique(), [*FEATURES, "cross"]
+    divisors = train[dense].std(ddof=0).replace(0, 1)
     x, new = (
-        np.column_stack([part[dense] / train[dense].std(ddof=0).replace(0, 1), part.stname.to_numpy()[:, None] == areas])
+        np.column_stack([part[dense] / divisors, part.stname.to_numpy()[:, None] == areas])
         for part in (train, test)
     )
     p = brute_force.logistic(x, train.bad_year_f1, new, scale=False)
@@ -81,7 +84,8 @@ def test_permutation_importance_is_near_its_expectation(spark, tables, table):
     base, *areas = [brute_force.roc_auc(test.bad_year_f1, scores) for scores in p.reshape(-1, len(test))]
     allowed = 0.005 + 0.3 / np.sqrt(test.bad_year_f1.value_counts().min())
     assert list(result.base_auc) == pytest.approx([base] * len(FEATURES))
-    assert list(result.shuffled_auc[FEATURES]) == pytest.approx(np.reshape(areas, (-1, repeats)).mean(axis=1), abs=allowed)
+    expectations = np.reshape(areas, (-1, repeats)).mean(axis=1)
+    assert list(result.shuffled_auc[FEATURES]) == pytest.approx(expectations, abs=allowed)
     assert list(result.importance) == pytest.approx(list(result.base_auc - result.shuffled_auc))
 
 
@@ -95,7 +99,7 @@ def test_flexible_models_keep_up_with_the_linear_one(spark, job):
     assert result.p_bad_next.between(0, 1).all() and (result.sev_hat_next >= 0).all()
 
     known, bad = test.droa_f1.notna(), test.bad_year_f1 == 1
-    linear_area, area = (brute_force.roc_auc(test.bad_year_f1[known], scores[known]) for scores in (p, result.p_bad_next))
+    linear_area, area = (brute_force.roc_auc(test.bad_year_f1[known], x[known]) for x in (p, result.p_bad_next))
     linear_error, error = (np.linalg.norm((guess - test.severity_f1)[bad]) for guess in (severity, result.sev_hat_next))
     assert area > linear_area - 0.05
     assert error < 1.5 * linear_error
@@ -139,9 +143,13 @@ def test_network_gradient_matches_finite_differences():
         plans.crossed_feature_model,
         plans.boosted_stress_model,
         plans.wide_deep_stress_model,
-        plans.permutation_importance,
         plans.nested_model_gain,
     ],
 )
 def test_no_training_rows_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_odd_tables(tmp_path, empty=["articles"])).collect() == []
+
+
+def test_importance_lists_every_feature_even_without_a_model(spark, tmp_path):
+    result = plans.permutation_importance(spark, write_odd_tables(tmp_path, empty=["articles"]))
+    assert rows_of(result) == [(name, 0, None, None, None) for name in sorted(FEATURES)]

@@ -24,8 +24,10 @@ def check(spark):
     return compare
 
 
-def test_white_space_is_the_unicode_property():
-    assert strings.WHITE_SPACE == "".join(regex.findall(r"\p{White_Space}", "".join(map(chr, range(0xD800)))))
+def test_all_unicode_white_space_is_trimmed(check):
+    space = "".join(regex.findall(r"\p{White_Space}", "".join(map(chr, range(0xD800)))))
+    inner = f"\N{ZERO WIDTH SPACE}a{space * 2000}📉"
+    check(strings.trimmed, [(space + inner + space, inner), (space, "")])
 
 
 def test_clean_name(check):
@@ -79,7 +81,8 @@ def test_periods_run_on_across_the_new_year(check, grain, first):
 def test_keywords(check):
     titles = ["FedEx gains", "Tech sector dips", "Stress Test due", "stress-test", "sec_x 𝐀fed", None]
     check(keywords.has_keyword, zip(titles, [True, True, True, False, True, None]))
-    check(lambda text: keywords.has_keyword(text, whole_word=True), zip(titles, [False, False, True, False, False, None]))
+    whole_words = [False, False, True, False, False, None]
+    check(lambda text: keywords.has_keyword(text, whole_word=True), zip(titles, whole_words))
     check(lambda text: keywords.has_keyword(text, []), [("Oil", True), ("", True), (None, None)])
     check(lambda text: keywords.has_keyword(text, ["S&P (500)", "u.s."]), [("s&p (500)", True), ("upsy", False)])
     check(keywords.keywords_found, [("Stress test: Fed, fed", "fed,stress test"), ("Oil", "")])
@@ -113,6 +116,6 @@ def test_projection_preserves_area(spark):
 def test_centre_of_mass_ignores_winding_and_starting_vertex(spark):
     outline, hole = square(0.0, 0.0, 4.0), square(1.0, 1.0)
     shapes = [[[outline, hole]], [[outline[::-1], hole]], [[outline[2:] + outline[:3], hole[::-1]]]]
-    rows = spark.createDataFrame([(shape,) for shape in shapes], "shape array<array<array<struct<x: double, y: double>>>>")
+    rows = spark.createDataFrame(zip(shapes), "shape array<array<array<struct<x: double, y: double>>>>")
     for (centre,) in rows.select(geometry.centre_of_mass(geometry.ring_masses(F.col("shape")))).collect():
         assert tuple(centre) == pytest.approx((15, 30.5 / 15, 30.5 / 15))

@@ -64,12 +64,14 @@ def test_required_columns(spark, column):
 def test_unnumbered_and_already_typed_records_are_cleaned_alike_in_any_order(spark):
     records = [("A", 2020, 1.2e7, float(income)) for income in range(9)]
     schema = "stname string, year int, asset double, netinc double"
-    forward, backward = (rows_of(clean_fundamentals(spark.createDataFrame(rows, schema))) for rows in (records, records[::-1]))
+    frames = [spark.createDataFrame(rows, schema) for rows in (records, records[::-1])]
+    forward, backward = (rows_of(clean_fundamentals(frame)) for frame in frames)
     assert forward == backward and [row[:3] for row in forward] == [("A", 2020, 1.2e7)]
 
 
 def test_scrub_non_finite(spark):
-    rows = spark.createDataFrame([("inf", math.inf, 1.0), ("nan", math.nan, -math.inf)], "a string, `b.c` double, d float")
+    values = [("inf", math.inf, 1.0), ("nan", math.nan, -math.inf)]
+    rows = spark.createDataFrame(values, "a string, `b.c` double, d float")
     assert rows_of(cleaning.scrub_non_finite(rows)) == [("inf", None, 1.0), ("nan", None, None)]
 
 
@@ -86,16 +88,19 @@ def test_boundaries_can_ignore_case(spark):
 
 
 def test_ranked_table_leaves_out_columns_that_the_panel_lacks(spark):
-    panel = spark.createDataFrame([("B", 2020, 0.1), ("A", 2020, 0.2), ("A", 2019, 0.3)], "stname string, year int, roa double")
+    rows = [("B", 2020, 0.1), ("A", 2020, 0.2), ("A", 2019, 0.3)]
+    panel = spark.createDataFrame(rows, "stname string, year int, roa double")
     assert rows_of(dashboard.ranked_table(panel)) == [(1, "A", 2020, 0.2), (2, "B", 2020, 0.1)]
     with pytest.raises(InputError, match="no valid year"):
         dashboard.ranked_table(panel.where("year > 2020"))
 
 
 def test_tfidf_by_hand(spark):
-    texts = spark.createDataFrame(enumerate(["bank profit rises", "Bank, the profit falls", "bank loss"]), "id int, text string")
+    sentences = ["bank profit rises", "Bank, the profit falls", "bank loss"]
+    texts = spark.createDataFrame(enumerate(sentences), "id int, text string")
     documents = terms.text_terms(texts, "text", ["the"])
-    weights = terms.tfidf(documents, terms.fit_vocabulary(documents), "id").withColumn("weight", F.round("weight", 6))
+    weights = terms.tfidf(texts, "id", "text", ["the"], terms.fit_vocabulary(documents))
+    weights = weights.withColumn("weight", F.round("weight", 6))
     shared = [("bank", 0, 0.481334), ("bank profit", 1, 0.619805), ("profit", 2, 0.619805)]
     assert rows_of(weights) == [(n, *entry) for n in (0, 1) for entry in shared] + [(2, "bank", 0, 1.0)]
     assert rows_of(terms.fit_vocabulary(documents, max_terms=2), "term") == [("bank",), ("bank profit",)]
@@ -103,7 +108,8 @@ def test_tfidf_by_hand(spark):
 
 def test_tags_stay_exact_when_all_opening_words_collide(spark, odd_tables, monkeypatch):
     monkeypatch.setattr(mentions, "OPENING_BUCKETS", 1)
-    assert_close(plans.article_area_tags(spark, odd_tables), stated(odd_tables, "article_area_tags"), ["article_id", "stname"])
+    expected = stated(odd_tables, "article_area_tags")
+    assert_close(plans.article_area_tags(spark, odd_tables), expected, ["article_id", "stname"])
 
 
 def test_keywords_and_years_are_parameters(spark, odd_tables):
@@ -115,7 +121,7 @@ def test_keywords_and_years_are_parameters(spark, odd_tables):
 def test_sketched_attention(spark, tables):
     log = stated(tables, "timed_headlines").dropna(subset="year")
     log = log.assign(is_regulatory=log.found.str.len() > 0, title=log.title.str.lower().mask(log.title == ""))
-    counts = {"news_count": ("title", "size"), "distinct_titles": ("title", "nunique"), "distinct_stocks": ("stock", "nunique")}
+    counts = {f"distinct_{name}s": (name, "nunique") for name in ("title", "stock")} | {"news_count": ("title", "size")}
     key = ["year", "is_regulatory"]
     expected, result = log.groupby(key, as_index=False).agg(**counts), plans.approx_news_attention(spark, tables)
     assert_close(result, expected, key, rtol=0.03)
@@ -167,7 +173,8 @@ def test_feature_statistics_by_hand(spark):
 
 
 def test_classification_metrics_by_hand(spark, many_partitions):
-    rows = [("mixed", 0, 0.1), ("mixed", 0, 0.5), ("mixed", 1, 0.5), ("mixed", 1, 0.9), ("one", 0, 0.5), ("void", 1, None)]
+    rows = [("mixed", 0, 0.1), ("mixed", 0, 0.5), ("mixed", 1, 0.5), ("mixed", 1, 0.9)]
+    rows += [("one", 0, 0.5), ("void", 1, None)]
     metrics = classification_metrics(spark.createDataFrame(rows, "g string, y int, p double"), "y", "p", ["g"])
     assert rows_of(metrics, "g", "n_rows", "roc_auc", "average_precision", "brier") == [
         ("mixed", 4, 0.875, pytest.approx(5 / 6), pytest.approx(0.13)),
@@ -205,7 +212,8 @@ def test_comparison_with_the_rest_in_degenerate_cases(spark, groups):
         own, rest = rows.x[rows.g == name], rows.x[rows.g != name]
         error = np.hypot(own.sem(), rest.sem()) if own.nunique() > 1 or rest.nunique() > 1 else np.nan
         expected.append({"g": name, "rest_mean": rest.mean(), "welch_t": (own.mean() - rest.mean()) / error})
-    assert_close(compare_with_rest(spark.createDataFrame(rows), "g", "x"), pd.DataFrame(expected), ["g"], rtol=1e-9, atol=0)
+    result = compare_with_rest(spark.createDataFrame(rows), "g", "x")
+    assert_close(result, pd.DataFrame(expected), ["g"], rtol=1e-9, atol=0)
 
 
 def test_two_constant_groups_have_no_test(spark):

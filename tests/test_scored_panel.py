@@ -72,7 +72,7 @@ def test_stages_from_bank_figures_alone(spark, tables):
     assert_close(plans.bad_year_probability(spark, tables), complete[[*KEY, "bad_year", "p_bad_year"]], KEY, rtol=1e-4)
     assert_close(plans.severity_regression(spark, tables), complete[[*KEY, "bad_year", "severity", "sev_hat"]], KEY)
 
-    windows = {"2008-2010": scored[scored.year.between(2008, 2010)], "2023": scored[scored.year == 2023], "full": scored}
+    windows = {"2008-2010": scored.query("2008 <= year <= 2010"), "2023": scored.query("year == 2023"), "full": scored}
     expected = [
         (area.geoid, name, len(own), own.bad_year.mean(), own.severity.mean(), *own.stress_score.agg(["count", "mean"]))
         for area in stated(tables, "named_boundaries").itertuples()
@@ -184,7 +184,8 @@ def test_sensitivity_report_and_its_top_lists(spark, tables, outputs, model, pan
     assert_close(plans.sentiment_sensitivity_report(spark, tables, outputs, model), expected, ["stname"])
     assert _read_csv(outputs, "sentiment_sensitivity_report").beta_neg_l1.dropna().is_monotonic_increasing
 
-    for job, column, ascending in [(plans.most_hurt_areas, "beta_neg_l1", True), (plans.early_positive_areas, "beta_pos_t", False)]:
+    lists = [(plans.most_hurt_areas, "beta_neg_l1", True), (plans.early_positive_areas, "beta_pos_t", False)]
+    for job, column, ascending in lists:
         top = expected.dropna(subset=column).sort_values([column, "stname"], ascending=[ascending, True]).head(10)
         assert_close(job(spark, tables, outputs, model), top.assign(rank_no=range(1, 11)), ["rank_no"])
         assert list(_read_csv(outputs, job.__name__).stname) == list(top.stname)
@@ -220,7 +221,8 @@ def test_holdout_needs_two_years(outputs, last_year):
 
 
 @pytest.mark.parametrize(
-    "view", [plans.sentiment_outcome_points, plans.sentiment_index_trend, plans.stress_map_values, plans.ranked_stress_table]
+    "view",
+    [plans.sentiment_outcome_points, plans.sentiment_index_trend, plans.stress_map_values, plans.ranked_stress_table],
 )
 def test_views_stop_without_a_stored_panel(spark, odd_tables, tmp_path, view):
     with pytest.raises(MissingDataError, match="area_year_panel"):

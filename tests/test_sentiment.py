@@ -59,7 +59,8 @@ def test_yearly_index(spark, tables, model, optimum):
 
 
 def test_stock_quarter_index(spark, tables, model, scored_log):
-    log = scored_log.assign(quarter=[(day.month + 2) // 3 for day in scored_log.news_date], policy=scored_log.found.str.len() > 0)
+    quarters = [(day.month + 2) // 3 for day in scored_log.news_date]
+    log = scored_log.assign(quarter=quarters, policy=scored_log.found.str.len() > 0)
     key = ["stock", "year", "quarter"]
     more = {"sent_dispersion": ("sent_score", "std"), "policy_news_share": ("policy", "mean")}
     expected = log.groupby(key, as_index=False).agg(**INDEX, **more)
@@ -77,7 +78,8 @@ def test_classifier_labels_unseen_sentences_well(spark):
     tables = given_tables("sf0.01")
     report = ordered(plans.sentiment_model_validation(spark, tables), "label")
     assert list(report.label) == ["negative", "neutral", "positive"]
-    assert report.n_test.sum() == report.n_predicted.sum() == pytest.approx(len(stated(tables, "usable_sentences")) / 5, rel=0.15)
+    fifth = len(stated(tables, "usable_sentences")) / 5
+    assert report.n_test.sum() == report.n_predicted.sum() == pytest.approx(fifth, rel=0.15)
     assert report.n_correct.sum() > 1.3 * report.n_test.max()
     assert list(report.recall) == list(report.n_correct / report.n_test)
 
@@ -91,7 +93,7 @@ def _scores(spark, model, *texts):
 
 
 def test_absent_class_counts_as_zero_and_a_reloaded_model_agrees(spark, tmp_path):
-    model = _fit(spark, [("positive", "big gain"), ("positive", "gain"), ("neutral", "big meeting"), ("neutral", "meeting")])
+    model = _fit(spark, zip(["positive"] * 2 + ["neutral"] * 2, ["big gain", "gain", "big meeting", "meeting"]))
     shouted, quiet, unknown = _scores(spark, model, "GAIN", "gain", "zzz")
     assert shouted[1:] == quiet[1:]
     assert quiet[1] == 0 and quiet[4] == quiet[3] > unknown[3]
@@ -107,7 +109,8 @@ def test_single_class_is_certain(spark):
 
 
 def test_empty_vocabulary_gives_the_class_shares(spark, tmp_path):
-    _fit(spark, [("negative", "aa"), ("positive", "bb"), ("positive", "cc"), ("positive", "x")]).save(Outputs(spark, str(tmp_path)))
+    sentences = [("negative", "aa"), ("positive", "bb"), ("positive", "cc"), ("positive", "x")]
+    _fit(spark, sentences).save(Outputs(spark, str(tmp_path)))
     model = SentimentModel.load(Outputs(spark, str(tmp_path)))
     assert model.weight_table(spark).count() == 0
     assert _scores(spark, model, "aa")[0][1:] == pytest.approx((0.25, 0, 0.75, 0.5), abs=0.002)

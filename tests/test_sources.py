@@ -34,7 +34,8 @@ def _file(folder, name, content):
 
 
 def test_fundamentals_are_found_by_header_name(spark, tmp_path):
-    content = '\N{BYTE ORDER MARK}NETINC,Note.1,YEAR,STNAME,ASSET\r\n5," a, ""b""\n\\",2020.0, Oak ,1e3\r\nn/a,,2020,Elm,7\r\n'
+    header = "\N{BYTE ORDER MARK}NETINC,Note.1,YEAR,STNAME,ASSET\r\n"
+    content = header + '5," a, ""b""\n\\",2020.0, Oak ,1e3\r\nn/a,,2020,Elm,7\r\n'
     typed = ingest.ingest_fundamentals(spark, _file(tmp_path, "figures.csv", content))
     assert typed.columns == ["netinc", "note.1", "year", "stname", "asset", "is_complete"]
     assert rows_of(typed) == [(None, None, 2020, "Elm", 7.0, False), (5.0, ' a, "b"\n\\', 2020, "Oak", 1000.0, True)]
@@ -72,9 +73,11 @@ def test_headlines_are_filed_by_year_and_undated_ones_set_aside(spark, tmp_path)
 @pytest.mark.parametrize("as_collection", [False, True])
 def test_geojson_polygons_become_multi_polygons(spark, tmp_path, as_collection):
     ring = square(-99.12345678901234, 1e-7)
-    shapes = [{"type": "Polygon", "coordinates": [ring, ring]}, {"coordinates": [[ring], [square(0, 0, 1)]], "type": "MultiPolygon"}, None]
+    several = {"coordinates": [[ring], [square(0, 0, 1)]], "type": "MultiPolygon"}
+    shapes = [{"type": "Polygon", "coordinates": [ring, ring]}, several, None]
+    properties = {"NAME": " Oak ", "STUSPS": "OK", "ALAND": 5}
     features = [
-        {"type": "Feature", "properties": {"GEOID": geoid, "NAME": " Oak ", "STUSPS": "OK", "ALAND": 5}, "geometry": shape}
+        {"type": "Feature", "properties": {"GEOID": geoid, **properties}, "geometry": shape}
         for geoid, shape in zip(["01", 2, 3], shapes)
     ]
     collection = json.dumps({"type": "FeatureCollection", "features": features}, indent=2)
@@ -104,7 +107,8 @@ def test_missing_files_stop_the_job(spark, tmp_path, table):
 def test_csv_round_trip_is_exact(spark, tmp_path):
     texts = ["", None, " lead", "trail\t", 'a"b', '"', "a\\", '\\"', "a,b", "x\r\ny", "\r", "#x", "null", "📉"]
     instant = datetime(2020, 1, 1, 1, 2, 3, 456789, UTC)
-    rows = spark.createDataFrame([(text, 1e-310 * n + n / 7, instant) for n, text in enumerate(texts)], "a string, x double, t timestamp")
+    values = [(text, 1e-310 * n + n / 7, instant) for n, text in enumerate(texts)]
+    rows = spark.createDataFrame(values, "a string, x double, t timestamp")
     outputs = Outputs(spark, str(tmp_path))
     outputs.write_csv(rows, "rows")
     assert rows_of(outputs.read_csv("rows", rows.schema)) == rows_of(rows)

@@ -33,7 +33,8 @@ def test_no_edges_give_no_components(spark):
 def test_global_moran_in_degenerate_years(spark):
     years = {1: {1: 1.0, 2: 2.0, 3: 4.0}, 2: {1: 0.1, 2: 0.1, 3: 0.1, 4: 0.1}, 3: {1: 1.0, 4: 2.0}, 4: {1: 5.0}}
     units = [(geoid, year, x) for year, values in years.items() for geoid, x in values.items()]
-    result = global_moran(spark.createDataFrame(units, "geoid long, year int, x double"), _borders(spark, [(1, 2), (2, 3), (1, 3)]), "x")
+    triangle = _borders(spark, [(1, 2), (2, 3), (1, 3)])
+    result = global_moran(spark.createDataFrame(units, "geoid long, year int, x double"), triangle, "x")
     assert rows_of(result) == [
         (1, 3, 6, pytest.approx(-0.5), -0.5, None),
         (2, 4, 6, None, None, None),

@@ -100,7 +100,8 @@ def test_area_monitor_revises_past_months(spark, tmp_path, monkeypatch, broadcas
     inbox, job = Inbox(spark, tmp_path, "articles"), _job(AreaToneMonitor, spark, tmp_path)
     await_all(job.start(inbox.deliver([first, _article(2, 400, 1.0, body="oak")]), aliases))
     _forget_last_commit(job)
-    await_all(job.start(inbox.deliver([first, _article(3, 30, 4.0, 9000, body="OAK"), _article(4, 0, None, body="Oak")]), aliases))
+    later = [first, _article(3, 30, 4.0, hours_late=9000, body="OAK"), _article(4, 0, None, body="Oak")]
+    await_all(job.start(inbox.deliver(later), aliases))
     assert rows_of(job.result()) == [
         ("Elm", date(2020, 3, 1), 1, -2.0, 1.0, 0),
         ("Oak", date(2020, 3, 1), 2, 1.0, 0.5, 1),
@@ -129,9 +130,10 @@ def test_pairs_are_found_once_whichever_side_is_late(spark, tmp_path):
     def bar(number, day, close=11.0, ticker="A"):
         return number, ticker, date(2020, 3, 1) + timedelta(day), 8.0, None, None, close, None
 
+    unpaired = [bar(4, 4), bar(5, -1), bar(6, 0, close=0.0), bar(7, 0, ticker="B")]
     deliveries = [
         ([_article(1, 0, 1.0), _article(9, 900, 1.0)], [bar(1, 20), bar(9, 990)]),
-        ([_article(1, 0, 1.0)], [bar(2, 3), bar(3, 3, 12.0), bar(4, 4), bar(5, -1), bar(6, 0, 0.0), bar(7, 0, ticker="B")]),
+        ([_article(1, 0, 1.0)], [bar(2, 3), bar(3, 3, 12.0), *unpaired]),
         ([_article(2, 20, 2.0), _article(3, 20, 2.0, ticker=None)], []),
     ]
     articles, bars = Inbox(spark, tmp_path, "articles"), Inbox(spark, tmp_path, "price_bars")
@@ -140,4 +142,5 @@ def test_pairs_are_found_once_whichever_side_is_late(spark, tmp_path):
         await_all(job.start(articles.deliver(news), bars.deliver(prices)))
         if number == 1:
             _forget_last_commit(job)
-    assert rows_of(job.result(), "article_id", "bar_id", "intraday_return") == [(1, 2, 0.375), (1, 3, 0.5), (2, 1, 0.375)]
+    pairs = rows_of(job.result(), "article_id", "bar_id", "intraday_return")
+    assert pairs == [(1, 2, 0.375), (1, 3, 0.5), (2, 1, 0.375)]
