@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from banktremor import plans
-from banktremor.errors import InputError, MissingDataError
+from banktremor.errors import InputError, MissingDataError, OutputExistsError
 from banktremor.models.sentiment import SentimentModel
 from banktremor.plans.news.sentiment import train_classifier
 from banktremor.session import start_session
@@ -120,7 +120,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return 0
     try:
         options.action(spark or start_session(), options)
-    except (InputError, MissingDataError) as error:
+    except (InputError, MissingDataError, OutputExistsError) as error:
         print(f"banktremor: {error}", file=sys.stderr)
         return 1
     return 0

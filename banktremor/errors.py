@@ -1,4 +1,4 @@
-"""The errors with which a job stops when its input cannot give a meaningful result."""
+"""The errors with which a job stops when it cannot go on without its user."""
 
 
 class InputError(ValueError):
@@ -7,3 +7,7 @@ class InputError(ValueError):
 
 class MissingDataError(FileNotFoundError):
     """A table, model or file that the job reads is absent or was never finished."""
+
+
+class OutputExistsError(FileExistsError):
+    """A result is already stored, and the job was not asked to replace it."""

@@ -13,7 +13,7 @@ from banktremor.models.stress import StressColumns, attach_no_scores, attach_sco
 from banktremor.workspace import concurrently
 
 # Shallow trees with well-filled leaves, because yearly bank results are mostly noise.
-TREE_SETTINGS = {"maxIter": 20, "maxDepth": 3, "stepSize": 0.15, "minInstancesPerNode": 25, "seed": 1}
+TREE_SETTINGS = {"maxIter": 10, "maxDepth": 3, "stepSize": 0.25, "minInstancesPerNode": 25, "seed": 1}
 
 
 def boosted_score(rows: DataFrame, features: Sequence[str], names: StressColumns, is_train: Column) -> DataFrame:

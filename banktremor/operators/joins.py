@@ -2,15 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from banktremor.operators.cleaning import drop_incomplete, quoted
 
-STREAM_BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_BYTES = 32 * 1024 * 1024
 STREAM_SALTS = 32
 
 
+def size_in_bytes(*columns: str) -> Column:
+    """Aggregate: the size of the columns written out as text, to check a table before it is broadcast."""
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*columns)))), F.lit(0))
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows whose keys may be hot to a table that has few rows per key, but may be of any size.
 
@@ -27,8 +32,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 def _stream_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Stateful streams run without adaptive execution, so measure the table, then broadcast it or salt."""
-    size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= STREAM_BROADCAST_BYTES:
+    if table.select(size_in_bytes("*")).first()[0] <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*map(quoted, rows.columns)), F.lit(STREAM_SALTS)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))

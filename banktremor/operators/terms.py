@@ -1,4 +1,7 @@
-"""Terms, vocabulary and TF-IDF weights of texts."""
+"""Terms, vocabulary and TF-IDF weights of texts.
+
+Arrays are exploded in the outer form, because for the plain one Spark adds a filter that splits the text again.
+"""
 
 from collections.abc import Sequence
 
@@ -41,34 +44,34 @@ def text_terms(rows: DataFrame, text: str, stop_words: Sequence[str]) -> DataFra
     )
 
 
-def term_counts(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per document and distinct ``term`` of its ``terms``, with its ``term_count``.
+def _starts_run(term: Column, position: Column) -> Column:
+    """Once a document's ``terms`` are sorted, repeats form runs, so it is counted without any shuffle."""
+    return ~term.eqNullSafe(F.get("terms", position - 1))
 
-    Sorting a document's terms turns repeats into runs, whose lengths are the counts: no shuffle is needed.
-    """
-    ordered, starts = F.col("_ordered"), F.col("_starts")
-
-    def start_of_run(term: Column, position: Column) -> Column:
-        return F.when(~term.eqNullSafe(F.get(ordered, position - 1)), position)
 
+def term_counts(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per document and distinct ``term`` of its ``terms``, with its ``term_count``."""
+    starts = F.transform("terms", lambda term, position: F.when(_starts_run(term, position), position))
     runs = (
-        documents.select(*keep, F.sort_array("terms").alias("_ordered"))
-        .withColumn("_starts", F.array_compact(F.transform(ordered, start_of_run)))
-        .select("*", F.posexplode_outer(starts).alias("_run", "_start"))
+        documents.select(*keep, F.sort_array("terms").alias("terms"))
+        .withColumn("_starts", F.array_compact(starts))
+        .select("*", F.posexplode_outer("_starts").alias("_run", "_start"))
         .where(F.isnotnull("_run"))
     )
-    length = F.coalesce(F.get(starts, F.col("_run") + 1), F.size(ordered)) - F.col("_start")
-    return runs.select(*keep, F.get(ordered, "_start").alias("term"), length.cast("bigint").alias("term_count"))
+    length = F.coalesce(F.get("_starts", F.col("_run") + 1), F.size("terms")) - F.col("_start")
+    return runs.select(*keep, F.get("terms", "_start").alias("term"), length.cast("bigint").alias("term_count"))
 
 
 def fit_vocabulary(documents: DataFrame, min_doc_freq: int = MIN_DOC_FREQ, max_terms: int = MAX_TERMS) -> DataFrame:
     """The most frequent terms, numbered in code point order, with smoothed inverse document frequencies."""
     n_documents = documents.select(F.count("*")).scalar()
+    is_first = _starts_run(F.col("term"), F.col("position"))
     chosen = (
-        term_counts(documents)
+        documents.select(F.sort_array("terms").alias("terms"))
+        .select("terms", F.posexplode_outer("terms").alias("position", "term"))
         .groupBy("term")
-        .agg(F.count("*").alias("doc_freq"), F.sum("term_count").alias("total_count"))
-        .where(F.col("doc_freq") >= min_doc_freq)
+        .agg(F.count_if(is_first).alias("doc_freq"), F.count("*").alias("total_count"))
+        .where(F.isnotnull("term") & (F.col("doc_freq") >= min_doc_freq))
         .orderBy(F.desc("total_count"), "term")
         .limit(max_terms)
     )

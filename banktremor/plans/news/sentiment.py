@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from banktremor.functions.strings import has_text
-from banktremor.models.sentiment import SentimentModel, fit_text_classifier, validate_text_classifier
+from banktremor.models.sentiment import STORED_NAME, SentimentModel, fit_text_classifier, validate_text_classifier
 from banktremor.operators.headlines import dated_headlines, entity_sentiment_index, sector_sentiment, sentiment_index
+from banktremor.operators.joins import attach_by_period
 from banktremor.plans.news.headlines import regulatory_headlines
 from banktremor.plans.news.text import read_stop_words
 from banktremor.sources.outputs import Outputs
 from banktremor.sources.tables import read_table
-from banktremor.workspace import concurrently, spread
+from banktremor.workspace import concurrently, materialize, spread
 
 
 def train_classifier(spark: SparkSession, data_dir: str) -> SentimentModel:
@@ -25,6 +26,7 @@ def train_classifier(spark: SparkSession, data_dir: str) -> SentimentModel:
 def sentiment_model_training(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
     """Train the sentiment classifier, store it for the scoring jobs, and list the stored weights."""
     outputs = outputs or Outputs.scratch(spark, "model")
+    outputs.require_writable(STORED_NAME)
     train_classifier(spark, data_dir).save(outputs)
     return SentimentModel.load(outputs).weight_table(spark)
 
@@ -54,6 +56,15 @@ def news_sentiment_index(spark: SparkSession, data_dir: str, model: SentimentMod
     return sentiment_index(model.score(news, "title"), ["year"])
 
 
+def with_sentiment_index(panel: DataFrame, data_dir: str, model: SentimentModel | None, how: str = "left") -> DataFrame:
+    """Attach each year's index to a panel. Both are computed once, side by side, and cheap to read again."""
+    spark = panel.sparkSession
+    index, panel = concurrently(
+        spark, lambda: materialize(news_sentiment_index(spark, data_dir, model)), lambda: materialize(panel)
+    )
+    return attach_by_period(panel, index, "year", how)
+
+
 def _score_log(spark: SparkSession, data_dir: str, headlines: DataFrame, model: SentimentModel | None) -> DataFrame:
     dated = dated_headlines(spread(headlines.where(has_text("title"))))
     return (model or train_classifier(spark, data_dir)).score(dated, "title")

@@ -7,23 +7,17 @@ from banktremor.models.sentiment import SentimentModel
 from banktremor.models.stress import two_stage_score
 from banktremor.operators.cleaning import available, drop_incomplete
 from banktremor.operators.dashboard import default_year, map_dataset, share_map_dataset, signal_outcome_points
-from banktremor.operators.joins import attach_by_period
 from banktremor.operators.periods import period_range
 from banktremor.plans.fundamentals.panel import REPORT_YEARS, labeled_panel
-from banktremor.plans.news.sentiment import news_sentiment_index
-from banktremor.sources.outputs import PANEL, Outputs, read_panel
+from banktremor.plans.news.sentiment import with_sentiment_index
+from banktremor.sources.outputs import PANEL, Outputs, export_panel, read_panel
 from banktremor.sources.tables import has_table, read_table
 from banktremor.workspace import concurrently, materialize
 
 
 def scored_panel(spark: SparkSession, data_dir: str, model: SentimentModel | None = None) -> DataFrame:
     """The labelled panel with each year's sentiment index and the stress scores. Nothing is published."""
-    index, figures = concurrently(
-        spark,
-        lambda: materialize(news_sentiment_index(spark, data_dir, model)),
-        lambda: materialize(labeled_panel(spark, data_dir)),
-    )
-    panel = attach_by_period(figures, index, "year")
+    panel = with_sentiment_index(labeled_panel(spark, data_dir), data_dir, model)
     return two_stage_score(panel, available(panel, FINANCIAL_FEATURES + SENTIMENT_FEATURES))
 
 
@@ -35,10 +29,11 @@ def stress_panel_build(
     The panel is stored as Parquet and as CSV. The two maps are written if there is a boundary table.
     """
     outputs = outputs or Outputs.scratch(spark, "build")
+    outputs.require_writable(PANEL)
     panel = outputs.write_parquet(scored_panel(spark, data_dir, model), PANEL)
     year = REPORT_YEARS[-1] if panel.isEmpty() else default_year(panel)
     writes = [
-        lambda: outputs.write_csv(panel, PANEL),
+        lambda: export_panel(panel, outputs),
         lambda: outputs.write_parquet(signal_outcome_points(panel, year), "sentiment_outcome_points"),
     ]
     if has_table(spark, data_dir, "boundaries"):

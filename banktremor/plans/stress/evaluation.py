@@ -17,7 +17,7 @@ from banktremor.operators.joins import attach_by_period
 from banktremor.operators.periods import holdout_periods, temporal_split
 from banktremor.plans.fundamentals.panel import labeled_panel
 from banktremor.plans.news.headlines import yearly_news_counts
-from banktremor.plans.news.sentiment import news_sentiment_index
+from banktremor.plans.news.sentiment import with_sentiment_index
 from banktremor.plans.stress.build import stored_panel
 from banktremor.sources.outputs import Outputs
 from banktremor.workspace import concurrently, materialize
@@ -34,12 +34,14 @@ def _setups(rows: DataFrame) -> dict[str, list[str]]:
 
 def _labeled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = drop_incomplete(labeled_panel(spark, data_dir), ["severity"])
-    return materialize(panel.select("stname", "year", *available(panel, FINANCIAL_FEATURES), "bad_year", "severity"))
+    return panel.select("stname", "year", *available(panel, FINANCIAL_FEATURES), "bad_year", "severity")
 
 
 def _split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     panel, news = concurrently(
-        spark, lambda: _labeled_features(spark, data_dir), lambda: materialize(yearly_news_counts(spark, data_dir))
+        spark,
+        lambda: materialize(_labeled_features(spark, data_dir)),
+        lambda: materialize(yearly_news_counts(spark, data_dir)),
     )
     return temporal_split(attach_by_period(panel, news, "year", "inner"))
 
@@ -85,10 +87,5 @@ def holdout_evaluation(spark: SparkSession, data_dir: str, outputs: Outputs | No
 
 def walk_forward_evaluation(spark: SparkSession, data_dir: str, model: SentimentModel | None = None) -> DataFrame:
     """Repeat the comparison of the two feature sets for every year, each time training on the earlier ones."""
-    index, panel = concurrently(
-        spark,
-        lambda: materialize(news_sentiment_index(spark, data_dir, model)),
-        lambda: _labeled_features(spark, data_dir),
-    )
-    rows = attach_by_period(panel, index, "year", "inner")
+    rows = with_sentiment_index(_labeled_features(spark, data_dir), data_dir, model, "inner")
     return compare_feature_sets(rows, _setups(rows), last_year_only=False)

@@ -4,15 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from banktremor.models.sentiment import SentimentModel
-from banktremor.operators.joins import attach_by_period
 from banktremor.operators.maps import restrict_entities
 from banktremor.operators.periods import period_range
 from banktremor.operators.reports import earliest_positive, most_hurt, sensitivity_report, stress_summary
 from banktremor.plans.fundamentals.panel import OUTCOMES, REPORT_YEARS, labeled_panel
-from banktremor.plans.news.sentiment import news_sentiment_index
+from banktremor.plans.news.sentiment import with_sentiment_index
 from banktremor.sources.outputs import Outputs
 from banktremor.sources.tables import read_table
-from banktremor.workspace import concurrently, materialize
+from banktremor.workspace import materialize
 
 
 def _publish(report: DataFrame, name: str, outputs: Outputs | None, *order: Column | str) -> DataFrame:
@@ -36,12 +35,8 @@ def stress_summary_report(
 
 
 def _sensitivity(spark: SparkSession, data_dir: str, model: SentimentModel | None, years: tuple[int, int]) -> DataFrame:
-    index, panel = concurrently(
-        spark,
-        lambda: materialize(news_sentiment_index(spark, data_dir, model)),
-        lambda: materialize(_mapped_panel(spark, data_dir, years).select("stname", "year", *OUTCOMES)),
-    )
-    return sensitivity_report(attach_by_period(panel, index, "year"))
+    panel = _mapped_panel(spark, data_dir, years).select("stname", "year", *OUTCOMES)
+    return sensitivity_report(with_sentiment_index(panel, data_dir, model))
 
 
 def sentiment_sensitivity_report(

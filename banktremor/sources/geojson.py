@@ -14,16 +14,18 @@ _FEATURE = (
 )
 
 
-def read_boundaries(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_boundaries(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """The ``boundaries`` table, with every geometry a multi-polygon, and each feature's ``source_type``.
 
-    Each line holds a Feature or a FeatureCollection, which lets Spark split large files. With ``multiline``
-    each file is one such document instead. Malformed JSON stops the job rather than thinning the map.
+    Either each line holds a Feature or a FeatureCollection, which lets Spark split large files, or, if
+    ``multiline`` allows it, each file does. The first line tells which. Malformed JSON stops the job.
     """
     filesystem.require(spark, path, "the GeoJSON boundaries")
-    documents = spark.read.schema(f"{_FEATURE}, features array<struct<{_FEATURE}>>").json(
-        path, multiLine=multiline, mode="FAILFAST"
-    )
+    if multiline:
+        lines = spark.read.text(path).where(F.trim("value") != "")
+        multiline = any(is_fragment for (is_fragment,) in lines.select(F.isnull(F.json_object_keys("value"))).take(1))
+    schema = f"{_FEATURE}, features array<struct<{_FEATURE}>>"
+    documents = spark.read.json(path, schema, multiLine=multiline, mode="FAILFAST")
     features = documents.select(F.inline(F.coalesce("features", F.array(F.struct("properties", "geometry")))))
     kind, coordinates = F.col("geometry.type"), F.col("geometry.coordinates")
     polygons = F.when(kind == "Polygon", F.concat(F.lit("["), coordinates, F.lit("]"))).when(

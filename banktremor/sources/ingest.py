@@ -54,7 +54,7 @@ def ingest_headlines(spark: SparkSession, path: str, outputs: Outputs) -> DataFr
     return dated.unionByName(undated.drop("date"))
 
 
-def ingest_boundaries(spark: SparkSession, path: str, outputs: Outputs, multiline: bool = False) -> DataFrame:
+def ingest_boundaries(spark: SparkSession, path: str, outputs: Outputs) -> DataFrame:
     """Store GeoJSON features as the ``boundaries`` table, and return a profile of each stored geometry."""
-    stored = outputs.write_parquet(read_boundaries(spark, path, multiline), "boundaries")
+    stored = outputs.write_parquet(read_boundaries(spark, path), "boundaries")
     return geometry_profile(stored.drop("division"))

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from banktremor import filesystem
 from banktremor.operators.cleaning import latest_rows
+from banktremor.operators.joins import BROADCAST_BYTES, size_in_bytes
 from banktremor.sources.outputs import MARK_SUCCESS, SUCCESS_FILE
 from banktremor.workspace import materialize
 
@@ -18,13 +19,14 @@ _PERIOD = "stored_period"
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per ``key``, filed by ``period``: a non-null year or date that follows from the key.
+    """One row per non-null ``key``, filed by ``period``: a year or date that follows from the key.
 
     An upsert writes the periods that it touches to a new numbered folder, and readers take each period
     from the last complete folder that has it. Stored files are never changed or removed, so a job can be
     stopped at any moment, and readers never see half an upsert. There must be one writer at a time.
 
-    A row replaces the stored one if it is at least as great by ``recency``; without that, it always does.
+    Of a key's rows, the greatest by ``recency`` is kept. Without that, a new row always replaces the stored
+    one, and a batch must not hold a key twice.
     """
 
     spark: SparkSession
@@ -39,27 +41,36 @@ class KeyedTable:
         return self._scan(self._current_folders().values())
 
     def upsert(self, rows: DataFrame) -> None:
-        """Merge rows in, reading and writing only their periods. Doing so twice changes nothing."""
-        incoming = materialize(rows)
-        touched = [period for (period,) in incoming.select(self.period.cast("string")).distinct().collect()]
+        """Merge rows in, reading and writing only their periods. Doing so twice changes nothing.
+
+        The keys of a small batch are broadcast, so that the stored rows are copied without a shuffle.
+        """
+        incoming = materialize(latest_rows(rows, self.key, self.recency) if self.recency else rows)
+        touched = dict(incoming.groupBy(self.period.cast("string")).agg(size_in_bytes(*self.key)).collect())
         if not touched:
             return
         current = self._current_folders()
         stored = self._scan([current[period] for period in touched if period in current])
-        both = stored.withColumn("_is_new", F.lit(False)).unionByName(incoming.withColumn("_is_new", F.lit(True)))
-        merged = latest_rows(both, self.key, [*self.recency, "_is_new"]).drop("_is_new")
-
-        versions = filesystem.children(self.spark, self.folder)
-        number = int(versions[-1].split("-")[0]) + 1 if versions else 0
-        filed = merged.withColumn(_PERIOD, self.period).hint("rebalance", _PERIOD)
-        folder = f"{self.folder}/{number:010}-{uuid.uuid4().hex}"
-        filed.write.options(**MARK_SUCCESS).partitionBy(_PERIOD).parquet(folder)
+        keys = incoming.select(*self.key)
+        if sum(touched.values()) <= BROADCAST_BYTES:
+            keys = F.broadcast(keys)
+        if self.recency:
+            rivals = stored.join(keys, list(self.key), "left_semi")
+            incoming = latest_rows(incoming.unionByName(rivals), self.key, self.recency)
+        kept = stored.join(keys, list(self.key), "left_anti").withColumn(_PERIOD, self.period)
+        merged = kept.unionByName(incoming.withColumn(_PERIOD, self.period).hint("rebalance", _PERIOD))
+        merged.write.options(**MARK_SUCCESS).partitionBy(_PERIOD).parquet(self._next_folder())
 
     def superseded_folders(self) -> list[str]:
         """The folders that newer ones have replaced, for whoever is in charge of clearing storage."""
         current = set(self._current_folders().values())
         return [folder for _, folder in self._complete_folders() if folder not in current]
 
+    def _next_folder(self) -> str:
+        versions = filesystem.children(self.spark, self.folder)
+        number = int(versions[-1].split("-")[0]) + 1 if versions else 0
+        return f"{self.folder}/{number:010}-{uuid.uuid4().hex}"
+
     def _complete_folders(self) -> list[tuple[str, str]]:
         """Period and folder of everything that finished upserts wrote, oldest first."""
         found = []

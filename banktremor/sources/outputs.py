@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from banktremor import filesystem
-from banktremor.errors import InputError, MissingDataError
+from banktremor.errors import InputError, MissingDataError, OutputExistsError
+from banktremor.operators.cleaning import available
+from banktremor.operators.fundamentals import KEY
 from banktremor.sources.csv_files import CSV_DIALECT
 from banktremor.workspace import scratch_folder
 
@@ -50,12 +52,17 @@ class Outputs:
         Partitioned rows are rebalanced first, so a huge partition gets many files and a small one gets one.
         """
         balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-        self._writer(balanced).partitionBy(*partition_by).parquet(self.path(name, "parquet"))
+        self._save(balanced.write.partitionBy(*partition_by), name, "parquet")
         return self.read_parquet(name, rows.schema)
 
     def write_csv(self, rows: DataFrame, name: str) -> None:
         """Store rows as CSV with a header. The part files of ordered rows follow that order by name."""
-        self._writer(rows).options(**_CSV_OPTIONS).csv(self.path(name, "csv"))
+        self._save(rows.write.options(**_CSV_OPTIONS), name, "csv")
+
+    def require_writable(self, name: str, file_format: str = "parquet") -> None:
+        """Stop if the result could not be stored. A long job asks this before it starts."""
+        if not self.overwrite and filesystem.exists(self.spark, self.path(name, file_format)):
+            raise OutputExistsError(f"{self.path(name, file_format)} exists already; ask to overwrite it")
 
     def has_parquet(self, name: str) -> bool:
         """Whether a complete Parquet copy of the result exists."""
@@ -71,8 +78,10 @@ class Outputs:
         options = {**_CSV_OPTIONS, "multiLine": True, "enforceSchema": False, "nullValue": _UNUSED_NULL_MARKER}
         return self.spark.read.schema(schema).options(**options).csv(self._finished(name, "csv"))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.mode("overwrite" if self.overwrite else "errorifexists").options(**MARK_SUCCESS)
+    def _save(self, writer: DataFrameWriter, name: str, file_format: str) -> None:
+        self.require_writable(name, file_format)
+        mode = "overwrite" if self.overwrite else "errorifexists"
+        writer.options(**MARK_SUCCESS).save(self.path(name, file_format), file_format, mode)
 
     def _finished(self, name: str, file_format: str) -> str:
         path = self.path(name, file_format)
@@ -81,10 +90,15 @@ class Outputs:
         return path
 
 
+def export_panel(stored: DataFrame, outputs: Outputs) -> None:
+    """Write the CSV copy of the stored panel. Each file is ordered by area and year, which takes no shuffle."""
+    outputs.write_csv(stored.sortWithinPartitions(*available(stored, KEY)), PANEL)
+
+
 def publish_panel(panel: DataFrame, outputs: Outputs) -> DataFrame:
     """Store the panel as Parquet and, from that copy, as CSV. Returns a scan of the Parquet copy."""
     stored = outputs.write_parquet(panel, PANEL)
-    outputs.write_csv(stored, PANEL)
+    export_panel(stored, outputs)
     return stored
 
 

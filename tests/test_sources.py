@@ -6,16 +6,16 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from banktremor import plans
-from banktremor.errors import InputError, MissingDataError
+from banktremor.errors import InputError, MissingDataError, OutputExistsError
 from banktremor.operators.panel import label_panel
 from banktremor.plans.banks.filings import filings_table
 from banktremor.plans.fundamentals.storage import merge_figures, panel_table
 from banktremor.plans.plain_sql import plain_sql
-from banktremor.sources import ingest
+from banktremor.sources import ingest, keyed_table
 from banktremor.sources.csv_files import read_fundamentals, read_labeled_text
 from banktremor.sources.geojson import read_boundaries
 from banktremor.sources.keyed_table import KeyedTable
@@ -83,7 +83,7 @@ def test_geojson_polygons_become_multi_polygons(spark, tmp_path, as_collection):
     collection = json.dumps({"type": "FeatureCollection", "features": features}, indent=2)
     path = _file(tmp_path, "map.json", collection if as_collection else "\n".join(map(json.dumps, features)))
     outputs = Outputs(spark, str(tmp_path / "out"))
-    profile = ingest.ingest_boundaries(spark, path, outputs, multiline=as_collection)
+    profile = ingest.ingest_boundaries(spark, path, outputs)
     assert rows_of(profile, "geoid", "name", "source_type", "n_polygons", "n_holes", "n_vertices", "min_lon") == [
         (1, "Oak", "Polygon", 1, 1, 10, ring[0][0]),
         (2, "Oak", "MultiPolygon", 2, 0, 10, ring[0][0]),
@@ -118,7 +118,7 @@ def test_results_are_replaced_only_on_request_and_neighbours_stay(spark, tmp_pat
     note = _file(tmp_path, "note.txt", "keep me")
     first, second = (spark.createDataFrame([(year,)], "year int") for year in (2019, 2020))
     publish_panel(first, Outputs(spark, str(tmp_path)))
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(OutputExistsError):
         publish_panel(second, Outputs(spark, str(tmp_path)))
     outputs = Outputs(spark, str(tmp_path), overwrite=True)
     publish_panel(second, outputs)
@@ -157,7 +157,9 @@ def test_upsert_rewrites_only_touched_periods_and_ignores_stopped_writes(spark,
     assert (1, 2020, "b") in rows_of(before)
 
 
-def test_filings_may_arrive_in_any_order_and_twice(spark, odd_tables, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [keyed_table.BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_filings_may_arrive_in_any_order_and_twice(spark, odd_tables, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(keyed_table, "BROADCAST_BYTES", broadcast_bytes)
     filings, table = read_table(spark, odd_tables, "filings"), filings_table(spark, str(tmp_path))
     for remainder in (2, 0, 1, 2):
         table.upsert(filings.where(F.col("filing_id") % 3 == remainder))

@@ -1,4 +1,7 @@
-"""The streaming jobs are fed by hand, stopped after each delivery and resumed, with one batch replayed."""
+"""The streaming jobs are fed by hand, stopped after each delivery and resumed, with one batch replayed.
+
+The headlines and articles are made up for the tests.
+"""
 
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -92,9 +95,9 @@ def test_feed_is_empty_before_anything_arrives(spark, tmp_path):
     assert rows_of(job.result(), "headline_id", "keywords") == []
 
 
-@pytest.mark.parametrize("broadcast_bytes", [joins.STREAM_BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
 def test_area_monitor_revises_past_months(spark, tmp_path, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(joins, "STREAM_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     aliases = spark.createDataFrame([("Oak", "Oak"), ("Oak City", "Oak"), ("Elm", "Elm")], SCHEMAS["area_aliases"])
     first = _article(1, 0, -2.0, hours_late=24, body="Oak City and Elm")
     inbox, job = Inbox(spark, tmp_path, "articles"), _job(AreaToneMonitor, spark, tmp_path)
