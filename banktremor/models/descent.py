@@ -1,5 +1,6 @@
 """The step rules of the iterative fits. Each evaluation is a pass over the cluster, so they aim at few."""
 
+import logging
 import math
 from collections import deque
 from collections.abc import Callable
@@ -7,12 +8,14 @@ from typing import NamedTuple
 
 import numpy as np
 
+logger = logging.getLogger(__name__)
+
 MAX_PASSES = 2_000
 
 _NEWTON_DECREMENT = 1e-7
 _LOSS_NOISE = 1e-12
 _REMEMBERED_STEPS = 20
-_STALL_STEPS = 10
+_STALL_STEPS = 20
 _SUFFICIENT_DECREASE = 1e-4
 
 
@@ -26,6 +29,14 @@ def log_loss(margins: np.ndarray, labels: np.ndarray) -> float:
     return np.logaddexp(0, (1 - 2 * labels) * margins).sum()
 
 
+def invert(curvature: np.ndarray) -> np.ndarray:
+    """The inverse of a symmetric matrix.
+
+    With some OpenBLAS builds, ``numpy.linalg.inv`` hangs in a process that has forked, as PySpark's has.
+    """
+    return np.linalg.pinv(curvature, hermitian=True)
+
+
 class NewtonSearch:
     """Damped Newton steps on a loss plus half the squared weights; coordinate 0, the intercept, is free.
 
@@ -47,7 +58,7 @@ class NewtonSearch:
         if objective > self._least * (1 + _LOSS_NOISE):
             self.point = (self.point + self._accepted) / 2
             return
-        step = np.linalg.solve(hessian + np.diag(self._penalised), gradient + weights)
+        step = invert(hessian + np.diag(self._penalised)) @ (gradient + weights)
         self._accepted, self._least = self.point, objective
         self.point = self.point - step
         self.converged = (gradient + weights) @ step < _NEWTON_DECREMENT
@@ -71,12 +82,13 @@ def minimize(
     """Preconditioned L-BFGS (Nocedal 1980), for models with too many weights for Newton steps.
 
     Under a penalty of at least half the squared weights, half the squared gradient bounds what is left to
-    gain. The search ends when that, or the gain of the last ten steps, is below ``tolerance`` of the value.
+    gain. The search ends when that, or the last twenty steps' gain, is below ``tolerance`` of the value.
     """
     point, here = start, objective(start)
     history, values = deque(maxlen=_REMEMBERED_STEPS), deque([math.inf], maxlen=_STALL_STEPS)
     step = -here.precondition(here.gradient) / 2
-    for _ in range(max_passes - 1):
+    for passes in range(1, max_passes):
+        logger.info("Objective after %d passes: %.10g", passes, here.value)
         if min(_dot(here.gradient, here.gradient) / 2, values[0] - here.value) <= tolerance * here.value:
             break
         there = objective(point + step)

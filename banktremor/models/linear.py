@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from banktremor.models.blocks import Blocks, cached_blocks
-from banktremor.models.descent import NewtonSearch, log_loss, sigmoid
+from banktremor.models.descent import NewtonSearch, invert, log_loss, sigmoid
 from banktremor.operators.cleaning import quoted
 
 
@@ -177,7 +177,7 @@ def _ridge_coefficients(moments: Moments) -> np.ndarray:
         return moments.constant(moments.least[-1])
     scales = moments.scales
     normal = moments.products[:-1, :-1] * np.outer(scales, scales) + np.eye(len(scales))
-    return np.r_[moments.means[-1], np.linalg.solve(normal, moments.products[:-1, -1] * scales)]
+    return np.r_[moments.means[-1], invert(normal) @ (moments.products[:-1, -1] * scales)]
 
 
 def _run_searches(blocks: Blocks, problems: Sequence[tuple[_Selection, Moments, NewtonSearch]]) -> None:

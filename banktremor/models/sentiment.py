@@ -1,14 +1,7 @@
-"""The sentiment classifier: multinomial logistic regression on TF-IDF vectors.
-
-The fit minimises the summed negative log probability of the true labels plus half the squared weights.
-MLlib reaches the same optimum, but it first rescales every term to unit variance, which on sparse text
-costs hundreds of passes over the corpus. Steps that are scaled by each term's curvature need about twenty.
-"""
+"""The sentiment classifier: training it on labelled sentences, storing it and scoring texts with it."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from banktremor.errors import InputError
-from banktremor.models.blocks import Blocks, cached_blocks
-from banktremor.models.descent import Slope, minimize
+from banktremor.models.blocks import cached_blocks
+from banktremor.models.softmax import fit_softmax, log_probabilities, pack_examples, vectorize
 from banktremor.operators.metrics import class_report
 from banktremor.operators.terms import MAX_TERMS, MIN_DOC_FREQ, fit_vocabulary, text_terms, usable_sentences
 from banktremor.sources.outputs import Outputs
@@ -27,38 +20,6 @@ from banktremor.workspace import concurrently, materialize
 PROBABILITY_COLUMNS = {"negative": "sent_neg_p", "neutral": "sent_neu_p", "positive": "sent_pos_p"}
 STORED_NAME = "sentiment_model"
 MAX_CLASSES = 200
-TOLERANCE = 2e-6
-
-
-class _Vectors(NamedTuple):
-    """The non-zero entries of a batch's TF-IDF matrix, document by document, and how many each one has.
-
-    Every document ends in a constant 1 in an extra last column, which carries the intercept.
-    """
-
-    columns: np.ndarray
-    values: np.ndarray
-    lengths: np.ndarray
-
-
-def _vectorize(terms: pa.ListArray, vocabulary: pa.Array, idf: np.ndarray) -> _Vectors:
-    width = len(idf) + 1
-    origins = np.arange(len(terms)) * width
-    positions = pc.index_in(pc.list_flatten(terms), vocabulary).fill_null(-1).to_numpy()
-    cells = np.repeat(origins, pc.list_value_length(terms).fill_null(0).to_numpy()) + positions
-    cells, counts = np.unique(np.r_[cells[positions >= 0], origins + len(idf)], return_counts=True)
-    documents, columns = np.divmod(cells, width)
-    raw = counts * np.append(idf, 0)[columns]
-    norms = np.sqrt(np.bincount(documents, raw**2))[documents]
-    return _Vectors(columns, np.divide(raw, norms, out=np.ones_like(raw), where=raw > 0), np.bincount(documents))
-
-
-def _log_probabilities(vectors: _Vectors, coefficients: np.ndarray) -> np.ndarray:
-    """One line per class and one column per document."""
-    starts = np.cumsum(vectors.lengths) - vectors.lengths
-    margins = np.array([np.add.reduceat(vectors.values * line.take(vectors.columns), starts) for line in coefficients])
-    margins -= margins.max(axis=0)
-    return margins - np.log(np.exp(margins).sum(axis=0))
 
 
 @dataclass(frozen=True)
@@ -86,7 +47,7 @@ class SentimentModel:
         @F.arrow_udf(", ".join(f"{name} double" for name in names))
         def class_probabilities(terms: pa.Array) -> pa.Array:
             vocabulary, idf, coefficients = shared.value
-            probabilities = np.exp(_log_probabilities(_vectorize(terms, vocabulary, idf), coefficients))
+            probabilities = np.exp(log_probabilities(vectorize(terms, vocabulary, idf), coefficients))
             return pa.StructArray.from_arrays(list(picked @ probabilities), names)
 
         scored = text_terms(rows, text, self.stop_words).withColumn("_classes", class_probabilities("terms"))
@@ -140,18 +101,16 @@ def fit_text_classifier(
         raise InputError(f"Training needs usable sentences with 1 to {MAX_CLASSES} different labels")
     classes, vocabulary = sorted(row.label for row in labels), vocabulary.sort_by("term")
     terms, idf = vocabulary["term"].combine_chunks(), vocabulary["idf"].to_numpy()
-    coefficients = np.zeros((len(classes), len(terms) + 1))
-    if len(classes) > 1:
-        shared = labeled.sparkSession.sparkContext.broadcast((terms, idf))
+    if len(classes) == 1:
+        return SentimentModel(classes, stop_words, terms, idf, np.zeros((1, len(terms) + 1)))
+    shared = labeled.sparkSession.sparkContext.broadcast((terms, idf))
 
-        def pack(batch: pa.RecordBatch) -> tuple:
-            truth = pc.index_in(batch["label"], pa.array(classes)).to_numpy()
-            columns, values, lengths = _vectorize(batch["terms"], *shared.value)
-            return truth, columns.astype(np.min_scalar_type(columns.max())), values, lengths
+    def pack(batch: pa.RecordBatch) -> tuple:
+        truth = pc.index_in(batch["label"], pa.array(classes)).to_numpy()
+        return pack_examples(truth, vectorize(batch["terms"], *shared.value))
 
-        with cached_blocks(documents, pack) as blocks:
-            coefficients = minimize(partial(_objective, blocks), coefficients, TOLERANCE)
-    return SentimentModel(classes, stop_words, terms, idf, coefficients - coefficients.mean(axis=0))
+    with cached_blocks(documents, pack) as blocks:
+        return SentimentModel(classes, stop_words, terms, idf, fit_softmax(blocks, len(classes), idf))
 
 
 def validate_text_classifier(labeled: DataFrame, stop_words: Sequence[str], test_share: float = 0.2) -> DataFrame:
@@ -164,35 +123,3 @@ def validate_text_classifier(labeled: DataFrame, stop_words: Sequence[str], test
     scored = model.score(usable_sentences(labeled.where(is_test)), "text")
     guesses = [F.struct(F.col(p).alias("p"), F.lit(name).alias("label")) for name, p in PROBABILITY_COLUMNS.items()]
     return class_report(scored.withColumn("guess", F.greatest(*guesses)["label"]), "label", "guess")
-
-
-def _block_sums(coefficients: np.ndarray, block: tuple) -> tuple:
-    """A block's loss and gradient, and its terms' first two moments weighted by each document's curvature."""
-    truth, packed_columns, *entries = block
-    vectors = _Vectors(packed_columns.astype(np.intp), *entries)
-    true_cells = truth, np.arange(len(truth))
-
-    def per_term(per_document: np.ndarray, values: np.ndarray = vectors.values) -> np.ndarray:
-        return np.bincount(vectors.columns, values * np.repeat(per_document, vectors.lengths), coefficients.shape[1])
-
-    log_p = _log_probabilities(vectors, coefficients)
-    errors = np.exp(log_p)
-    curvature = (errors * (1 - errors)).sum(axis=0) / (len(coefficients) - 1)
-    errors[true_cells] -= 1
-    gradient = np.array([per_term(line) for line in errors])
-    return -log_p[true_cells].sum(), gradient, per_term(curvature), per_term(curvature, vectors.values**2)
-
-
-def _objective(blocks: Blocks, coefficients: np.ndarray) -> Slope:
-    loss, gradient, first, second = blocks.total(partial(_block_sums, coefficients))
-    weights = coefficients[:, :-1]
-    total = first[-1]
-    centres = first[:-1] / total
-    stiffness = 1 + second[:-1] - total * centres**2
-
-    def precondition(slope: np.ndarray) -> np.ndarray:
-        """A Newton step as if the centred terms were uncorrelated."""
-        step = (slope[:, :-1] - slope[:, -1:] * centres) / stiffness
-        return np.column_stack([step, slope[:, -1] / total - (step * centres).sum(axis=1)])
-
-    return Slope(loss + (weights**2).sum() / 2, gradient + np.pad(weights, [(0, 0), (0, 1)]), precondition)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from banktremor.operators.joins import lookup
-from banktremor.workspace import materialize
+from banktremor.workspace import materialize, stage
 
 EDGES_PER_CHUNK = 1_000_000
 
@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     edges = materialize(edges.select("period", "a", "b"))
     while not steps or not edges.isEmpty():
         steps.append(materialize(_choose_leaders(edges, len(steps), edges_per_chunk)))
-        edges = materialize(_contract(edges, steps[-1]))
+        edges = stage(_contract(edges, steps[-1]))
 
     components = steps.pop()
     for leaders in reversed(steps):

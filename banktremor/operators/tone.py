@@ -9,6 +9,7 @@ from banktremor.functions.dates import utc_date
 from banktremor.functions.keywords import REGULATORY_KEYWORDS, has_keyword
 from banktremor.functions.numbers import is_finite
 from banktremor.functions.statistics import share
+from banktremor.operators.cleaning import drop_incomplete
 from banktremor.operators.joins import lookup
 from banktremor.operators.mentions import tag_entities
 from banktremor.operators.periods import smooth_signal
@@ -25,8 +26,9 @@ def usable_articles(articles: DataFrame) -> DataFrame:
 
 
 def distinct_articles(articles: DataFrame, *columns: str) -> DataFrame:
-    """Each usable article once, with its day, its tone and the named columns."""
-    return usable_articles(articles).select("article_id", "news_date", "tone", *columns).distinct()
+    """Each usable article that has the named columns, once, with those, its day and its tone."""
+    usable = usable_articles(drop_incomplete(articles, columns))
+    return usable.select("article_id", "news_date", "tone", *columns).distinct()
 
 
 def tone_measures(*names: str) -> list[Column]:
@@ -83,14 +85,13 @@ def smoothed_daily_tone(articles: DataFrame, spans: Sequence[int] = SMOOTHING_DA
 
 def ticker_daily_tone(articles: DataFrame) -> DataFrame:
     """The number and mean tone of each ticker's articles per day."""
-    about_stocks = distinct_articles(articles.where(F.isnotnull("ticker")), "ticker")
-    return about_stocks.groupBy("ticker", "news_date").agg(*tone_measures("tone_mean"))
+    return distinct_articles(articles, "ticker").groupBy("ticker", "news_date").agg(*tone_measures("tone_mean"))
 
 
 def sector_matrix(articles: DataFrame, listings: DataFrame, sectors: Sequence[str] = SHOWN_SECTORS) -> DataFrame:
     """Daily tone with a column per shown sector, one for the others, and the first sector's gap to the rest."""
-    listed = listings.select("ticker", "sector").dropna()
-    news = lookup(distinct_articles(articles, "ticker").dropna(subset="ticker"), listed, ["ticker"], "inner")
+    listed = listings.select("ticker", "sector").where(F.isnotnull("sector"))
+    news = lookup(distinct_articles(articles, "ticker"), listed, ["ticker"], "inner")
     sector, focus = F.col("sector"), sectors[0]
 
     def tone_where(condition: Column) -> Column:

@@ -74,7 +74,7 @@ def stock_quarter_sentiment_index(
     spark: SparkSession, data_dir: str, model: SentimentModel | None = None
 ) -> DataFrame:
     """Score the whole headline log and index it per stock and quarter, with disagreement and policy intensity."""
-    scored = _score_log(spark, data_dir, read_table(spark, data_dir, "headlines").dropna(subset="stock"), model)
+    scored = _score_log(spark, data_dir, read_table(spark, data_dir, "headlines").where(F.isnotnull("stock")), model)
     index = entity_sentiment_index(scored, ["stock", "year", F.quarter("news_date").alias("quarter")])
     return index.select(
         "stock", "year", "quarter", "news_count", "policy_news_share", "sent_mean", "sent_neg_share", "sent_dispersion"

@@ -40,6 +40,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, whose size Spark measures instead of estimating it.
+
+    Loops of joins need this: a checkpoint keeps the estimate, which then multiplies with every step.
+    """
+    folder = scratch_folder(rows.sparkSession, "stage")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has few splits, ahead of heavy work on each row.
 

@@ -1,6 +1,7 @@
 """Slow, direct versions of the fits and metrics, written from their definitions for small data."""
 
 from collections import Counter
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -81,13 +82,15 @@ class TextClassifier:
         self.classes, self.truth = np.unique(sentences.label, return_inverse=True)
         self.matrix = self._vectors(sentences.text)
 
+    @cached_property
+    def weights(self):
         weights = ahead = np.zeros((len(self.classes), len(self.terms) + 1))
         rows, columns, values = self.matrix
         curvature_bound = 1 + np.bincount(columns, values * np.bincount(rows, values)[rows]) / 2
         while np.abs(gradient := self.objective(ahead)[1]).max() > 1e-5:
             moved = ahead - gradient / curvature_bound
             weights, ahead = moved, moved + 0.95 * (moved - weights)
-        self.weights = weights
+        return weights
 
     def _vectors(self, texts):
         entries = []

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from banktremor import plans
+from banktremor.models.blocks import cached_blocks
 from banktremor.operators.joins import attach_by_period, lookup
-from banktremor.workspace import CHECKPOINT_SETTING, concurrently, scratch_folder, shared_root, spread
+from banktremor.operators.ranking import top_k
+from banktremor.workspace import CHECKPOINT_SETTING, concurrently, scratch_folder, shared_root, spread, stage
 
 
 @pytest.fixture
@@ -100,6 +102,24 @@ def test_lookup_splits_a_hot_key_between_two_groupings(spark, settings, plan_of,
     assert "skew=true" in plan_of(result)
 
 
+def test_staged_rows_are_measured_rather_than_estimated(spark, capsys):
+    rows = spark.range(1000)
+    stage(rows.join(rows, "id").join(rows, "id")).explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ KiB", capsys.readouterr().out)
+
+
+def test_training_blocks_are_rebuilt_when_their_cache_is_lost(spark):
+    with cached_blocks(spark.range(50_000, numPartitions=4), lambda batch: batch["id"].to_numpy()) as blocks:
+        before = blocks.total(lambda block: block.sum())
+        for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+            cached.unpersist(True)
+        assert blocks.total(lambda block: block.sum()) == before == sum(range(50_000))
+
+
+def test_a_top_list_keeps_only_the_best_rows_of_each_task(spark, plan_of):
+    assert "TakeOrderedAndProject" in plan_of(top_k(spark.range(99).selectExpr("-id AS x"), ["x"], 10))
+
+
 def test_only_scans_with_few_splits_are_spread(spark):
     wide = spark.range(99, numPartitions=spark.sparkContext.defaultParallelism)
     assert spread(wide) is wide

@@ -1,11 +1,15 @@
 """The sentiment classifier and its indices, against an independently fitted optimum."""
 
+import shutil
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from banktremor import plans
 from banktremor.errors import InputError
 from banktremor.models.sentiment import MAX_CLASSES, SentimentModel, fit_text_classifier
+from banktremor.plans.news.sentiment import train_classifier
 from banktremor.sources.outputs import Outputs
 from tests.brute_force import TextClassifier
 from tests.comparing import assert_close, given_tables, ordered, rows_of, stated
@@ -45,6 +49,18 @@ def test_training_reaches_the_minimum(training, optimum):
     assert optimum.objective(weights)[0] == pytest.approx(optimum.objective(optimum.weights)[0], rel=1e-5)
 
 
+def test_a_flood_of_copies_costs_neither_accuracy_nor_many_passes(spark, tmp_path, caplog):
+    sentences = pd.read_parquet(f"{given_tables('sf0.01')}/labeled_sentences.parquet")
+    flood = pd.concat([sentences.assign(text="Bank profit rises")] * 10 + [sentences])
+    flood.assign(sentence_id=range(len(flood))).to_parquet(tmp_path / "labeled_sentences.parquet", index=False)
+    shutil.copy(f"{given_tables('sf0.01')}/stop_words.parquet", tmp_path)
+    with caplog.at_level("INFO", "banktremor"):
+        model = train_classifier(spark, str(tmp_path))
+    value, gradient = TextClassifier(str(tmp_path)).objective(model.coefficients)
+    assert (gradient**2).sum() / 2 < 1e-5 * value
+    assert 0 < caplog.text.count("Objective after") < 30
+
+
 def test_headline_scores(spark, tables, model, optimum):
     news = stated(tables, "regulatory_headlines").groupby(["headline_id", "year", "title"], as_index=False).size()
     expected = ordered(optimum.score(news).rename(columns={"size": "copies"}).drop(columns="title"), "headline_id")

@@ -14,7 +14,7 @@ from banktremor.operators.headlines import regulatory_news, sentiment_index
 from banktremor.sources.tables import SCHEMAS
 from banktremor.streaming.articles import AreaToneMonitor, NewsPriceJoin, SectorSlidingTone
 from banktremor.streaming.headlines import DailySentimentIndex, RegulatoryFeed
-from banktremor.streaming.jobs import await_all, read_stream
+from banktremor.streaming.jobs import await_all, read_stream, thin_copies
 from tests.comparing import assert_close, ordered, rows_of
 
 HEADLINES = [
@@ -89,6 +89,11 @@ def test_feed_delivers_each_headline_once(spark, tmp_path):
     assert dict(spark.conf.getAll) == before
 
 
+def test_a_flood_of_copies_is_thinned_within_each_task(spark):
+    rows = spark.range(6000, numPartitions=2).selectExpr("if(id % 3 = 0, -1, id) AS id", "'text' AS title")
+    assert rows_of(thin_copies(rows, ["id"])) == [(-1, "text"), *rows_of(rows.distinct())]
+
+
 def test_feed_is_empty_before_anything_arrives(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path, "headlines"), _job(RegulatoryFeed, spark, tmp_path)
     await_all(job.start(read_stream(spark, str(inbox.path), "headlines")))
