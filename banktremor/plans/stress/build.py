@@ -15,9 +15,15 @@ from banktremor.sources.tables import has_table, read_table
 from banktremor.workspace import concurrently, materialize
 
 
-def scored_panel(spark: SparkSession, data_dir: str, model: SentimentModel | None = None) -> DataFrame:
-    """The labelled panel with each year's sentiment index and the stress scores. Nothing is published."""
-    panel = with_sentiment_index(labeled_panel(spark, data_dir), data_dir, model)
+def model_inputs(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
+    """The labelled panel cut down to its key, features and outcomes, so that a fit stores no more than that."""
+    panel = labeled_panel(spark, data_dir)
+    return panel.select("stname", "year", *available(panel, FINANCIAL_FEATURES), "bad_year", "severity", *also)
+
+
+def score_with_news(labeled: DataFrame, data_dir: str, model: SentimentModel | None = None) -> DataFrame:
+    """Add each year's sentiment index and the stress scores to a labelled panel. Nothing is published."""
+    panel = with_sentiment_index(labeled, data_dir, model)
     return two_stage_score(panel, available(panel, FINANCIAL_FEATURES + SENTIMENT_FEATURES))
 
 
@@ -30,7 +36,7 @@ def stress_panel_build(
     """
     outputs = outputs or Outputs.scratch(spark, "build")
     outputs.require_writable(PANEL)
-    panel = outputs.write_parquet(scored_panel(spark, data_dir, model), PANEL)
+    panel = outputs.write_parquet(score_with_news(labeled_panel(spark, data_dir), data_dir, model), PANEL)
     year = REPORT_YEARS[-1] if panel.isEmpty() else default_year(panel)
     writes = [
         lambda: export_panel(panel, outputs),
@@ -50,15 +56,14 @@ def stored_panel(spark: SparkSession, data_dir: str, outputs: Outputs | None) ->
     """The panel that the build left in ``outputs``. Without that, one is first built into scratch space."""
     if outputs is None:
         outputs = Outputs.scratch(spark, "build")
-        outputs.write_parquet(scored_panel(spark, data_dir), PANEL)
+        outputs.write_parquet(score_with_news(labeled_panel(spark, data_dir), data_dir), PANEL)
     return read_panel(outputs)
 
 
 def panel_scored_without_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel's whole history, scored from bank figures alone."""
-    panel = labeled_panel(spark, data_dir)
-    features = available(panel, FINANCIAL_FEATURES)
-    return two_stage_score(materialize(panel.select("stname", "year", "bad_year", "severity", *features)), features)
+    panel = materialize(model_inputs(spark, data_dir))
+    return two_stage_score(panel, available(panel, FINANCIAL_FEATURES))
 
 
 def bad_year_probability(spark: SparkSession, data_dir: str) -> DataFrame:

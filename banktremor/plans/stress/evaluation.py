@@ -15,10 +15,9 @@ from banktremor.models.sentiment import SentimentModel
 from banktremor.operators.cleaning import available, drop_incomplete
 from banktremor.operators.joins import attach_by_period
 from banktremor.operators.periods import holdout_periods, temporal_split
-from banktremor.plans.fundamentals.panel import labeled_panel
 from banktremor.plans.news.headlines import yearly_news_counts
 from banktremor.plans.news.sentiment import with_sentiment_index
-from banktremor.plans.stress.build import stored_panel
+from banktremor.plans.stress.build import model_inputs, stored_panel
 from banktremor.sources.outputs import Outputs
 from banktremor.workspace import concurrently, materialize
 
@@ -33,8 +32,7 @@ def _setups(rows: DataFrame) -> dict[str, list[str]]:
 
 
 def _labeled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = drop_incomplete(labeled_panel(spark, data_dir), ["severity"])
-    return panel.select("stname", "year", *available(panel, FINANCIAL_FEATURES), "bad_year", "severity")
+    return drop_incomplete(model_inputs(spark, data_dir), ["severity"])
 
 
 def _split_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from banktremor.operators.monitoring import RULE_POLICIES, SCORE_POLICIES, capture_at_k, watchlist, weighted_stress
-from banktremor.plans.stress.build import scored_panel
+from banktremor.plans.stress.build import model_inputs, score_with_news
 from banktremor.sources.outputs import Outputs, read_panel
 
 
 def _panel(spark: SparkSession, data_dir: str, outputs: Outputs | None) -> DataFrame:
-    return read_panel(outputs) if outputs else scored_panel(spark, data_dir)
+    return read_panel(outputs) if outputs else score_with_news(model_inputs(spark, data_dir, "asset"), data_dir)
 
 
 def asset_weighted_stress(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
