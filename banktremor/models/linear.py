@@ -3,7 +3,7 @@
 Each model divides its features by their population standard deviation over its own training rows and leaves
 its intercept unpenalised. The logistic model minimises the summed log loss plus half the squared weights;
 the ridge model minimises the summed squared error plus the squared weights. One pass gathers the moments,
-which settle scaling and ridge; about five more give the logistic optimum.
+which settle scaling and ridge; five to ten more give the logistic optimum.
 """
 
 import math

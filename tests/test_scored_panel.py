@@ -13,7 +13,7 @@ from banktremor.plans.stress.evaluation import evaluate_holdout
 from banktremor.sources.outputs import Outputs, read_panel
 from tests import brute_force
 from tests.brute_force import FINANCIAL, SENTIMENT
-from tests.comparing import assert_close, ordered, rows_of, stated
+from tests.comparing import assert_close, assert_same_rows, ordered, rows_of, stated
 from tests.odd_tables import write_odd_tables
 
 KEY = ["stname", "year"]
@@ -140,6 +140,11 @@ def test_monitoring(spark, tables, outputs, panel):
     assert_close(result, pd.DataFrame(caught, columns=result.columns), ["policy", "year"])
 
 
+@pytest.mark.parametrize("job", [plans.monitoring_policy_comparison, plans.sentiment_index_trend])
+def test_jobs_score_a_fresh_panel_when_given_no_stored_one(spark, tables, outputs, job):
+    assert_same_rows(job(spark, tables), job(spark, tables, outputs).toArrow())
+
+
 def test_holdout_and_walk_forward(spark, tables, outputs, model, panel):
     rows, expected = panel.dropna(subset=["sent_mean", "severity"]), []
     years = sorted(rows.year.unique())
