@@ -1,10 +1,12 @@
 """Quality classification by compression: a text shrinks more with the dictionary of the class it resembles.
 
 Zstandard dictionaries are built from good and from bad labelled text. A text is compressed with both, and the
-difference in size, normalised by its own size, is turned into a probability by Platt scaling. Scoring is one
-narrow pass; only the dictionaries, of a fixed size, travel to the executors.
+difference in size, normalised by its own size, is turned into a probability by Platt scaling. A text that
+repeats itself needs neither dictionary, so the calibration reads the difference beside the compression ratio.
+Scoring is one narrow pass; only the dictionaries, of a bounded size, travel to the executors.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -21,16 +23,19 @@ from banktremor.models.descent import NewtonSearch, sigmoid
 WINDOW_BYTES = 2048
 LEVEL = 3
 
+_LEAST_TRAINED_BYTES = 16 << 10
+
 Sample = Sequence[tuple[bytes, int]]
 
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """The dictionaries of bad and of good text, and the line that maps their difference to log odds."""
+    """The dictionaries of bad and of good text, and the weights that turn their sizes into log odds."""
 
-    dictionaries: tuple[bytes, bytes]
+    dictionaries: tuple[bytes, ...]
     intercept: float
-    slope: float
+    difference_weight: float
+    ratio_weight: float
 
 
 def fit_compression_classifier(
@@ -40,7 +45,7 @@ def fit_compression_classifier(
     *,
     sample_rows: int = 8_000,
     sample_bytes: int = 32 << 20,
-    dictionary_bytes: int = 128 << 10,
+    dictionary_bytes: int = 512 << 10,
     id_col: str = "doc_id",
     text: str = "text",
 ) -> CompressionClassifier:
@@ -52,60 +57,68 @@ def fit_compression_classifier(
     sample = labelled_sample(docs, labels, label, sample_rows, sample_bytes, id_col, text)
     sample.sort(key=lambda row: row[1])
     building, calibrating = sample[::2], sample[1::2]
-    has_both = len({outcome for _, outcome in sample}) == 2
-    dictionaries = _build_dictionaries(building if has_both else [], dictionary_bytes)
-    measure = _size_difference(dictionaries)
-    points = np.array([(measure(body), outcome) for body, outcome in calibrating]).reshape(-1, 2)
-    return CompressionClassifier(dictionaries, *_platt_line(*points.T))
+    dictionaries, n_good = _build_dictionaries(building, dictionary_bytes), sum(good for _, good in sample)
+    if n_good in (0, len(sample)):
+        return CompressionClassifier(dictionaries, math.log((n_good + 1) / (len(sample) - n_good + 1)), 0.0, 0.0)
+    measure = _normalised_sizes(dictionaries)
+    points = np.array([(*measure(body), good) for body, good in calibrating])
+    return CompressionClassifier(dictionaries, *_platt_weights(points[:, :-1], points[:, -1]))
 
 
 def score_quality(docs: DataFrame, model: CompressionClassifier, text: str = "text") -> DataFrame:
-    """Add ``size_difference`` and ``score``, the probability that the whole text is good.
+    """Add ``size_difference``, ``compression_ratio`` and ``score``, the probability that the whole text is good.
 
-    The difference is the bytes that the good dictionary saves over the bad one, per byte of text. Null and
-    empty texts have the difference 0 and its score. Every row stays, repeated ones too, and input columns
-    with one of the two names are replaced.
+    Per byte of text, the difference is what the good dictionary saves over the bad one, and the ratio is what it
+    leaves. Null and empty texts have two zeros and their score. Every row stays, repeated ones too, and input
+    columns with one of the three names are replaced.
     """
-    dictionaries = model.dictionaries
-    difference = per_text(text, lambda: _size_difference(dictionaries), "double")
-    score = 1 / (1 + F.exp(-(model.intercept + model.slope * difference)))
-    return with_fields(docs, F.struct(difference.alias("size_difference"), score.alias("score")))
+    returns = "struct<size_difference: double, compression_ratio: double>"
+    measured = with_fields(docs, per_text(text, lambda: _normalised_sizes(model.dictionaries), returns))
+    evidence = model.difference_weight * F.col("size_difference") + model.ratio_weight * F.col("compression_ratio")
+    return measured.withColumn("score", 1 / (1 + F.exp(-model.intercept - evidence)))
 
 
-def _windows(body: bytes) -> list[bytes]:
+def _windows(body: bytes, size: int = WINDOW_BYTES) -> list[bytes]:
     """Even pieces that cover the text. Within one long frame, a text's own past would drown the dictionary."""
-    count = -(-len(body) // WINDOW_BYTES)
+    count = -(-len(body) // size)
     return [body[len(body) * piece // count : len(body) * (piece + 1) // count] for piece in range(count)]
 
 
-def _build_dictionaries(sample: Sample, size: int) -> tuple[bytes, bytes]:
-    def build(wanted: int) -> bytes:
-        windows = [window for body, outcome in sample if outcome == wanted for window in _windows(body)]
-        windows = list(dict.fromkeys(windows))
-        if sum(map(len, windows)) <= size:
-            return b"\n" + b"\n".join(windows)
-        return zstandard.train_dictionary(size, windows, k=256, d=8, level=LEVEL).as_bytes()
-
-    return build(0), build(1)
+def _build_dictionaries(sample: Sample, max_size: int) -> tuple[bytes, ...]:
+    """Both get the same size, or the larger class would win on every text. Too little text is used as it is."""
+    classes = [list(dict.fromkeys(body for body, good in sample if good == wanted)) for wanted in (0, 1)]
+    size = min(max_size, *(sum(map(len, texts)) // 2 for texts in classes))
+    if size < _LEAST_TRAINED_BYTES:
+        return tuple(b"\n" + b"\n".join(texts)[: 2 * size] for texts in classes)
+    pieces = ([piece for body in texts for piece in _windows(body, 512)] for texts in classes)
+    options = {"k": 256, "d": 8, "level": LEVEL, "split_point": 1.0}
+    return tuple(zstandard.train_dictionary(size, own, **options).as_bytes() for own in pieces)
 
 
-def _size_difference(dictionaries: tuple[bytes, bytes]) -> Callable[[bytes], float]:
-    bad, good = (
-        zstandard.ZstdCompressor(LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False).compress
+def _normalised_sizes(dictionaries: tuple[bytes, ...]) -> Callable[[bytes], tuple[float, float]]:
+    compressors = [
+        zstandard.ZstdCompressor(LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
         for dictionary in dictionaries
-    )
-    return lambda body: sum(len(bad(window)) - len(good(window)) for window in _windows(body)) / max(len(body), 1)
+    ]
+
+    def measure(body: bytes) -> tuple[float, float]:
+        windows, size = _windows(body), max(len(body), 1)
+        bad, good = (sum(len(compressor.compress(window)) for window in windows) for compressor in compressors)
+        return (bad - good) / size, good / size
+
+    return measure
 
 
-def _platt_line(differences: np.ndarray, outcomes: np.ndarray) -> tuple[float, float]:
-    """Logistic regression on Platt's softened targets, which keep a separable sample's line finite."""
+def _platt_weights(sizes: np.ndarray, outcomes: np.ndarray) -> list[float]:
+    """Logistic regression on Platt's softened targets, which keep the weights of a separable sample finite."""
     n_good = outcomes.sum()
     targets = np.where(outcomes == 1, (n_good + 1) / (n_good + 2), 1 / (len(outcomes) - n_good + 2))
-    design = np.column_stack([np.ones(len(differences)), 100 * differences])
-    search = NewtonSearch(np.zeros(2))
+    as_percent = np.array([1, 100, 100])
+    design = np.column_stack([np.ones(len(sizes)), sizes]) * as_percent
+    search = NewtonSearch(np.zeros(3))
     while not search.converged:
         margins = design @ search.point
         chances = sigmoid(margins)
         loss = (np.logaddexp(0, margins) - targets * margins).sum()
         search.advance(loss, design.T @ (chances - targets), design.T * (chances * (1 - chances)) @ design)
-    return float(search.point[0]), float(100 * search.point[1])
+    return (search.point * as_percent).tolist()
