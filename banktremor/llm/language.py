@@ -19,6 +19,7 @@ from banktremor.limits import collect_checked
 from banktremor.llm.frames import column, with_fields
 from banktremor.llm.texts import byte_windows, per_text, slices, utf8
 from banktremor.operators.ranking import top_k
+from banktremor.workspace import materialize
 
 UNDETERMINED = "und"
 
@@ -49,7 +50,7 @@ def fit_language_profiles(
     partial = rows.dropna(subset="language").mapInArrow(_count_ngrams, "language string, ngram long, n long")
     counts = partial.groupBy("language", "ngram").agg(F.sum("n").alias("n"))
     best = top_k(counts, [F.desc("n"), "ngram"], size, ["language"]).select("language", "ngram", "rank_no")
-    table = collect_checked(best, "the language profiles")
+    table = collect_checked(materialize(best), "the language profiles")
 
     languages, place = np.unique(table["language"].to_numpy(), return_inverse=True)
     ngrams, row = np.unique(table["ngram"].to_numpy(), return_inverse=True)

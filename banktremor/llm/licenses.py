@@ -141,7 +141,8 @@ def _paragraphs(text: str) -> Column:
 
 
 def _words(paragraph: Column) -> Column:
-    return F.array_remove(F.split(F.replace(F.lower(paragraph), F.lit("licence"), F.lit("license")), _BETWEEN_WORDS), "")
+    one_spelling = F.replace(F.lower(paragraph), F.lit("licence"), F.lit("license"))
+    return F.array_remove(F.split(one_spelling, _BETWEEN_WORDS), "")
 
 
 def _pairs(words: Column, combine) -> Column:
@@ -201,7 +202,8 @@ def _calibrate(predicted: DataFrame) -> tuple[float, float]:
     rows = predicted.select("label", vector_to_array("rawPrediction").alias("raw"))
     rows = rows.withColumn("temperature", F.explode(F.lit(list(_TEMPERATURES))))
     rows = rows.withColumn("shift", F.explode(F.lit(list(_UNKNOWN_SHIFTS))))
-    logits = F.transform("raw", lambda raw, label: raw / F.col("temperature") + F.col("shift") * (label == 0).cast("int"))
+    temperature, shift = F.col("temperature"), F.col("shift")
+    logits = F.transform("raw", lambda raw, label: raw / temperature + F.when(label == 0, shift).otherwise(0))
     loss = _log_sum_exp(F.col("logits")) - F.col("logits")[F.col("label")]
     losses = rows.withColumn("logits", logits).groupBy("temperature", "shift").agg(F.sum(loss).alias("loss"))
     return losses.orderBy("loss", "temperature", "shift").first()[:2]

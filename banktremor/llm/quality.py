@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from banktremor.llm.frames import with_fields
 from banktremor.llm.samples import labelled_sample
 from banktremor.llm.texts import per_text
-from banktremor.models.descent import NewtonSearch, sigmoid
+from banktremor.models.descent import NewtonSearch, log_loss, sigmoid
 
 WINDOW_BYTES = 2048
 LEVEL = 3
 
-_LEAST_TRAINED_BYTES = 16 << 10
+# Sizes are normalised as if a text had this many more bytes that both dictionaries halve, so short texts prove little.
+PRIOR_BYTES = 128
+
+_LEAST_TRAINED_BYTES = 4 << 10
 
 Sample = Sequence[tuple[bytes, int]]
 
@@ -62,19 +65,19 @@ def fit_compression_classifier(
         return CompressionClassifier(dictionaries, math.log((n_good + 1) / (len(sample) - n_good + 1)), 0.0, 0.0)
     measure = _normalised_sizes(dictionaries)
     points = np.array([(*measure(body), good) for body, good in calibrating])
-    return CompressionClassifier(dictionaries, *_platt_weights(points[:, :-1], points[:, -1]))
+    return CompressionClassifier(dictionaries, *_calibrate(*points.T))
 
 
 def score_quality(docs: DataFrame, model: CompressionClassifier, text: str = "text") -> DataFrame:
     """Add ``size_difference``, ``compression_ratio`` and ``score``, the probability that the whole text is good.
 
     Per byte of text, the difference is what the good dictionary saves over the bad one, and the ratio is what it
-    leaves. Null and empty texts have two zeros and their score. Every row stays, repeated ones too, and input
-    columns with one of the three names are replaced.
+    leaves. Null and empty texts get the score of the difference 0 at the ratio 1/2. Every row stays, repeated
+    ones too, and input columns with one of the three names are replaced.
     """
     returns = "struct<size_difference: double, compression_ratio: double>"
     measured = with_fields(docs, per_text(text, lambda: _normalised_sizes(model.dictionaries), returns))
-    evidence = model.difference_weight * F.col("size_difference") + model.ratio_weight * F.col("compression_ratio")
+    evidence = model.difference_weight * F.col("size_difference") + model.ratio_weight * F.ln("compression_ratio")
     return measured.withColumn("score", 1 / (1 + F.exp(-model.intercept - evidence)))
 
 
@@ -102,23 +105,22 @@ def _normalised_sizes(dictionaries: tuple[bytes, ...]) -> Callable[[bytes], tupl
     ]
 
     def measure(body: bytes) -> tuple[float, float]:
-        windows, size = _windows(body), max(len(body), 1)
+        windows, size = _windows(body), len(body) + PRIOR_BYTES
         bad, good = (sum(len(compressor.compress(window)) for window in windows) for compressor in compressors)
-        return (bad - good) / size, good / size
+        return (bad - good) / size, (good + PRIOR_BYTES / 2) / size
 
     return measure
 
 
-def _platt_weights(sizes: np.ndarray, outcomes: np.ndarray) -> list[float]:
-    """Logistic regression on Platt's softened targets, which keep the weights of a separable sample finite."""
-    n_good = outcomes.sum()
-    targets = np.where(outcomes == 1, (n_good + 1) / (n_good + 2), 1 / (len(outcomes) - n_good + 2))
-    as_percent = np.array([1, 100, 100])
-    design = np.column_stack([np.ones(len(sizes)), sizes]) * as_percent
+def _calibrate(differences: np.ndarray, ratios: np.ndarray, outcomes: np.ndarray) -> list[float]:
+    """Penalised logistic regression. One extra average text of each class keeps the intercept finite."""
+    units = np.array([1, 100, 25])
+    design = np.column_stack([np.ones(len(outcomes)), differences, np.log(ratios)]) * units
+    design, outcomes = np.vstack([design, *[design.mean(axis=0)] * 2]), np.append(outcomes, [0, 1])
     search = NewtonSearch(np.zeros(3))
     while not search.converged:
         margins = design @ search.point
         chances = sigmoid(margins)
-        loss = (np.logaddexp(0, margins) - targets * margins).sum()
-        search.advance(loss, design.T @ (chances - targets), design.T * (chances * (1 - chances)) @ design)
-    return (search.point * as_percent).tolist()
+        curvature = design.T * (chances * (1 - chances)) @ design
+        search.advance(log_loss(margins, outcomes), design.T @ (chances - outcomes), curvature)
+    return (search.point * units).tolist()

@@ -57,23 +57,28 @@ def near_duplicate_groups(
     id_col: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Per input row its id, ``fingerprint``, ``text_hash`` and ``component_id``: the least id it is linked to.
+    """Per input row its id, ``fingerprint``, ``text_hash``, ``component_id`` and whether it ``is_first`` there.
 
-    Fingerprints link at ``max_distance`` differing bits or fewer, and links are followed to any depth. Texts
-    without words link like any other. A row with a null id links too, but never names a component; alone, its
-    component is null. ``bucket_size`` bounds the work of one comparison group and never changes the result.
+    Fingerprints link at ``max_distance`` differing bits or fewer, and a component is named by the least id that links
+    reach. Texts without words link like any other. Rows with a null id link too but come last, so only a component
+    of nothing else is null. ``bucket_size`` bounds the work of one comparison group and never changes the result.
     """
     columns = [long_id(id_col), simhash(text, shingle_words), F.xxhash64(utf8(text))]
     prints = settle(docs.select(*columns).toDF("id", "fingerprint", "text_hash"))
-    distinct = settle(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
+    precedence = F.struct(F.isnull("id").alias("nameless"), "id", "text_hash")
+    distinct = settle(prints.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
 
     links = hamming_links(distinct, max_distance, bucket_size).withColumn("period", F.lit(0))
     leaders = connected_components(links).select(F.col("node").alias("fingerprint"), "leader")
-    linked = settle(distinct.join(leaders, "fingerprint"))
-    least = linked.groupBy("leader").agg(F.min("first_id").alias("linked_id"))
-    named = distinct.join(lookup(linked, least, ["leader"]).select("fingerprint", "linked_id"), "fingerprint", "left")
-    named = named.select("fingerprint", F.coalesce("linked_id", "first_id").alias("component_id"))
-    return lookup(prints, named, ["fingerprint"]).withColumnRenamed("id", id_col)
+    led = distinct.join(leaders, "fingerprint", "left").withColumn("leader", F.coalesce("leader", "fingerprint"))
+    firsts = lookup(led.drop("first"), led.groupBy("leader").agg(F.min("first").alias("first")), ["leader"], "inner")
+    return lookup(prints, firsts, ["fingerprint"], "inner").select(
+        F.col("id").alias(id_col),
+        "fingerprint",
+        "text_hash",
+        F.col("first.id").alias("component_id"),
+        (precedence == F.col("first")).alias("is_first"),
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text", **options: int) -> DataFrame:
@@ -81,8 +86,8 @@ def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text: str =
 
     Of repeated rows one stays. Rows without an id go if their group has one with an id.
     """
-    groups = near_duplicate_groups(docs, id_col=id_col, text=text, **options).toDF("id", "print", "hash", "first")
-    firsts = groups.where(F.col("id").eqNullSafe(F.col("first"))).select("id", "hash").distinct()
+    groups = near_duplicate_groups(docs, id_col=id_col, text=text, **options)
+    firsts = groups.where("is_first").select(long_id(id_col), "text_hash").toDF("id", "hash").distinct()
     stays, place = unused_name(), unused_name()
     key = F.struct(long_id(id_col).alias("id"), F.xxhash64(utf8(text)).alias("hash"))
     kept = attach(docs, key, firsts.withColumn(stays, F.lit(True)), F.struct("id", "hash"), stays).where(stays)

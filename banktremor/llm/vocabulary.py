@@ -92,7 +92,7 @@ class WordSplitter:
         """All words in order, and the number of words before each text and after the last."""
         data, bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
         raw, kinds = np.frombuffer(data, np.uint8), self._byte_kinds(data)
-        specials = [at + np.array(hit.span()) for at, body in zip(bounds, texts) for hit in self._special.finditer(body)]
+        specials = [np.add(at, hit.span()) for at, body in zip(bounds, texts) for hit in self._special.finditer(body)]
         edge = np.zeros(len(data) + 1, bool)
         edge[np.concatenate([bounds, *specials])] = True
 
