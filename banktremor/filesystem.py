@@ -1,9 +1,20 @@
-"""Path look-ups on whichever file system Spark is configured for: local, HDFS or an object store."""
+"""Look-ups and small files on whichever file system Spark is configured for: local, HDFS or an object store."""
+
+import re
+import uuid
+from codecs import BOM_UTF8
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 from banktremor.errors import MissingDataError
 
+_FIRST_BLOCK_BYTES = 4096
+_FILES_AT_ONCE = 16
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -29,3 +40,43 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small UTF-8 file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str, replace: bool = False) -> None:
+    """Write a small UTF-8 file under another name and rename it, so that it appears whole or not at all."""
+    hadoop, (system, location) = spark._jvm.org.apache.hadoop.fs, _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(system.create(draft)) as stream:
+        stream.write(text.encode())
+    mode = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    mode[0] = hadoop.Options.Rename.OVERWRITE if replace else hadoop.Options.Rename.NONE
+    hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, location, mode)
+
+
+def files_by_opening(spark: SparkSession, path: str, opening: re.Pattern[bytes]) -> Iterator[tuple[bytes, str]]:
+    """For each data file at ``path``, its opening and a path that Spark's readers take literally.
+
+    A file is read, and decompressed, only until the pattern matches at its start. A line feed stands for its end,
+    and a file that never matches gives an empty opening.
+    """
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
+
+    def describe(uri: str) -> tuple[bytes, str]:
+        system, location = _locate(spark, unquote(uri))
+        codec, head, block = codecs.getCodec(location), b"", True
+        with closing(codec.createInputStream(system.open(location)) if codec else system.open(location)) as stream:
+            while block and not opening.match(head[:-1]):
+                block = bytes(stream.readNBytes(max(len(head), _FIRST_BLOCK_BYTES)))
+                head = (head + (block or b"\n")).removeprefix(BOM_UTF8)
+        found = opening.match(head)
+        return found[0] if found else b"", re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        yield from pool.map(describe, sorted(spark.read.text(path).inputFiles()))

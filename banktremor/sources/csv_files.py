@@ -2,15 +2,22 @@
 
 Fields may hold line breaks, so by default each file is read by one task and a large delivery should come as
 many files. Pass ``multiline=False`` for files without such fields, and Spark splits them at will.
+
+Nothing is cut silently: a record with more fields than its file has columns stops the job with that record.
 """
 
+import csv
+import re
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from banktremor import filesystem
+from banktremor.errors import InputError
 from banktremor.operators.cleaning import available, quoted, require_columns
 from banktremor.operators.fundamentals import REQUIRED
 
@@ -23,19 +30,46 @@ _PRINTABLE_BYTES = bytes(code for code in range(0x80, 0xA0) if bytes([code]).dec
 AS_LATIN_1 = _PRINTABLE_BYTES.decode("latin-1")
 AS_WINDOWS_1252 = _PRINTABLE_BYTES.decode("cp1252")
 
+_FIRST_RECORD = re.compile(rb'\s*+(?:(?:"[^"]*+")++|[^",\r\n][^,\r\n]*+|,)++(?:\r\n|\r|\n)')
+_RAW_RECORD = "_raw_record"
+
+
+def _line_end(record: bytes) -> str:
+    return record[len(record.rstrip(b"\r\n")) :].decode() or "\n"
+
+
+def _read_records(spark: SparkSession, files: list[str], names: Sequence[str], **options) -> DataFrame:
+    """Fields by position. Naming the files' line end in ``options`` keeps line breaks inside quotes as they are."""
+    schema = StructType([StructField(name, StringType()) for name in (*names, _RAW_RECORD)])
+    reader = spark.read.schema(schema).options(**CSV_DIALECT, **options, columnPruning=False)
+    rows = reader.csv(files, columnNameOfCorruptRecord=_RAW_RECORD)
+    separators = F.length(F.regexp_replace(_RAW_RECORD, '(?<![^,])(?:"[^"]*+")++|[^,]', ""))
+    message = f"A record has more than {len(names)} fields; the first is %s and the whole is %s"
+    refusal = F.raise_error(F.format_string(message, quoted(names[0]), _RAW_RECORD))
+    return rows.where(F.when(separators >= len(names), refusal).otherwise(True)).drop(_RAW_RECORD)
+
 
 def read_by_header(
     spark: SparkSession, path: str, required: Sequence[str], what: str, multiline: bool = True
 ) -> DataFrame:
-    """All columns as text under their lower-cased header names. Files whose headers disagree stop the job."""
+    """All columns as text under their lower-cased header names.
+
+    Each file is read by its own header and must have the ``required`` columns. Any other that it lacks is null.
+    """
     filesystem.require(spark, path, what)
-    options = {**CSV_DIALECT, "multiLine": multiline}
-    header = [name or "" for name in spark.read.options(**options).csv(path).first() or ()]
-    schema = StructType([StructField(name, StringType()) for name in header])
-    rows = spark.read.schema(schema).options(**options).csv(path, header=True, enforceSchema=False)
-    rows = rows.toDF(*[name.strip().lower() or "unnamed" for name in header])
-    require_columns(rows, required, what)
-    return rows
+    layouts, parts = defaultdict(list), []
+    for header, file in filesystem.files_by_opening(spark, path, _FIRST_RECORD):
+        layouts[header].append(file)
+    for header, files in layouts.items():
+        if not header and spark.read.text(files).where(F.col("value").rlike(r"\S")).isEmpty():
+            continue
+        names = next(csv.reader([header.decode(errors="replace").strip()])) or [""]
+        rows = _read_records(spark, files, names, header=True, multiLine=multiline, lineSep=_line_end(header))
+        parts.append(rows.toDF(*[name.strip().lower() or "unnamed" for name in names]))
+        require_columns(parts[-1], required, what)
+    if not parts:
+        raise InputError(f"The files of {what} are empty")
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def _with_record_number(rows: DataFrame, name: str) -> DataFrame:
@@ -58,14 +92,16 @@ def read_headlines(
 def read_labeled_text(
     spark: SparkSession, path: str, encoding: str = "windows-1252", multiline: bool = True, line_end: str | None = None
 ) -> DataFrame:
-    """Headerless records of ``label`` and ``text``. Without ``line_end``, a file's first line break sets it."""
+    """Headerless records of ``label`` and ``text``. Without ``line_end``, each file's first record sets it."""
     filesystem.require(spark, path, "the labelled sentences")
     translated = encoding.lower() in ("windows-1252", "cp1252")
-    rows = (
-        spark.read.schema("label string, text string")
-        .options(**CSV_DIALECT)
-        .csv(path, encoding="ISO-8859-1" if translated else encoding, multiLine=multiline, lineSep=line_end)
-    )
+    by_line_end = defaultdict(list)
+    for record, file in filesystem.files_by_opening(spark, path, _FIRST_RECORD):
+        by_line_end[line_end or _line_end(record)].append(file)
+    options = {"encoding": "ISO-8859-1" if translated else encoding, "multiLine": multiline}
+    layouts = by_line_end.items() or [("\n", [path])]
+    parts = [_read_records(spark, files, ["label", "text"], lineSep=end, **options) for end, files in layouts]
+    rows = reduce(DataFrame.union, parts)
     if not translated:
         return rows
     return rows.select(*[F.translate(name, AS_LATIN_1, AS_WINDOWS_1252).alias(name) for name in rows.columns])

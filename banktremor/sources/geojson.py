@@ -1,5 +1,8 @@
 """Reading area boundaries from GeoJSON."""
 
+import json
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,20 +15,39 @@ _FEATURE = (
     "properties struct<GEOID: string, NAME: string, STUSPS: string, DIVISION: string>, "
     "geometry struct<type: string, coordinates: string>"
 )
+_FIRST_LINE = re.compile(rb"\s*+[^\r\n]++[\r\n]")
+
+
+def _is_whole_json(line: bytes) -> bool:
+    try:
+        json.loads(line)
+    except ValueError:
+        return False
+    return True
+
+
+def _json_texts(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    """One ``value`` per line of the files whose first line is whole JSON, and one per file of the others."""
+    if not multiline:
+        return spark.read.text(path)
+    by_line, by_file = [], []
+    for line, file in filesystem.files_by_opening(spark, path, _FIRST_LINE):
+        (by_line if _is_whole_json(line) else by_file).append(file)
+    return spark.read.text(by_line).union(spark.read.text(by_file, wholetext=True))
 
 
 def read_boundaries(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """The ``boundaries`` table, with every geometry a multi-polygon, and each feature's ``source_type``.
 
-    Either each line holds a Feature or a FeatureCollection, which lets Spark split large files, or, if
-    ``multiline`` allows it, each file does. The first line tells which. Malformed JSON stops the job.
+    Either each line of a file holds a Feature or a FeatureCollection, which lets Spark split it, or, if
+    ``multiline`` allows it, the whole file does. Each file's own first line tells which. Malformed JSON stops the
+    job. So does anything after the first object, because each text is parsed as the contents of a list.
     """
     filesystem.require(spark, path, "the GeoJSON boundaries")
-    if multiline:
-        lines = spark.read.text(path).where(F.trim("value") != "")
-        multiline = any(is_fragment for (is_fragment,) in lines.select(F.isnull(F.json_object_keys("value"))).take(1))
-    schema = f"{_FEATURE}, features array<struct<{_FEATURE}>>"
-    documents = spark.read.json(path, schema, multiLine=multiline, mode="FAILFAST")
+    text = trimmed(F.regexp_replace("value", "\\A\N{BYTE ORDER MARK}", ""))
+    listed = F.when(text.startswith("["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    schema = f"array<struct<{_FEATURE}, features array<struct<{_FEATURE}>>>>"
+    documents = _json_texts(spark, path, multiline).select(F.inline(F.from_json(listed, schema, {"mode": "FAILFAST"})))
     features = documents.select(F.inline(F.coalesce("features", F.array(F.struct("properties", "geometry")))))
     kind, coordinates = F.col("geometry.type"), F.col("geometry.coordinates")
     polygons = F.when(kind == "Polygon", F.concat(F.lit("["), coordinates, F.lit("]"))).when(

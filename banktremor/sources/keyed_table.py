@@ -1,7 +1,8 @@
 """A Parquet table that is kept current by upserts."""
 
+import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,19 +12,19 @@ from pyspark.sql.types import StructType
 from banktremor import filesystem
 from banktremor.operators.cleaning import latest_rows
 from banktremor.operators.joins import BROADCAST_BYTES, size_in_bytes
-from banktremor.sources.outputs import MARK_SUCCESS, SUCCESS_FILE
 from banktremor.workspace import materialize
 
-_PERIOD = "stored_period"
+_PART = "stored_part"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per non-null ``key``, filed by ``period``: a year or date that follows from the key.
+    """One row per non-null ``key``, filed by ``period``: a number or date that follows from the key.
 
-    An upsert writes the periods that it touches to a new numbered folder, and readers take each period
-    from the last complete folder that has it. Stored files are never changed or removed, so a job can be
-    stopped at any moment, and readers never see half an upsert. There must be one writer at a time.
+    Each period is divided into ``buckets`` parts by a hash of the key; neither may change once rows are stored.
+    An upsert writes the parts that it touches to a new folder, and then commits a numbered version that maps
+    every part to its folder. Stored rows are never changed or removed, so a job can be stopped at any moment,
+    and readers never see half an upsert. There must be one writer at a time.
 
     Of a key's rows, the greatest by ``recency`` is kept. Without that, a new row always replaces the stored
     one, and a batch must not hold a key twice.
@@ -35,54 +36,60 @@ class KeyedTable:
     key: Sequence[str]
     period: Column
     recency: Sequence[str] = ()
+    buckets: int = 1
 
     def read(self) -> DataFrame:
         """The current rows. The scan stays valid through later upserts."""
-        return self._scan(self._current_folders().values())
+        return self._scan(self._last_version()[1].values())
 
     def upsert(self, rows: DataFrame) -> None:
-        """Merge rows in, reading and writing only their periods. Doing so twice changes nothing.
+        """Merge rows in, reading and writing only their parts. Doing so twice changes nothing.
 
         The keys of a small batch are broadcast, so that the stored rows are copied without a shuffle.
         """
+        part = F.concat_ws("_", self.period, F.pmod(F.hash(*self.key), F.lit(self.buckets)))
         incoming = materialize(latest_rows(rows, self.key, self.recency) if self.recency else rows)
-        touched = dict(incoming.groupBy(self.period.cast("string")).agg(size_in_bytes(*self.key)).collect())
+        touched = dict(incoming.groupBy(part).agg(size_in_bytes(*self.key)).collect())
         if not touched:
             return
-        current = self._current_folders()
-        stored = self._scan([current[period] for period in touched if period in current])
+        version, current = self._last_version()
+        stored = self._scan(current[name] for name in touched if name in current)
         keys = incoming.select(*self.key)
         if sum(touched.values()) <= BROADCAST_BYTES:
             keys = F.broadcast(keys)
         if self.recency:
             rivals = stored.join(keys, list(self.key), "left_semi")
             incoming = latest_rows(incoming.unionByName(rivals), self.key, self.recency)
-        kept = stored.join(keys, list(self.key), "left_anti").withColumn(_PERIOD, self.period)
-        merged = kept.unionByName(incoming.withColumn(_PERIOD, self.period).hint("rebalance", _PERIOD))
-        merged.write.options(**MARK_SUCCESS).partitionBy(_PERIOD).parquet(self._next_folder())
+        kept = stored.join(keys, list(self.key), "left_anti").withColumn(_PART, part)
+        merged = kept.unionByName(incoming.withColumn(_PART, part).hint("rebalance", _PART))
+
+        written = f"rows/{version + 1:010}-{uuid.uuid4().hex}"
+        merged.write.partitionBy(_PART).parquet(f"{self.folder}/{written}")
+        current |= {name: f"{written}/{_PART}={name}" for name in touched}
+        filesystem.write_text(self.spark, self._hint_path(), str(version), replace=True)
+        filesystem.write_text(self.spark, self._version_path(version + 1), json.dumps(current))
 
     def superseded_folders(self) -> list[str]:
-        """The folders that newer ones have replaced, for whoever is in charge of clearing storage."""
-        current = set(self._current_folders().values())
-        return [folder for _, folder in self._complete_folders() if folder not in current]
-
-    def _next_folder(self) -> str:
-        versions = filesystem.children(self.spark, self.folder)
-        number = int(versions[-1].split("-")[0]) + 1 if versions else 0
-        return f"{self.folder}/{number:010}-{uuid.uuid4().hex}"
-
-    def _complete_folders(self) -> list[tuple[str, str]]:
-        """Period and folder of everything that finished upserts wrote, oldest first."""
-        found = []
-        for version in filesystem.children(self.spark, self.folder):
-            names = filesystem.children(self.spark, f"{self.folder}/{version}")
-            if SUCCESS_FILE in names:
-                periods = [name for name in names if name.startswith(f"{_PERIOD}=")]
-                found += [(name.split("=")[1], f"{self.folder}/{version}/{name}") for name in periods]
-        return found
-
-    def _current_folders(self) -> dict[str, str]:
-        return dict(self._complete_folders())
-
-    def _scan(self, folders: Collection[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        """The folders that were replaced or left by a stopped upsert, for whoever is in charge of clearing storage."""
+        version, current = self._last_version()
+        writes = filesystem.children(self.spark, f"{self.folder}/rows")
+        finished = (f"rows/{name}" for name in writes if int(name.split("-")[0]) <= version)
+        parts = {f"{at}/{name}" for at in finished for name in filesystem.children(self.spark, f"{self.folder}/{at}")}
+        return [f"{self.folder}/{part}" for part in sorted(parts - set(current.values())) if _PART in part]
+
+    def _last_version(self) -> tuple[int, dict[str, str]]:
+        """The hint names a version known to be committed, so finding the last one takes no listing."""
+        hinted = filesystem.exists(self.spark, self._hint_path())
+        version = int(filesystem.read_text(self.spark, self._hint_path())) if hinted else 0
+        while filesystem.exists(self.spark, self._version_path(version + 1)):
+            version += 1
+        return version, json.loads(filesystem.read_text(self.spark, self._version_path(version))) if version else {}
+
+    def _hint_path(self) -> str:
+        return f"{self.folder}/version-hint.txt"
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.folder}/versions/{version:010}.json"
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.folder}/{folder}" for folder in folders])

@@ -1,5 +1,7 @@
 """Streaming jobs on the regional article feed."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +13,7 @@ from banktremor.operators.mentions import area_mentions, area_phrases
 from banktremor.operators.tone import tone_measures, usable_articles
 from banktremor.sources.keyed_table import KeyedTable
 from banktremor.sources.tables import SCHEMAS
-from banktremor.streaming.jobs import StreamJob, first_copies, thin_copies
+from banktremor.streaming.jobs import StreamJob, first_copies
 from banktremor.workspace import materialize
 
 LATE_HOURS = 24
@@ -20,8 +22,14 @@ WINDOW_DAYS = 7
 PAIRING_DAYS = 3
 
 
+@dataclass(frozen=True)
 class AreaToneMonitor(StreamJob):
-    """Keeps each area's monthly news tone current, and revises past months when news comes late."""
+    """Keeps each area's monthly news tone current, and revises past months when news comes late.
+
+    A change rewrites one of its month's ``buckets``, whose number is fixed by the first run.
+    """
+
+    buckets: int = 1
 
     def start(self, articles: DataFrame, aliases: DataFrame) -> list[StreamingQuery]:
         """One deduplication covers both an article's repeats and its repeated mentions of an area."""
@@ -47,26 +55,21 @@ class AreaToneMonitor(StreamJob):
             "stname string, month_start date, news_count bigint, tone_mean double, tone_neg_share double, "
             "late_count bigint"
         )
-        return KeyedTable(self.spark, f"{self.folder}/months", schema, ["stname", "month_start"], F.year("month_start"))
+        key = ["stname", "month_start"]
+        return KeyedTable(self.spark, f"{self.folder}/months", schema, key, F.col("month_start"), buckets=self.buckets)
 
 
 class SectorSlidingTone(StreamJob):
     """Monitors each sector's tone over a sliding week, and sets aside articles more than two weeks late.
 
-    Lateness is decided on each row, so it does not depend on how batches are cut. The feed must come in
-    order of ``received_at``, give or take those two weeks: the watermark on it lets old ids leave the state.
-    Unlike a watermark on ``published_at``, it cannot be pushed ahead by one wrongly dated article.
+    Lateness is decided on each row, so it does not depend on how batches are cut or ordered. There is no
+    watermark, which one wrongly dated article could push ahead of all others; the ids stay in the state instead.
     """
 
     def start(self, articles: DataFrame, listings: DataFrame) -> list[StreamingQuery]:
         """Start or resume the two queries that fill the windows and the side folder."""
-
-        def each_once(rows: DataFrame) -> DataFrame:
-            recent = thin_copies(rows, ["article_id"]).withWatermark("received_at", f"{TOO_LATE_HOURS} hours")
-            return recent.dropDuplicates(["article_id", "received_at"])
-
         news, too_late = usable_articles(articles), delayed_beyond("published_at", "received_at", TOO_LATE_HOURS)
-        timely = each_once(news.where(~too_late).select("article_id", "received_at", "ticker", "news_date", "tone"))
+        timely = first_copies(news.where(~too_late).select("article_id", "ticker", "news_date", "tone"), ["article_id"])
         starts = F.explode(F.sequence(F.date_sub("news_date", WINDOW_DAYS - 1), "news_date"))
         windows = (
             with_sector(timely, listings)
@@ -74,7 +77,7 @@ class SectorSlidingTone(StreamJob):
             .groupBy("sector", "window_start")
             .agg(*tone_measures("tone_mean", "tone_dispersion"))
         )
-        set_aside = each_once(news.where(too_late).drop("news_date"))
+        set_aside = first_copies(news.where(too_late).drop("news_date"), ["article_id"])
         return [self.upsert(windows, self._table(), "windows"), self.append(set_aside, "too_late")]
 
     def result(self) -> DataFrame:
@@ -88,17 +91,21 @@ class SectorSlidingTone(StreamJob):
     def _table(self) -> KeyedTable:
         schema = "sector string, window_start date, news_count bigint, tone_mean double, tone_dispersion double"
         key = ["sector", "window_start"]
-        return KeyedTable(self.spark, f"{self.folder}/windows", schema, key, F.year("window_start"))
+        return KeyedTable(self.spark, f"{self.folder}/windows", schema, key, F.trunc("window_start", "quarter"))
 
 
+@dataclass(frozen=True)
 class NewsPriceJoin(StreamJob):
     """Pairs bank news with the price bars of the same and the next three days, whichever arrives first.
 
     An article is filed under each day that it can pair with. That makes the join key ticker and day, which
-    spreads a much-covered ticker over all partitions. Either side may be late without limit, so both stay
-    in the state, reduced to the few columns that a pair needs.
+    spreads a much-covered ticker over all partitions. A flood on one day is spread further: each article takes one
+    of ``salts`` by its id, and each bar is copied to all. Their number is fixed by the first run. Either side may
+    be late without limit, so both stay in the state, reduced to the few columns that a pair needs.
     """
 
+    salts: int = 8
+
     def start(self, articles: DataFrame, bars: DataFrame) -> list[StreamingQuery]:
         """Start or resume the job."""
         days = F.explode(F.sequence("news_date", F.date_add("news_date", PAIRING_DAYS)))
@@ -107,7 +114,9 @@ class NewsPriceJoin(StreamJob):
         moves = bars.where(is_valid_price("open_price") & is_valid_price("close_price")).select(
             "bar_id", "ticker", "trade_date", (F.col("close_price") / F.col("open_price") - 1).alias("intraday_return")
         )
-        pairs = news.join(moves, ["ticker", "trade_date"]).select(
+        news = news.withColumn("salt", F.pmod(F.hash("article_id"), F.lit(self.salts)))
+        moves = moves.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
+        pairs = news.join(moves, ["ticker", "trade_date", "salt"]).select(
             "article_id", "bar_id", "ticker", "news_date", "trade_date", "tone", "intraday_return"
         )
         return [self.append(pairs, "pairs")]

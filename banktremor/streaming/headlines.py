@@ -43,7 +43,7 @@ class DailySentimentIndex(StreamJob):
 
     def _table(self) -> KeyedTable:
         schema = "news_date date, news_count bigint, sent_mean double, sent_neg_share double"
-        return KeyedTable(self.spark, f"{self.folder}/index", schema, ["news_date"], F.year("news_date"))
+        return KeyedTable(self.spark, f"{self.folder}/index", schema, ["news_date"], F.trunc("news_date", "quarter"))
 
 
 class RegulatoryFeed(StreamJob):

@@ -7,6 +7,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame
 
 from banktremor.plans.plain_sql import plain_sql
@@ -14,6 +15,8 @@ from banktremor.plans.plain_sql import plain_sql
 
 def given_tables(scale: str) -> str:
     """The folder of the shared test tables of one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -1,6 +1,8 @@
 """Files in and out. The file contents, the broken ones too, are made up for the tests."""
 
+import gzip
 import json
+import shutil
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -9,14 +11,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from banktremor import plans
+from banktremor import filesystem, plans
 from banktremor.errors import InputError, MissingDataError, OutputExistsError
 from banktremor.operators.panel import label_panel
 from banktremor.plans.banks.filings import filings_table
 from banktremor.plans.fundamentals.storage import merge_figures, panel_table
 from banktremor.plans.plain_sql import plain_sql
 from banktremor.sources import ingest, keyed_table
-from banktremor.sources.csv_files import read_fundamentals, read_labeled_text
+from banktremor.sources.csv_files import read_fundamentals, read_headlines, read_labeled_text
 from banktremor.sources.geojson import read_boundaries
 from banktremor.sources.keyed_table import KeyedTable
 from banktremor.sources.outputs import Outputs, publish_panel, read_panel
@@ -46,11 +48,39 @@ def test_fundamentals_need_their_four_columns(spark, tmp_path):
         read_fundamentals(spark, _file(tmp_path, "figures.csv", "STNAME,ASSET\nOak,1\n"))
 
 
-def test_files_with_other_headers_are_never_misread(spark, tmp_path):
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     _file(tmp_path, "a.csv", "STNAME,YEAR,ASSET,NETINC\nOak,2020,100,1\n")
-    _file(tmp_path, "b.csv", "STNAME,YEAR,NETINC,ASSET\nElm,2020,1,100\n")
-    with pytest.raises(TASK_FAILURE):
-        read_fundamentals(spark, str(tmp_path)).collect()
+    _file(tmp_path, "b [late] 50%.csv", '\r\nyear,"STNAME",NETINC,ASSET,DEP\r\n2021,Elm,2,200,9')
+    _file(tmp_path, "c.csv.gz", gzip.compress(b"NETINC,ASSET,YEAR,STNAME\n3,300,2022,Ash\n4,400\n"))
+    _file(tmp_path, "d.csv", "\n")
+    assert rows_of(read_fundamentals(spark, str(tmp_path)), "stname", "year", "asset", "netinc", "dep") == [
+        (None, None, "400", "4", None),
+        ("Ash", "2022", "300", "3", None),
+        ("Elm", "2021", "200", "2", "9"),
+        ("Oak", "2020", "100", "1", None),
+    ]
+
+
+@pytest.mark.parametrize("line_end", ["\r\n", "\n"])
+def test_line_breaks_inside_quotes_survive(spark, tmp_path, line_end):
+    text = "a\r\nb\nc\rd"
+    log = _file(tmp_path, "log.csv", f'title,date{line_end}"{text}",2020-01-01{line_end}')
+    assert rows_of(read_headlines(spark, log)) == [(text, "2020-01-01")]
+    sentences = _file(tmp_path, "sentences.csv", f'neutral,"{text}"{line_end}positive,up{line_end}')
+    assert rows_of(read_labeled_text(spark, sentences)) == [("neutral", text), ("positive", "up")]
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize(
+    ("read", "content"),
+    [
+        (read_labeled_text, 'neutral,"Fine, really"\npositive,Sales rose, but the bank failed\n'),
+        (read_headlines, "title,date,unused\nSales rose,2020-01-01,x,, but the bank failed\n"),
+    ],
+)
+def test_records_with_surplus_fields_are_refused(spark, tmp_path, read, content, multiline):
+    with pytest.raises(TASK_FAILURE, match="more than . fields.*but the bank failed"):
+        read(spark, _file(tmp_path, "delivery.csv", content), multiline=multiline).count()
 
 
 def test_labeled_text_in_windows_1252(spark, tmp_path):
@@ -93,9 +123,22 @@ def test_geojson_polygons_become_multi_polygons(spark, tmp_path, as_collection):
     assert stored == [(1, [[ring, ring]]), (2, shapes[1]["coordinates"]), (3, None)]
 
 
-def test_broken_geojson_stops_the_job(spark, tmp_path):
+def _feature(geoid):
+    return {"type": "Feature", "properties": {"GEOID": geoid}, "geometry": None}
+
+
+def test_geojson_files_may_differ_in_layout(spark, tmp_path):
+    collection = {"type": "FeatureCollection", "features": [_feature(n) for n in range(50)]}
+    _file(tmp_path, "a.json", json.dumps(collection, indent=2))
+    _file(tmp_path, "b.json", "\n\n".join(json.dumps(_feature(n)) for n in range(50, 99)))
+    _file(tmp_path, "c.json", "\N{BYTE ORDER MARK}" + json.dumps(_feature(99), indent=1))
+    assert rows_of(read_boundaries(spark, str(tmp_path)), "geoid") == [(n,) for n in range(100)]
+
+
+@pytest.mark.parametrize("content", ['{"type": "Feature", "properties": {', json.dumps(_feature(1), indent=1) * 2])
+def test_broken_geojson_stops_the_job(spark, tmp_path, content):
     with pytest.raises(TASK_FAILURE):
-        read_boundaries(spark, _file(tmp_path, "map.json", '{"type": "Feature", "properties": {')).collect()
+        read_boundaries(spark, _file(tmp_path, "map.json", content)).collect()
 
 
 @pytest.mark.parametrize("table", ingest.RAW_READERS)
@@ -139,7 +182,9 @@ def test_unfinished_and_yearless_panels_are_refused(spark, tmp_path):
 
 def _stop_before_commit(folder):
     """Make the last upsert look as if it had been stopped just before it finished."""
-    (max(Path(folder).iterdir()) / "_SUCCESS").unlink()
+    last = max(Path(folder).glob("versions/[0-9]*.json"))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
 def test_upsert_rewrites_only_touched_periods_and_ignores_stopped_writes(spark, tmp_path):
@@ -153,10 +198,40 @@ def test_upsert_rewrites_only_touched_periods_and_ignores_stopped_writes(spark,
     assert rows_of(table.read()) == rows_of(before)
     table.upsert(change)
     assert rows_of(table.read()) == [(1, 2019, "a"), (1, 2020, None), (2, 2020, "c")]
-    assert [folder.rsplit("=")[-1] for folder in table.superseded_folders()] == ["2020"]
+    replaced, abandoned = table.superseded_folders()
+    assert replaced.endswith("=2020_0") and abandoned.endswith("=2020_0")
+    assert not any(folder in file for folder in (replaced, abandoned) for file in table.read().inputFiles())
     assert (1, 2020, "b") in rows_of(before)
 
 
+def test_upsert_looks_at_as_many_paths_after_a_thousand_versions_as_after_three(spark, tmp_path, monkeypatch):
+    schema, looked_at, locate = "id int, year int", [], filesystem._locate
+    table = KeyedTable(spark, str(tmp_path), schema, ["id", "year"], F.col("year"))
+    monkeypatch.setattr(filesystem, "_locate", lambda *path: looked_at.append(path) or locate(*path))
+
+    def upsert(number):
+        looked_at.clear()
+        table.upsert(spark.createDataFrame([(number, 2020)], schema))
+        return len(looked_at)
+
+    early = [upsert(number) for number in range(3)][-1]
+    for version in range(4, 1_000):
+        shutil.copy(tmp_path / "versions/0000000003.json", tmp_path / f"versions/{version:010}.json")
+    upsert(3)
+    assert upsert(4) == early
+    assert rows_of(table.read(), "id") == [(number,) for number in range(5)]
+
+
+def test_one_changed_row_rewrites_one_bucket_of_its_period(spark, tmp_path):
+    rows = spark.range(100).withColumn("year", F.lit(2020))
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["id", "year"], F.col("year"), buckets=4)
+    table.upsert(rows)
+    before = set(table.read().inputFiles())
+    table.upsert(rows.where("id = 7"))
+    assert (len(before), len(before - set(table.read().inputFiles()))) == (4, 1)
+    assert rows_of(table.read()) == rows_of(rows)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [keyed_table.BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
 def test_filings_may_arrive_in_any_order_and_twice(spark, odd_tables, tmp_path, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(keyed_table, "BROADCAST_BYTES", broadcast_bytes)

@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from banktremor.models.sentiment import fit_text_classifier
 from banktremor.operators import joins
@@ -134,6 +135,40 @@ def test_sliding_tone_sets_late_articles_aside(spark, tmp_path):
     assert rows_of(job.too_late(), "article_id") == [(2,)]
 
 
+def test_a_changed_month_leaves_the_rest_of_its_year_alone(spark, tmp_path):
+    aliases = spark.createDataFrame([("Oak", "Oak")], SCHEMAS["area_aliases"])
+    inbox, job = Inbox(spark, tmp_path, "articles"), _job(AreaToneMonitor, spark, tmp_path)
+    await_all(job.start(inbox.deliver([_article(1, 0, 1.0, body="Oak"), _article(2, 40, 1.0, body="Oak")]), aliases))
+    before = set(job.result().inputFiles())
+    await_all(job.start(inbox.deliver([_article(3, 40, 3.0, body="Oak")]), aliases))
+    (untouched,) = before & set(job.result().inputFiles())
+    assert "2020-03-01" in untouched
+
+
+def test_no_article_vanishes_after_one_received_far_in_the_future(spark, tmp_path):
+    listings = spark.createDataFrame([("A", "Acme", "banking", None)], SCHEMAS["listings"])
+    inbox, job = Inbox(spark, tmp_path, "articles"), _job(SectorSlidingTone, spark, tmp_path)
+    deliveries = [
+        [_article(1, 26_000, 1.0), _article(2, 0, 1.0, hours_late=600_000)],
+        [_article(3, 0, 1.0)],
+        [_article(4, 0, 1.0, hours_late=48), _article(5, 0, 1.0, hours_late=400)],
+    ]
+    for delivery in deliveries:
+        await_all(job.start(inbox.deliver(delivery), listings))
+    assert sum(count for (count,) in rows_of(job.result(), "news_count")) == 3 * 7
+    assert rows_of(job.too_late(), "article_id") == [(2,), (5,)]
+
+
+def test_a_flooded_ticker_day_spreads_over_the_state_partitions(spark, tmp_path):
+    articles, bars = Inbox(spark, tmp_path, "articles"), Inbox(spark, tmp_path, "price_bars")
+    job = NewsPriceJoin(spark, str(tmp_path / "job"), state_partitions=4)
+    flood = articles.deliver([_article(number, 0, 1.0) for number in range(400)])
+    await_all(job.start(flood, bars.deliver([(1, "A", date(2020, 3, 1), 8.0, None, None, 9.0, None)])))
+    assert rows_of(job.result(), "article_id") == [(number,) for number in range(400)]
+    per_partition = [count for _, count in job.result().groupBy(F.input_file_name()).count().collect()]
+    assert len(per_partition) > 2 and max(per_partition) < 250
+
+
 def test_pairs_are_found_once_whichever_side_is_late(spark, tmp_path):
     def bar(number, day, close=11.0, ticker="A"):
         return number, ticker, date(2020, 3, 1) + timedelta(day), 8.0, None, None, close, None
