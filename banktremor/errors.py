@@ -11,3 +11,7 @@ class MissingDataError(FileNotFoundError):
 
 class OutputExistsError(FileExistsError):
     """A result is already stored, and the job was not asked to replace it."""
+
+
+class ConvergenceError(ArithmeticError):
+    """An iterative fit used all its passes without reaching its tolerance."""

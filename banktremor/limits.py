@@ -4,7 +4,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from banktremor.operators.joins import size_in_bytes
-from banktremor.workspace import materialize
 
 MEMORY_SETTING = "spark.driver.memory"
 
@@ -17,7 +16,6 @@ def require_room(spark: SparkSession, n_bytes: int, what: str) -> None:
 
 
 def collect_checked(rows: DataFrame, what: str) -> pa.Table:
-    """All rows of a model's table, once their measured size is known to fit."""
-    rows = materialize(rows)
+    """All rows of a model's table, once their measured size is known to fit. The rows are read twice."""
     require_room(rows.sparkSession, rows.select(size_in_bytes("*")).first()[0], what)
     return rows.toArrow()

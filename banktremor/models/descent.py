@@ -8,6 +8,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from banktremor.errors import ConvergenceError
+
 logger = logging.getLogger(__name__)
 
 MAX_PASSES = 2_000
@@ -15,6 +17,7 @@ MAX_PASSES = 2_000
 _NEWTON_DECREMENT = 1e-7
 _LOSS_NOISE = 1e-12
 _REMEMBERED_STEPS = 20
+_REMEMBERED_BYTES = 256 << 20
 _STALL_STEPS = 20
 _SUFFICIENT_DECREASE = 1e-4
 
@@ -46,11 +49,14 @@ class NewtonSearch:
     def __init__(self, start: np.ndarray):
         self.point = self._accepted = start
         self.converged = False
-        self._least = math.inf
+        self._least, self._passes = math.inf, 0
         self._penalised = np.arange(len(start)) > 0
 
     def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
         """Take the next step, or go half the way back if the last one made things worse."""
+        self._passes += 1
+        if self._passes > MAX_PASSES:
+            raise ConvergenceError(f"A Newton search did not converge in {MAX_PASSES} passes")
         weights = self.point * self._penalised
         objective = loss + weights @ weights / 2
         if not math.isfinite(objective):
@@ -83,14 +89,16 @@ def minimize(
 
     Under a penalty of at least half the squared weights, half the squared gradient bounds what is left to
     gain. The search ends when that, or the last twenty steps' gain, is below ``tolerance`` of the value.
+    It never returns short of that: running out of passes is an error.
     """
     point, here = start, objective(start)
-    history, values = deque(maxlen=_REMEMBERED_STEPS), deque([math.inf], maxlen=_STALL_STEPS)
+    remembered = min(_REMEMBERED_STEPS, max(_REMEMBERED_BYTES // (2 * start.nbytes), 2))
+    history, values = deque(maxlen=remembered), deque([math.inf], maxlen=_STALL_STEPS)
     step = -here.precondition(here.gradient) / 2
-    for passes in range(1, max_passes):
+    for passes in range(1, max_passes + 1):
         logger.info("Objective after %d passes: %.10g", passes, here.value)
         if min(_dot(here.gradient, here.gradient) / 2, values[0] - here.value) <= tolerance * here.value:
-            break
+            return point
         there = objective(point + step)
         if there.value > here.value + _SUFFICIENT_DECREASE * _dot(here.gradient, step):
             step = step / 2
@@ -101,7 +109,7 @@ def minimize(
         point, here = point + step, there
         values.append(here.value)
         step = -_inverse_curvature(here, history)
-    return point
+    raise ConvergenceError(f"The fit did not reach its tolerance of {tolerance:g} in {max_passes} passes")
 
 
 def _inverse_curvature(here: Slope, history: deque) -> np.ndarray:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from banktremor.errors import InputError
+from banktremor.limits import collect_checked, require_room
 from banktremor.models.blocks import cached_blocks
 from banktremor.models.softmax import fit_softmax, log_probabilities, pack_examples, vectorize
 from banktremor.operators.metrics import class_report
@@ -19,14 +20,16 @@ from banktremor.workspace import concurrently, materialize
 
 PROBABILITY_COLUMNS = {"negative": "sent_neg_p", "neutral": "sent_neu_p", "positive": "sent_pos_p"}
 STORED_NAME = "sentiment_model"
-MAX_CLASSES = 200
+
+# Training holds the weights, their gradient and a few remembered steps at once.
+_TRAINING_COPIES = 10
 
 
 @dataclass(frozen=True)
 class SentimentModel:
     """A fitted classifier. ``coefficients`` has a line per class: a weight per term, then the intercept.
 
-    The caps on classes, terms and stop words bound its size, however large the corpus was.
+    Its size follows from the classes, terms and stop words, however large the corpus was.
     """
 
     classes: Sequence[str]
@@ -54,6 +57,17 @@ class SentimentModel:
         polarity = F.col("sent_pos_p") - F.col("sent_neg_p")
         return scored.select("*", "_classes.*").drop("terms", "_classes").withColumn("sent_score", polarity)
 
+    def classify(self, rows: DataFrame, text: str) -> DataFrame:
+        """Add ``guess``, the most probable of all classes that training saw; the first by name on a tie."""
+        shared = rows.sparkSession.sparkContext.broadcast((self.classes, self.terms, self.idf, self.coefficients))
+
+        @F.arrow_udf("string")
+        def likeliest_class(terms: pa.Array) -> pa.Array:
+            classes, vocabulary, idf, coefficients = shared.value
+            return pa.array(classes).take(log_probabilities(vectorize(terms, vocabulary, idf), coefficients).argmax(0))
+
+        return text_terms(rows, text, self.stop_words).withColumn("guess", likeliest_class("terms")).drop("terms")
+
     def weight_table(self, spark: SparkSession) -> DataFrame:
         """One row per ``label`` and ``term``, with that ``weight`` and the label's ``intercept``."""
         per_class = self._as_row(spark).select("terms", F.inline(F.arrays_zip("classes", "intercepts", "weights")))
@@ -94,12 +108,14 @@ def fit_text_classifier(
     documents = materialize(text_terms(usable_sentences(labeled), "text", stop_words).select("label", "terms"))
     labels, vocabulary = concurrently(
         labeled.sparkSession,
-        documents.select("label").distinct().limit(MAX_CLASSES + 1).collect,
-        fit_vocabulary(documents, min_doc_freq, max_terms).select("term", "idf").toArrow,
+        lambda: collect_checked(documents.select("label").distinct(), "the labels")["label"].to_pylist(),
+        lambda: fit_vocabulary(documents, min_doc_freq, max_terms).select("term", "idf").toArrow(),
     )
-    if not 0 < len(labels) <= MAX_CLASSES:
-        raise InputError(f"Training needs usable sentences with 1 to {MAX_CLASSES} different labels")
-    classes, vocabulary = sorted(row.label for row in labels), vocabulary.sort_by("term")
+    if not labels:
+        raise InputError("Training needs at least one sentence with a label and a text")
+    classes, vocabulary = sorted(labels), vocabulary.sort_by("term")
+    model_bytes = 8 * len(classes) * (len(vocabulary) + 1)
+    require_room(labeled.sparkSession, _TRAINING_COPIES * model_bytes, f"training {len(classes):,} classes")
     terms, idf = vocabulary["term"].combine_chunks(), vocabulary["idf"].to_numpy()
     if len(classes) == 1:
         return SentimentModel(classes, stop_words, terms, idf, np.zeros((1, len(terms) + 1)))
@@ -120,6 +136,4 @@ def validate_text_classifier(labeled: DataFrame, stop_words: Sequence[str], test
     """
     is_test = F.hash(F.lower("text")) / 2**32 + 0.5 < test_share
     model = fit_text_classifier(labeled.where(~is_test), stop_words)
-    scored = model.score(usable_sentences(labeled.where(is_test)), "text")
-    guesses = [F.struct(F.col(p).alias("p"), F.lit(name).alias("label")) for name, p in PROBABILITY_COLUMNS.items()]
-    return class_report(scored.withColumn("guess", F.greatest(*guesses)["label"]), "label", "guess")
+    return class_report(model.classify(usable_sentences(labeled.where(is_test)), "text"), "label", "guess")

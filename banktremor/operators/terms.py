@@ -8,23 +8,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from banktremor.errors import InputError
 from banktremor.functions.strings import has_text, tokens
+from banktremor.limits import collect_checked
 from banktremor.operators.cleaning import normalize_strings
+from banktremor.operators.ranking import with_rank
+from banktremor.workspace import materialize
 
 # The vocabulary takes the most frequent terms among those that occur in enough documents.
 MIN_DOC_FREQ = 2
 MAX_TERMS = 50_000
 
-MAX_STOP_WORDS = 100_000
-
 
 def stop_list(stop_words: DataFrame) -> list[str]:
-    """The words of a stop-word table. Like the vocabulary, they become part of the model and are bounded."""
-    words = [word for (word,) in stop_words.select("word").dropna().take(MAX_STOP_WORDS + 1)]
-    if len(words) > MAX_STOP_WORDS:
-        raise InputError(f"A text model can hold at most {MAX_STOP_WORDS:,} stop words")
-    return sorted(words)
+    """All words of a stop-word table. Like the vocabulary, they become part of the model."""
+    return sorted(collect_checked(stop_words.select("word").dropna(), "the stop words")["word"].to_pylist())
 
 
 def usable_sentences(labeled: DataFrame) -> DataFrame:
@@ -63,18 +60,31 @@ def term_counts(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def fit_vocabulary(documents: DataFrame, min_doc_freq: int = MIN_DOC_FREQ, max_terms: int = MAX_TERMS) -> DataFrame:
-    """The most frequent terms, numbered in code point order, with smoothed inverse document frequencies."""
-    n_documents = documents.select(F.count("*")).scalar()
-    is_first = _starts_run(F.col("term"), F.col("position"))
-    chosen = (
+    """The most frequent terms, numbered in code point order, with smoothed inverse document frequencies.
+
+    A histogram of the counts tells at which count the vocabulary is full. Only the terms that tie there are
+    ranked, so no task ever sees more than ``max_terms`` rows. The documents are counted in the same pass.
+    """
+    is_first, total = _starts_run(F.col("term"), F.col("position")), F.col("total_count")
+    opened = F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("opened")
+    eligible = F.isnotnull("term") & (F.col("doc_freq") >= min_doc_freq)
+    counts = materialize(
         documents.select(F.sort_array("terms").alias("terms"))
         .select("terms", F.posexplode_outer("terms").alias("position", "term"))
         .groupBy("term")
-        .agg(F.count_if(is_first).alias("doc_freq"), F.count("*").alias("total_count"))
-        .where(F.isnotnull("term") & (F.col("doc_freq") >= min_doc_freq))
-        .orderBy(F.desc("total_count"), "term")
-        .limit(max_terms)
+        .agg(F.count_if(is_first).alias("doc_freq"), F.count("*").alias("total_count"), opened)
+        .where(eligible | (F.col("opened") > 0))
     )
+    histogram = counts.groupBy("total_count").agg(F.count_if(eligible), F.sum("opened")).collect()
+    n_documents = sum(n_opened for _, _, n_opened in histogram)
+
+    chosen, room = counts.where(eligible), max_terms
+    for count, n_terms, _ in sorted(histogram, reverse=True):
+        if n_terms > room:
+            tied = with_rank(chosen.where(total == count), ["term"]).where(F.col("rank_no") <= room)
+            chosen = chosen.where(total > count).unionByName(tied.drop("rank_no"))
+            break
+        room -= n_terms
     return chosen.select(
         "term",
         (F.row_number().over(Window.orderBy("term")) - 1).alias("term_index"),

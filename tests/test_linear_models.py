@@ -7,6 +7,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from banktremor.errors import ConvergenceError
+from banktremor.models.descent import Slope, minimize
 from banktremor.models.linear import Fit, fit_linear_models
 from banktremor.models.stress import two_stage_score
 from tests import brute_force
@@ -50,3 +52,12 @@ def test_one_class_gives_that_label_and_fits_severity_on_all_rows(spark, label):
 def test_no_complete_rows_give_null_scores(spark):
     rows = spark.createDataFrame([(None, 1, 0.5), (1.0, 0, None)], "x double, bad_year int, severity double")
     assert rows_of(two_stage_score(rows, ["x"]), "p_bad_year", "sev_hat", "stress_score") == [(None, None, None)] * 2
+
+
+def test_a_fit_that_runs_out_of_passes_is_an_error():
+    def bowl(point):
+        return Slope(1 + point @ point / 2, point, lambda slope: slope / 100)
+
+    assert minimize(bowl, np.ones(3), 1e-12) == pytest.approx(np.zeros(3), abs=1e-5)
+    with pytest.raises(ConvergenceError, match="in 2 passes"):
+        minimize(bowl, np.ones(3), 1e-12, max_passes=2)

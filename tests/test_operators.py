@@ -106,6 +106,14 @@ def test_tfidf_by_hand(spark):
     assert rows_of(terms.fit_vocabulary(documents, max_terms=2), "term") == [("bank",), ("bank profit",)]
 
 
+def test_vocabulary_cut_takes_the_first_of_the_tied_terms_without_a_global_merge(spark, many_partitions, capsys):
+    documents = spark.range(600).selectExpr("array('common', format_string('t%03d', id % 300)) AS terms")
+    vocabulary = terms.fit_vocabulary(documents, max_terms=101)
+    assert rows_of(vocabulary, "term") == [("common",), *[(f"t{n:03}",) for n in range(100)]]
+    vocabulary.explain()
+    assert "TakeOrdered" not in capsys.readouterr().out
+
+
 def test_tags_stay_exact_when_all_opening_words_collide(spark, odd_tables, monkeypatch):
     monkeypatch.setattr(mentions, "OPENING_BUCKETS", 1)
     expected = stated(odd_tables, "article_area_tags")

@@ -8,7 +8,9 @@ import pytest
 
 from banktremor import plans
 from banktremor.errors import InputError
-from banktremor.models.sentiment import MAX_CLASSES, SentimentModel, fit_text_classifier
+from banktremor.limits import require_room
+from banktremor.models.sentiment import SentimentModel, fit_text_classifier, validate_text_classifier
+from banktremor.operators.terms import stop_list
 from banktremor.plans.news.sentiment import train_classifier
 from banktremor.sources.outputs import Outputs
 from tests.brute_force import TextClassifier
@@ -98,6 +100,7 @@ def test_classifier_labels_unseen_sentences_well(spark):
     assert report.n_test.sum() == report.n_predicted.sum() == pytest.approx(fifth, rel=0.15)
     assert report.n_correct.sum() > 1.3 * report.n_test.max()
     assert list(report.recall) == list(report.n_correct / report.n_test)
+    assert list(report.precision) == list(report.n_correct / report.n_predicted)
 
 
 def _fit(spark, rows):
@@ -132,7 +135,26 @@ def test_empty_vocabulary_gives_the_class_shares(spark, tmp_path):
     assert _scores(spark, model, "aa")[0][1:] == pytest.approx((0.25, 0, 0.75, 0.5), abs=0.002)
 
 
-@pytest.mark.parametrize("n_labels", [0, MAX_CLASSES + 1])
-def test_training_refuses_no_labels_and_runaway_labels(spark, n_labels):
-    with pytest.raises(InputError, match="different labels"):
-        _fit(spark, [(f"label {n}", "some text") for n in range(n_labels)])
+def test_training_needs_a_labelled_sentence(spark):
+    with pytest.raises(InputError, match="at least one sentence"):
+        _fit(spark, [])
+
+
+def test_every_stray_label_is_a_class(spark):
+    sentences = [("positive", "gain"), ("negative", "loss"), ("neutral", "flat")] * 50
+    model = _fit(spark, sentences + [(f"label {n}", "some text") for n in range(198)])
+    assert len(model.classes) == 201
+    assert model.classify(spark.createDataFrame([("a loss",)], "text string"), "text").first().guess == "negative"
+
+
+def test_stop_words_have_no_limit_but_memory(spark):
+    assert len(stop_list(spark.range(100_001).selectExpr("string(id) AS word"))) == 100_001
+    with pytest.raises(MemoryError, match="the model would take 1,048,576 MiB"):
+        require_room(spark, 2**40, "the model")
+
+
+def test_validation_guesses_among_all_classes(spark):
+    cues = {"mixed": "however", "negative": "loss", "neutral": "flat", "positive": "gain"}
+    sentences = [(label, f"{cue} report number{n}") for label, cue in cues.items() for n in range(60)]
+    report = validate_text_classifier(spark.createDataFrame(sentences, "label string, text string"), [])
+    assert rows_of(report, "label", "precision", "recall") == [(label, 1.0, 1.0) for label in cues]
