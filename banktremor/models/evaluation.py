@@ -6,50 +6,56 @@ The rows are read several times, so they should be stored or materialized.
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from banktremor.errors import InputError
 from banktremor.functions.numbers import clamp_non_negative
 from banktremor.models.features import median_fills
 from banktremor.models.linear import Fit, LinearModel, fit_linear_models
 from banktremor.operators.metrics import classification_metrics, r_squared, regression_metrics
-from banktremor.operators.periods import period_slice
+from banktremor.operators.periods import by_period, period_slice, require_two_periods
 from banktremor.operators.ranking import with_rank
+from banktremor.operators.reshaping import unpivot_metrics
 from banktremor.workspace import materialize
 
 IMPORTANCE_SCHEMA = "feature string, n_test bigint, base_auc double, shuffled_auc double, importance double"
 _COMPARISON_SCHEMA = (
-    "setup string, test_year int, n_train bigint, n_test bigint, auc_bad_year double, "
+    "setup string, train_years string, test_year int, n_train bigint, n_test bigint, auc_bad_year double, "
     "average_precision double, brier double, r2_severity double"
 )
 _GAIN_SCHEMA = (
     "horizon int, test_year int, n_train bigint, n_test bigint, r2_base double, r2_with_news double, "
     "r2_gain double"
 )
-
-
-def _by_year(values: Mapping[int, Column]) -> Column:
-    year = F.col("year")
-    return F.coalesce(*[F.when(year == key, value) for key, value in values.items()])
+_CLASSIFIER_GAIN_SCHEMA = (
+    "horizon int, metric string, test_year int, n_train bigint, n_test bigint, n_bad bigint, value_base double, "
+    "value_with_news double, gain double"
+)
 
 
 def compare_feature_sets(rows: DataFrame, setups: Mapping[str, Sequence[str]], last_year_only: bool) -> DataFrame:
     """Test each non-empty feature set on every year but the first, or on the last, after training on all earlier.
 
     Unlike in the stress score, the severity model learns from all training rows, bad or not, and null
-    features are filled rather than dropped.
+    features are filled rather than dropped. Testing the last year needs at least two years.
     """
     features = list(dict.fromkeys(name for names in setups.values() for name in names))
     present = [F.count(name).alias(name) for name in features]
     coverage = sorted(rows.groupBy("year").agg(F.count("*").alias("_rows"), *present).collect())
-    test_years = [year.year for year in coverage[1:]][-1 if last_year_only else 0 :]
+    years = [year.year for year in coverage]
+    if last_year_only and not years:
+        raise InputError("No labelled row of the panel has news sentiment")
+    test_years = require_two_periods(years)[-1:] if last_year_only else years[1:]
     if not test_years or not features:
         return rows.sparkSession.createDataFrame([], _COMPARISON_SCHEMA)
 
     folds = {year: F.col("year") < year for year in test_years}
     with_nulls = [name for name in features if any(year[name] < year["_rows"] for year in coverage)]
-    fills = dict(zip(folds, median_fills(rows, with_nulls, list(folds.values()))))
+    n_rows = sum(year["_rows"] for year in coverage)
+    fills = dict(zip(folds, median_fills(rows, with_nulls, list(folds.values()), n_rows)))
     fits = {
         (setup, year, kind): Fit(kind, names, target, is_train, fills[year])
         for setup, names in setups.items()
@@ -62,8 +68,8 @@ def compare_feature_sets(rows: DataFrame, setups: Mapping[str, Sequence[str]], l
     predictions = [
         F.struct(
             F.lit(setup).alias("setup"),
-            _by_year({year: models[setup, year, "logistic"].probability() for year in folds}).alias("p"),
-            _by_year({year: models[setup, year, "ridge"].margin() for year in folds}).alias("sev_hat"),
+            by_period({year: models[setup, year, "logistic"].probability() for year in folds}).alias("p"),
+            by_period({year: models[setup, year, "ridge"].margin() for year in folds}).alias("sev_hat"),
         )
         for setup, names in setups.items()
         if names
@@ -72,13 +78,15 @@ def compare_feature_sets(rows: DataFrame, setups: Mapping[str, Sequence[str]], l
     tested = materialize(tested.withColumn("sev_hat", clamp_non_negative(F.col("sev_hat"))))
     trial = ["setup", "year"]
     n_train = {year: F.lit(sum(seen["_rows"] for seen in coverage if seen.year < year)) for year in folds}
+    spans = {year: F.lit(f"{years[0]}-{years[years.index(year) - 1]}") for year in folds}
     return (
         classification_metrics(tested, "bad_year", "p", trial)
         .join(regression_metrics(tested, "severity", "sev_hat", trial).select(*trial, "r2"), trial)
         .select(
             "setup",
+            by_period(spans).alias("train_years"),
             F.col("year").alias("test_year"),
-            _by_year(n_train).cast("bigint").alias("n_train"),
+            by_period(n_train).cast("bigint").alias("n_train"),
             F.col("n_rows").alias("n_test"),
             F.col("roc_auc").alias("auc_bad_year"),
             "average_precision",
@@ -88,42 +96,83 @@ def compare_feature_sets(rows: DataFrame, setups: Mapping[str, Sequence[str]], l
     )
 
 
-def nested_models(rows: DataFrame, base: Sequence[str], news: Sequence[str], targets: Mapping[int, str]) -> DataFrame:
-    """Per horizon, the R-squared of ridge models without and with news on the last year that has a target.
+class _HorizonTrial(NamedTuple):
+    """One horizon's test rows, the columns that describe it, and its models without and with news."""
+
+    test: DataFrame
+    description: list[Column]
+    target: Column
+    without_news: LinearModel
+    with_news: LinearModel
+
+
+def _horizon_trials(
+    rows: DataFrame, kind: str, base: Sequence[str], news: Sequence[str], targets: Mapping[int, str]
+) -> list[_HorizonTrial]:
+    """Each horizon is tested on the last year that has its target; one without training rows is left out.
 
     Training ends ``horizon`` years before that year, so that its targets were known by then.
     """
-    known = rows.groupBy("year").agg(*[F.count(target).alias(target) for target in targets.values()]).collect()
-    trials = []
+    counts = [F.count(target).alias(target) for target in targets.values()]
+    known = rows.groupBy("year").agg(F.count("*").alias("_rows"), *counts).collect()
+    splits, folds = [], []
     for horizon, target in targets.items():
         test_year = max((year.year for year in known if year[target]), default=0)
         if n_train := sum(year[target] for year in known if year.year <= test_year - horizon):
-            is_train = F.isnotnull(target) & (F.col("year") <= test_year - horizon)
-            trials.append((horizon, test_year, n_train, is_train))
-    if not trials:
-        return rows.sparkSession.createDataFrame([], _GAIN_SCHEMA)
-
-    fills = median_fills(rows, [*base, *news], [is_train for *_, is_train in trials])
-    fits = [
-        Fit("ridge", features, targets[horizon], is_train, fill)
-        for (horizon, _, _, is_train), fill in zip(trials, fills)
-        for features in (base, [*base, *news])
-    ]
+            facts = {"horizon": F.lit(horizon), "test_year": F.lit(test_year), "n_train": F.lit(n_train).cast("bigint")}
+            test = period_slice(rows.dropna(subset=target), [test_year])
+            splits.append((test, [fact.alias(name) for name, fact in facts.items()], F.col(target)))
+            folds.append((target, F.isnotnull(target) & (F.col("year") <= test_year - horizon)))
+    if not folds:
+        return []
+
+    n_rows = sum(year["_rows"] for year in known)
+    fills = median_fills(rows, [*base, *news], [is_train for _, is_train in folds], n_rows)
+    fits = [Fit(kind, features, *fold, fill) for fold, fill in zip(folds, fills) for features in (base, [*base, *news])]
     models = fit_linear_models(rows, fits)
+    return [_HorizonTrial(*split, *pair) for split, *pair in zip(splits, models[::2], models[1::2])]
+
+
+def nested_models(rows: DataFrame, base: Sequence[str], news: Sequence[str], targets: Mapping[int, str]) -> DataFrame:
+    """Per horizon, the out-of-time R-squared of ridge models without and with news."""
     results = [
-        period_slice(rows.dropna(subset=targets[horizon]), [test_year]).select(
-            F.lit(horizon).alias("horizon"),
-            F.lit(test_year).alias("test_year"),
-            F.lit(n_train).cast("bigint").alias("n_train"),
+        trial.test.select(
+            *trial.description,
             F.count("*").alias("n_test"),
-            r_squared(F.col(targets[horizon]), without_news.margin()).alias("r2_base"),
-            r_squared(F.col(targets[horizon]), with_news.margin()).alias("r2_with_news"),
+            r_squared(trial.target, trial.without_news.margin()).alias("r2_base"),
+            r_squared(trial.target, trial.with_news.margin()).alias("r2_with_news"),
         )
-        for (horizon, test_year, n_train, _), without_news, with_news in zip(trials, models[::2], models[1::2])
+        for trial in _horizon_trials(rows, "ridge", base, news, targets)
     ]
+    if not results:
+        return rows.sparkSession.createDataFrame([], _GAIN_SCHEMA)
     return reduce(DataFrame.unionByName, results).withColumn("r2_gain", F.col("r2_with_news") - F.col("r2_base"))
 
 
+def nested_classifiers(
+    rows: DataFrame, base: Sequence[str], news: Sequence[str], labels: Mapping[int, str]
+) -> DataFrame:
+    """Per horizon and ``metric``, logistic models without and with news; a positive ``gain`` means news helps."""
+    predictions = [
+        trial.test.select(
+            *trial.description,
+            trial.target.alias("label"),
+            F.posexplode(F.array(trial.without_news.probability(), trial.with_news.probability())).alias("setup", "p"),
+        )
+        for trial in _horizon_trials(rows, "logistic", base, news, labels)
+    ]
+    if not predictions:
+        return rows.sparkSession.createDataFrame([], _CLASSIFIER_GAIN_SCHEMA)
+    trial = ["horizon", "test_year", "n_train"]
+    metrics = classification_metrics(materialize(reduce(DataFrame.union, predictions)), "label", "p", [*trial, "setup"])
+    values = unpivot_metrics(metrics, [*trial, "setup", "n_rows", "n_bad"], ["roc_auc", "average_precision", "brier"])
+    without_news, with_news = (F.max(F.when(F.col("setup") == setup, F.col("value"))) for setup in (0, 1))
+    gain = F.when(F.col("metric") == "brier", without_news - with_news).otherwise(with_news - without_news)
+    return values.groupBy("horizon", "metric", "test_year", "n_train", F.col("n_rows").alias("n_test"), "n_bad").agg(
+        without_news.alias("value_base"), with_news.alias("value_with_news"), gain.alias("gain")
+    )
+
+
 def shuffle_importance(
     model: LinearModel, test: DataFrame, label: str, key: Sequence[str], repeats: int = 5, seed: int = 0
 ) -> DataFrame:

@@ -20,10 +20,13 @@ REGIONAL_NEWS_FEATURES = ("news_count", "tone_mean", "tone_neg_share", "tone_dis
 FORECAST_FEATURES = CURRENT_FINANCIAL_FEATURES + REGIONAL_NEWS_FEATURES
 
 
-def median_fills(rows: DataFrame, features: Sequence[str], subsets: Sequence[Column]) -> list[dict[str, float]]:
+def median_fills(
+    rows: DataFrame, features: Sequence[str], subsets: Sequence[Column], n_rows: int | None = None
+) -> list[dict[str, float]]:
     """For each subset of the rows, the exact median of every feature, or 0 where it has no value."""
     columns = [F.col(name) for name in features]
-    medians = iter(exact_medians(rows, [F.when(subset, column) for subset in subsets for column in columns]))
+    series = [F.when(subset, column) for subset in subsets for column in columns]
+    medians = iter(exact_medians(rows, series, n_rows=n_rows))
     return [{name: next(medians) or 0.0 for name in features} for _ in subsets]
 
 

@@ -24,6 +24,7 @@ class StressColumns(NamedTuple):
 SAME_YEAR = StressColumns()
 SAME_QUARTER = StressColumns(label="bad_quarter", probability="p_bad_quarter")
 NEXT_YEAR = StressColumns("bad_year_f1", "severity_f1", "p_bad_next", "sev_hat_next", "stress_next")
+NEXT_QUARTER = NEXT_YEAR._replace(label="bad_quarter_f1")
 
 
 def attach_scores(rows: DataFrame, probability: Column, severity: Column, names: StressColumns) -> DataFrame:
@@ -38,6 +39,20 @@ def attach_no_scores(rows: DataFrame, names: StressColumns) -> DataFrame:
     return attach_scores(rows, nothing, nothing, names)
 
 
+def severity_fits(features: Sequence[str], names: StressColumns, trained: Column) -> list[Fit]:
+    """Stage two on the bad training rows, and its stand-in on all of them."""
+    on_bad_rows = trained & (F.col(names.label) == 1)
+    return [Fit("ridge", features, names.severity, rows) for rows in (on_bad_rows, trained)]
+
+
+def severity_score(panel: DataFrame, features: Sequence[str], names: StressColumns = SAME_YEAR) -> DataFrame:
+    """The complete rows with stage two of ``two_stage_score`` alone, which takes a single pass."""
+    complete = panel.where(all_present([*features, names.severity]))
+    on_bad_rows, on_all_rows = fit_linear_models(complete, severity_fits(features, names, F.lit(True)))
+    severity = (on_bad_rows or on_all_rows).margin() if on_all_rows else F.lit(None).cast("double")
+    return complete.withColumn(names.expected_severity, clamp_non_negative(severity))
+
+
 def two_stage_score(
     panel: DataFrame, features: Sequence[str], names: StressColumns = SAME_YEAR, is_train: Column | None = None
 ) -> DataFrame:
@@ -49,14 +64,8 @@ def two_stage_score(
     """
     complete = all_present([*features, names.severity])
     trained, scored = (complete, complete) if is_train is None else (complete & is_train, F.lit(True))
-    classifier, on_bad_rows, on_all_rows = fit_linear_models(
-        panel,
-        [
-            Fit("logistic", features, names.label, trained),
-            Fit("ridge", features, names.severity, trained & (F.col(names.label) == 1)),
-            Fit("ridge", features, names.severity, trained),
-        ],
-    )
+    fits = [Fit("logistic", features, names.label, trained), *severity_fits(features, names, trained)]
+    classifier, on_bad_rows, on_all_rows = fit_linear_models(panel, fits)
     if classifier is None:
         return attach_no_scores(panel, names)
     severity = (on_bad_rows or on_all_rows).margin()

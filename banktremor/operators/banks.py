@@ -1,5 +1,8 @@
 """Single banks: their current quarterly reports, their panel and their totals by headquarters area."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,14 +33,17 @@ def headquarters(institutions: DataFrame) -> DataFrame:
     return institutions.select("cert", "name", clean_name("stname").alias("stname")).dropna(subset="stname")
 
 
-def rollup_to_region(filings: DataFrame, institutions: DataFrame) -> DataFrame:
+def rollup_to_region(filings: DataFrame, institutions: DataFrame, quarterly: bool = False) -> DataFrame:
     """Area-year totals: balances from each bank's last report of the year, income from all of them.
 
-    Banks without a known area are totalled under '(unassigned)', so nothing is lost.
+    Banks without a known area are totalled under '(unassigned)', so nothing is lost. With ``quarterly``, each
+    ``quarter`` of the year is totalled on its own.
     """
+    periods = {"year": F.year("repdte")} | ({"quarter": F.quarter("repdte")} if quarterly else {})
     bank_years = (
         current_filings(filings)
-        .groupBy("cert", F.year("repdte").alias("year"))
+        .withColumns(periods)
+        .groupBy("cert", *periods)
         .agg(
             F.count("*").alias("n_reports"),
             *[F.max_by(balance, "repdte").alias(balance) for balance in ("asset", "dep")],
@@ -48,7 +54,7 @@ def rollup_to_region(filings: DataFrame, institutions: DataFrame) -> DataFrame:
     return (
         bank_years.join(headquarters(institutions), "cert", "left")
         .fillna({"stname": UNASSIGNED_AREA})
-        .groupBy("stname", "year")
+        .groupBy("stname", *periods)
         .agg(F.count("*").alias("banks"), *totals)
         .withColumn("roa", safe_ratio(F.col("netinc"), F.col("asset")))
     )
@@ -83,10 +89,26 @@ def reconcile_totals(rolled_up: DataFrame, reported: DataFrame) -> DataFrame:
     return filed.join(stated, ["stname", "year"], "full").select("stname", "year", source.alias("source"), *columns)
 
 
-def with_quarters_to_failure(panel: DataFrame, failures: DataFrame) -> DataFrame:
-    """Add ``quarters_ahead``, from each report's quarter to that of the bank's first failure; null if none."""
+def failure_trials(
+    reports: DataFrame, failures: DataFrame, horizons: Sequence[int], observed_until: date | str | None = None
+) -> DataFrame:
+    """Each report once per ``horizon``, with ``fails``: whether its bank first failed within that many quarters.
+
+    A horizon counts only if its last quarter ends by ``observed_until``, by default the day of the last recorded
+    case: beyond that, no record does not mean survival. Reports from the quarter of a failure on are left out.
+    """
     month_day_year = F.regexp_extract(trimmed("faildate"), r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z", 0)
     day = F.regexp_replace(month_day_year, r"(.+)/(.+)/(.+)", "$3-$1-$2").try_cast("date")
+    last_day = F.lit(observed_until or failures.select(F.max(day)).first()[0]).cast("date")
     failed = failures.where(F.col("restype") == "FAILURE").groupBy("cert").agg(F.min(day).alias("failed_on"))
-    ahead = to_period("failed_on", "quarter") - to_period("repdte", "quarter")
-    return panel.join(failed, "cert", "left").withColumn("quarters_ahead", ahead).drop("failed_on")
+
+    quarter, horizon = to_period("repdte", "quarter"), F.col("horizon")
+    ahead = to_period("failed_on", "quarter") - quarter
+    return (
+        reports.join(failed, "cert", "left")
+        .where(ahead.isNull() | (ahead > 0))
+        .withColumn("horizon", F.explode(F.lit(list(horizons))))
+        .where(quarter + horizon < to_period(F.date_add(last_day, 1), "quarter"))
+        .withColumn("fails", F.when(ahead <= horizon, 1).otherwise(0))
+        .drop("failed_on")
+    )

@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from banktremor.errors import InputError
+from banktremor.functions.statistics import fit_line
 from banktremor.operators.cleaning import available, drop_incomplete
 from banktremor.operators.maps import attach_to_boundaries, region_centroids
+from banktremor.operators.panel import AREA_YEAR, with_leads
 from banktremor.operators.periods import period_slice, trailing_periods
 from banktremor.operators.ranking import with_rank
 from banktremor.operators.reports import bad_period_share
@@ -135,3 +137,26 @@ def ranked_table(panel: DataFrame, year: int | None = None) -> DataFrame:
     rows = period_slice(panel, [year or default_year(panel)]).select(*available(panel, DISPLAY_COLUMNS))
     order = [*map(F.desc_nulls_last, available(rows, ["stress_score"])), "stname"]
     return with_rank(rows, order).select("rank_no", *rows.columns).orderBy("rank_no")
+
+
+def area_paths(panel: DataFrame, yearly_tone: DataFrame, smoothing_years: int) -> DataFrame:
+    """Each panel row with its area's own news, and the area's trend line from that news to next year's change.
+
+    The moving tone also counts years that the panel lacks. The calendar bounds an area's rows, so they are
+    gathered in the same grouping that fits its line.
+    """
+    shown = ["year", "roa", "droa", "bad_year", "sent_mean", "p_bad_year", "stress_score"]
+    news = yearly_tone.select("stname", "year", F.col("news_count").alias("area_news_count"), "tone_mean")
+    years = panel.select("stname", *shown, F.lit(True).alias("_in_panel")).join(news, ["stname", "year"], "full")
+    moving = F.avg("tone_mean").over(AREA_YEAR.history.rangeBetween(1 - smoothing_years, 0))
+    years = with_leads(years.withColumn("tone_smooth", moving), ["droa"], [1]).where("_in_panel")
+
+    line = fit_line(F.col("droa_f1"), F.col("tone_mean"))
+    point = [*shown, "area_news_count", "tone_mean", "tone_smooth", "droa_f1"]
+    return (
+        years.fillna({"area_news_count": 0})
+        .groupBy("stname")
+        .agg(F.collect_list(F.struct(*point)).alias("path"), line.slope.alias("slope"), line.intercept.alias("level"))
+        .select("stname", "slope", "level", F.inline("path"))
+        .select("stname", *point, (F.col("level") + F.col("slope") * F.col("tone_mean")).alias("droa_f1_line"))
+    )

@@ -17,6 +17,8 @@ from banktremor.operators.tone import SMOOTHING_DAYS, moving_tones
 
 VOLATILITY_ROWS = 20
 REACTION_DAYS = 7
+FORECAST_ROWS = 5
+NEWS_DAYS = 7
 WARNING_SIGNALS = ("tone_7d", "tone_dispersion", "rolling_std", "relative_volume")
 
 
@@ -24,6 +26,10 @@ def _by_ticker() -> WindowSpec:
     return Window.partitionBy("ticker").orderBy("trade_date")
 
 
+def _relative_volume() -> Column:
+    return F.try_divide("volume", F.avg("volume").over(_by_ticker().rowsBetween(-VOLATILITY_ROWS, -1)))
+
+
 def is_valid_price(name: str) -> Column:
     """Whether a price column is finite and above zero."""
     return (F.col(name) > 0) & is_finite(F.col(name))
@@ -70,10 +76,9 @@ def compare_warning_signals(
     prices: DataFrame, ticker_tone: DataFrame, daily_tone: DataFrame, horizons: Sequence[int] = (1, 2, 5)
 ) -> DataFrame:
     """Pooled trend lines from each news or market signal to the size of the move ``horizon`` rows later."""
-    usual_volume = F.avg("volume").over(_by_ticker().rowsBetween(-VOLATILITY_ROWS, -1))
     moves = {horizon: f"move_{horizon}" for horizon in horizons}
     later = {name: F.abs(F.lead("daily_return", horizon).over(_by_ticker())) for horizon, name in moves.items()}
-    days = prices.withColumns({"relative_volume": F.try_divide("volume", usual_volume), **later})
+    days = prices.withColumns({"relative_volume": _relative_volume(), **later})
     days = with_national_tone(with_own_news(days, ticker_tone, spans=[7]), daily_tone)
     return trend_lines(days, WARNING_SIGNALS, moves).withColumnRenamed("outcome", "horizon")
 
@@ -126,3 +131,37 @@ def market_reactions(news: DataFrame, prices: DataFrame, within_days: int = REAC
         F.lag("rolling_std").over(days).alias("std_before"),
     )
     return lookup(news, reactions.withColumn("news_date", F.explode("news_date")), ["stock", "news_date"], "inner")
+
+
+def volatility_outlook(prices: DataFrame, rows_ahead: int = FORECAST_ROWS) -> DataFrame:
+    """The days with both market features, the ``realized_std`` of the next rows, and the day it is ``known_on``."""
+    known_on = F.lead("trade_date", rows_ahead).over(_by_ticker())
+    realized = F.stddev_samp("daily_return").over(_by_ticker().rowsBetween(1, rows_ahead))
+    return prices.select(
+        "ticker",
+        "trade_date",
+        "rolling_std",
+        _relative_volume().alias("relative_volume"),
+        F.when(known_on.isNotNull(), realized).alias("realized_std"),
+        known_on.alias("known_on"),
+    ).dropna(subset=["rolling_std", "relative_volume"])
+
+
+def news_before_trading(news: DataFrame, days: DataFrame, span: int = NEWS_DAYS) -> DataFrame:
+    """The news within ``span`` days up to a trading day of its stock, with the list of those ``trade_dates``."""
+    news_days = F.explode(F.sequence(F.date_sub("trade_date", span - 1), "trade_date")).alias("news_date")
+    reach = days.select(F.col("ticker").alias("stock"), news_days, "trade_date").groupBy("stock", "news_date")
+    return lookup(news, reach.agg(F.collect_list("trade_date").alias("trade_dates")), ["stock", "news_date"], "inner")
+
+
+def with_recent_sentiment(days: DataFrame, scored_news: DataFrame) -> DataFrame:
+    """Add the count, mean and dispersion of the scores of ``news_before_trading``; 0 where they are undefined."""
+    measures = {
+        "news_count": F.count("*"),
+        "sent_mean": F.avg("sent_score"),
+        "sent_dispersion": F.stddev_samp("sent_score"),
+    }
+    key = ["ticker", "trade_date"]
+    by_day = scored_news.select("stock", F.explode("trade_dates"), "sent_score").toDF(*key, "sent_score")
+    recent = by_day.groupBy(*key).agg(*[value.alias(name) for name, value in measures.items()])
+    return days.join(recent, key, "left").fillna(0, list(measures))

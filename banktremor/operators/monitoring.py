@@ -3,12 +3,12 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from banktremor.operators.joins import attach_by_period
 from banktremor.operators.panel import AREA_YEAR, PanelSpec
-from banktremor.operators.ranking import top_k
+from banktremor.operators.ranking import running_totals, top_k
 from banktremor.operators.reshaping import unpivot_metrics
 
 
@@ -89,3 +89,22 @@ def capture_at_k(
         "captured_severity",
         F.try_divide("captured_severity", "total_severity").alias("severity_share"),
     )
+
+
+def caught_amounts(label: str, severity: str) -> dict[str, Column]:
+    """What watching a row adds to ``hits`` and ``captured_severity``; an unknown outcome adds nothing."""
+    return {"hits": F.coalesce(label, F.lit(0)), "captured_severity": F.coalesce(severity, F.lit(0.0))}
+
+
+def capture_curves(rows: DataFrame, scores: Mapping[str, Column], label: str, severity: str) -> DataFrame:
+    """Rank each year's areas by every policy's falling ``score``, with what the ranks up to each one catch.
+
+    Nulls rank last, and ties go to the lower name. A year is ranked in ranges, so it need not fit one task.
+    """
+    scored = unpivot_metrics(rows, ["year", "stname", label, severity], scores, "policy", "score")
+    amounts = {"rank_no": F.lit(1), **caught_amounts(label, severity)}
+    ranked = running_totals(scored, ["policy", "year"], [F.desc_nulls_last("score"), "stname"], amounts)
+    ranked = attach_by_period(ranked, rows.groupBy("year").agg(F.sum(label).alias("total_bad")), "year")
+    recall = F.try_divide("hits", "total_bad").alias("recall")
+    identity = "policy", "year", "stname", "score", "rank_no"
+    return ranked.select(*identity, label, severity, "hits", recall, "captured_severity")

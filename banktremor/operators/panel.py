@@ -50,6 +50,7 @@ class PanelSpec:
 
 
 AREA_YEAR = PanelSpec("stname", "year", "bad_year")
+AREA_QUARTER = PanelSpec("stname", "quarter_no", "bad_quarter")
 BANK_QUARTER = PanelSpec("cert", "repdte", "bad_quarter")
 
 

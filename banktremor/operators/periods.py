@@ -35,17 +35,21 @@ def distinct_periods(rows: DataFrame, period: str = "year") -> list[Period]:
     return sorted(value for (value,) in rows.select(period).dropna().distinct().collect())
 
 
-def holdout_periods(rows: DataFrame, period: str = "year") -> tuple[list[Period], Period]:
-    """The periods to train on and the last one, which is held out for testing."""
-    periods = distinct_periods(rows, period)
+def by_period(values: Mapping[Period, Column], period: str = "year") -> Column:
+    """The value listed for the row's period; null for any other period."""
+    return F.coalesce(*[F.when(F.col(period) == key, value) for key, value in values.items()], F.lit(None))
+
+
+def require_two_periods(periods: list[Period]) -> list[Period]:
+    """Return the periods, or stop if they are too few to train on some and test on another."""
     if len(periods) < 2:
         raise InputError(f"A split in time needs at least two usable periods, but found {len(periods)}")
-    return periods[:-1], periods[-1]
+    return periods
 
 
 def temporal_split(rows: DataFrame, period: str = "year") -> DataFrame:
     """Add ``split``: 'test' in the last period and 'train' in all earlier ones."""
-    _, held_out = holdout_periods(rows, period)
+    held_out = require_two_periods(distinct_periods(rows, period))[-1]
     return rows.withColumn("split", F.when(F.col(period) == held_out, "test").otherwise("train"))
 
 

@@ -19,13 +19,14 @@ Bracket = tuple[float, float]
 
 
 def exact_medians(
-    rows: DataFrame, columns: Sequence[Column], max_candidates: int = MAX_MEDIAN_CANDIDATES
+    rows: DataFrame, columns: Sequence[Column], max_candidates: int = MAX_MEDIAN_CANDIDATES, n_rows: int | None = None
 ) -> list[float | None]:
     """The exact median of each column's non-null values, or None where there are none.
 
     Spark's ``median`` holds every distinct value in one task. So sketches first narrow each column to a
     bracket around its middle, about 200-fold per pass, until at most ``max_candidates`` values lie inside.
     Clamping a column to its bracket keeps the median and leaves few distinct values. No pass shuffles rows.
+    A caller that knows ``n_rows`` saves the count.
     """
     if not columns:
         return []
@@ -35,7 +36,7 @@ def exact_medians(
     inside = (value > low) & (value < high)
     brackets = [(-math.inf, math.inf)] * len(columns)
 
-    candidates = rows.count()
+    candidates = rows.count() if n_rows is None else n_rows
     while candidates > max_candidates:
         shares = [step / _STEPS for step in range(_STEPS + 1)]
         sketches = (

@@ -11,6 +11,7 @@ from banktremor.plans.banks.filings import (
     filings_reconciliation,
     filings_upsert,
 )
+from banktremor.plans.banks.quarterly import area_quarter_stress_build
 from banktremor.plans.forecast.next_year import (
     boosted_stress_model,
     crossed_feature_model,
@@ -20,11 +21,14 @@ from banktremor.plans.forecast.next_year import (
     wide_deep_stress_model,
 )
 from banktremor.plans.forecast.signals import (
+    bad_year_gain_by_horizon,
     failure_event_window,
     forecast_feature_table,
     lead_lag_signal_strength,
     nested_model_gain,
+    news_coefficient_tests,
 )
+from banktremor.plans.forecast.watchlists import bandit_watchlists, out_of_time_watchlists
 from banktremor.plans.fundamentals.baselines import (
     base_rate_probability_metrics,
     indicator_auc,
@@ -60,9 +64,11 @@ from banktremor.plans.geography.maps import (
 from banktremor.plans.markets.shares import (
     area_market_stress_map,
     dispersion_volatility_fit,
+    dispersion_volatility_points,
     headline_market_reaction,
     market_volatility,
     price_tone_overlay,
+    share_volatility_forecast,
     volatility_signal_comparison,
 )
 from banktremor.plans.news.articles import area_tone_index, article_area_tags, daily_tone_smoothing, sector_tone_matrix
@@ -76,8 +82,14 @@ from banktremor.plans.news.sentiment import (
     stock_quarter_sentiment_index,
 )
 from banktremor.plans.news.text import headline_tfidf, sentence_terms, sentence_tfidf, term_vocabulary
-from banktremor.plans.stress.build import bad_year_probability, severity_regression, stress_panel_build
+from banktremor.plans.stress.build import (
+    bad_year_probability,
+    ordered_panel_export,
+    severity_regression,
+    stress_panel_build,
+)
 from banktremor.plans.stress.dashboard import (
+    area_time_path,
     dashboard_year_controls,
     ranked_stress_table,
     sentiment_index_trend,
@@ -107,13 +119,17 @@ __all__ = [
     "area_centroids",
     "area_market_stress_map",
     "area_mean_tests",
+    "area_quarter_stress_build",
     "area_rollup_from_filings",
+    "area_time_path",
     "area_tone_index",
     "article_area_tags",
     "asset_weighted_stress",
     "bad_year_clusters",
+    "bad_year_gain_by_horizon",
     "bad_year_probability",
     "bad_year_share_map",
+    "bandit_watchlists",
     "bank_failure_backtest",
     "bank_quarter_panel",
     "bank_stress_scores",
@@ -127,6 +143,7 @@ __all__ = [
     "daily_tone_smoothing",
     "dashboard_year_controls",
     "dispersion_volatility_fit",
+    "dispersion_volatility_points",
     "division_mean_comparison",
     "early_positive_areas",
     "failure_event_window",
@@ -156,8 +173,11 @@ __all__ = [
     "naive_severity_r2",
     "neighbor_stress_spillover",
     "nested_model_gain",
+    "news_coefficient_tests",
     "news_sentiment_index",
     "next_year_stress_forecast",
+    "ordered_panel_export",
+    "out_of_time_watchlists",
     "panel_new_year_merge",
     "panel_publish_and_reload",
     "permutation_importance",
@@ -178,6 +198,7 @@ __all__ = [
     "sentiment_outcome_points",
     "sentiment_sensitivity_report",
     "severity_regression",
+    "share_volatility_forecast",
     "stock_quarter_sentiment_index",
     "stress_map_values",
     "stress_panel_build",

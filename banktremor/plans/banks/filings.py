@@ -11,10 +11,10 @@ from banktremor.operators.banks import (
     REPORT_KEY,
     REPORT_RECENCY,
     bank_panel,
+    failure_trials,
     headquarters,
     reconcile_totals,
     rollup_to_region,
-    with_quarters_to_failure,
 )
 from banktremor.operators.metrics import classification_metrics, sketch_roc_auc
 from banktremor.operators.monitoring import RULE_POLICIES, watchlist
@@ -27,9 +27,9 @@ from banktremor.sources.tables import SCHEMAS, read_table
 from banktremor.workspace import materialize, scratch_folder
 
 
-def filings_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The stored current reports, filed by year. An older filing that arrives late displaces nothing."""
-    return KeyedTable(spark, folder, SCHEMAS["filings"], REPORT_KEY, F.year("repdte"), REPORT_RECENCY)
+def filings_table(spark: SparkSession, folder: str, buckets: int = 4) -> KeyedTable:
+    """The stored current reports, filed by quarter and bucket. An older filing that comes late displaces nothing."""
+    return KeyedTable(spark, folder, SCHEMAS["filings"], REPORT_KEY, F.col("repdte"), REPORT_RECENCY, buckets)
 
 
 def filings_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None, batches: int = 3) -> DataFrame:
@@ -70,16 +70,15 @@ def bank_stress_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*REPORT_KEY, "bad_quarter", "p_bad_quarter", "sev_hat", "stress_score")
 
 
-def bank_failure_backtest(spark: SparkSession, data_dir: str, horizons: Sequence[int] = (1, 2, 4, 8)) -> DataFrame:
+def bank_failure_backtest(
+    spark: SparkSession, data_dir: str, horizons: Sequence[int] = (1, 2, 4, 8), observed_until: str | None = None
+) -> DataFrame:
     """Measure how well the stress score, a decline and a low return single out the banks that fail soon after.
 
-    Reports from the quarter of a failure onwards are left out. The score is never fitted on failures.
+    Only horizons that the failure records cover in full are judged. The score is never fitted on failures.
     """
     scores = _scored_banks(spark, data_dir).dropna(subset="stress_score")
-    reports = with_quarters_to_failure(scores, read_table(spark, data_dir, "failures"))
-    ahead = F.col("quarters_ahead")
-    trials = reports.where(ahead.isNull() | (ahead > 0)).withColumn("horizon", F.explode(F.lit(list(horizons))))
-    trials = trials.withColumn("fails", F.when(ahead <= F.col("horizon"), 1).otherwise(0))
+    trials = failure_trials(scores, read_table(spark, data_dir, "failures"), horizons, observed_until)
     signals = {"stress_score": "stress_score", "severity": "severity", "low_roa": -F.col("roa")}
     values = unpivot_metrics(trials, ["horizon", "fails"], signals, "signal")
     metrics = classification_metrics(values, "fails", "value", ["signal", "horizon"])

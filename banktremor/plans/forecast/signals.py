@@ -1,14 +1,17 @@
 """Which warns earlier, an area's own news or its bank figures?"""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from banktremor.models.evaluation import nested_models
+from banktremor.models.clustered import clustered_regressions
+from banktremor.models.evaluation import nested_classifiers, nested_models
 from banktremor.models.features import CURRENT_FINANCIAL_FEATURES, FORECAST_FEATURES, REGIONAL_NEWS_FEATURES
 from banktremor.operators.banks import failure_events
 from banktremor.operators.cleaning import available
 from banktremor.operators.inference import trend_lines
-from banktremor.operators.panel import with_leads
+from banktremor.operators.panel import label_as_known_then, with_leads
 from banktremor.operators.periods import event_window, period_range
 from banktremor.plans.fundamentals.panel import OUTCOMES, labeled_panel
 from banktremor.plans.news.articles import yearly_area_tone
@@ -19,22 +22,34 @@ HORIZON_TARGETS = {1: "droa_f1", 2: "droa_f2"}
 _TARGETS = ("droa_f1", "bad_year_f1", "severity_f1", "droa_f2")
 
 
-def _figures_and_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = with_leads(labeled_panel(spark, data_dir), OUTCOMES, list(HORIZON_TARGETS))
-    return panel.select("stname", "year", *available(panel, CURRENT_FINANCIAL_FEATURES), *_TARGETS)
+def _figures_and_targets(spark: SparkSession, data_dir: str, targets: Sequence[str]) -> DataFrame:
+    known = label_as_known_then(labeled_panel(spark, data_dir))
+    known = known.withColumn("bad_year_then", F.when(F.isnotnull("droa"), F.col("bad_year_then")))
+    panel = with_leads(known, [*OUTCOMES, "bad_year_then"], list(HORIZON_TARGETS))
+    return panel.select("stname", "year", *available(panel, CURRENT_FINANCIAL_FEATURES), *targets)
 
 
-def forecast_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each area's figures and own news of one year beside its outcomes of the next two.
+def features_and_outcomes(spark: SparkSession, data_dir: str, targets: Sequence[str]) -> DataFrame:
+    """The forecasting features of the years that the article feed covers, with the chosen later outcomes.
 
-    The table covers the years that the article feed does.
+    ``bad_year_then_f<h>`` is the label as it was known ``h`` years on, and null where that year has no change.
     """
     tone, panel = concurrently(
-        spark, lambda: materialize(yearly_area_tone(spark, data_dir)), lambda: _figures_and_targets(spark, data_dir)
+        spark,
+        lambda: materialize(yearly_area_tone(spark, data_dir)),
+        lambda: _figures_and_targets(spark, data_dir, targets),
     )
     first_year, last_year = tone.select(F.min("year"), F.max("year")).first()
     table = period_range(panel, first_year, last_year).join(tone, ["stname", "year"], "left")
-    return table.select("stname", "year", *available(table, FORECAST_FEATURES), *_TARGETS).fillna({"news_count": 0})
+    return table.select("stname", "year", *available(table, FORECAST_FEATURES), *targets).fillna({"news_count": 0})
+
+
+def forecast_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each area's figures and own news of one year beside its outcomes of the next two.
+
+    The table covers the years that the article feed does.
+    """
+    return features_and_outcomes(spark, data_dir, _TARGETS)
 
 
 def lead_lag_signal_strength(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +65,22 @@ def nested_model_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return nested_models(table, available(table, CURRENT_FINANCIAL_FEATURES), REGIONAL_NEWS_FEATURES, HORIZON_TARGETS)
 
 
+def bad_year_gain_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure out of time how much regional news improves the classification of bad years, one and two years on."""
+    labels = {horizon: f"bad_year_then_f{horizon}" for horizon in HORIZON_TARGETS}
+    table = materialize(features_and_outcomes(spark, data_dir, list(labels.values())))
+    return nested_classifiers(table, available(table, CURRENT_FINANCIAL_FEATURES), REGIONAL_NEWS_FEATURES, labels)
+
+
+def news_coefficient_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether news stays significant beside bank figures, one and two years on, with errors clustered by area."""
+    targets = [f"{name}_f{horizon}" for name in ("droa", "severity") for horizon in HORIZON_TARGETS]
+    table = materialize(features_and_outcomes(spark, data_dir, targets))
+    tests = clustered_regressions(table, available(table, FORECAST_FEATURES), targets)
+    parts = F.split("target", "_f")
+    return tests.select(parts[0].alias("target"), parts[1].cast("int").alias("horizon"), *tests.columns[1:])
+
+
 def failure_event_window(spark: SparkSession, data_dir: str, reach: int = 3) -> DataFrame:
     """Trace an area's news tone and bank results through the years around a bank failure there."""
     events = failure_events(read_table(spark, data_dir, "failures"), read_table(spark, data_dir, "boundaries"))

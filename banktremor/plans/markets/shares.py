@@ -1,18 +1,36 @@
 """Volatility of bank shares, and whether the news explains or anticipates it."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from banktremor.functions.strings import has_text
+from banktremor.models.out_of_time import ridge_forecasts
+from banktremor.models.sentiment import SentimentModel
 from banktremor.operators import markets
 from banktremor.operators.banks import headquarters
+from banktremor.operators.headlines import dated_headlines
 from banktremor.operators.inference import trend_lines
-from banktremor.operators.periods import NamedWindows
-from banktremor.operators.tone import daily_tone, ticker_daily_tone
+from banktremor.operators.joins import attach_by_period
+from banktremor.operators.metrics import r_squared
+from banktremor.operators.periods import NamedWindows, period_range
+from banktremor.operators.tone import daily_tone, smoothed_daily_tone, ticker_daily_tone
 from banktremor.plans.news.headlines import regulatory_headlines
+from banktremor.plans.news.sentiment import train_classifier
+from banktremor.sources.outputs import Outputs
 from banktremor.sources.tables import read_table
+from banktremor.workspace import concurrently, materialize, spread
 
 MARKET_WINDOWS = {"crisis": (date(2020, 3, 1), date(2020, 4, 30)), "full": None}
+MARKET_FEATURES = ("rolling_std", "relative_volume")
+VOLATILITY_SETUPS = {
+    "forecast_market": MARKET_FEATURES,
+    "forecast_with_news": (*MARKET_FEATURES, "news_count", "sent_mean", "sent_dispersion"),
+}
+
+DateRange = tuple[date | str, date | str]
 
 
 def market_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,12 +38,36 @@ def market_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.price_volatility(read_table(spark, data_dir, "price_bars"))
 
 
-def price_tone_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Supply each bank's chart of price and volatility, overlaid with the smoothed tone of its own news."""
-    prices = market_volatility(spark, data_dir).select("ticker", "trade_date", "close_price", "rolling_std")
+def _chosen_days(
+    spark: SparkSession, data_dir: str, tickers: Sequence[str] | None, dates: DateRange | None
+) -> DataFrame:
+    """The tickers reach the scan. The dates do not, because returns and volatility look back before them."""
+    days = market_volatility(spark, data_dir)
+    days = days if tickers is None else days.where(F.col("ticker").isin(list(tickers)))
+    return days if dates is None else period_range(days, *dates, "trade_date")
+
+
+def price_tone_overlay(
+    spark: SparkSession, data_dir: str, tickers: Sequence[str] | None = None, dates: DateRange | None = None
+) -> DataFrame:
+    """Supply the chosen banks' charts of price and volatility, overlaid with the smoothed tone of their own news."""
+    prices = _chosen_days(spark, data_dir, tickers, dates).select("ticker", "trade_date", "close_price", "rolling_std")
     return markets.with_own_news(prices, ticker_daily_tone(read_table(spark, data_dir, "articles")))
 
 
+def dispersion_volatility_points(
+    spark: SparkSession,
+    data_dir: str,
+    tickers: Sequence[str] | None = None,
+    dates: DateRange | None = None,
+    smoothing_days: int = 7,
+) -> DataFrame:
+    """Supply the day-level points of national tone and disagreement against the chosen banks' volatility."""
+    tone = smoothed_daily_tone(read_table(spark, data_dir, "articles"), [smoothing_days])
+    tone = tone.withColumnsRenamed({"news_date": "trade_date", f"tone_{smoothing_days}d": "tone_smooth"})
+    return attach_by_period(_chosen_days(spark, data_dir, tickers, dates).drop("volume"), tone, "trade_date", "inner")
+
+
 def dispersion_volatility_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit for each bank the lines from the day's national tone and disagreement to its volatility and return."""
     tone = daily_tone(read_table(spark, data_dir, "articles"))
@@ -53,3 +95,30 @@ def headline_market_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how quickly and strongly a bank's shares move after each regulatory headline about it."""
     news = regulatory_headlines(spark, data_dir).select("headline_id", "stock", "news_date")
     return markets.market_reactions(news.dropna().distinct(), market_volatility(spark, data_dir))
+
+
+def share_volatility_forecast(
+    spark: SparkSession, data_dir: str, outputs: Outputs | None = None, model: SentimentModel | None = None
+) -> DataFrame:
+    """Forecast each share's volatility over its next five trading days, month by month, with and without news.
+
+    Only headlines that fall in the week before a trading day of their stock are scored. Each month's R-squared
+    of both forecasts is stored as ``volatility_forecast_accuracy``.
+    """
+    days, model = concurrently(
+        spark,
+        lambda: materialize(markets.volatility_outlook(market_volatility(spark, data_dir))),
+        lambda: model or train_classifier(spark, data_dir),
+    )
+    headlines = dated_headlines(spread(read_table(spark, data_dir, "headlines")).where(has_text("title")))
+    news = markets.news_before_trading(headlines.select("headline_id", "title", "stock", "news_date").distinct(), days)
+    months = {"month_start": F.trunc("trade_date", "month"), "known_in": F.trunc("known_on", "month")}
+    rows = materialize(markets.with_recent_sentiment(days, model.score(news, "title")).withColumns(months))
+    forecasts = ridge_forecasts(rows, VOLATILITY_SETUPS, "realized_std", "month_start", "known_in")
+
+    scores = [r_squared(F.col("realized_std"), F.col(name)).alias(f"r2_{name}") for name in VOLATILITY_SETUPS]
+    accuracy = forecasts.dropna(subset="realized_std").groupBy("month_start").agg(F.count("*").alias("n_rows"), *scores)
+    outputs = outputs or Outputs.scratch(spark, "volatility")
+    outputs.write_csv(accuracy.orderBy("month_start"), "volatility_forecast_accuracy")
+    features = VOLATILITY_SETUPS["forecast_with_news"]
+    return forecasts.select("ticker", "trade_date", *features, "realized_std", *VOLATILITY_SETUPS)

@@ -18,13 +18,17 @@ NEWS_YEARS_BACK = 10
 DEFAULT_NEWS_YEARS = (2010, 2024)
 
 
-def news_years(spark: SparkSession, data_dir: str) -> tuple[int, int]:
-    """The first and last year whose news counts. Finding the panel's last year takes no deduplication."""
-    figures = drop_incomplete(type_fundamentals(read_table(spark, data_dir, "fundamentals")), REQUIRED)
-    last_year = figures.select(F.max("year")).first()[0]
+def news_years_of(panel: DataFrame) -> tuple[int, int]:
+    """The first and last year whose news counts for a panel."""
+    last_year = panel.select(F.max("year")).first()[0]
     return (last_year - NEWS_YEARS_BACK, last_year) if last_year else DEFAULT_NEWS_YEARS
 
 
+def news_years(spark: SparkSession, data_dir: str) -> tuple[int, int]:
+    """``news_years_of`` the panel of these tables. Finding its last year takes no deduplication."""
+    return news_years_of(drop_incomplete(type_fundamentals(read_table(spark, data_dir, "fundamentals")), REQUIRED))
+
+
 def regulatory_headlines(
     spark: SparkSession,
     data_dir: str,

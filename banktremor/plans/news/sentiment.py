@@ -10,7 +10,7 @@ from banktremor.functions.strings import has_text
 from banktremor.models.sentiment import STORED_NAME, SentimentModel, fit_text_classifier, validate_text_classifier
 from banktremor.operators.headlines import dated_headlines, entity_sentiment_index, sector_sentiment, sentiment_index
 from banktremor.operators.joins import attach_by_period
-from banktremor.plans.news.headlines import regulatory_headlines
+from banktremor.plans.news.headlines import news_years_of, regulatory_headlines
 from banktremor.plans.news.text import read_stop_words
 from banktremor.sources.outputs import Outputs
 from banktremor.sources.tables import read_table
@@ -65,6 +65,18 @@ def with_sentiment_index(panel: DataFrame, data_dir: str, model: SentimentModel
     return attach_by_period(panel, index, "year", how)
 
 
+def with_index_of_own_years(panel: DataFrame, data_dir: str, model: SentimentModel | None) -> DataFrame:
+    """``with_sentiment_index`` for a whole panel, which itself tells the news years and so saves a scan."""
+    spark = panel.sparkSession
+
+    def panel_and_news() -> tuple[DataFrame, DataFrame]:
+        stored = materialize(panel)
+        return stored, regulatory_headlines(spark, data_dir, years=news_years_of(stored))
+
+    trained, (stored, news) = concurrently(spark, lambda: model or train_classifier(spark, data_dir), panel_and_news)
+    return attach_by_period(stored, materialize(sentiment_index(trained.score(news, "title"), ["year"])), "year")
+
+
 def _score_log(spark: SparkSession, data_dir: str, headlines: DataFrame, model: SentimentModel | None) -> DataFrame:
     dated = dated_headlines(spread(headlines.where(has_text("title"))))
     return (model or train_classifier(spark, data_dir)).score(dated, "title")

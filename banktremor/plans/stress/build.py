@@ -1,16 +1,18 @@
 """Building and storing the scored panel: bank figures, news sentiment and the two-stage stress score."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from banktremor.models.features import FINANCIAL_FEATURES, SENTIMENT_FEATURES
 from banktremor.models.sentiment import SentimentModel
-from banktremor.models.stress import two_stage_score
+from banktremor.models.stress import severity_score, two_stage_score
 from banktremor.operators.cleaning import available, drop_incomplete
 from banktremor.operators.dashboard import default_year, map_dataset, share_map_dataset, signal_outcome_points
 from banktremor.operators.periods import period_range
+from banktremor.operators.ranking import with_rank
 from banktremor.plans.fundamentals.panel import REPORT_YEARS, labeled_panel
-from banktremor.plans.news.sentiment import with_sentiment_index
-from banktremor.sources.outputs import PANEL, Outputs, export_panel, read_panel
+from banktremor.plans.news.sentiment import with_index_of_own_years
+from banktremor.sources.outputs import PANEL, Outputs, export_panel, read_panel, store_panel_by_year
 from banktremor.sources.tables import has_table, read_table
 from banktremor.workspace import concurrently, materialize
 
@@ -23,7 +25,7 @@ def model_inputs(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
 
 def score_with_news(labeled: DataFrame, data_dir: str, model: SentimentModel | None = None) -> DataFrame:
     """Add each year's sentiment index and the stress scores to a labelled panel. Nothing is published."""
-    panel = with_sentiment_index(labeled, data_dir, model)
+    panel = with_index_of_own_years(labeled, data_dir, model)
     return two_stage_score(panel, available(panel, FINANCIAL_FEATURES + SENTIMENT_FEATURES))
 
 
@@ -32,11 +34,11 @@ def stress_panel_build(
 ) -> DataFrame:
     """Run the whole build, from the raw tables to the stored panel and the data of its charts.
 
-    The panel is stored as Parquet and as CSV. The two maps are written if there is a boundary table.
+    The panel is stored as Parquet by year and as ordered CSV. The two maps are written if there is a boundary table.
     """
     outputs = outputs or Outputs.scratch(spark, "build")
     outputs.require_writable(PANEL)
-    panel = outputs.write_parquet(score_with_news(labeled_panel(spark, data_dir), data_dir, model), PANEL)
+    panel = store_panel_by_year(score_with_news(labeled_panel(spark, data_dir), data_dir, model), outputs)
     year = REPORT_YEARS[-1] if panel.isEmpty() else default_year(panel)
     writes = [
         lambda: export_panel(panel, outputs),
@@ -56,10 +58,25 @@ def stored_panel(spark: SparkSession, data_dir: str, outputs: Outputs | None) ->
     """The panel that the build left in ``outputs``. Without that, one is first built into scratch space."""
     if outputs is None:
         outputs = Outputs.scratch(spark, "build")
-        outputs.write_parquet(score_with_news(labeled_panel(spark, data_dir), data_dir), PANEL)
+        store_panel_by_year(score_with_news(labeled_panel(spark, data_dir), data_dir), outputs)
     return read_panel(outputs)
 
 
+def ordered_panel_export(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
+    """Hand the scored panel over as CSV ordered by area and year, and list its records as a reader finds them.
+
+    ``record_no`` counts through the files in the order of their names, so it shows the order that was written.
+    """
+    panel = stored_panel(spark, data_dir, outputs)
+    outputs = outputs or Outputs.scratch(spark, "export")
+    export_panel(panel, outputs)
+    shown = available(panel, ["stname", "year", "roa", "droa", "bad_year", "severity", "remark", "stress_score"])
+    place = {"_file": F.input_file_name(), "_line": F.monotonically_increasing_id()}
+    records = materialize(outputs.read_csv(PANEL, panel.schema).select(*shown).withColumns(place))
+    numbered = with_rank(records, list(place), name="record_no").select("record_no", *shown)
+    return numbered.withColumns({name: F.nullif(name, F.lit("")) for name in available(panel, ["remark"])})
+
+
 def panel_scored_without_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel's whole history, scored from bank figures alone."""
     panel = materialize(model_inputs(spark, data_dir))
@@ -74,5 +91,6 @@ def bad_year_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def severity_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage two from bank figures alone: the severity to expect if an area-year turns out bad."""
-    scored = drop_incomplete(panel_scored_without_news(spark, data_dir), ["sev_hat"])
+    panel = materialize(model_inputs(spark, data_dir))
+    scored = severity_score(panel, available(panel, FINANCIAL_FEATURES))
     return scored.select("stname", "year", "bad_year", "severity", "sev_hat")

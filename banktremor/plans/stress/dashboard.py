@@ -9,6 +9,7 @@ from banktremor.models.features import FINANCIAL_FEATURES
 from banktremor.operators.cleaning import all_present, available
 from banktremor.operators.dashboard import (
     MAP_METRICS,
+    area_paths,
     index_trend,
     map_dataset,
     ranked_table,
@@ -17,18 +18,22 @@ from banktremor.operators.dashboard import (
 )
 from banktremor.operators.joins import attach_by_period
 from banktremor.plans.fundamentals.panel import labeled_panel
+from banktremor.plans.news.articles import yearly_area_tone
 from banktremor.plans.news.headlines import yearly_news_counts
 from banktremor.plans.stress.build import stored_panel
-from banktremor.sources.outputs import Outputs
+from banktremor.sources.outputs import Outputs, read_panel
 from banktremor.sources.tables import read_table
-from banktremor.workspace import materialize
+from banktremor.workspace import concurrently, materialize
 
 
-def dashboard_year_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_year_controls(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
     """List the years that a user can pick, how much of each is scored, and the one to open on.
 
-    Which rows get a score follows from which inputs they have, so no model is fitted.
+    Without a stored panel no model is fitted either: which rows get a score follows from the inputs they have.
     """
+    if outputs is not None:
+        counts = F.count("*").alias("n_rows"), F.count("stress_score").alias("n_scored")
+        return year_controls(materialize(read_panel(outputs).groupBy("year").agg(*counts)))
     panel = labeled_panel(spark, data_dir)
     complete = all_present([*available(panel, FINANCIAL_FEATURES), "severity"])
     years = panel.groupBy("year").agg(F.count("*").alias("n_rows"), F.count_if(complete).alias("n_complete"))
@@ -68,3 +73,20 @@ def ranked_stress_table(
 ) -> DataFrame:
     """Rank all areas of one year by stress score."""
     return ranked_table(stored_panel(spark, data_dir, outputs), year)
+
+
+def area_time_path(
+    spark: SparkSession,
+    data_dir: str,
+    outputs: Outputs | None = None,
+    areas: Sequence[str] | None = None,
+    smoothing_years: int = 3,
+) -> DataFrame:
+    """Supply the chosen areas' paths of news, return and stress score over time; by default those of all areas."""
+    chosen = F.lit(True) if areas is None else F.col("stname").isin(list(areas))
+    panel, tone = concurrently(
+        spark,
+        lambda: stored_panel(spark, data_dir, outputs).where(chosen),
+        lambda: materialize(yearly_area_tone(spark, data_dir).where(chosen)),
+    )
+    return area_paths(panel, tone, smoothing_years)

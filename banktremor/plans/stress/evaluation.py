@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from banktremor.errors import InputError
 from banktremor.models.evaluation import compare_feature_sets
 from banktremor.models.features import (
     FINANCIAL_FEATURES,
@@ -14,7 +13,7 @@ from banktremor.models.features import (
 from banktremor.models.sentiment import SentimentModel
 from banktremor.operators.cleaning import available, drop_incomplete
 from banktremor.operators.joins import attach_by_period
-from banktremor.operators.periods import holdout_periods, temporal_split
+from banktremor.operators.periods import temporal_split
 from banktremor.plans.news.headlines import yearly_news_counts
 from banktremor.plans.news.sentiment import with_sentiment_index
 from banktremor.plans.stress.build import model_inputs, stored_panel
@@ -68,12 +67,7 @@ def prepared_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_holdout(panel: DataFrame) -> DataFrame:
     """Test both feature sets on the last year of a scored panel that has sentiment and labels."""
     rows = drop_incomplete(panel, ["sent_neg_share", "severity"])
-    if rows.isEmpty():
-        raise InputError("No labelled row of the panel has news sentiment")
-    train_years, _ = holdout_periods(rows)
-    span = F.lit(f"{train_years[0]}-{train_years[-1]}").alias("train_years")
-    metrics = compare_feature_sets(rows, _setups(rows), last_year_only=True)
-    return metrics.select("setup", span, "test_year", "n_train", "n_test", "auc_bad_year", "r2_severity")
+    return compare_feature_sets(rows, _setups(rows), last_year_only=True).drop("average_precision", "brier")
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
@@ -86,4 +80,4 @@ def holdout_evaluation(spark: SparkSession, data_dir: str, outputs: Outputs | No
 def walk_forward_evaluation(spark: SparkSession, data_dir: str, model: SentimentModel | None = None) -> DataFrame:
     """Repeat the comparison of the two feature sets for every year, each time training on the earlier ones."""
     rows = with_sentiment_index(_labeled_features(spark, data_dir), data_dir, model, "inner")
-    return compare_feature_sets(rows, _setups(rows), last_year_only=False)
+    return compare_feature_sets(rows, _setups(rows), last_year_only=False).drop("train_years")

@@ -20,23 +20,23 @@ def _publish(report: DataFrame, name: str, outputs: Outputs | None, *order: Colu
     return ordered
 
 
-def _mapped_panel(spark: SparkSession, data_dir: str, years: tuple[int, int]) -> DataFrame:
-    panel = period_range(labeled_panel(spark, data_dir), *years)
-    return restrict_entities(panel, read_table(spark, data_dir, "boundaries"))
+def _on_the_map(report: DataFrame, data_dir: str) -> DataFrame:
+    """Restricting the finished report, not the panel, lets the report reuse the panel's partitioning by area."""
+    return restrict_entities(materialize(report), read_table(report.sparkSession, data_dir, "boundaries"))
 
 
 def stress_summary_report(
     spark: SparkSession, data_dir: str, outputs: Outputs | None = None, years: tuple[int, int] = REPORT_YEARS
 ) -> DataFrame:
     """Report how often and how badly each mapped area was in a bad year, the most exposed first."""
-    report = stress_summary(_mapped_panel(spark, data_dir, years))
+    report = _on_the_map(stress_summary(period_range(labeled_panel(spark, data_dir), *years)), data_dir)
     order = [F.desc("bad_year_share"), F.desc("avg_severity"), "stname"]
     return _publish(report, "stress_summary_report", outputs, *order)
 
 
 def _sensitivity(spark: SparkSession, data_dir: str, model: SentimentModel | None, years: tuple[int, int]) -> DataFrame:
-    panel = _mapped_panel(spark, data_dir, years).select("stname", "year", *OUTCOMES)
-    return sensitivity_report(with_sentiment_index(panel, data_dir, model))
+    panel = period_range(labeled_panel(spark, data_dir), *years).select("stname", "year", *OUTCOMES)
+    return _on_the_map(sensitivity_report(with_sentiment_index(panel, data_dir, model)), data_dir)
 
 
 def sentiment_sensitivity_report(

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from banktremor import filesystem
 from banktremor.errors import InputError, MissingDataError, OutputExistsError
-from banktremor.operators.cleaning import available
+from banktremor.operators.cleaning import available, quoted
 from banktremor.operators.fundamentals import KEY
 from banktremor.sources.csv_files import CSV_DIALECT
 from banktremor.workspace import scratch_folder
@@ -53,7 +53,7 @@ class Outputs:
         """
         balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
         self._save(balanced.write.partitionBy(*partition_by), name, "parquet")
-        return self.read_parquet(name, rows.schema)
+        return self.read_parquet(name, rows.schema).select(*map(quoted, rows.columns))
 
     def write_csv(self, rows: DataFrame, name: str) -> None:
         """Store rows as CSV with a header. The part files of ordered rows follow that order by name."""
@@ -69,9 +69,11 @@ class Outputs:
         return filesystem.exists(self.spark, f"{self.path(name, 'parquet')}/{SUCCESS_FILE}")
 
     def read_parquet(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """Scan a stored result."""
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self._finished(name, "parquet"))
+        """Scan a stored result. A partitioned one without rows has no file, and so no columns of its own."""
+        path = self._finished(name, "parquet")
+        if schema is None and filesystem.children(self.spark, path) == [SUCCESS_FILE]:
+            return self.spark.range(0).select()
+        return (self.spark.read if schema is None else self.spark.read.schema(schema)).parquet(path)
 
     def read_csv(self, name: str, schema: StructType) -> DataFrame:
         """Scan what ``write_csv`` stored, value for value."""
@@ -90,9 +92,14 @@ class Outputs:
         return path
 
 
+def store_panel_by_year(panel: DataFrame, outputs: Outputs) -> DataFrame:
+    """Store the panel with a folder per year, so that a view of one year reads no other. Returns its scan."""
+    return outputs.write_parquet(panel, PANEL, ["year"])
+
+
 def export_panel(stored: DataFrame, outputs: Outputs) -> None:
-    """Write the CSV copy of the stored panel. Each file is ordered by area and year, which takes no shuffle."""
-    outputs.write_csv(stored.sortWithinPartitions(*available(stored, KEY)), PANEL)
+    """Write the CSV copy of the stored panel, ordered by area and year across its files."""
+    outputs.write_csv(stored.orderBy(*available(stored, KEY)), PANEL)
 
 
 def publish_panel(panel: DataFrame, outputs: Outputs) -> DataFrame:
@@ -107,4 +114,4 @@ def read_panel(outputs: Outputs, csv_schema: StructType | None = None) -> DataFr
     panel = outputs.read_parquet(PANEL) if csv_schema is None else outputs.read_csv(PANEL, csv_schema)
     if "year" not in panel.columns or panel.select("year").dropna().isEmpty():
         raise InputError(f"The panel in {outputs.folder} has no valid year")
-    return panel
+    return panel.select(*available(panel, KEY), *[quoted(name) for name in panel.columns if name not in KEY])

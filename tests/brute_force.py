@@ -16,7 +16,7 @@ SENTIMENT = ["sent_mean", "sent_neg_share", "news_count"]
 def _scaled(train, test):
     train, test = np.asarray(train, float), np.asarray(test, float)
     divisors = np.where(np.ptp(train, axis=0) > 0, train.std(axis=0), 1)
-    return train / divisors, test / divisors
+    return (train - train.mean(axis=0)) / divisors, (test - train.mean(axis=0)) / divisors
 
 
 def _with_ones(matrix):
@@ -24,7 +24,9 @@ def _with_ones(matrix):
 
 
 def logistic(train, labels, test, scale=True):
-    """Probabilities on ``test`` of the penalised logistic optimum."""
+    """Probabilities on ``test`` of the penalised logistic optimum; with one class, that label."""
+    if np.ptp(labels) == 0:
+        return np.full(len(test), float(np.max(labels)))
     x, new = map(_with_ones, _scaled(train, test) if scale else (train, test))
     labels, weights = np.asarray(labels, float), np.zeros(x.shape[1])
     penalty = np.diag(np.arange(len(weights)) > 0).astype(float)
@@ -43,7 +45,7 @@ def ridge(train, targets, test):
 
 def two_stage(train, test, features, label, severity):
     """The probability and the floored severity of the test rows."""
-    bad = train[train[label] == 1]
+    bad = train[train[label] == train[label].max()]
     p = logistic(train[features], train[label], test[features])
     return p, np.maximum(ridge(bad[features], bad[severity], test[features]), 0)
 

@@ -1,14 +1,21 @@
 """The learned and the sketched results on single banks."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 
 from banktremor import plans
-from tests.brute_force import average_precision, roc_auc, two_stage
-from tests.comparing import assert_close, ordered, run_sql, stated
+from banktremor.operators.banks import failure_trials
+from banktremor.plans.news.sentiment import train_classifier
+from banktremor.sources.outputs import Outputs
+from banktremor.sources.tables import read_table
+from tests.brute_force import average_precision, filled, roc_auc, two_stage
+from tests.comparing import assert_close, ordered, rows_of, run_sql, stated
 
 FEATURES = ["roa_l1", "droa_l1", "dasset", "ddep", "nim"]
 KEY = ["cert", "repdte"]
+AREA_KEY = ["stname", "year", "quarter"]
 
 
 def test_stress_scores_and_their_backtest(spark, tables):
@@ -23,17 +30,67 @@ def test_stress_scores_and_their_backtest(spark, tables):
     days = pd.to_datetime(cases.faildate.str.strip(), format="%m/%d/%Y", errors="coerce")
     failed, reported = scored.cert.map(days.groupby(cases.cert).min()).dt, pd.to_datetime(scored.repdte).dt
     ahead = 4 * (failed.year - reported.year) + failed.quarter - reported.quarter
-    alive = ~(ahead <= 0)
+    alive, quarters = ~(ahead <= 0), reported.to_period("Q")
     expected = [
         (signal, horizon, len(fails), fails.sum(), roc_auc(fails, x), average_precision(fails, x))
         for signal in ("stress_score", "severity", "low_roa")
         for horizon in (1, 2, 4, 8)
-        for fails, x in [((ahead[alive] <= horizon).astype(int), scored[signal][alive])]
+        for seen in [alive & ((quarters + horizon).dt.end_time.dt.normalize() <= days.max())]
+        for fails, x in [((ahead[seen] <= horizon).astype(int), scored[signal][seen])]
+        if seen.any()
     ]
     result = plans.bank_failure_backtest(spark, tables)
     assert_close(result, pd.DataFrame(expected, columns=result.columns), ["signal", "horizon"], atol=1e-4)
 
 
+def test_horizons_beyond_the_failure_records_are_not_judged(spark):
+    ends = [date(2020, 3, 31), date(2020, 6, 30), date(2020, 9, 30)]
+    reports = spark.createDataFrame([(cert, end) for cert in (1, 2) for end in ends], "cert long, repdte date")
+    cases = [(1, "FAILURE", "8/15/2020"), (3, "ASSISTANCE", "11/2/2020")]
+    failures = spark.createDataFrame(cases, "cert long, restype string, faildate string")
+    judged = [(ends[0], 1), (ends[0], 2), (ends[1], 1)]
+    expected = [(1, *trial, fails) for trial, fails in zip(judged, (0, 1, 1))] + [(2, *trial, 0) for trial in judged]
+    assert rows_of(failure_trials(reports, failures, [1, 2])) == expected
+    longer = rows_of(failure_trials(reports, failures, [1, 2], "2020-12-31"))
+    assert set(longer) - set(expected) == {(1, ends[1], 2, 1), (2, ends[1], 2, 0), (2, ends[2], 1, 0)}
+
+
+def _area_quarters(tables):
+    reports = stated(tables, "filings_upsert").merge(run_sql(tables, "FROM institutions").to_pandas(), on="cert")
+    days = pd.to_datetime(reports.repdte).dt
+    reports = reports.assign(stname=reports.stname.str.strip(), year=days.year, quarter=days.quarter, banks=1)
+    totals = reports[reports.stname != ""].groupby(AREA_KEY)[["banks", "asset", "dep", "netinc", "nim"]]
+    panel = totals.sum(min_count=1).dropna(subset=["asset", "netinc"]).reset_index()
+    panel["roa"] = (panel.netinc / panel.asset).replace([np.inf, -np.inf], np.nan)
+    before = panel.groupby("stname").shift()
+    growth = {f"d{name}": (panel[name] - before[name]) / before[name] for name in ("asset", "dep", "banks")}
+    panel = panel.assign(droa=panel.roa - before.roa, **growth).replace([np.inf, -np.inf], np.nan)
+    tail = panel.groupby("stname").droa.transform(lambda changes: changes.quantile(0.2))
+    return panel.assign(bad_quarter=(panel.droa < tail).astype(int), severity=(-panel.droa).clip(lower=0))
+
+
+def test_quarterly_build(spark, tables, tmp_path):
+    model, outputs = train_classifier(spark, tables), Outputs(spark, str(tmp_path))
+    articles = ordered(model.score(read_table(spark, tables, "articles"), "body"), "article_id")
+    news = articles.drop_duplicates("article_id").merge(stated(tables, "article_area_tags"))
+    days = news.published_at.dt.tz_convert("UTC").dt
+    index = news.assign(year=days.year, quarter=days.quarter).groupby(AREA_KEY, as_index=False)
+    index = index.agg(
+        news_count=("body", "size"), sent_mean=("sent_score", "mean"), sent_neg_share=("sent_neg_p", "mean")
+    )
+    panel = _area_quarters(tables).merge(index, how="left").fillna({"news_count": 0})
+    result = plans.area_quarter_stress_build(spark, tables, outputs, model)
+    assert_close(result, panel[result.columns[:-3]], AREA_KEY)
+
+    panel = ordered(result, *AREA_KEY).assign(number=lambda rows: 4 * rows.year + rows.quarter)
+    later = panel.dropna(subset="droa")[["stname", "number", "bad_quarter", "severity"]]
+    train = panel.merge(later.assign(number=later.number - 1), on=["stname", "number"], suffixes=("", "_next"))
+    features = ["roa", "droa", "dasset", "ddep", "dbanks", "nim", "news_count", "sent_mean", "sent_neg_share"]
+    p, severity = two_stage(*filled(train, panel, features), features, "bad_quarter_next", "severity_next")
+    expected = panel.assign(p_bad_next=p, sev_hat_next=severity, stress_next=p * severity)[result.columns]
+    assert_close(outputs.read_parquet("area_quarter_panel"), expected, AREA_KEY, rtol=1e-3)
+
+
 def test_sketched_quantiles_hold_the_right_rank(spark, tables):
     panel = stated(tables, "bank_quarter_panel")
     result = ordered(plans.approx_feature_quantiles(spark, tables), "feature", "pct")

@@ -1,5 +1,6 @@
 """The whole build and everything that reads its panel, against brute force given the panel's own index."""
 
+import re
 from pathlib import Path
 
 import numpy as np
@@ -9,11 +10,12 @@ import pytest
 from banktremor import plans
 from banktremor.errors import InputError, MissingDataError
 from banktremor.plans.news.sentiment import train_classifier
+from banktremor.plans.plain_sql import plain_sql
 from banktremor.plans.stress.evaluation import evaluate_holdout
 from banktremor.sources.outputs import Outputs, read_panel
 from tests import brute_force
 from tests.brute_force import FINANCIAL, SENTIMENT
-from tests.comparing import assert_close, assert_same_rows, ordered, rows_of, stated
+from tests.comparing import assert_close, assert_same_rows, ordered, rows_of, run_sql, stated
 from tests.odd_tables import write_odd_tables
 
 KEY = ["stname", "year"]
@@ -232,3 +234,44 @@ def test_holdout_needs_two_years(outputs, last_year):
 def test_views_stop_without_a_stored_panel(spark, odd_tables, tmp_path, view):
     with pytest.raises(MissingDataError, match="area_year_panel"):
         view(spark, odd_tables, Outputs(spark, str(tmp_path)))
+
+
+def test_one_year_views_read_one_year_folder(spark, tables, outputs, last_year, capsys):
+    plans.stress_map_values(spark, tables, outputs).explain("formatted")
+    assert re.search(rf"PartitionFilters: .*year#\d+ = {last_year}", capsys.readouterr().out)
+
+
+def test_year_controls_need_only_the_stored_panel(spark, tables, outputs):
+    expected = run_sql(tables, plain_sql("dashboard_year_controls"))
+    assert_same_rows(plans.dashboard_year_controls(spark, "no tables here", outputs), expected)
+
+
+def test_export_is_ordered_across_its_files(spark, tables, outputs, panel, many_partitions):
+    result = plans.ordered_panel_export(spark, tables, outputs)
+    expected = panel.assign(record_no=range(1, len(panel) + 1), remark=panel.remark.replace("", None))
+    assert_close(result, expected[result.columns], KEY, rtol=0, atol=0)
+    assert len(list(Path(outputs.path("area_year_panel", "csv")).glob("part-*"))) > 1
+    assert _read_csv(outputs, "area_year_panel")[KEY].values.tolist() == panel[KEY].values.tolist()
+
+
+def test_area_paths(spark, tables, outputs, panel):
+    tone = stated(tables, "area_tone_index").query("quarter == 0")
+    tone = tone[[*KEY, "news_count", "tone_mean"]].rename(columns={"news_count": "area_news_count"})
+    reaching = pd.concat(tone.assign(year=tone.year + later) for later in range(3))
+    smooth = reaching.groupby(KEY, as_index=False).agg(tone_smooth=("tone_mean", "mean"))
+    paths = panel.merge(tone, how="left").merge(smooth, how="left").merge(stated(tables, "lead_labels"))
+    paths = paths.fillna({"area_news_count": 0}).assign(droa_f1_line=np.nan)
+    for name, points in paths.dropna(subset=["tone_mean", "droa_f1"]).groupby("stname"):
+        if points.tone_mean.nunique() > 1:
+            line = np.poly1d(np.polyfit(points.tone_mean, points.droa_f1, 1))
+            paths.loc[paths.stname == name, "droa_f1_line"] = line(paths.tone_mean[paths.stname == name])
+    result = plans.area_time_path(spark, tables, outputs)
+    assert_close(result, paths[result.columns], KEY)
+    chosen = paths[paths.stname == paths.dropna(subset="tone_mean").stname.iloc[0]]
+    assert_close(plans.area_time_path(spark, tables, outputs, chosen.stname[:1]), chosen[result.columns], KEY)
+
+
+@pytest.mark.parametrize("job", [plans.area_time_path, plans.ordered_panel_export, plans.dashboard_year_controls])
+def test_views_stop_without_the_stored_panel(spark, odd_tables, tmp_path, job):
+    with pytest.raises(MissingDataError, match="area_year_panel"):
+        job(spark, odd_tables, Outputs(spark, str(tmp_path)))
