@@ -104,6 +104,15 @@ LICENSE_TEMPLATES = {
     ),
 }
 
+# Openings that notices of every family have, and that therefore tell nothing.
+LEAD_INS = (
+    "",
+    "This work is licensed under the",
+    "This program is released under the terms of the",
+    "This software is distributed under the",
+    "The source code is available under a",
+)
+
 # Made-up sentences that use the words of licences but state none of the families above.
 UNKNOWN_EXAMPLES = (
     "Licensed under the terms of our own community license, version 1.0.",

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from banktremor.llm.frames import column, with_fields
-from banktremor.llm.license_templates import LICENSE_TEMPLATES, UNKNOWN_EXAMPLES
+from banktremor.llm.license_templates import LEAD_INS, LICENSE_TEMPLATES, UNKNOWN_EXAMPLES
 from banktremor.workspace import stage
 
 UNKNOWN = "unknown"
@@ -52,7 +52,7 @@ def fit_license_classifier(
     background_paragraphs: int = 2_000,
     text: str = "text",
 ) -> LicenseClassifier:
-    """Learn the families from copies of their templates with words left out.
+    """Learn the families from copies of their templates with words left out and other openings.
 
     The unknown class is learned from scraps of the templates, from look-alike sentences, and from a sample of at
     most ``background_paragraphs`` of the ``background`` texts, unless these match a template. A quarter of all
@@ -186,6 +186,8 @@ def _variants(known: DataFrame) -> DataFrame:
     is_scrap = F.col("variant") % 3 == 0
     percent = F.when(is_scrap, 30).otherwise(90)
     words = F.filter("words", lambda _, place: F.pmod(F.xxhash64("lot", place), F.lit(100)) < percent)
+    openings = _constant([opening.lower().split() for opening in LEAD_INS], "array<array<string>>")
+    words = F.concat(openings[F.col("variant") % len(LEAD_INS)], words)
     return copies.select(F.when(is_scrap, 0).otherwise(F.col("label")).alias("label"), "lot", words.alias("words"))
 
 

@@ -75,7 +75,7 @@ def packing_manifest(docs: DataFrame, tokenizer: str | None = None) -> DataFrame
 def license_scan(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's licence families, with the paragraphs that state them."""
     docs = read_table(spark, tables, "documents")
-    scanned = scan_licenses(spread(docs), fit_license_classifier(docs))
+    scanned = scan_licenses(docs, fit_license_classifier(docs))
     return scanned.select("doc_id", "license", "licenses", "findings")
 
 

@@ -38,7 +38,9 @@ def test_every_stated_licence_is_found_and_no_other(spark, corpus, documents, mo
     marks = {"BY-NC": "CC-BY-NC", "GNU Gen": "GPL", "Apache": "Apache", "MIT Lic": "MIT", "All rights": "proprietary"}
     expected = [sorted(family for mark, family in marks.items() if mark in text) for text in documents.text]
     scanned = scan_licenses(read_table(spark, corpus, "documents"), model)
-    assert list(map(list, ordered(scanned, "doc_id").licenses)) == expected and any(expected)
+    result = ordered(scanned, "doc_id")
+    assert list(map(list, result.licenses)) == expected and any(expected)
+    assert min(finding["probability"] for findings in result.findings for finding in findings) > 0.7
     scanned.explain()
     plan = capsys.readouterr().out
     assert not any(node in plan for node in ("Python", "Arrow", "Pandas", "Exchange"))
