@@ -6,6 +6,7 @@ only that state, and words that share a prefix share its encoding. Each Arrow ba
 its distinct words, which are encoded in one walk and copied back to their places. Nothing is shuffled.
 """
 
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from banktremor.llm.frames import column
-from banktremor.llm.texts import SLICE_BYTES, runs_of, slices, utf8
+from banktremor.llm.texts import SLICE_BYTES, each_text, runs_of, slices, utf8
 from banktremor.llm.vocabulary import Vocabulary, WordSplitter
 
 TRIE_TEXT_BYTES = 40 << 20
@@ -34,6 +35,7 @@ def encode(text: str, vocabulary: Vocabulary) -> Column:
         for batch in batches:
             for texts in slices(batch, TRIE_TEXT_BYTES):
                 yield from _encode_texts(texts, splitter, walker)
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, "array<int>")(utf8(text))
 
@@ -59,12 +61,14 @@ def decode(ids: str, vocabulary: Vocabulary) -> Column:
 
 
 def _encode_texts(texts: pa.Array, splitter: WordSplitter, walker: "TrieWalker") -> Iterator[pa.Array]:
-    words, word_bounds = zip(*(splitter.split(part.to_pylist()) for part in slices(texts)))
-    words = pa.chunked_array(words).dictionary_encode().combine_chunks()
-    encodings, first = walker.encode(words.dictionary), 0
-    for bounds in word_bounds:
-        placed = encodings.take(words.indices[first : first + bounds[-1]])
-        first += bounds[-1]
+    """Each slice is reduced to numbers into its own distinct words at once, so its split text need not be kept."""
+    split = (splitter.split(part.to_pylist()) for part in slices(texts))
+    parts = [(words.dictionary_encode(), bounds) for words, bounds in split]
+    distinct = pa.concat_arrays([words.dictionary for words, _ in parts]).dictionary_encode()
+    encodings, first = walker.encode(distinct.dictionary), 0
+    for words, bounds in parts:
+        placed = encodings.take(distinct.indices.slice(first, len(words.dictionary))).take(words.indices)
+        first += len(words.dictionary)
         yield pa.ListArray.from_arrays(placed.offsets.take(bounds), placed.values)
 
 
@@ -95,8 +99,8 @@ class TrieWalker:
         order = pc.sort_indices(words).to_numpy()
         size, specials, fitting = len(self._vocabulary.tokens), self._vocabulary.specials, {}
         root = (self._suffix(b""), -1, None)
-        path, previous, backwards, ends = [root], b"", [], [0]
-        for word in words.take(order).to_pylist():
+        path, previous, backwards, ends = [root], b"", array("i"), array("i", [0])
+        for word in each_text(words.take(order)):
             shared = 0
             for byte, other in zip(word, previous):
                 if byte != other:
