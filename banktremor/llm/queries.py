@@ -121,3 +121,17 @@ def _checksums(pieces: pa.Array) -> pa.Array:
     """The CRC-32 of each piece's ids as little-endian 32-bit integers."""
     ids, bounds = np.asarray(pieces.values, "<i4"), pieces.offsets.to_pylist()
     return pa.array([zlib.crc32(ids[first:end]) for first, end in zip(bounds, bounds[1:])], pa.int64())
+
+
+JOBS = (
+    compression_quality,
+    ppm_scores,
+    rank_order_languages,
+    pattern_packing,
+    license_scan,
+    impact_ordered_search,
+    simhash_groups,
+    passage_dedup,
+    line_quality,
+    bpe_round_trip,
+)
