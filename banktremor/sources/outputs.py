@@ -11,7 +11,7 @@ from banktremor.errors import InputError, MissingDataError, OutputExistsError
 from banktremor.operators.cleaning import available, quoted
 from banktremor.operators.fundamentals import KEY
 from banktremor.sources.csv_files import CSV_DIALECT
-from banktremor.workspace import scratch_folder
+from banktremor.workspace import materialize, scratch_folder
 
 PANEL = "area_year_panel"
 
@@ -51,13 +51,14 @@ class Outputs:
 
         Partitioned rows are rebalanced first, so a huge partition gets many files and a small one gets one.
         """
+        rows = self._computed_before_replacing(rows, name, "parquet")
         balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
         self._save(balanced.write.partitionBy(*partition_by), name, "parquet")
         return self.read_parquet(name, rows.schema).select(*map(quoted, rows.columns))
 
     def write_csv(self, rows: DataFrame, name: str) -> None:
         """Store rows as CSV with a header. The part files of ordered rows follow that order by name."""
-        self._save(rows.write.options(**_CSV_OPTIONS), name, "csv")
+        self._save(self._computed_before_replacing(rows, name, "csv").write.options(**_CSV_OPTIONS), name, "csv")
 
     def require_writable(self, name: str, file_format: str = "parquet") -> None:
         """Stop if the result could not be stored. A long job asks this before it starts."""
@@ -80,6 +81,11 @@ class Outputs:
         options = {**_CSV_OPTIONS, "multiLine": True, "enforceSchema": False, "nullValue": _UNUSED_NULL_MARKER}
         return self.spark.read.schema(schema).options(**options).csv(self._finished(name, "csv"))
 
+    def _computed_before_replacing(self, rows: DataFrame, name: str, file_format: str) -> DataFrame:
+        """Finish the new rows before the stored ones are touched, so that a failed job leaves those readable."""
+        replacing = self.overwrite and filesystem.exists(self.spark, self.path(name, file_format))
+        return materialize(rows) if replacing else rows
+
     def _save(self, writer: DataFrameWriter, name: str, file_format: str) -> None:
         self.require_writable(name, file_format)
         mode = "overwrite" if self.overwrite else "errorifexists"

@@ -169,6 +169,14 @@ def test_results_are_replaced_only_on_request_and_neighbours_stay(spark, tmp_pat
     assert Path(note).exists()
 
 
+def test_a_failed_rebuild_leaves_the_stored_panel(spark, tmp_path):
+    outputs = Outputs(spark, str(tmp_path), overwrite=True)
+    publish_panel(spark.createDataFrame([(2019,)], "year int"), outputs)
+    with pytest.raises(TASK_FAILURE):
+        publish_panel(spark.range(1).select(F.raise_error("stopped").cast("int").alias("year")), outputs)
+    assert rows_of(read_panel(outputs)) == [(2019,)]
+
+
 def test_unfinished_and_yearless_panels_are_refused(spark, tmp_path):
     outputs = Outputs(spark, str(tmp_path), overwrite=True)
     with pytest.raises(TASK_FAILURE):
