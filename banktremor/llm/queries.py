@@ -68,7 +68,7 @@ def packing_manifest(docs: DataFrame, tokenizer: str | None = None) -> DataFrame
     """Where each piece of each document lies among sequences of 2048 tokens, with a checksum of its ids."""
     encoded = spread(docs).select("doc_id", bpe.encode("text", load_vocabulary(tokenizer)).alias("ids"))
     pieces = cut_into_pieces(encoded, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    checksum = F.arrow_udf(_checksums, "long")("ids").alias("ids_crc32")
+    checksum = F.arrow_udf(_crc_of_ids, "long")("ids").alias("ids_crc32")
     return pack_pieces(pieces.select("doc_id", "piece", "start", "length", checksum), SEQUENCE_TOKENS)
 
 
@@ -117,7 +117,7 @@ def bpe_round_trip(spark: SparkSession, tables: str, tokenizer: str | None = Non
     )
 
 
-def _checksums(pieces: pa.Array) -> pa.Array:
+def _crc_of_ids(pieces: pa.Array) -> pa.Array:
     """The CRC-32 of each piece's ids as little-endian 32-bit integers."""
     ids, bounds = np.asarray(pieces.values, "<i4"), pieces.offsets.to_pylist()
     return pa.array([zlib.crc32(ids[first:end]) for first, end in zip(bounds, bounds[1:])], pa.int64())
