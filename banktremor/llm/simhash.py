@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from banktremor.llm.frames import attach, long_id, settle, unused_name
+from banktremor.llm.frames import long_id, settle, unused_name
 from banktremor.llm.texts import per_text, runs_of, utf8
 from banktremor.operators.clusters import connected_components
 from banktremor.operators.joins import lookup
@@ -84,15 +84,15 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text", **options: int) -> DataFrame:
     """Keep one row of each group of ``near_duplicate_groups``, the one with the least id, with all its columns.
 
-    Of repeated rows one stays. Rows without an id go if their group has one with an id.
+    Of repeated rows one stays. Rows without an id go if their group has one with an id. The texts are shuffled
+    once, after each task has dropped its own repeated rows.
     """
     groups = near_duplicate_groups(docs, id_col=id_col, text=text, **options)
-    firsts = groups.where("is_first").select(long_id(id_col), "text_hash").toDF("id", "hash").distinct()
-    stays, place = unused_name(), unused_name()
-    key = F.struct(long_id(id_col).alias("id"), F.xxhash64(utf8(text)).alias("hash"))
-    kept = attach(docs, key, firsts.withColumn(stays, F.lit(True)), F.struct("id", "hash"), stays).where(stays)
-    once = F.row_number().over(Window.partitionBy(F.struct(key.alias("key"))).orderBy(stays))
-    return kept.withColumn(place, once).where(F.col(place) == 1).drop(stays, place)
+    key, place, number = [unused_name(), unused_name()], unused_name(), F.coalesce(long_id(id_col), F.lit(0))
+    firsts = groups.where("is_first").select(number, "text_hash").toDF(*key).distinct()
+    keyed = docs.withColumns(dict(zip(key, [number, F.xxhash64(utf8(text))])))
+    copy_no = F.row_number().over(Window.partitionBy(*key).orderBy(long_id(id_col).asc_nulls_last()))
+    return keyed.withColumn(place, copy_no).where(F.col(place) == 1).join(firsts, key).drop(*key, place)
 
 
 def hamming_links(prints: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
