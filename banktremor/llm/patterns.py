@@ -3,12 +3,16 @@
 The work and the plan depend on the capacity alone, however many pieces the histogram counts.
 """
 
+import itertools
 import math
 from bisect import bisect_left, insort
 
 import numpy as np
 
-FIT_STEPS = 300
+FIT_TOLERANCE = 1e-3
+CARRIED_SHARE = 0.8
+
+_STEPS_PER_RUN = 25
 
 Plan = list[tuple[tuple[int, ...], int]]
 
@@ -38,35 +42,44 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     """Non-negative repeat counts whose pieces come closest to the histogram, by accelerated projected gradient.
 
     A length's squared error is weighted by the length, because short pieces are easy to place afterwards. The fit
-    need not be exact: whatever it leaves over is packed by ``best_fit``.
+    ends when a run of steps moves less than ``FIT_TOLERANCE`` of all tokens to another length.
     """
-    weights = np.arange(len(histogram), dtype=float)
+    lengths = np.arange(len(histogram), dtype=float)
+
+    def pieces(repeats: np.ndarray) -> np.ndarray:
+        return sum(np.bincount(row, repeats, len(lengths)) for row in patterns)
 
-    def pull(repeats: np.ndarray, wanted: np.ndarray | int) -> np.ndarray:
-        excess = weights * (sum(np.bincount(row, repeats, len(weights)) for row in patterns) - wanted)
-        return sum(excess[row] for row in patterns)
+    def pull(excess: np.ndarray) -> np.ndarray:
+        return sum((lengths * excess)[row] for row in patterns)
 
-    repeats = ahead = np.zeros(patterns.shape[1])
-    step_sizes = 1 / pull(repeats + 1, 0)
-    for step in range(FIT_STEPS):
-        last, repeats = repeats, np.maximum(ahead - step_sizes * pull(ahead, histogram), 0)
-        ahead = repeats + step / (step + 3) * (repeats - last)
-    return repeats
+    repeats = ahead = earlier = np.zeros(patterns.shape[1])
+    step_sizes = 1 / pull(pieces(repeats + 1))
+    for step in itertools.count(1):
+        last, repeats = repeats, np.maximum(ahead - step_sizes * pull(pieces(ahead) - histogram), 0)
+        ahead = repeats + (step - 1) / (step + 2) * (repeats - last)
+        if step % _STEPS_PER_RUN == 0:
+            if lengths @ np.abs(pieces(repeats - earlier)) <= FIT_TOLERANCE * (lengths @ histogram):
+                return repeats
+            earlier = repeats
 
 
 def round_repeats(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> tuple[Plan, np.ndarray]:
-    """Round down, then up by largest remainder, as far as the pieces last. Also returns the pieces left over."""
-    left = [math.inf, *histogram[1:].tolist()]
-    chosen = np.flatnonzero(repeats)
-    chosen = chosen[np.argsort(-(repeats[chosen] % 1), kind="stable")]
-    candidates, counts = list(zip(*patterns[:, chosen].tolist())), {}
-    for wanted in (repeats[chosen].astype(np.int64).tolist(), [1] * len(chosen)):
-        for pattern, most in zip(candidates, wanted):
-            if most and (count := min(most, *(left[size] // pattern.count(size) for size in pattern if size))):
-                counts[pattern] = counts.get(pattern, 0) + count
-                for size in pattern:
-                    left[size] -= count
-    return [(tuple(filter(None, pattern)), count) for pattern, count in counts.items()], np.array([0, *left[1:]])
+    """Whole repeat counts, as far as the pieces last, and the pieces that are left over.
+
+    Patterns with long pieces are served first. Fractions are carried on from each pattern to the next, similar one.
+    A fifth of them is held back, or the residual would lack the short pieces that fill up beside its long ones.
+    """
+    order = np.lexsort(-patterns[::-1])
+    fractions, whole = np.modf(repeats[order])
+    rounded = (whole + np.diff(np.floor(np.cumsum(CARRIED_SHARE * fractions)), prepend=0)).astype(np.int64)
+    plan, left = [], histogram.tolist()
+    for padded, wanted in zip(patterns.T[order[rounded > 0]].tolist(), rounded[rounded > 0].tolist()):
+        pattern = tuple(filter(None, padded))
+        if count := min(wanted, *(left[size] // pattern.count(size) for size in pattern)):
+            plan.append((pattern, count))
+            for size in pattern:
+                left[size] -= count
+    return plan, np.array(left)
 
 
 def best_fit(histogram: np.ndarray) -> Plan:

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from banktremor.llm import queries
 from banktremor.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
-from banktremor.llm.patterns import best_fit, fit_repeats, full_patterns, plan_packing
+from banktremor.llm.patterns import best_fit, fit_repeats, full_patterns, plan_packing, round_repeats
 from tests.comparing import ordered, rows_of
 from tests.llm.corpora import frame, odd_rows
 
@@ -46,6 +46,15 @@ def test_the_fit_finds_a_perfect_packing_that_best_fit_misses():
     assert sum(count for _, count in plan_packing(histogram)) < sum(count for _, count in best_fit(histogram))
 
 
+def test_patterns_fill_most_sequences_and_next_to_nothing_is_wasted():
+    lengths = np.random.default_rng(0).lognormal(6.5, 1, 100_000).astype(int) % 2048 + 1
+    histogram = np.bincount(lengths, minlength=2049)
+    patterns = full_patterns(histogram)
+    fitted, residual = round_repeats(patterns, fit_repeats(patterns, histogram), histogram)
+    n_fitted, n_residual = (sum(count for _, count in plan) for plan in (fitted, best_fit(residual)))
+    assert n_fitted > 3 * n_residual and n_fitted + n_residual < 1.001 * lengths.sum() / 2048
+
+
 def test_documents_come_back_from_their_sequences(spark, many_partitions):
     sizes = [None, 0, 1, 6, 7, 8, 15, 16, 30, *range(2, 6), *[3] * 40]
     rows = [(n, None if size is None else [100 * n + at + 1 for at in range(size)]) for n, size in enumerate(sizes)]
