@@ -79,7 +79,7 @@ def fit_license_classifier(
     examples = sparse.transform(examples.withColumn("terms", F.col("ngrams").cast("array<string>")))
 
     held_out = F.pmod("lot", F.lit(4)) == 0
-    regression = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, tol=1e-4)
+    regression = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, tol=1e-4, maxIter=2_000)
     fitted = regression.fit(examples.where(~held_out))
     temperature, shift = _calibrate(fitted.transform(examples.where(held_out)))
     intercepts = (fitted.interceptVector.toArray() / temperature).tolist()

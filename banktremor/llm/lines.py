@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from banktremor.llm.crf import ChainCrf, fit_chain_crf
 from banktremor.llm.frames import with_fields
 from banktremor.llm.samples import labelled_sample
-from banktremor.llm.texts import per_text
+from banktremor.llm.texts import per_text, word_windows
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -112,11 +112,17 @@ def _content_share(lines: Sequence[bytes], marks: Sequence[bool]) -> float:
 
 
 def _repeated_words(words: list[bytes]) -> int:
-    windows = list(zip(*(words[skip:] for skip in range(REPEAT_WINDOW))))
-    if len(set(windows)) == len(windows):
+    """Hashes single out the windows that may repeat, and only those are compared word by word."""
+    hashes = np.fromiter(map(hash, word_windows(words, REPEAT_WINDOW)), np.int64)
+    ranked = np.sort(hashes)
+    recurring = ranked[1:][ranked[1:] == ranked[:-1]]
+    if not len(recurring):
         return 0
-    counts = Counter(windows)
-    return np.count_nonzero(np.convolve([counts[window] > 1 for window in windows], np.ones(REPEAT_WINDOW)))
+    repeated = np.isin(hashes, recurring)
+    places = np.flatnonzero(repeated).tolist()
+    counts = Counter(tuple(words[at : at + REPEAT_WINDOW]) for at in places)
+    repeated[places] = [counts[tuple(words[at : at + REPEAT_WINDOW])] > 1 for at in places]
+    return np.count_nonzero(np.convolve(repeated, np.ones(REPEAT_WINDOW, bool)))
 
 
 def _measure(body: bytes, model: ChainCrf) -> tuple:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from banktremor.llm.frames import long_id, settle, unused_name
-from banktremor.llm.texts import per_text, runs_of, utf8
+from banktremor.llm.texts import per_text, runs_of, utf8, word_windows
 from banktremor.operators.clusters import connected_components
 from banktremor.operators.joins import lookup
 
@@ -29,6 +29,7 @@ HASH_SEED = 42
 _ALL_BITS = -1
 _BUCKET = ["ring", "start", "fixed"]
 _MEMBERS_PER_STEP = 1 << 18
+_VOTES_PER_STEP = 1 << 15
 
 
 def simhash(text: str = "text", shingle_words: int = 3) -> Column:
@@ -40,9 +41,12 @@ def simhash(text: str = "text", shingle_words: int = 3) -> Column:
 
     def fingerprint(body: bytes) -> int:
         words = body.lower().split()
-        shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
+        shingles = map(b" ".join, word_windows(words, min(shingle_words, len(words))))
         hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
+        votes = np.zeros(64, np.int64)
+        for first in range(0, len(hashes), _VOTES_PER_STEP):
+            bits = np.unpackbits(hashes[first : first + _VOTES_PER_STEP].view(np.uint8))
+            votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
         return int.from_bytes(np.packbits(votes > len(hashes) // 2), "little", signed=True)
 
     return per_text(text, lambda: fingerprint, "long")

@@ -5,6 +5,7 @@ space and the characters 0x09 to 0x0D, and ``lower()`` changes only A to Z. That
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 from typing import Any
 
 import numpy as np
@@ -68,6 +69,11 @@ def map_rows(rows: DataFrame, helper: Callable[[pa.RecordBatch], Iterable[tuple]
     return rows.mapInArrow(apply, schema)
 
 
+def word_windows(words: list[bytes], size: int) -> Iterator[tuple[bytes, ...]]:
+    """Every run of ``size`` consecutive words, one at a time."""
+    return zip(*(islice(words, skip, None) for skip in range(size)))
+
+
 def byte_windows(data: bytes, kind: str) -> np.ndarray:
     """For each position, the bytes from there on read as one big-endian integer of ``kind``, zero-padded."""
     width = np.dtype(kind).itemsize
