@@ -112,3 +112,22 @@ def failure_trials(
         .withColumn("fails", F.when(ahead <= horizon, 1).otherwise(0))
         .drop("failed_on")
     )
+
+
+def market_concentration(reports: DataFrame, amount: str, by: Sequence[str]) -> DataFrame:
+    """How far a few banks hold each group's ``amount``; banks without a positive one hold no share.
+
+    ``hhi`` is the Herfindahl-Hirschman index, the sum of the squared percentages, so 10,000 means a single bank.
+    """
+    held = F.col(amount).cast("double")
+    total = F.sum(held)
+    return (
+        reports.where(held > 0)
+        .groupBy(*by)
+        .agg(
+            F.count("*").alias("n_banks"),
+            F.sum(amount).alias(f"total_{amount}"),
+            (F.max(held) / total).alias("top_share"),
+            (10_000 * F.sum(held * held) / (total * total)).alias("hhi"),
+        )
+    )

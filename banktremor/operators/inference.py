@@ -1,4 +1,4 @@
-"""Trend lines and comparisons of group means."""
+"""Trend lines, and comparisons of group means and of distributions."""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from banktremor.functions.numbers import clamp_non_negative
 from banktremor.functions.statistics import Z_95, Sample, exact_mean, fit_line, sum_of_squares, welch_test
-from banktremor.operators.ranking import with_rank
+from banktremor.operators.joins import lookup
+from banktremor.operators.ranking import running_totals, with_rank
 from banktremor.operators.reshaping import unpivot_metrics
 from banktremor.workspace import materialize
 
@@ -109,3 +110,20 @@ def compare_group_means(rows: DataFrame, group: str, value: str) -> DataFrame:
         test.t.alias("welch_t"),
         test.degrees_of_freedom.alias("welch_df"),
     )
+
+
+def distribution_shift(values: DataFrame, by: Sequence[str], period: str = "year") -> DataFrame:
+    """The exact Kolmogorov-Smirnov distance between the ``value``s of each period and of the one just before.
+
+    Nulls are left out, and so are periods that lack values on either side. Equal values are counted before the
+    shuffle, and the sweep over the distinct ones is spread over the cluster.
+    """
+    trial, lag = [*by, period], F.col("_lag")
+    sides = values.dropna(subset="value").withColumn("_lag", F.explode(F.lit([0, 1])))
+    counts = sides.withColumn(period, F.col(period) + lag).groupBy(*trial, "value")
+    counts = materialize(counts.agg(F.count_if(lag == 0).alias("own"), F.count_if(lag == 1).alias("previous")))
+    sizes = counts.groupBy(*trial).agg(F.sum("own").alias("n_values"), F.sum("previous").alias("n_previous"))
+    swept = running_totals(counts, trial, ["value"], {"own_so_far": F.col("own"), "previous_so_far": F.col("previous")})
+    gap = F.try_divide("own_so_far", "n_values") - F.try_divide("previous_so_far", "n_previous")
+    compared = lookup(swept, sizes.where("n_values > 0 AND n_previous > 0"), trial, "inner")
+    return compared.groupBy(*trial, "n_values", "n_previous").agg(F.max(F.abs(gap)).alias("ks_distance"))

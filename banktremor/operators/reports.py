@@ -1,6 +1,6 @@
 """Per-area reports on a span of the labelled panel: exposure to stress and sensitivity to news."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from banktremor.functions.statistics import fit_line
@@ -97,3 +97,21 @@ def earliest_positive(report: DataFrame, k: int = 10) -> DataFrame:
     """The areas of a sensitivity report whose return rises most with positive news of the same year."""
     ranked = top_k(report.dropna(subset="beta_pos_t"), [F.desc("beta_pos_t"), "stname"], k)
     return ranked.select("rank_no", *report.columns)
+
+
+def recovery_curve(panel: DataFrame) -> DataFrame:
+    """The Kaplan-Meier share of bad years after which return has not yet regained its earlier level.
+
+    A spell ends in the first later year whose return reaches that of the year before the bad one. If the area's
+    figures end first, it counts as at risk up to there and then as censored, never as a lasting loss.
+    """
+    later = F.collect_list(F.struct("year", "roa")).over(AREA_YEAR.history.rowsBetween(1, Window.unboundedFollowing))
+    spells = panel.withColumn("later", later).where((F.col("bad_year") == 1) & (F.size("later") > 0))
+    recovered_in = F.array_min(F.filter("later", lambda then: then["roa"] >= F.col("roa_l1"))["year"])
+    years_after = F.coalesce(recovered_in, F.array_max("later.year")) - F.col("year")
+    ended = spells.groupBy(years_after.alias("years_after")).agg(
+        F.count(recovered_in).alias("n_recovered"), F.count_if(recovered_in.isNull()).alias("n_censored")
+    )
+    at_risk = F.sum(F.col("n_recovered") + F.col("n_censored")).over(Window.orderBy(F.desc("years_after")))
+    waiting = F.product(1 - F.col("n_recovered") / F.col("n_at_risk")).over(Window.orderBy("years_after"))
+    return ended.withColumn("n_at_risk", at_risk).withColumn("share_unrecovered", waiting)

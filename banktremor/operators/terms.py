@@ -63,7 +63,8 @@ def fit_vocabulary(documents: DataFrame, min_doc_freq: int = MIN_DOC_FREQ, max_t
     """The most frequent terms, numbered in code point order, with smoothed inverse document frequencies.
 
     A histogram of the counts tells at which count the vocabulary is full. Only the terms that tie there are
-    ranked, so no task ever sees more than ``max_terms`` rows. The documents are counted in the same pass.
+    ranked, in ranges if they are many, so no merge takes more than ``max_terms`` rows. The documents are counted
+    in the same pass.
     """
     is_first, total = _starts_run(F.col("term"), F.col("position")), F.col("total_count")
     opened = F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("opened")
@@ -81,8 +82,12 @@ def fit_vocabulary(documents: DataFrame, min_doc_freq: int = MIN_DOC_FREQ, max_t
     chosen, room = counts.where(eligible), max_terms
     for count, n_terms, _ in sorted(histogram, reverse=True):
         if n_terms > room:
-            tied = with_rank(chosen.where(total == count), ["term"]).where(F.col("rank_no") <= room)
-            chosen = chosen.where(total > count).unionByName(tied.drop("rank_no"))
+            tied = chosen.where(total == count)
+            if n_terms > max_terms:
+                tied = with_rank(tied, ["term"]).where(F.col("rank_no") <= room).drop("rank_no")
+            else:
+                tied = tied.orderBy("term").limit(room)
+            chosen = chosen.where(total > count).unionByName(tied)
             break
         room -= n_terms
     return chosen.select(

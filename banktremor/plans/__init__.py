@@ -8,6 +8,7 @@ from banktremor.plans.banks.filings import (
     bank_quarter_panel,
     bank_stress_scores,
     bank_watchlist_by_area,
+    deposit_concentration,
     filings_reconciliation,
     filings_upsert,
 )
@@ -36,6 +37,7 @@ from banktremor.plans.fundamentals.baselines import (
     rule_capture_at_k,
     rule_watchlists,
 )
+from banktremor.plans.fundamentals.dynamics import feature_drift, return_recovery_curve
 from banktremor.plans.fundamentals.panel import (
     calendar_strict_panel,
     fundamentals_clean,
@@ -142,11 +144,13 @@ __all__ = [
     "crossed_feature_model",
     "daily_tone_smoothing",
     "dashboard_year_controls",
+    "deposit_concentration",
     "dispersion_volatility_fit",
     "dispersion_volatility_points",
     "division_mean_comparison",
     "early_positive_areas",
     "failure_event_window",
+    "feature_drift",
     "feature_statistics",
     "filings_reconciliation",
     "filings_upsert",
@@ -186,6 +190,7 @@ __all__ = [
     "price_tone_overlay",
     "ranked_stress_table",
     "regulatory_headlines",
+    "return_recovery_curve",
     "rule_capture_at_k",
     "rule_watchlists",
     "sector_sentiment_heatmap",

@@ -11,8 +11,10 @@ from banktremor.operators.banks import (
     REPORT_KEY,
     REPORT_RECENCY,
     bank_panel,
+    current_filings,
     failure_trials,
     headquarters,
+    market_concentration,
     reconcile_totals,
     rollup_to_region,
 )
@@ -53,6 +55,13 @@ def filings_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_totals(materialize(area_rollup_from_filings(spark, data_dir)), fundamentals_clean(spark, data_dir))
 
 
+def deposit_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per headquarters area and quarter how far its deposits depend on a few banks."""
+    reports = current_filings(read_table(spark, data_dir, "filings"))
+    located = reports.join(headquarters(read_table(spark, data_dir, "institutions")), "cert")
+    return market_concentration(located, "dep", ["stname", "repdte"])
+
+
 def bank_quarter_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the panel's features and tail labels for every bank and quarter."""
     return bank_panel(read_table(spark, data_dir, "filings")).select(

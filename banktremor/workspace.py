@@ -9,6 +9,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from banktremor.operators.cleaning import quoted
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -57,7 +59,7 @@ def spread(scan: DataFrame) -> DataFrame:
     and is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, scan.columns[0]) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, quoted(scan.columns[0])) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

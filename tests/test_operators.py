@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from banktremor import plans
 from banktremor.errors import InputError
 from banktremor.models.features import fit_feature_statistics
-from banktremor.operators import cleaning, dashboard, mentions, terms
+from banktremor.operators import banks, cleaning, dashboard, mentions, reports, terms
 from banktremor.operators.fundamentals import clean_fundamentals
-from banktremor.operators.inference import compare_group_means, compare_with_rest
+from banktremor.operators.inference import compare_group_means, compare_with_rest, distribution_shift
 from banktremor.operators.maps import attach_to_boundaries
 from banktremor.operators.metrics import classification_metrics, regression_metrics, sketch_roc_auc
 from banktremor.operators.panel import AREA_YEAR, label_panel, panel_lag
@@ -110,6 +110,7 @@ def test_vocabulary_cut_takes_the_first_of_the_tied_terms_without_a_global_merge
     documents = spark.range(600).selectExpr("array('common', format_string('t%03d', id % 300)) AS terms")
     vocabulary = terms.fit_vocabulary(documents, max_terms=101)
     assert rows_of(vocabulary, "term") == [("common",), *[(f"t{n:03}",) for n in range(100)]]
+    assert rows_of(terms.fit_vocabulary(documents, max_terms=300), "term")[-1] == ("t298",)
     vocabulary.explain()
     assert "TakeOrdered" not in capsys.readouterr().out
 
@@ -242,3 +243,24 @@ def test_smoothing_across_block_edges(spark):
 def test_arrival_batches_cover_every_row_in_order(spark, n_rows):
     batches = arrival_batches(spark.range(n_rows), F.col("id"), 3)
     assert [row for batch in batches for row in rows_of(batch)] == [(n,) for n in range(n_rows)]
+
+
+def test_recovery_censors_areas_whose_figures_end(spark):
+    histories = {"quick": [5, 1, 5], "slow": [5, 1, 2, 3, 6], "ends": [5, 1, 2, 2], "just fell": [5, 1]}
+    rows = [(name, year, roa, 5, int(year == 1)) for name, roas in histories.items() for year, roa in enumerate(roas)]
+    panel = spark.createDataFrame(rows, "stname string, year int, roa int, roa_l1 int, bad_year int")
+    two_thirds = pytest.approx(2 / 3)
+    expected = [(1, 1, 0, 3, two_thirds), (2, 0, 1, 2, two_thirds), (3, 1, 0, 1, 0)]
+    assert rows_of(reports.recovery_curve(panel)) == expected
+
+
+def test_distribution_shift_counts_ties_together_and_skips_gaps(spark, many_partitions):
+    years = {2018: [1, 2, 2, 3], 2019: [2, 2, 4, 4, None], 2021: [9]}
+    values = spark.createDataFrame([(year, x) for year, own in years.items() for x in own], "year int, value int")
+    assert rows_of(distribution_shift(values, [])) == [(2019, 4, 4, 0.5)]
+
+
+def test_concentration_ignores_banks_without_deposits(spark):
+    rows = spark.createDataFrame([("a", 30), ("a", 10), ("a", 0), ("a", None), ("b", 2**40)], "area string, dep long")
+    expected = [("a", 2, 40, 0.75, 6_250), ("b", 1, 2**40, 1, 10_000)]
+    assert rows_of(banks.market_concentration(rows, "dep", ["area"])) == expected
