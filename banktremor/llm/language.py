@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from banktremor.limits import collect_checked
 from banktremor.llm.frames import column, with_fields
 from banktremor.llm.texts import byte_windows, per_text, slices, utf8
-from banktremor.operators.ranking import top_k
+from banktremor.operators.ranking import with_rank
 from banktremor.workspace import materialize
 
 UNDETERMINED = "und"
@@ -44,12 +44,13 @@ def fit_language_profiles(
     """Keep the ``size`` most frequent n-grams of each language, counted over all its whole texts.
 
     Rows without a language or a letter teach nothing, and repeated rows count again. Equal counts rank the
-    shorter n-gram first, then by bytes. Tasks add up their own counts, so a dominant language is no hot key.
+    shorter n-gram first, then by bytes. Tasks add up their own counts and the n-grams are ranked in even ranges, so
+    no language passes through one task.
     """
     rows = docs.select(column(language).cast("string").alias("language"), utf8(text).alias("text"))
     partial = rows.dropna(subset="language").mapInArrow(_count_ngrams, "language string, ngram long, n long")
     counts = partial.groupBy("language", "ngram").agg(F.sum("n").alias("n"))
-    best = top_k(counts, [F.desc("n"), "ngram"], size, ["language"]).select("language", "ngram", "rank_no")
+    best = with_rank(counts, [F.desc("n"), "ngram"], ["language"]).where(F.col("rank_no") <= size).drop("n")
     table = collect_checked(materialize(best), "the language profiles")
 
     languages, place = np.unique(table["language"].to_numpy(), return_inverse=True)
