@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from banktremor.llm.frames import with_fields
 from banktremor.llm.samples import labelled_sample
-from banktremor.llm.texts import per_text
+from banktremor.llm.texts import per_text, utf8
 from banktremor.models.descent import NewtonSearch, log_loss, sigmoid
 
 WINDOW_BYTES = 2048
@@ -33,9 +33,10 @@ Sample = Sequence[tuple[bytes, int]]
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """The dictionaries of bad and of good text, and the weights that turn their sizes into log odds."""
+    """The dictionaries of bad and of good text, the odds of a good label, and the weights of the sizes."""
 
     dictionaries: tuple[bytes, ...]
+    base_log_odds: float
     intercept: float
     difference_weight: float
     ratio_weight: float
@@ -61,24 +62,27 @@ def fit_compression_classifier(
     sample.sort(key=lambda row: row[1])
     building, calibrating = sample[::2], sample[1::2]
     dictionaries, n_good = _build_dictionaries(building, dictionary_bytes), sum(good for _, good in sample)
+    base = math.log((n_good + 1) / (len(sample) - n_good + 1))
     if n_good in (0, len(sample)):
-        return CompressionClassifier(dictionaries, math.log((n_good + 1) / (len(sample) - n_good + 1)), 0.0, 0.0)
+        return CompressionClassifier(dictionaries, base, base, 0.0, 0.0)
     measure = _normalised_sizes(dictionaries)
     points = np.array([(*measure(body), good) for body, good in calibrating])
-    return CompressionClassifier(dictionaries, *_calibrate(*points.T))
+    return CompressionClassifier(dictionaries, base, *_calibrate(*points.T))
 
 
 def score_quality(docs: DataFrame, model: CompressionClassifier, text: str = "text") -> DataFrame:
     """Add ``size_difference``, ``compression_ratio`` and ``score``, the probability that the whole text is good.
 
     Per byte of text, the difference is what the good dictionary saves over the bad one, and the ratio is what it
-    leaves. Null and empty texts get the score of the difference 0 at the ratio 1/2. Every row stays, repeated
-    ones too, and input columns with one of the three names are replaced.
+    leaves. The shorter a text, the nearer its score stays to the share of good labels, which null and empty texts
+    get. Every row stays, repeated ones too, and input columns with one of the three names are replaced.
     """
     returns = "struct<size_difference: double, compression_ratio: double>"
     measured = with_fields(docs, per_text(text, lambda: _normalised_sizes(model.dictionaries), returns))
     evidence = model.difference_weight * F.col("size_difference") + model.ratio_weight * F.ln("compression_ratio")
-    return measured.withColumn("score", 1 / (1 + F.exp(-model.intercept - evidence)))
+    doubt = PRIOR_BYTES / (F.length(utf8(text)) + PRIOR_BYTES)
+    log_odds = doubt * model.base_log_odds + (1 - doubt) * (model.intercept + evidence)
+    return measured.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
 def _windows(body: bytes, size: int = WINDOW_BYTES) -> list[bytes]:
