@@ -30,6 +30,8 @@ MIN_QUALITY = 0.3
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def in_fold(folds: int, remainder: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, written as text, leaves this remainder."""
@@ -107,7 +109,13 @@ def line_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:
-    """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
+    """Each document's number of tokens, and digests of its ids and of the text that they decode to.
+
+    Each task runs an encoder and a decoder side by side, so the session gets smaller Arrow batches unless it has
+    chosen their size itself.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "16m")
     vocabulary, docs = load_vocabulary(tokenizer), spread(read_table(spark, tables, "documents"))
     return docs.select("doc_id", bpe.encode("text", vocabulary).alias("ids")).select(
         "doc_id",
