@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from banktremor.operators.cleaning import quoted
 from banktremor.workspace import stage
 
+_COPIES_PER_STEP = 10_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -56,3 +57,28 @@ def settle(rows: DataFrame) -> DataFrame:
         return stage(rows)
     finally:
         conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def fold_repeats(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, with its number of ``copies`` and a ``variant`` that tells rows of one ``id`` apart.
+
+    Repeated ids are found from that column alone. Only their rows are grouped, after each task has counted its own
+    copies; all others pass through with the variant 0. Null ids count as one id.
+    """
+    repeated = settle(rows.groupBy(F.col("id").alias("repeated")).count().where("count > 1").drop("count"))
+    alone = {"copies": F.lit(1).cast("long"), "variant": F.lit(0).cast("long")}
+    if repeated.isEmpty():
+        return rows.withColumns(alone)
+    same_id = F.col("id").eqNullSafe(F.col("repeated"))
+    folded = rows.join(repeated, same_id, "semi").groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    folded = settle(folded.withColumn("variant", F.xxhash64(*rows.columns)))
+    return rows.join(repeated, same_id, "anti").withColumns(alone).unionByName(folded)
+
+
+def unfold_repeats(rows: DataFrame) -> DataFrame:
+    """Undo ``fold_repeats``. The copies of a much-repeated row are made in steps, which are dealt over the tasks."""
+    firsts = F.sequence(F.lit(0).cast("long"), F.col("copies") - 1, F.lit(_COPIES_PER_STEP).cast("long"))
+    steps = rows.withColumn("step", F.explode(firsts)).repartition("id", "variant", "step")
+    count = F.least(F.col("copies") - F.col("step"), F.lit(_COPIES_PER_STEP)).cast("int")
+    copied = steps.withColumn("copy", F.explode(F.array_repeat(F.lit(0), count)))
+    return copied.drop("copies", "variant", "step", "copy")

@@ -6,7 +6,8 @@ shorter ones. A document's score is its whole code length under the model pretra
 
 The trie and the word counts grow with the corpus, so they stay tables and are never broadcast or collected.
 Documents are dealt into blocks. Each block lists its distinct contexts and words once, with its training counts;
-joins put a price on them; and each block then adds up its documents from its own price list.
+joins put a price on them; and each block then adds up its documents from its own price list. A repeated row
+is dealt once, with its number of copies as a weight, so that no block outgrows a task.
 
 A *gram* is a byte with its context, as a big-endian integer. The byte 0xFF, which UTF-8 never uses, fills the
 context before a text and is coded once as its end.
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from banktremor.llm.frames import long_id, settle
+from banktremor.llm.frames import fold_repeats, long_id, settle, unfold_repeats
 from banktremor.llm.texts import byte_windows, slices, utf8
 from banktremor.operators.joins import lookup
 
@@ -30,7 +31,9 @@ BOUNDARY = b"\xff"
 MAX_ORDER = 6
 
 _COUNTS = "block long, gram long, word string, n long"
-_SCORES = "id long, training boolean, n_bytes long, score double, n_words long, n_known long, word_logs double"
+_CARRIED = ["id", "variant", "copies", "training"]
+_SCORES = """id long, variant long, copies long, training boolean,
+    n_bytes long, score double, n_words long, n_known long, word_logs double"""
 
 
 def score_with_ppm(
@@ -56,8 +59,9 @@ def score_with_ppm(
         raise ValueError(f"The order must lie between 0 and {MAX_ORDER}")
     flag = F.coalesce(training, F.lit(False))
     rows = docs.select(long_id(id_col).alias("id"), flag.alias("training"), utf8(text).alias("text"))
-    n_bytes, n_ends = rows.agg(F.sum(F.length("text") + 64), F.count_if("training")).first()
-    blocks = _deal(rows, -(-(n_bytes or 1) // block_bytes)).groupBy("block")
+    rows = fold_repeats(rows).withColumn("weight", F.when(F.col("training"), F.col("copies")).otherwise(0))
+    n_bytes, n_ends = rows.agg(F.sum(F.length("text") + 64), F.sum("weight")).toDF("bytes", "ends").fillna(0).first()
+    blocks = _deal(rows, -(-n_bytes // block_bytes)).groupBy("block")
 
     def count_block(key: tuple, block: pa.Table) -> pa.Table:
         return _count_block(key[0], block, order)
@@ -76,7 +80,7 @@ def score_with_ppm(
 
     n_distinct, n_words = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     n_tokens, denominator = F.col("n_words") + 1, n_words + n_ends + n_distinct + (n_ends > 0) + 1
-    return scores.select(
+    return unfold_repeats(scores).select(
         F.col("id").alias(id_col),
         "training",
         "n_bytes",
@@ -166,8 +170,8 @@ def _count_block(key: pa.Scalar, block: pa.Table, order: int) -> pa.Table:
     totals = []
     for name, extract in (("gram", partial(_grams, order=order)), ("word", _words)):
         parts = []
-        for weight in (0, 1):
-            for texts in _slices(block.filter(pc.field("training") == bool(weight))):
+        for weight in block["weight"].unique():
+            for texts in _slices(block.filter(pc.field("weight") == weight)):
                 values, counts = pc.value_counts(extract(texts)[0]).flatten()
                 parts.append(pa.table({name: values, "n": pc.multiply(counts, weight)}))
         totals.append(pa.concat_tables(parts).group_by(name, use_threads=False).aggregate([("n", "sum")]))
@@ -198,4 +202,5 @@ def _score_block(block: pa.Table, prices: pa.Table, order: int) -> pa.Table:
             "word_logs": np.bincount(owner, np.log10(seen + 1), len(texts)).astype(float),
         }
         sums.append(pa.table(columns))
-    return pa.concat_tables(sums).add_column(0, "training", block["training"]).add_column(0, "id", block["id"])
+    scores = pa.concat_tables(sums)
+    return pa.table([*block.select(_CARRIED).columns, *scores.columns], [*_CARRIED, *scores.column_names])

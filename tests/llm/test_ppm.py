@@ -8,7 +8,7 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
-from banktremor.llm import queries
+from banktremor.llm import ppm, queries
 from banktremor.llm.ppm import code_lengths, score_with_ppm
 from tests.comparing import given_tables, ordered, rows_of, run_sql
 from tests.llm.corpora import frame, odd_rows, prose
@@ -70,6 +70,18 @@ def test_odd_rows_in_many_small_blocks(spark):
     assert [row[1:] for row in scored] == [score(dict(rows)[row[0]]) for row in scored]
 
 
+def test_a_flood_of_repeated_rows_counts_in_full_but_fills_no_block(spark, monkeypatch):
+    dealt, deal = [], ppm._deal
+    monkeypatch.setattr(ppm, "_deal", lambda rows, n_blocks: dealt.append(rows.count()) or deal(rows, n_blocks))
+    rows = [(1, "the same row")] * 20_001 + [(None, "the row without an id")] * 500 + [(1, "its id"), (2, "the rest")]
+    score = _scorer([text for number, text in rows if number], 2)
+    result = score_with_ppm(frame(spark, rows), F.col("doc_id") > 0, order=2)
+    found = rows_of(result.groupBy("n_bytes", "doc_id", *MEASURES).count())
+    expected = sorted((len(text), number, text, count) for (number, text), count in Counter(rows).items())
+    assert [(*row[:2], row[2:-1], row[-1]) for row in found] == [(*row[:2], score(row[2]), row[3]) for row in expected]
+    assert dealt == [4]
+
+
 def test_escapes_and_exclusions_leave_a_proper_distribution(spark):
     counts = _grams("abracadabra", 2)
     asked = [context + bytes([byte]) for context in (b"ra", b"xa", b"xx") for byte in range(256)]
