@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from banktremor.llm.chaining import Match, PassageRules, Source, kmer_hashes, word_codes
-from banktremor.llm.frames import attach, column, long_id, settle, with_fields
+from banktremor.llm.frames import attach, column, fold_repeats, long_id, settle, with_fields
 from banktremor.llm.texts import each_text, map_rows, utf8
 from banktremor.operators.joins import lookup
 
 _DOCUMENT = ["id", "text_hash"]
+_HOLDER = ["id", "variant"]
 _EXCERPT = "struct<id: long, text_hash: long, first: int, low: int, high: int, codes: binary>"
 _PASSAGE = "id long, text_hash long, source_id long, first int, end int, source_first int, source_end int, edits int"
 
@@ -38,11 +39,14 @@ def find_repeated_passages(
     ``first`` and ``end`` count the document's words from 0, ``source_first`` and ``source_end`` those of
     ``source_id``, and ``edits`` is the cost of the alignment. Passages may overlap. ``text_hash`` tells rows with
     the same id apart, which never count as repeating each other. Null texts and rows without an id take no part.
+    Repeated rows count once, and the work stays linear however many texts share an id.
     """
     texts = docs.select(long_id(id_col).alias("id"), utf8(text).alias("text")).dropna(subset="id")
-    asking = texts.join(_borrowed_seeds(texts, rules), "id").withColumn("text_hash", F.xxhash64("text"))
-    parcels = settle(map_rows(asking, partial(_parcels, rules), f"id long, excerpts array<{_EXCERPT}>"))
-    chained = settle(map_rows(lookup(parcels, texts, ["id"], "inner"), partial(_passages, rules), _PASSAGE))
+    texts = fold_repeats(texts).drop("copies")
+    asking = texts.join(_borrowed_seeds(texts, rules), _HOLDER).withColumn("text_hash", F.xxhash64("text"))
+    parcels = settle(map_rows(asking, partial(_parcels, rules), f"id long, variant long, excerpts array<{_EXCERPT}>"))
+    aligned = map_rows(lookup(parcels, texts, _HOLDER, "inner"), partial(_passages, rules), _PASSAGE)
+    chained = settle(aligned.where("source_id < id"))
     missed = _exact_leftovers(parcels.select(F.inline("excerpts")), chained, rules)
     return chained.unionByName(missed).distinct().withColumnRenamed("id", id_col)
 
@@ -70,13 +74,20 @@ def remove_repeated_passages(
 
 
 def _borrowed_seeds(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Per document, the ``place`` and ``source_id`` of each seed that a document with a smaller id also has."""
-    seeds = settle(texts.mapInArrow(partial(_seeds, rules), "seed long, id long, place int"))
+    """Per text, the ``place`` and the first holder of each seed that several ids share and another text has first."""
+    seeds = settle(texts.mapInArrow(partial(_seeds, rules), "seed long, id long, variant long, place int"))
     holders = seeds.groupBy("seed").agg(F.min("id").alias("source_id"), F.max("id").alias("last_id"))
-    shared = settle(holders.where("source_id < last_id").drop("last_id"))
-    borrowed = lookup(seeds, shared, ["seed"], "inner").where("source_id < id")
-    listed = F.array_sort(F.collect_set(F.struct("place", "source_id"))).alias("borrowed")
-    return settle(borrowed.groupBy("id").agg(listed))
+    shared = settle(_with_source_variant(holders.where("source_id < last_id").drop("last_id"), seeds))
+    borrowed = lookup(seeds, shared, ["seed"], "inner").where("source_id < id OR source_variant != variant")
+    listed = F.array_sort(F.collect_set(F.struct("place", "source_id", "source_variant"))).alias("borrowed")
+    return settle(borrowed.groupBy(*_HOLDER).agg(listed))
+
+
+def _with_source_variant(shared: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Name one of the source's texts that has the seed. A minimum over id and variant together would sort all seeds."""
+    ambiguous = seeds.where("variant != 0").groupBy("seed", F.col("id").alias("source_id"))
+    firsts = settle(ambiguous.agg(F.min("variant").alias("source_variant")))
+    return lookup(shared, firsts, ["seed", "source_id"]).fillna(0, "source_variant")
 
 
 def _by_document(passages: DataFrame) -> DataFrame:
@@ -106,18 +117,18 @@ def _seeds(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     """The least k-mer of each window. The choice depends on the window alone, so copies choose alike."""
     for batch in batches:
         found = []
-        for number, body in zip(batch["id"].to_pylist(), each_text(batch["text"])):
+        for *holder, body in zip(batch["id"].to_pylist(), batch["variant"].to_pylist(), each_text(batch["text"])):
             hashes = kmer_hashes(word_codes(body), rules.seed_words)
             if len(hashes) >= rules.seed_window:
                 least = sliding_window_view(hashes, rules.seed_window).argmin(axis=1)
                 places = np.flatnonzero(np.bincount(least + np.arange(len(least)))).astype(np.int32)
-                found.append((hashes[places], np.full(len(places), number), places))
+                found.append((hashes[places], *(np.full(len(places), part) for part in holder), places))
         if found:
-            yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["seed", "id", "place"])
+            yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["seed", *_HOLDER, "place"])
 
 
-def _split_at_gaps(seeds: list[tuple[int, int]], gap: int) -> Iterator[list[tuple[int, int]]]:
-    firsts = [at for at, (place, _) in enumerate(seeds) if not at or place - seeds[at - 1][0] > gap]
+def _split_at_gaps(seeds: list[tuple], gap: int) -> Iterator[list[tuple]]:
+    firsts = [at for at, (place, *_) in enumerate(seeds) if not at or place - seeds[at - 1][0] > gap]
     return (seeds[first:end] for first, end in zip(firsts, [*firsts[1:], len(seeds)]))
 
 
@@ -137,12 +148,12 @@ def _parcels(rules: PassageRules, batch: pa.RecordBatch) -> list[tuple]:
                 continue
             codes, by_source = word_codes(body) if codes is None else codes, defaultdict(list)
             for seed in stretch:
-                by_source[seed[1]].append(seed)
-            for source_id, own in by_source.items():
+                by_source[seed[1:]].append(seed)
+            for source, own in by_source.items():
                 for near in _split_at_gaps(own, 2 * margin):
                     first, end = max(near[0][0] - margin, 0), near[-1][0] + margin
-                    parcels[source_id].append((*key, first, low, high, codes[first:end].tobytes()))
-    return list(parcels.items())
+                    parcels[source].append((*key, first, low, high, codes[first:end].tobytes()))
+    return [(*source, excerpts) for source, excerpts in parcels.items()]
 
 
 def _passages(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[tuple]:

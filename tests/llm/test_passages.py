@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from banktremor.llm import queries
 from banktremor.llm.chaining import Match, PassageRules, Source, collinear_chains, edit_distance
 from banktremor.llm.passages import remove_repeated_passages
-from tests.comparing import ordered
+from tests.comparing import ordered, rows_of
 from tests.llm.corpora import frame, odd_rows, prose
 
 SMALL = PassageRules(min_words=10, max_gap=4, seed_words=3, seed_window=3, match_words=3)
@@ -79,6 +79,19 @@ def test_planted_passages_go_and_everything_else_stays(spark, many_partitions):
             assert (row.text, row.removed_words, row.passages) == (row.before, 0, [])
 
 
+def test_floods_of_one_row_or_one_id_are_not_paired_up(spark):
+    passage = " ".join(prose(1, 60))
+    rows = [(1, passage)] * 5_000 + [(2, passage)] * 5_000
+    rows += [(number, " ".join(prose(seed, 55))) for seed in range(10, 2_010) for number in (3, 4)]
+    for seed in range(3_000, 3_030):
+        pieced = prose(seed, 50)
+        rows += [(5, " ".join(words)) for words in (pieced[:35], pieced[15:], pieced)] + [(6, " ".join(pieced))]
+    rows += [(7, " ".join([*prose(2, 70), ending])) for ending in ("one", "two")]
+    cleaned = remove_repeated_passages(frame(spark, rows))
+    removed = [(1, 0, 5_000), (2, 60, 5_000), (3, 0, 2_000), (4, 55, 2_000), (5, 0, 90), (6, 50, 30), (7, 0, 2)]
+    assert rows_of(cleaned.groupBy("doc_id", "removed_words").count()) == removed
+
+
 def _shared_runs(texts):
     holders = defaultdict(set)
     for number, text in enumerate(texts):
