@@ -15,7 +15,8 @@ def labelled_sample(
 
     Rows are drawn by a hash of their id, so the sample is uniform and does not depend on partitioning. Ids are
     drawn before any text is read. Null ids and labels other than 0 and 1 are ignored, and an id counts once,
-    with its lowest label. A text that alone exceeds a quarter of ``max_bytes`` is not drawn.
+    with its lowest label and its first text by bytes. A text that alone exceeds a quarter of ``max_bytes`` is
+    not drawn.
     """
     marked = labels.select(long_id(id_col).alias("id"), column(label).cast("int").alias("label"))
     marked = marked.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.min("label").alias("label"))
@@ -26,7 +27,8 @@ def labelled_sample(
     share = (1.1 * max_rows + 100) / max(lots.count(), 1)
     drawn = lots.where(F.col("lot") <= share).orderBy("lot", "id").limit(max_rows)
     size = F.length("text")
-    sample = texts.join(F.broadcast(drawn), "id").where(size <= max_bytes // 4).distinct()
-    so_far = F.sum(size).over(Window.orderBy("lot", "id", "text"))
+    fitting = texts.join(F.broadcast(drawn), "id").where(size <= max_bytes // 4)
+    sample = fitting.groupBy("id", "lot", "label").agg(F.min("text").alias("text"))
+    so_far = F.sum(size).over(Window.orderBy("lot", "id"))
     rows = sample.select("text", "label", so_far.alias("bytes")).where(F.col("bytes") <= max_bytes).toArrow()
     return list(zip(rows["text"].to_pylist(), rows["label"].to_pylist()))

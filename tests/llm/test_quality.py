@@ -56,7 +56,8 @@ def test_the_sample_is_bounded_and_ignores_repeats_nulls_and_partitioning(spark,
     docs, labels = labelled
     sample = labelled_sample(docs, labels, "quality", 30, 10**6, "doc_id", "text")
     unusable = spark.sql("SELECT * FROM VALUES (NULL, 1), (3, NULL), (4, 7), (999, 1)")
-    noisy = docs.union(docs).repartition(5), labels.union(labels).union(unusable)
+    reused_ids = docs.withColumn("text", F.concat("text", F.lit(" and more")))
+    noisy = docs.union(docs).union(reused_ids).repartition(5), labels.union(labels).union(unusable)
     smaller = labelled_sample(*noisy, "quality", 30, 5_000, "doc_id", "text")
     assert len(sample) == 30 and smaller == sample[: len(smaller)]
     assert 4_000 < sum(len(text) for text, _ in smaller) <= 5_000
