@@ -8,6 +8,7 @@ its distinct words, which are encoded in one walk and copied back to their place
 
 from array import array
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from banktremor.llm.frames import column
-from banktremor.llm.texts import SLICE_BYTES, each_text, runs_of, slices, utf8
+from banktremor.llm.texts import SLICE_BYTES, runs_of, slices, utf8
 from banktremor.llm.vocabulary import Vocabulary, WordSplitter
 
 TRIE_TEXT_BYTES = 40 << 20
@@ -72,6 +73,36 @@ def _encode_texts(texts: pa.Array, splitter: WordSplitter, walker: "TrieWalker")
         yield pa.ListArray.from_arrays(placed.offsets.take(bounds), placed.values)
 
 
+class _Trie(NamedTuple):
+    """Nodes in depth-first order from the root 0: the byte into each other node, all depths, and each word's node."""
+
+    labels: bytes
+    depths: np.ndarray
+    leaves: np.ndarray
+
+    @classmethod
+    def of_sorted(cls, words: pa.Array) -> "_Trie":
+        """A word adds a node for each byte from the first in which it departs from the word before it."""
+        data, lengths = np.frombuffer(b"".join(words.to_numpy(False)), np.uint8), pc.binary_length(words).to_numpy()
+        ends, places = np.cumsum(lengths, dtype=np.int32), np.arange(len(data), dtype=np.int32)
+        firsts, previous_length = np.repeat(ends - lengths, lengths), np.repeat(np.insert(lengths[:-1], 0, 0), lengths)
+        departs = (places - firsts >= previous_length) | (data != data[places - previous_length])
+        is_new = np.maximum.accumulate(np.where(departs, places, -1)) >= firsts
+        depths = np.insert((places - firsts + 1)[is_new], 0, 0)
+        return cls(data[is_new].tobytes(), depths, places[is_new].searchsorted(ends))
+
+    def encodings(self, tokens: np.ndarray, origins: np.ndarray) -> pa.ListArray:
+        """Read all words' tokens backwards from their nodes, and put each token at the place of its last byte."""
+        bounds = np.insert(np.cumsum(self.depths[self.leaves]), 0, 0)
+        placed, nodes, firsts = np.full(bounds[-1], -1, np.int32), self.leaves, bounds[:-1]
+        while (unfinished := nodes > 0).any():
+            nodes, firsts = nodes[unfinished], firsts[unfinished]
+            placed[firsts + self.depths[nodes] - 1] = tokens[nodes]
+            nodes = origins[nodes]
+        filled = np.flatnonzero(placed >= 0)
+        return pa.ListArray.from_arrays(filled.searchsorted(bounds).astype(np.int32), placed[filled])
+
+
 class _Suffix(NamedTuple):
     """The longest end of a prefix that begins some token: its successors by byte, and the tokens that end it."""
 
@@ -91,43 +122,34 @@ class TrieWalker:
         self.nodes_visited = 0
 
     def encode(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each word.
-
-        Sorted words are the trie's leaves in depth-first order, so only the path to the current one is held.
-        A node is its suffix, its last token, and the node at which that token began.
-        """
-        order = pc.sort_indices(words).to_numpy()
-        size, specials, fitting = len(self._vocabulary.tokens), self._vocabulary.specials, {}
-        root = (self._suffix(b""), -1, None)
-        path, previous, backwards, ends = [root], b"", array("i"), array("i", [0])
-        for word in each_text(words.take(order)):
-            shared = 0
-            for byte, other in zip(word, previous):
-                if byte != other:
+        """The ids of each word. Sorted words are the trie's leaves in depth-first order, and are walked in slices."""
+        order, specials, fitting = pc.sort_indices(words).to_numpy(), self._vocabulary.specials, {}
+        tries = map(_Trie.of_sorted, slices(words.take(order)))
+        encodings = [trie.encodings(*self._walk(trie, fitting)) for trie in tries]
+        encodings.append(pa.array([[number] for number in specials.values()], pa.list_(pa.int32())))
+        special = pc.index_in(words, pa.array(list(specials), words.type)).fill_null(-1).to_numpy()
+        return pa.concat_arrays(encodings).take(np.where(special < 0, np.argsort(order), len(words) + special))
+
+    def _walk(self, trie: _Trie, fitting: dict[int, bool]) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's last token, and the node after which that token begins. Only the current path has a state."""
+        size, stay_apart = len(self._vocabulary.tokens), self._vocabulary.stay_apart
+        height = int(trie.depths.max()) + 1
+        path_suffixes, path_tokens, path_nodes = [self._suffix(b"")] * height, [-1] * height, [0] * height
+        tokens, origins = array("i", [-1]) * len(trie.depths), array("i", [0]) * len(trie.depths)
+        self.nodes_visited += len(trie.labels)
+        for node, depth, byte in zip(count(1), memoryview(trie.depths[1:]), trie.labels):
+            suffix = path_suffixes[depth - 1]
+            suffix = path_suffixes[depth] = suffix.successors.get(byte) or self._advance(suffix, byte)
+            for length, token in suffix.endings:
+                before = path_tokens[depth - length]
+                fits = before < 0 or fitting.get(pair := before * size + token)
+                if fits is None:
+                    fits = fitting[pair] = stay_apart(before, token)
+                if fits:
                     break
-                shared += 1
-            del path[shared + 1 :]
-            self.nodes_visited += len(word) - shared
-            suffix, previous = path[-1][0], word
-            for byte in word[shared:]:
-                suffix = suffix.successors.get(byte) or self._advance(suffix, byte)
-                for length, token in suffix.endings:
-                    before = path[-length]
-                    fits = before is root or fitting.get(pair := before[1] * size + token)
-                    if fits is None:
-                        fits = fitting[pair] = self._vocabulary.stay_apart(before[1], token)
-                    if fits:
-                        break
-                path.append((suffix, token, before))
-
-            node = (None, specials[word], root) if word in specials else path[-1]
-            while node is not root:
-                _, token, node = node
-                backwards.append(token)
-            ends.append(len(backwards))
-
-        offsets = len(backwards) - np.array(ends[::-1], np.int32)
-        return pa.ListArray.from_arrays(offsets, np.array(backwards[::-1], np.int32)).take(np.argsort(order[::-1]))
+            tokens[node] = path_tokens[depth] = token
+            origins[node], path_nodes[depth] = path_nodes[depth - length], node
+        return np.asarray(tokens), np.asarray(origins)
 
     def _advance(self, suffix: _Suffix, byte: int) -> _Suffix:
         content = suffix.content + bytes([byte])
