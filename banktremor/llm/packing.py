@@ -4,10 +4,15 @@ Only the histogram of lengths is gathered, and ``patterns`` plans the packing fr
 by length in even ranges, so a length that a third of them share is no hot key, and a piece's rank is its slot.
 """
 
+import zlib
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from banktremor.llm.frames import column, settle, unused_name
 from banktremor.llm.patterns import Plan, plan_packing
@@ -15,6 +20,8 @@ from banktremor.operators.ranking import with_rank
 
 HISTOGRAM_BINS = 2048
 
+_PIECE = pa.struct({"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()})
+
 
 def cut_into_pieces(docs: DataFrame, capacity: int, end_id: int, ids: str = "ids") -> DataFrame:
     """Append ``end_id`` to each document's ids, and cut only those that then exceed the capacity.
@@ -34,6 +41,25 @@ def cut_into_pieces(docs: DataFrame, capacity: int, end_id: int, ids: str = "ids
     return pieces.withColumns({"start": start, "length": end - start, ids: own_ids}).drop(whole)
 
 
+def outline_pieces(ids: Column, capacity: int, end_id: int) -> Column:
+    """The pieces of ``cut_into_pieces`` as one array per document, each with ``ids_crc32`` in place of its ids.
+
+    The checksum reads the ids as little-endian 32-bit integers. Given ``bpe.encode`` directly, both run in one
+    Python worker and the ids never leave it.
+    """
+
+    def outline(document: pa.ListScalar) -> list[tuple]:
+        ended = np.append(document.values if document.is_valid else [], end_id).astype("<u4")
+        bounds = pairwise([0, *range(len(ended), 0, -capacity)[::-1]])
+        return [(piece, start, end - start, zlib.crc32(ended[start:end])) for piece, (start, end) in enumerate(bounds)]
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for documents in batches:
+            yield pa.array(list(map(outline, documents)), pa.list_(_PIECE))
+
+    return F.arrow_udf(apply, from_arrow_type(pa.list_(_PIECE)))(ids)
+
+
 def pack_pieces(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     """Add each piece's ``sequence_id``, from 0, and its ``offset`` there, without gaps from 0.
 

@@ -5,10 +5,6 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 mark it as ``held_out``, so that their quality can be measured on the result.
 """
 
-import zlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +12,7 @@ from banktremor.llm import bpe
 from banktremor.llm.language import fit_language_profiles, identify_language
 from banktremor.llm.licenses import fit_license_classifier, scan_licenses
 from banktremor.llm.lines import apply_quality_rules, fit_line_labeller
-from banktremor.llm.packing import cut_into_pieces, pack_pieces
+from banktremor.llm.packing import outline_pieces, pack_pieces
 from banktremor.llm.passages import remove_repeated_passages
 from banktremor.llm.ppm import score_with_ppm
 from banktremor.llm.quality import fit_compression_classifier, score_quality
@@ -68,10 +64,8 @@ def pattern_packing(spark: SparkSession, tables: str, tokenizer: str | None = No
 
 def packing_manifest(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Where each piece of each document lies among sequences of 2048 tokens, with a checksum of its ids."""
-    encoded = spread(docs).select("doc_id", bpe.encode("text", load_vocabulary(tokenizer)).alias("ids"))
-    pieces = cut_into_pieces(encoded, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    checksum = F.arrow_udf(_crc_of_ids, "long")("ids").alias("ids_crc32")
-    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", checksum), SEQUENCE_TOKENS)
+    outline = outline_pieces(bpe.encode("text", load_vocabulary(tokenizer)), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pack_pieces(spread(docs).select("doc_id", F.inline_outer(outline)), SEQUENCE_TOKENS)
 
 
 def license_scan(spark: SparkSession, tables: str) -> DataFrame:
@@ -125,12 +119,6 @@ def bpe_round_trip(spark: SparkSession, tables: str, tokenizer: str | None = Non
     )
 
 
-def _crc_of_ids(pieces: pa.Array) -> pa.Array:
-    """The CRC-32 of each piece's ids as little-endian 32-bit integers."""
-    ids, bounds = np.asarray(pieces.values, "<i4"), pieces.offsets.to_pylist()
-    return pa.array([zlib.crc32(ids[first:end]) for first, end in zip(bounds, bounds[1:])], pa.int64())
-
-
 JOBS = (
     compression_quality,
     ppm_scores,

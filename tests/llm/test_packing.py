@@ -7,13 +7,14 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from banktremor.llm import queries
-from banktremor.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
+from banktremor.llm.packing import assemble_sequences, cut_into_pieces, outline_pieces, pack_pieces
 from banktremor.llm.patterns import best_fit, fit_repeats, full_patterns, plan_packing, round_repeats
 from tests.comparing import ordered, rows_of
 from tests.llm.corpora import frame, odd_rows
@@ -76,6 +77,14 @@ def test_large_capacities_repeated_rows_and_unusable_lengths(spark):
     assert_gapless(packed.dropna(), 5_000)
 
 
+def test_the_outline_describes_the_pieces_that_are_cut(spark):
+    lists = [None, *(list(range(70_000, 70_000 + size)) for size in range(10))]
+    docs = frame(spark, enumerate(lists), pa.schema({"doc_id": pa.int64(), "ids": pa.list_(pa.int32())}))
+    cut = cut_into_pieces(docs, 4, end_id=7).select("doc_id", "piece", "start", "length", "ids").collect()
+    expected = sorted((*row[:-1], zlib.crc32(np.array(row.ids, "<u4"))) for row in cut)
+    assert rows_of(docs.select("doc_id", F.inline(outline_pieces(F.col("ids"), 4, end_id=7)))) == expected
+
+
 def test_manifest_of_odd_rows_and_of_none(spark):
     pieces = ordered(queries.packing_manifest(frame(spark, odd_rows())), "doc_id")
     assert (pieces.piece == 0).sum() == len(odd_rows())
