@@ -46,6 +46,11 @@ def decode(ids: str, vocabulary: Vocabulary) -> Column:
 
     Null and unknown ids are skipped, and a null array gives the empty text. Broken characters become U+FFFD.
     """
+    return with_decoded(column(ids), vocabulary)["decoded"]
+
+
+def with_decoded(ids: Column, vocabulary: Vocabulary) -> Column:
+    """A struct of the ``ids`` and their ``decoded`` text. Given ``encode`` directly, both run in one Python worker."""
     tokens = vocabulary.tokens
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -56,9 +61,10 @@ def decode(ids: str, vocabulary: Vocabulary) -> Column:
                 pieces = table.take(batch[first:end].flatten().fill_null(-1).to_numpy().clip(-1, len(tokens)) + 1)
                 offsets, data = np.frombuffer(pieces.buffers()[1], np.int32), pieces.buffers()[2].to_pybytes()
                 bounds = offsets[np.cumsum([0, *lengths[first:end]])]
-                yield pa.array([data[a:b].decode(errors="replace") for a, b in zip(bounds, bounds[1:])], pa.string())
+                texts = pa.array([data[a:b].decode(errors="replace") for a, b in zip(bounds, bounds[1:])], pa.string())
+                yield pa.StructArray.from_arrays([batch[first:end], texts], ["ids", "decoded"])
 
-    return F.arrow_udf(apply, "string")(column(ids))
+    return F.arrow_udf(apply, "ids array<int>, decoded string")(ids)
 
 
 def _encode_texts(texts: pa.Array, splitter: WordSplitter, walker: "TrieWalker") -> Iterator[pa.Array]:

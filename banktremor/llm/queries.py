@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from banktremor.llm import bpe
+from banktremor.llm.frames import with_fields
 from banktremor.llm.language import fit_language_profiles, identify_language
 from banktremor.llm.licenses import fit_license_classifier, scan_licenses
 from banktremor.llm.lines import apply_quality_rules, fit_line_labeller
@@ -26,8 +27,6 @@ MIN_QUALITY = 0.3
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def in_fold(folds: int, remainder: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, written as text, leaves this remainder."""
@@ -103,19 +102,13 @@ def line_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:
-    """Each document's number of tokens, and digests of its ids and of the text that they decode to.
-
-    Each task runs an encoder and a decoder side by side, so the session gets smaller Arrow batches unless it has
-    chosen their size itself.
-    """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "16m")
+    """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
     vocabulary, docs = load_vocabulary(tokenizer), spread(read_table(spark, tables, "documents"))
-    return docs.select("doc_id", bpe.encode("text", vocabulary).alias("ids")).select(
+    return with_fields(docs, bpe.with_decoded(bpe.encode("text", vocabulary), vocabulary)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

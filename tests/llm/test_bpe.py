@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from banktremor.llm import bpe, queries
 from banktremor.llm.vocabulary import WordSplitter, load_vocabulary
 from tests.comparing import ordered, rows_of
-from tests.llm.corpora import frame, odd_rows
+from tests.llm.corpora import frame, odd_rows, prose
 
 PARTS = [*"ast'd1!. \n\t\xa0 é٣́银📉\x1c", "re", "ll", " the", "  ", "===", "<|endoftext|>", "<|"]
 TRICKY = strategies.lists(strategies.sampled_from(PARTS), max_size=14).map("".join)
@@ -51,6 +51,12 @@ def test_a_shared_prefix_is_walked_once(helpers):
     assert walker.nodes_visited - before == len({word[: end + 1] for word in words for end in range(len(word))})
 
 
+def test_more_words_than_one_slice_holds_encode_as_in_the_library(library, helpers):
+    (splitter, walker), text = helpers, " ".join(f"{'interest' * 12}{word}" for word in prose(1, 12_000))
+    words, _ = splitter.split([text.encode()])
+    assert walker.encode(words).flatten().to_pylist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_odd_rows_make_the_round_trip(spark, library, vocabulary):
     docs = frame(spark, odd_rows()).withColumn("ids", F.lit("taken")).withColumn("ids", bpe.encode("text", vocabulary))
     rows = docs.withColumn("decoded", bpe.decode("ids", vocabulary)).collect()
