@@ -30,6 +30,7 @@ ALPHABET = 256
 BOUNDARY = b"\xff"
 MAX_ORDER = 6
 
+_SLICE_BYTES = 3 << 20
 _COUNTS = "block long, gram long, word string, n long"
 _CARRIED = ["id", "variant", "copies", "training"]
 _SCORES = """id long, variant long, copies long, training boolean,
@@ -73,9 +74,9 @@ def score_with_ppm(
     grams, words = (listed.select("block", key, "n").dropna(subset=key) for key in ("gram", "word"))
     gram_prices = code_lengths(settle(grams.groupBy("gram").agg(F.sum("n").alias("n"))), order)
     vocabulary = settle(words.where("n > 0").groupBy("word").agg(F.sum("n").alias("n")))
-    prices = lookup(grams.drop("n"), settle(gram_prices), ["gram"], "inner").unionByName(
-        lookup(words.drop("n"), vocabulary, ["word"], "inner"), allowMissingColumns=True
-    )
+    # A block lists each key once, so no key is hot, and plain keys sort much faster than those of ``lookup``.
+    prices = grams.drop("n").join(settle(gram_prices), "gram")
+    prices = prices.unionByName(words.drop("n").join(vocabulary, "word"), allowMissingColumns=True)
     scores = blocks.cogroup(prices.groupBy("block")).applyInArrow(score_block, _SCORES)
 
     n_distinct, n_words = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
@@ -147,9 +148,9 @@ def _deal(rows: DataFrame, n_blocks: int) -> DataFrame:
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The gram of every byte and end of the texts, and the position at which each text's grams begin."""
     padded = (BOUNDARY * order + body.lower() + BOUNDARY for body in texts.to_pylist())
-    windows = [byte_windows(body, "u8")[: len(body) - order] for body in padded]
+    windows = [byte_windows(body, "u8")[: len(body) - order] >> 8 * (7 - order) for body in padded]
     lengths = np.array(list(map(len, windows)))
-    return (np.concatenate(windows) >> 8 * (7 - order)).view(np.int64), np.cumsum(lengths) - lengths
+    return np.concatenate(windows).view(np.int64), np.cumsum(lengths) - lengths
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -162,17 +163,25 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _slices(block: pa.Table) -> Iterator[pa.Array]:
     for texts in block["text"].cast(pa.large_binary()).chunks:
-        yield from slices(texts)
+        yield from slices(texts, _SLICE_BYTES)
+
+
+def _count_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(_grams(texts, order)[0], return_counts=True)
+
+
+def _count_words(texts: pa.Array) -> list[pa.Array]:
+    return pc.value_counts(_words(texts)[0]).flatten()
 
 
 def _count_block(key: pa.Scalar, block: pa.Table, order: int) -> pa.Table:
     """Each distinct gram and word of the block, with its count in the block's training rows."""
     totals = []
-    for name, extract in (("gram", partial(_grams, order=order)), ("word", _words)):
+    for name, tally in (("gram", partial(_count_grams, order=order)), ("word", _count_words)):
         parts = []
         for weight in block["weight"].unique():
             for texts in _slices(block.filter(pc.field("weight") == weight)):
-                values, counts = pc.value_counts(extract(texts)[0]).flatten()
+                values, counts = tally(texts)
                 parts.append(pa.table({name: values, "n": pc.multiply(counts, weight)}))
         totals.append(pa.concat_tables(parts).group_by(name, use_threads=False).aggregate([("n", "sum")]))
     both = pa.concat_tables(totals, promote_options="default")
@@ -182,21 +191,20 @@ def _count_block(key: pa.Scalar, block: pa.Table, order: int) -> pa.Table:
 
 def _score_block(block: pa.Table, prices: pa.Table, order: int) -> pa.Table:
     """Add up the prices of each document's grams and words."""
-    gram_prices = prices.select(["gram", "log10_p"]).drop_null().sort_by("gram")
-    priced_grams, log10_p = (column.to_numpy() for column in gram_prices.columns)
+    gram_prices = prices.select(["gram", "log10_p"]).drop_null()
+    priced_grams, log10_p = gram_prices["gram"], gram_prices["log10_p"].combine_chunks()
     known = prices.select(["word", "n"]).drop_null()
     known_words, counts = known["word"].cast(pa.large_string()), np.append(known["n"].to_numpy(), 0)
 
     sums = []
     for texts in _slices(block):
         grams, firsts = _grams(texts, order)
-        coded = pa.array(grams).dictionary_encode()
-        costs = log10_p[priced_grams.searchsorted(coded.dictionary.to_numpy())][coded.indices.to_numpy()]
+        score = np.add.reduceat(log10_p.take(pc.index_in(grams, priced_grams)).to_numpy(), firsts)
         words, owner = _words(texts)
         seen = counts[pc.index_in(words, known_words).fill_null(-1).to_numpy()]
         columns = {
             "n_bytes": pc.binary_length(texts),
-            "score": np.add.reduceat(costs, firsts),
+            "score": score,
             "n_words": np.bincount(owner, minlength=len(texts)),
             "n_known": np.bincount(owner[seen > 0], minlength=len(texts)),
             "word_logs": np.bincount(owner, np.log10(seen + 1), len(texts)).astype(float),
