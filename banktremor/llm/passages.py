@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from banktremor.llm.chaining import Match, PassageRules, Source, kmer_hashes, word_codes
 from banktremor.llm.frames import attach, column, fold_repeats, long_id, settle, with_fields
-from banktremor.llm.texts import each_text, map_rows, utf8
+from banktremor.llm.texts import each_text, in_steps, map_rows, utf8
 from banktremor.operators.joins import lookup
 
 _DOCUMENT = ["id", "text_hash"]
@@ -168,7 +168,7 @@ def _passages(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[tuple]:
 
 
 def _uncut_runs(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_steps(batches):
         found = []
         for row in batch.to_pylist():
             hashes = kmer_hashes(np.frombuffer(row["codes"], "<u4"), rules.min_words)

@@ -19,6 +19,7 @@ from pyspark.sql.types import DataType
 from banktremor.llm.frames import column
 
 SLICE_BYTES = 1 << 20
+ROWS_PER_STEP = 256
 
 
 def utf8(name: str) -> Column:
@@ -64,11 +65,21 @@ def map_rows(rows: DataFrame, helper: Callable[[pa.RecordBatch], Iterable[tuple]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_struct_array(pa.array(list(helper(batch)), kind))
+            made = iter(helper(batch))
+            while step := list(islice(made, ROWS_PER_STEP)):
+                yield pa.RecordBatch.from_struct_array(pa.array(step, kind))
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, schema)
 
 
+def in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows a few at a time, because nested values take many times their Arrow size as Python objects."""
+    for batch in batches:
+        for first in range(0, len(batch), ROWS_PER_STEP):
+            yield batch.slice(first, ROWS_PER_STEP)
+
+
 def word_windows(words: list[bytes], size: int) -> Iterator[tuple[bytes, ...]]:
     """Every run of ``size`` consecutive words, one at a time."""
     return zip(*(islice(words, skip, None) for skip in range(size)))
