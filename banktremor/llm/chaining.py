@@ -6,6 +6,7 @@ Words are 32-bit codes. Chaining with a Fenwick tree follows Abouelhoda and Ohle
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -13,6 +14,7 @@ import numpy as np
 from xxhash import xxh32_intdigest
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -22,13 +24,14 @@ class PassageRules:
     A passage has at least ``min_words`` and at most ``1 - min_identity`` edits per word, and no gap over
     ``max_gap``. Documents meet through one of every ``seed_window`` k-mers of ``seed_words``. Chains are made of
     exact matches of at least ``match_words``, and pay ``gap_cost`` for each word skipped on either side.
+    Seeds and their window are shortened as far as needed for every passage to share one; see ``seeding``.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
     max_gap: int = 20
-    seed_words: int = 7
-    seed_window: int = 9
+    seed_words: int = 4
+    seed_window: int = 1
     match_words: int = 4
     gap_cost: float = 0.5
 
@@ -36,6 +39,27 @@ class PassageRules:
         if self.seed_words + self.seed_window - 1 > self.min_words:
             raise ValueError("A passage of min_words must hold a whole window of seeds")
 
+    @property
+    def exact_words(self) -> int:
+        """A length of exact run that every passage holds, however its edits fall, and so does each match of a chain."""
+        runs = (1 - self.min_identity) * self.min_words + 1
+        return max(1, min(self.match_words, math.ceil(self.min_identity * self.min_words / runs - _ROUNDING)))
+
+    @property
+    def seeding(self) -> tuple[int, int]:
+        """The length of seeds and their window, such that each run of ``exact_words`` has a seed."""
+        words = min(self.seed_words, self.exact_words)
+        return words, min(self.seed_window, self.exact_words - words + 1)
+
+    @property
+    def reach(self) -> int:
+        """How far to look around a seed. A longer passage has a half that is long and close enough by itself."""
+        return 2 * self.min_words
+
+    def intact(self, words: int, k: int) -> float:
+        """How many of its k-mers a passage of this length shares at least, as an edit spoils ``k`` (Ukkonen 1992)."""
+        return words - k + 1 - k * (1 - self.min_identity) * words - _ROUNDING
+
 
 class Match(NamedTuple):
     """A stretch of the query, the stretch of the source that it repeats, and the edits between the two."""
@@ -59,18 +83,97 @@ def kmer_hashes(codes: np.ndarray, k: int) -> np.ndarray:
     return np.convolve(codes.astype(np.uint64), np.full(k, _MULTIPLIER, np.uint64).cumprod(), "valid").view(np.int64)
 
 
+def dense_enough(places: np.ndarray, k: int, rules: PassageRules, weight: int = 1) -> np.ndarray:
+    """Which of the ascending places of shared k-mers lie among as many of them as a passage keeps intact.
+
+    Each place stands for up to ``weight`` k-mers. The others can be part of no passage.
+    """
+    numbers, per_word = np.arange(len(places)), rules.intact(1, k) - rules.intact(0, k)
+    surplus = numbers * weight - places * per_word
+    best_after = np.maximum.accumulate(surplus[::-1])
+    ends = len(places) - best_after.searchsorted(surplus - weight + rules.intact(k - weight + 1, k))
+    ends[(ends - numbers) * weight < rules.intact(rules.min_words, k)] = 0
+    return np.maximum.accumulate(ends) > numbers
+
+
 class Source:
     """A document in which passages are looked up, indexed by the first place of each short and each long k-mer."""
 
     def __init__(self, codes: np.ndarray, rules: PassageRules):
         self._codes, self._rules = codes, rules
-        lengths = (rules.match_words, rules.min_words)
-        self._kmers = {k: np.unique(kmer_hashes(codes, k), return_index=True) for k in lengths}
+        self._probe_words = min(2, rules.exact_words)
+        self._probes = np.sort(kmer_hashes(codes, self._probe_words))
+
+    @cached_property
+    def _kmers(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        lengths = (self._rules.match_words, self._rules.min_words)
+        return {k: np.unique(kmer_hashes(self._codes, k), return_index=True) for k in lengths}
+
+    @cached_property
+    def _anchors(self) -> tuple[np.ndarray, np.ndarray]:
+        hashes = kmer_hashes(self._codes, self._rules.exact_words)
+        places = hashes.argsort(kind="stable")
+        return hashes[places], places
 
     def passages_in(self, query: np.ndarray) -> Iterator[Match]:
-        """The passages of the query that repeat this source. They cover every exact repeat of ``min_words``."""
-        for chain in collinear_chains(self._exact_matches(query), self._rules.gap_cost, self._rules.match_words - 1):
-            yield from self._align(chain, query)
+        """The passages of the query that repeat this source. They cover every exact repeat of ``min_words``.
+
+        Chains stop at their outermost long matches and do not cross crowded edits. What they leave is therefore
+        aligned word by word, outwards from each shared k-mer.
+        """
+        if not self._may_repeat(query):
+            return
+        chains = collinear_chains(self._exact_matches(query), self._rules.gap_cost, self._rules.match_words - 1)
+        rests, covered = [], 0
+        for passage in sorted(passage for chain in chains for passage in self._align(chain, query)):
+            yield passage
+            rests.append((covered, passage.first))
+            covered = max(covered, passage.end)
+        rests.append((covered, len(query)))
+        while rests:
+            low, high = rests.pop()
+            if self._may_repeat(query[low:high]) and (grown := self._first_grown(query[low:high])):
+                yield grown._replace(first=low + grown.first, end=low + grown.end)
+                rests += [(low, low + grown.first), (low + grown.end, high)]
+
+    def _may_repeat(self, query: np.ndarray) -> bool:
+        """False if too few of the query's word pairs occur in the source for any passage."""
+        if len(query) < self._rules.min_words or not len(self._probes):
+            return False
+        own = kmer_hashes(query, self._probe_words)
+        hits = np.flatnonzero(self._probes.take(self._probes.searchsorted(own), mode="clip") == own)
+        enough = len(hits) >= self._rules.intact(self._rules.min_words, self._probe_words)
+        return enough and dense_enough(hits, self._probe_words, self._rules).any()
+
+    def _first_grown(self, query: np.ndarray) -> Match | None:
+        """Try the start of each exact match, at every place of the source whose surroundings are new."""
+        (known, places), reach = self._anchors, self._rules.reach + self._rules.max_gap
+        own = kmer_hashes(query, self._rules.exact_words)
+        lows, highs = known.searchsorted(own), known.searchsorted(own, side="right")
+        for here in np.flatnonzero(lows < highs).tolist():
+            tried = set()
+            for there in places[lows[here] : highs[here]].tolist():
+                if here and there and query[here - 1] == self._codes[there - 1]:
+                    continue
+                before, after = self._codes[:there][::-1][:reach], self._codes[there : there + reach]
+                if (around := (before.tobytes(), after.tobytes())) not in tried:
+                    tried.add(around)
+                    if grown := self._grow(query, here, there, before, after):
+                        return grown
+        return None
+
+    def _grow(self, query: np.ndarray, here: int, there: int, before: np.ndarray, after: np.ndarray) -> Match | None:
+        """Of the passages that align ``here`` with ``there``, the one whose equal words most outnumber its edits."""
+        rules = self._rules
+        back = _extensions(query[:here][::-1][: rules.reach], before, rules.max_gap)
+        ahead = _extensions(query[here : here + rules.reach], after, rules.max_gap)[1:]
+        length, _, edits = (back[:, None] + ahead).reshape(-1, 3).T
+        valid = np.flatnonzero((length >= rules.min_words) & (length - edits >= rules.min_identity * length))
+        if not len(valid):
+            return None
+        best = valid[np.lexsort((length[valid], (length - 2 * edits)[valid]))[-1]]
+        left, right = back[best // len(ahead)].tolist(), ahead[best % len(ahead)].tolist()
+        return Match(here - left[0], here + right[0], there - left[1], there + right[1], left[2] + right[2])
 
     def _exact_matches(self, query: np.ndarray) -> list[Match]:
         """Shared k-mers grown to full length. Those inside a match are skipped, so repetitive text stays linear."""
@@ -156,6 +259,21 @@ def edit_distance(own: list[int], other: list[int]) -> int:
     return row[-1]
 
 
+def _extensions(own: np.ndarray, other: np.ndarray, most: int) -> np.ndarray:
+    """Rows of two prefix lengths and their edits, up to ``most``: the empty ones, and those that end on equal words."""
+    row = steps = np.arange(len(other) + 1)
+    found = [(0, 0, 0)]
+    for taken, word in enumerate(own, 1):
+        row = np.concatenate(([taken], np.minimum(row[:-1] + (other != word), row[1:] + 1)))
+        row = np.minimum.accumulate(row - steps) + steps
+        if row.min() > most:
+            break
+        if len(ends := np.flatnonzero((other == word) & (row[1:] <= most)) + 1):
+            end = ends[row[ends].argmin()]
+            found.append((taken, end, row[end]))
+    return np.array(found)
+
+
 def _common_length(own: np.ndarray, other: np.ndarray) -> int:
     """How many words both begin with. The compared stretch doubles, so the cost follows the answer."""
     limit, agreed = min(len(own), len(other)), 0

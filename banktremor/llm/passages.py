@@ -1,8 +1,9 @@
 """Substring deduplication: find passages that repeat an earlier document, exactly or with edits, and cut them.
 
-1. Every document lists winnowed k-mer seeds (Schleimer, Wilkerson and Aiken 2003). A seed belongs to the least id
-   that has it. Joining each seed to this one source is linear however many documents share it.
-2. Where borrowed seeds lie close together, an excerpt around them travels to their source. There ``chaining``
+1. Every document lists k-mer seeds, so short and dense that every passage shares some: by default all runs of four
+   words. A seed belongs to the least id that has it. Joining each seed to this one source is linear however many
+   documents share it.
+2. Wherever a passage could hold a borrowed seed, an excerpt around it travels to its source. There ``chaining``
    matches it against the whole source, chains the matches and aligns the chains.
 3. A passage escapes that if each of its seeds belongs to a document that holds only a fragment of it. The few
    stretches of borrowed seeds that are still uncut are therefore joined again, on seeds as long as a passage.
@@ -12,7 +13,7 @@ Afterwards no run of ``min_words`` words of the input survives whole in two docu
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +21,12 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from banktremor.llm.chaining import Match, PassageRules, Source, kmer_hashes, word_codes
+from banktremor.llm.chaining import Match, PassageRules, Source, dense_enough, kmer_hashes, word_codes
 from banktremor.llm.frames import attach, column, fold_repeats, long_id, settle, with_fields
 from banktremor.llm.texts import each_text, in_steps, map_rows, utf8
 from banktremor.operators.joins import lookup
 
+_SEED_PHASES = 4
 _DOCUMENT = ["id", "text_hash"]
 _HOLDER = ["id", "variant"]
 _EXCERPT = "struct<id: long, text_hash: long, first: int, low: int, high: int, codes: binary>"
@@ -75,18 +77,27 @@ def remove_repeated_passages(
 
 def _borrowed_seeds(texts: DataFrame, rules: PassageRules) -> DataFrame:
     """Per text, the ``place`` and the first holder of each seed that several ids share and another text has first."""
-    seeds = settle(texts.mapInArrow(partial(_seeds, rules), "seed long, id long, variant long, place int"))
+    phases = [_borrowed_in_phase(texts, rules, phase) for phase in range(_SEED_PHASES)]
+    listed = F.sort_array(F.flatten(F.collect_list("borrowed"))).alias("borrowed")
+    return reduce(DataFrame.unionByName, phases).groupBy(*_HOLDER).agg(listed)
+
+
+def _borrowed_in_phase(texts: DataFrame, rules: PassageRules, phase: int) -> DataFrame:
+    """The seeds outweigh their texts, so they are never stored, and shuffled one share of the hashes at a time."""
+    seeds, ambiguous = (
+        rows.mapInArrow(partial(_seeds, rules, phase), "seed long, id long, variant long, place int")
+        for rows in (texts, texts.where("variant != 0"))
+    )
     holders = seeds.groupBy("seed").agg(F.min("id").alias("source_id"), F.max("id").alias("last_id"))
-    shared = settle(_with_source_variant(holders.where("source_id < last_id").drop("last_id"), seeds))
+    shared = settle(_with_source_variant(holders.where("source_id < last_id").drop("last_id"), ambiguous))
     borrowed = lookup(seeds, shared, ["seed"], "inner").where("source_id < id OR source_variant != variant")
-    listed = F.array_sort(F.collect_set(F.struct("place", "source_id", "source_variant"))).alias("borrowed")
+    listed = F.collect_list(F.struct("place", "source_id", "source_variant")).alias("borrowed")
     return settle(borrowed.groupBy(*_HOLDER).agg(listed))
 
 
-def _with_source_variant(shared: DataFrame, seeds: DataFrame) -> DataFrame:
+def _with_source_variant(shared: DataFrame, ambiguous: DataFrame) -> DataFrame:
     """Name one of the source's texts that has the seed. A minimum over id and variant together would sort all seeds."""
-    ambiguous = seeds.where("variant != 0").groupBy("seed", F.col("id").alias("source_id"))
-    firsts = settle(ambiguous.agg(F.min("variant").alias("source_variant")))
+    firsts = ambiguous.groupBy("seed", F.col("id").alias("source_id")).agg(F.min("variant").alias("source_variant"))
     return lookup(shared, firsts, ["seed", "source_id"]).fillna(0, "source_variant")
 
 
@@ -113,15 +124,18 @@ def _exact_leftovers(excerpts: DataFrame, chained: DataFrame, rules: PassageRule
     return merged.agg(*(bound.alias(name) for bound, name in zip(bounds, Match._fields))).drop("shift", "stretch")
 
 
-def _seeds(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _seeds(rules: PassageRules, phase: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The least k-mer of each window. The choice depends on the window alone, so copies choose alike."""
-    for batch in batches:
+    words, window = rules.seeding
+    for batch in in_steps(batches):
         found = []
         for *holder, body in zip(batch["id"].to_pylist(), batch["variant"].to_pylist(), each_text(batch["text"])):
-            hashes = kmer_hashes(word_codes(body), rules.seed_words)
-            if len(hashes) >= rules.seed_window:
-                least = sliding_window_view(hashes, rules.seed_window).argmin(axis=1)
-                places = np.flatnonzero(np.bincount(least + np.arange(len(least)))).astype(np.int32)
+            hashes = kmer_hashes(word_codes(body), words)
+            if len(hashes) >= window:
+                places = np.arange(len(hashes) - window + 1)
+                if window > 1:
+                    places = np.unique(places + sliding_window_view(hashes, window).argmin(axis=1))
+                places = places[hashes[places] % _SEED_PHASES == phase].astype(np.int32)
                 found.append((hashes[places], *(np.full(len(places), part) for part in holder), places))
         if found:
             yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["seed", *_HOLDER, "place"])
@@ -135,17 +149,16 @@ def _split_at_gaps(seeds: list[tuple], gap: int) -> Iterator[list[tuple]]:
 def _parcels(rules: PassageRules, batch: pa.RecordBatch) -> list[tuple]:
     """For each source, the excerpts that this batch of documents wants looked up there.
 
-    ``low`` and ``high`` bound the exact repeats that a stretch of borrowed seeds can belong to. Stretches well
-    short of a passage, such as single lines of boilerplate, ask for nothing.
+    ``low`` and ``high`` bound the exact repeats that a stretch of borrowed seeds can belong to.
     """
-    parcels, margin, reach = defaultdict(list), rules.min_words, rules.seed_window - 1
+    (words, window), margin, parcels = rules.seeding, rules.reach, defaultdict(list)
     keys = zip(batch["id"].to_pylist(), batch["text_hash"].to_pylist())
     for key, body, borrowed in zip(keys, each_text(batch["text"]), batch["borrowed"]):
-        seeds, codes = list(zip(*(field.to_numpy().tolist() for field in borrowed.values.flatten()))), None
-        for stretch in _split_at_gaps(seeds, margin):
-            low, high = stretch[0][0] - reach, stretch[-1][0] + rules.seed_words + reach
-            if high - low < rules.min_identity * rules.min_words:
-                continue
+        fields = [field.to_numpy() for field in borrowed.values.flatten()]
+        possible = dense_enough(fields[0], rules.exact_words, rules, window)
+        seeds, codes = list(zip(*(field[possible].tolist() for field in fields))), None
+        for stretch in _split_at_gaps(seeds, rules.min_words):
+            low, high = stretch[0][0] - window + 1, stretch[-1][0] + words + window - 1
             codes, by_source = word_codes(body) if codes is None else codes, defaultdict(list)
             for seed in stretch:
                 by_source[seed[1:]].append(seed)

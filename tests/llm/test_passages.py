@@ -79,6 +79,58 @@ def test_planted_passages_go_and_everything_else_stays(spark, many_partitions):
             assert (row.text, row.removed_words, row.passages) == (row.before, 0, [])
 
 
+def _edited(words, places):
+    return [f"edit{at}" if at in places else word for at, word in enumerate(words)]
+
+
+def _damaged(words, draw):
+    """A copy with 5 to 20% of its words replaced, dropped or added. The damage is made up for the test."""
+    words = list(words)
+    for at in sorted(draw.sample(range(len(words)), round(draw.uniform(0.05, 0.2) * len(words))), reverse=True):
+        words[at : at + 1] = draw.choice([[], [f"edit{draw.random()}"], [words[at], f"edit{draw.random()}"]])
+    return words
+
+
+def _repeats(own, other):
+    """Brute force: whether 50 words or more between two pairs of equal words align with identity 0.8."""
+    starts = [(a, b) for a in range(len(own) - 49) for b in range(len(other) - 39) if own[a] == other[b]]
+    for first, source_first in starts:
+        row = list(range(len(other) - source_first + 1))
+        for length, word in enumerate(own[first:], 1):
+            above, row = row, [length]
+            for at, rival in enumerate(other[source_first:]):
+                row.append(min(above[at] + (word != rival), above[at + 1] + 1, row[-1] + 1))
+                if word == rival and length >= max(50, 5 * row[-1]):
+                    return True
+    return False
+
+
+def _cleaned(spark, texts):
+    docs = frame(spark, [(number, " ".join(words)) for number, words in enumerate(texts)])
+    return remove_repeated_passages(docs).orderBy("doc_id").collect()
+
+
+def test_copies_with_evenly_spread_edits_go(spark):
+    texts = []
+    for seed, (size, places) in enumerate([(62, range(20, 62, 6)), (62, range(6, 62, 7)), (54, range(4, 54, 5))]):
+        texts += [prose(seed, size), _edited(prose(seed, size), places)]
+    assert [row.removed_words for row in _cleaned(spark, texts)] == [0, 62, 0, 62, 0, 54]
+
+
+def test_short_edited_copies_go_exactly_when_brute_force_aligns_them(spark):
+    draw, texts = random.Random(0), []
+    for seed in range(300):
+        passage = prose(seed, draw.randint(50, 80))
+        texts += [passage, [*prose(1_000 + seed, 30), *_damaged(passage, draw), *prose(2_000 + seed, 30)]]
+    expected = [number for number in range(1, 600, 2) if _repeats(texts[number], texts[number - 1])]
+    cut = [row for row in _cleaned(spark, texts) if row.removed_words]
+    assert len(cut) == len(expected) > 250 and [row.doc_id for row in cut] == expected
+    for row in cut:
+        for first, end, source_id, source_first, source_end, edits in row.passages:
+            distance = edit_distance(texts[row.doc_id][first:end], texts[source_id][source_first:source_end])
+            assert distance <= edits and end - first >= max(50, 5 * edits)
+
+
 def test_floods_of_one_row_or_one_id_are_not_paired_up(spark):
     passage = " ".join(prose(1, 60))
     rows = [(1, passage)] * 5_000 + [(2, passage)] * 5_000
