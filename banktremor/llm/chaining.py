@@ -15,6 +15,7 @@ from xxhash import xxh32_intdigest
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _ROUNDING = 1e-6
+_CELLS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,11 @@ class PassageRules:
         if self.seed_words + self.seed_window - 1 > self.min_words:
             raise ValueError("A passage of min_words must hold a whole window of seeds")
 
+    @property
+    def min_source_words(self) -> int:
+        """The fewest words of the source that a passage can repeat."""
+        return math.ceil(self.min_identity * self.min_words - _ROUNDING)
+
     @property
     def exact_words(self) -> int:
         """A length of exact run that every passage holds, however its edits fall, and so does each match of a chain."""
@@ -110,16 +116,14 @@ class Source:
         return {k: np.unique(kmer_hashes(self._codes, k), return_index=True) for k in lengths}
 
     @cached_property
-    def _anchors(self) -> tuple[np.ndarray, np.ndarray]:
-        hashes = kmer_hashes(self._codes, self._rules.exact_words)
-        places = hashes.argsort(kind="stable")
-        return hashes[places], places
+    def _anchors(self) -> np.ndarray:
+        return kmer_hashes(self._codes, self._rules.exact_words)
 
     def passages_in(self, query: np.ndarray) -> Iterator[Match]:
         """The passages of the query that repeat this source. They cover every exact repeat of ``min_words``.
 
         Chains stop at their outermost long matches and do not cross crowded edits. What they leave is therefore
-        aligned word by word, outwards from each shared k-mer.
+        aligned word by word, with up to ``max_gap`` edits in a passage.
         """
         if not self._may_repeat(query):
             return
@@ -132,9 +136,9 @@ class Source:
         rests.append((covered, len(query)))
         while rests:
             low, high = rests.pop()
-            if self._may_repeat(query[low:high]) and (grown := self._first_grown(query[low:high])):
-                yield grown._replace(first=low + grown.first, end=low + grown.end)
-                rests += [(low, low + grown.first), (low + grown.end, high)]
+            if self._may_repeat(query[low:high]) and (loose := next(self._loose_passages(query[low:high]), None)):
+                yield loose._replace(first=low + loose.first, end=low + loose.end)
+                rests += [(low, low + loose.first), (low + loose.end, high)]
 
     def _may_repeat(self, query: np.ndarray) -> bool:
         """False if too few of the query's word pairs occur in the source for any passage."""
@@ -145,35 +149,14 @@ class Source:
         enough = len(hits) >= self._rules.intact(self._rules.min_words, self._probe_words)
         return enough and dense_enough(hits, self._probe_words, self._rules).any()
 
-    def _first_grown(self, query: np.ndarray) -> Match | None:
-        """Try the start of each exact match, at every place of the source whose surroundings are new."""
-        (known, places), reach = self._anchors, self._rules.reach + self._rules.max_gap
-        own = kmer_hashes(query, self._rules.exact_words)
-        lows, highs = known.searchsorted(own), known.searchsorted(own, side="right")
-        for here in np.flatnonzero(lows < highs).tolist():
-            tried = set()
-            for there in places[lows[here] : highs[here]].tolist():
-                if here and there and query[here - 1] == self._codes[there - 1]:
-                    continue
-                before, after = self._codes[:there][::-1][:reach], self._codes[there : there + reach]
-                if (around := (before.tobytes(), after.tobytes())) not in tried:
-                    tried.add(around)
-                    if grown := self._grow(query, here, there, before, after):
-                        return grown
-        return None
-
-    def _grow(self, query: np.ndarray, here: int, there: int, before: np.ndarray, after: np.ndarray) -> Match | None:
-        """Of the passages that align ``here`` with ``there``, the one whose equal words most outnumber its edits."""
-        rules = self._rules
-        back = _extensions(query[:here][::-1][: rules.reach], before, rules.max_gap)
-        ahead = _extensions(query[here : here + rules.reach], after, rules.max_gap)[1:]
-        length, _, edits = (back[:, None] + ahead).reshape(-1, 3).T
-        valid = np.flatnonzero((length >= rules.min_words) & (length - edits >= rules.min_identity * length))
-        if not len(valid):
-            return None
-        best = valid[np.lexsort((length[valid], (length - 2 * edits)[valid]))[-1]]
-        left, right = back[best // len(ahead)].tolist(), ahead[best % len(ahead)].tolist()
-        return Match(here - left[0], here + right[0], there - left[1], there + right[1], left[2] + right[2])
+    def _loose_passages(self, query: np.ndarray) -> Iterator[Match]:
+        """Align the query with the surroundings of every place of the source that shares a k-mer with it."""
+        reach = self._rules.reach + self._rules.max_gap
+        places = np.flatnonzero(np.isin(self._anchors, kmer_hashes(query, self._rules.exact_words)))
+        for near in np.split(places, np.flatnonzero(np.diff(places) > 2 * reach) + 1) if len(places) else ():
+            low = max(int(near[0]) - reach, 0)
+            for found in _word_by_word(query, self._codes[low : near[-1] + reach], self._rules):
+                yield found._replace(source_first=low + found.source_first, source_end=low + found.source_end)
 
     def _exact_matches(self, query: np.ndarray) -> list[Match]:
         """Shared k-mers grown to full length. Those inside a match are skipped, so repetitive text stays linear."""
@@ -259,19 +242,44 @@ def edit_distance(own: list[int], other: list[int]) -> int:
     return row[-1]
 
 
-def _extensions(own: np.ndarray, other: np.ndarray, most: int) -> np.ndarray:
-    """Rows of two prefix lengths and their edits, up to ``most``: the empty ones, and those that end on equal words."""
-    row = steps = np.arange(len(other) + 1)
-    found = [(0, 0, 0)]
-    for taken, word in enumerate(own, 1):
-        row = np.concatenate(([taken], np.minimum(row[:-1] + (other != word), row[1:] + 1)))
-        row = np.minimum.accumulate(row - steps) + steps
-        if row.min() > most:
-            break
-        if len(ends := np.flatnonzero((other == word) & (row[1:] <= most)) + 1):
-            end = ends[row[ends].argmin()]
-            found.append((taken, end, row[end]))
-    return np.array(found)
+def _word_by_word(own: np.ndarray, other: np.ndarray, rules: PassageRules) -> Iterator[Match]:
+    """For each block of starts, the passage between equal words in which these most outnumber the edits.
+
+    The edit tables of a block advance together. A cell holds its edits times ``unit`` plus the source words it spans.
+    A start is given up once its edits, and half an edit for each unshared word pair ahead, rule a passage out.
+    A word that has its partner at hand is not inserted, or a stray copy of an end word could pad a short repeat.
+    """
+    allowed, longest = 1 - rules.min_identity, 2 * rules.reach
+    unshared = ~np.isin(kmer_hashes(own, 2), kmer_hashes(other, 2))
+    forced = np.cumsum(np.concatenate(([0, 0], unshared, [0]))) / 2
+    spare = np.maximum.accumulate((allowed * np.arange(len(own) + 1) - forced[:-1])[::-1])[::-1] + _ROUNDING
+    starts = np.flatnonzero(np.isin(own[: len(own) - rules.min_words + 1], other))
+    starts = starts[spare[starts + rules.min_words] + forced[starts + 1] >= allowed * starts]
+    unit = longest + rules.max_gap + 1
+    cell = np.int32 if (len(other) + 2 * unit) * (unit + 1) < 2**31 else np.int64
+    never, skips = cell((rules.max_gap + 1) * unit), np.arange(len(other), dtype=cell) * (unit + 1)
+    size = min(rules.min_words, math.ceil(_CELLS / len(other)))
+    for firsts in (starts[at : at + size] for at in range(0, len(starts), size)):
+        best, paired = [], np.where(own[firsts, None] == other, 1, never)
+        cells = ending = paired
+        for length in range(1, longest + 1):
+            if length >= rules.min_words:
+                row, last = divmod(int(ending.argmin()), len(other))
+                first, (edits, span) = int(firsts[row]), divmod(int(ending[row, last]), unit)
+                if edits <= rules.max_gap and length - edits >= rules.min_identity * length:
+                    best.append(Match(first, first + length, last + 1 - span, last + 1, edits))
+            room = spare[firsts + max(length, rules.min_words)] + forced[firsts + length + 1] - allowed * firsts
+            alive = (cells.min(axis=1) // unit <= room.clip(max=rules.max_gap)) & (firsts + length < len(own))
+            if not alive.any():
+                break
+            firsts, cells = firsts[alive], np.minimum.accumulate(cells[alive] - skips, axis=1) + skips
+            differs, paired = own[firsts + length, None] != other, np.full_like(cells, never)
+            paired[:, 1:] = cells[:, :-1] + 1 + cell(unit) * differs[:, 1:]
+            inserted = np.where(differs | (cells < (length - 1) * unit), cells + unit, never)
+            inserted[:, :-1][~differs[:, 1:]] = never
+            cells, ending = np.minimum(paired, inserted), np.where(differs, never, paired)
+        if best:
+            yield max(reversed(best), key=lambda found: found.end - found.first - 2 * found.edits)
 
 
 def _common_length(own: np.ndarray, other: np.ndarray) -> int:

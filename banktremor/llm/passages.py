@@ -5,12 +5,16 @@
    documents share it.
 2. Wherever a passage could hold a borrowed seed, an excerpt around it travels to its source. There ``chaining``
    matches it against the whole source, chains the matches and aligns the chains.
-3. A passage escapes that if each of its seeds belongs to a document that holds only a fragment of it. The few
-   stretches of borrowed seeds that are still uncut are therefore joined again, on seeds as long as a passage.
+3. A passage escapes that if each of its seeds belongs to a document that holds only a fragment of it. So chains of
+   borrowed seeds that are not yet cut meet the other holders of their seeds, more of them in each turn, until they
+   are cut or have met them all.
 
-Afterwards no run of ``min_words`` words of the input survives whole in two documents.
+Afterwards no run of ``min_words`` words of the input survives whole in two documents, and an edited passage that is
+a chain of exact matches from end to end is aligned whoever holds its seeds first. A looser one, whose chain alone is
+too short, is aligned with the first holder of each of its seeds.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
@@ -18,18 +22,24 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from banktremor.llm.chaining import Match, PassageRules, Source, dense_enough, kmer_hashes, word_codes
+from banktremor.llm.chaining import PassageRules, Source, dense_enough, kmer_hashes, word_codes
 from banktremor.llm.frames import attach, column, fold_repeats, long_id, settle, with_fields
-from banktremor.llm.texts import each_text, in_steps, map_rows, utf8
+from banktremor.llm.texts import ROWS_PER_STEP, each_text, in_steps, map_rows, utf8
 from banktremor.operators.joins import lookup
 
 _SEED_PHASES = 4
+_WIDENING = 16
+_PARCEL_BYTES = 16 << 20
+_LEAST_PHASE_BYTES = 128 << 20
 _DOCUMENT = ["id", "text_hash"]
 _HOLDER = ["id", "variant"]
-_EXCERPT = "struct<id: long, text_hash: long, first: int, low: int, high: int, codes: binary>"
+_EXCERPT = "struct<id: long, text_hash: long, first: int, codes: binary>"
+_REQUESTS = "id long, variant long, requests array<struct<source_id: long, source_variant: long, first: int, end: int>>"
+_CHAINS = "id long, variant long, text_hash long, chained binary"
+_CHAINED = np.dtype([("seed", "<i8"), ("place", "<i4"), ("level", "i1")])
 _PASSAGE = "id long, text_hash long, source_id long, first int, end int, source_first int, source_end int, edits int"
 
 
@@ -41,16 +51,15 @@ def find_repeated_passages(
     ``first`` and ``end`` count the document's words from 0, ``source_first`` and ``source_end`` those of
     ``source_id``, and ``edits`` is the cost of the alignment. Passages may overlap. ``text_hash`` tells rows with
     the same id apart, which never count as repeating each other. Null texts and rows without an id take no part.
-    Repeated rows count once, and the work stays linear however many texts share an id.
+    Repeated rows count once, and texts are not paired up for sharing an id.
     """
     texts = docs.select(long_id(id_col).alias("id"), utf8(text).alias("text")).dropna(subset="id")
     texts = fold_repeats(texts).drop("copies")
-    asking = texts.join(_borrowed_seeds(texts, rules), _HOLDER).withColumn("text_hash", F.xxhash64("text"))
-    parcels = settle(map_rows(asking, partial(_parcels, rules), f"id long, variant long, excerpts array<{_EXCERPT}>"))
-    aligned = map_rows(lookup(parcels, texts, _HOLDER, "inner"), partial(_passages, rules), _PASSAGE)
-    chained = settle(aligned.where("source_id < id"))
-    missed = _exact_leftovers(parcels.select(F.inline("excerpts")), chained, rules)
-    return chained.unionByName(missed).distinct().withColumnRenamed("id", id_col)
+    phase_bytes = max(texts.agg(F.sum(F.length("text"))).first()[0] or 0, _LEAST_PHASE_BYTES)
+    borrowers = _borrowed_seeds(texts, rules)
+    found = _aligned(map_rows(borrowers, partial(_first_requests, rules), _REQUESTS), texts, rules, phase_bytes)
+    found = _with_later_holders(found, borrowers, texts, rules, phase_bytes)
+    return found.distinct().withColumnRenamed("id", id_col)
 
 
 def remove_repeated_passages(
@@ -76,7 +85,10 @@ def remove_repeated_passages(
 
 
 def _borrowed_seeds(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Per text, the ``place`` and the first holder of each seed that several ids share and another text has first."""
+    """Per text, the ``place`` and the first holder of each seed that several ids share and another text has first.
+
+    ``level`` is the binary logarithm of how often the seed occurs.
+    """
     phases = [_borrowed_in_phase(texts, rules, phase) for phase in range(_SEED_PHASES)]
     listed = F.sort_array(F.flatten(F.collect_list("borrowed"))).alias("borrowed")
     return reduce(DataFrame.unionByName, phases).groupBy(*_HOLDER).agg(listed)
@@ -88,10 +100,11 @@ def _borrowed_in_phase(texts: DataFrame, rules: PassageRules, phase: int) -> Dat
         rows.mapInArrow(partial(_seeds, rules, phase), "seed long, id long, variant long, place int")
         for rows in (texts, texts.where("variant != 0"))
     )
-    holders = seeds.groupBy("seed").agg(F.min("id").alias("source_id"), F.max("id").alias("last_id"))
+    level = F.log2(F.count("*")).cast("byte").alias("level")
+    holders = seeds.groupBy("seed").agg(F.min("id").alias("source_id"), F.max("id").alias("last_id"), level)
     shared = settle(_with_source_variant(holders.where("source_id < last_id").drop("last_id"), ambiguous))
     borrowed = lookup(seeds, shared, ["seed"], "inner").where("source_id < id OR source_variant != variant")
-    listed = F.collect_list(F.struct("place", "source_id", "source_variant")).alias("borrowed")
+    listed = F.collect_list(F.struct("place", "source_id", "source_variant", "level")).alias("borrowed")
     return settle(borrowed.groupBy(*_HOLDER).agg(listed))
 
 
@@ -106,22 +119,72 @@ def _by_document(passages: DataFrame) -> DataFrame:
     return passages.groupBy(*_DOCUMENT).agg(F.array_sort(F.collect_set(passage)).alias("passages"))
 
 
-def _exact_leftovers(excerpts: DataFrame, chained: DataFrame, rules: PassageRules) -> DataFrame:
-    """The exact repeats among the runs of ``min_words`` that lie among borrowed seeds but touch no passage."""
-    roomy = excerpts.where(F.col("high") - F.col("low") >= rules.min_words)
-    uncut = roomy.join(_by_document(chained), _DOCUMENT, "left")
-    runs = uncut.mapInArrow(partial(_uncut_runs, rules), "seed long, id long, text_hash long, place int")
-    runs = settle(runs.distinct())
-    earliest = runs.groupBy("seed").agg(F.min(F.struct("id", "place")).alias("source"))
-    repeats = lookup(runs, earliest, ["seed"], "inner").where("source.id < id")
+def _aligned(requests: DataFrame, texts: DataFrame, rules: PassageRules, phase_bytes: int) -> DataFrame:
+    """The passages in all requested excerpts, which travel to their sources about ``phase_bytes`` at a time."""
+    requests, found = settle(requests), texts.sparkSession.createDataFrame([], _PASSAGE).limit(0)
+    words = requests.select(F.inline("requests")).agg(F.sum(F.col("end") - F.col("first"))).first()[0] or 0
+    phases = math.ceil(4 * words / phase_bytes)
+    for phase in range(phases):
+        due = F.pmod(F.xxhash64(*_HOLDER), F.lit(phases)) == phase
+        asking = texts.where(due).join(requests.where(due), _HOLDER).withColumn("text_hash", F.xxhash64("text"))
+        parcels = map_rows(asking, _parcels, f"id long, variant long, excerpts array<{_EXCERPT}>")
+        aligned = map_rows(lookup(parcels, texts, _HOLDER, "inner"), partial(_passages, rules), _PASSAGE)
+        found = found.unionByName(settle(aligned))
+    return found
+
 
-    diagonal = [*_DOCUMENT, "source_id", "shift"]
-    repeats = repeats.withColumns({"source_id": F.col("source.id"), "shift": F.col("source.place") - F.col("place")})
-    stretch = F.col("place") - F.row_number().over(Window.partitionBy(*diagonal).orderBy("place"))
-    first, end = F.min("place"), F.max("place") + rules.min_words
-    bounds = (first, end, first + F.col("shift"), end + F.col("shift"), F.lit(0))
-    merged = repeats.withColumn("stretch", stretch).groupBy(*diagonal, "stretch")
-    return merged.agg(*(bound.alias(name) for bound, name in zip(bounds, Match._fields))).drop("shift", "stretch")
+def _with_later_holders(
+    found: DataFrame, borrowers: DataFrame, texts: DataFrame, rules: PassageRules, phase_bytes: int
+) -> DataFrame:
+    """Add the passages whose source is the first holder of none of their seeds."""
+    borrowing = texts.join(borrowers, _HOLDER).withColumn("text_hash", F.xxhash64("text"))
+    chains = settle(map_rows(borrowing, partial(_chained_seeds, rules), _CHAINS))
+    uncut = _uncut(chains, found, rules)
+    if uncut.isEmpty():
+        return found
+    holders = _holders_by_turn(chains, uncut.select(*_HOLDER, F.inline("asks")), rules)
+    involved = holders.select(F.col("source_id").alias("id"), F.col("source_variant").alias("variant")).distinct()
+    texts = settle(texts.join(involved, _HOLDER, "semi"))
+    listed = F.sort_array(F.collect_list(F.struct("place", "source_id", "source_variant"))).alias("borrowed")
+    for (turn,) in sorted(holders.select("turn").distinct().collect()):
+        asks, due = uncut.select(*_HOLDER, F.inline("asks")), holders.where(F.col("turn") == turn)
+        met = lookup(asks, due, ["seed"], "inner").where("source_id < id")
+        share = F.pmod(F.hash("source_id", "source_variant"), F.lit(_WIDENING ** max(turn - 1, 0))).alias("share")
+        requests = map_rows(met.groupBy(*_HOLDER, share).agg(listed), partial(_later_requests, rules), _REQUESTS)
+        found = found.unionByName(_not_within(_aligned(requests, texts, rules, phase_bytes), found))
+        uncut = _uncut(uncut.drop("asks"), found, rules)
+        if uncut.isEmpty():
+            break
+    return found
+
+
+def _not_within(passages: DataFrame, found: DataFrame) -> DataFrame:
+    """The passages that do more than name another source for words of one that is already found."""
+    within = F.exists("passages", lambda old: (old["first"] <= F.col("first")) & (F.col("end") <= old["end"]))
+    marked = passages.join(_by_document(found), _DOCUMENT, "left")
+    return settle(marked.where(F.isnull("passages") | ~within).drop("passages"))
+
+
+def _uncut(chains: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+    """The texts with chains that are not wholly cut, and in ``asks`` the seeds through which these look for sources."""
+    marked = chains.join(_by_document(found), _DOCUMENT, "left")
+    return settle(map_rows(marked, partial(_asks, rules), f"{_CHAINS}, asks array<struct<seed: long, place: int>>"))
+
+
+def _holders_by_turn(chains: DataFrame, asks: DataFrame, rules: PassageRules) -> DataFrame:
+    """Every text, cut or not, that has an asked seed in a chain, and the ``turn`` in which it serves as a source.
+
+    The least id that asks comes first, which settles a plain group of copies. The others follow in random order,
+    ``_WIDENING`` times as many in each turn, so copies are cut long before all of their pairs are formed.
+    """
+    asked = asks.groupBy("seed").agg(F.min(F.struct(*_HOLDER)).alias("least"))
+    offers = map_rows(chains, partial(_offers, rules), "id long, variant long, seeds array<long>")
+    holders = settle(lookup(offers.select(*_HOLDER, F.explode("seeds").alias("seed")), asked, ["seed"], "inner"))
+    rank = F.col("count") * (F.xxhash64(*_HOLDER) / 2.0**64 + 0.5)
+    later = F.greatest(F.ceil(F.log(float(_WIDENING), rank)), F.lit(1))
+    turn = F.when(F.struct(*_HOLDER) == F.col("least"), 0).otherwise(later).alias("turn")
+    sized = lookup(holders, holders.groupBy("seed").count(), ["seed"], "inner")
+    return settle(sized.select("seed", F.col("id").alias("source_id"), F.col("variant").alias("source_variant"), turn))
 
 
 def _seeds(rules: PassageRules, phase: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,32 +204,108 @@ def _seeds(rules: PassageRules, phase: int, batches: Iterator[pa.RecordBatch]) -
             yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["seed", *_HOLDER, "place"])
 
 
-def _split_at_gaps(seeds: list[tuple], gap: int) -> Iterator[list[tuple]]:
-    firsts = [at for at, (place, *_) in enumerate(seeds) if not at or place - seeds[at - 1][0] > gap]
-    return (seeds[first:end] for first, end in zip(firsts, [*firsts[1:], len(seeds)]))
+def _split_at_gaps(places: list[int], gap: int) -> Iterator[list[int]]:
+    firsts = [at for at, place in enumerate(places) if not at or place - places[at - 1] > gap]
+    return (places[first:end] for first, end in zip(firsts, [*firsts[1:], len(places)]))
+
+
+def _keys(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
+    return zip(*(batch[name].to_pylist() for name in names))
+
+
+def _fields(structs: pa.ListScalar) -> list[np.ndarray]:
+    return [field.to_numpy() for field in structs.values.flatten()]
+
+
+def _first_requests(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[tuple]:
+    for (own_id, variant), borrowed in zip(_keys(batch, *_HOLDER), batch["borrowed"]):
+        places, ids, variants, _ = _fields(borrowed)
+        possible = dense_enough(places, rules.exact_words, rules, rules.seeding[1]) & (ids < own_id)
+        if possible.any():
+            yield own_id, variant, _requests(rules, places[possible], ids[possible], variants[possible])
 
 
-def _parcels(rules: PassageRules, batch: pa.RecordBatch) -> list[tuple]:
-    """For each source, the excerpts that this batch of documents wants looked up there.
+def _later_requests(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[tuple]:
+    for holder, borrowed in zip(_keys(batch, *_HOLDER), batch["borrowed"]):
+        yield *holder, _requests(rules, *_fields(borrowed))
 
-    ``low`` and ``high`` bound the exact repeats that a stretch of borrowed seeds can belong to.
+
+def _requests(rules: PassageRules, places: np.ndarray, ids: np.ndarray, variants: np.ndarray) -> list[tuple]:
+    """For each source, the bounds of the excerpts around the places of its seeds."""
+    by_source = defaultdict(list)
+    for place, source in zip(places.tolist(), zip(ids.tolist(), variants.tolist())):
+        by_source[source].append(place)
+    return [
+        (*source, max(near[0] - rules.reach, 0), near[-1] + rules.reach)
+        for source, own in by_source.items()
+        for near in _split_at_gaps(own, 2 * rules.reach)
+    ]
+
+
+def _in_chains(rules: PassageRules, places: np.ndarray, span: float, uncut: np.ndarray | None = None) -> np.ndarray:
+    """Which seeds could be on a passage's chain over ``span`` words and, if given, near an ``uncut`` seed of it."""
+    words, slack = rules.exact_words, rules.seeding[1] - 1
+    firsts = np.flatnonzero(np.diff(places, prepend=-math.inf) > rules.max_gap + words + slack)
+    sizes = np.diff(firsts, append=len(places))
+    wide = places[firsts + sizes - 1] - places[firsts] + words + slack >= span
+    chained = np.repeat(wide & (sizes * (slack + 1) >= rules.intact(rules.min_words, words)), sizes)
+    if uncut is None:
+        return chained
+    apart = places + np.repeat(np.arange(len(sizes)), sizes) * rules.reach
+    return chained & (apart[uncut].searchsorted(apart - rules.reach) < apart[uncut].searchsorted(apart + rules.reach))
+
+
+def _rarest(rules: PassageRules, seeds: np.ndarray, span: float, uncut: np.ndarray | None = None) -> np.ndarray:
+    """The seeds that can be the rarest of a chain, because seeds at least as frequent make one around them.
+
+    Two texts with a chain in common both name its rarest seed, so no pair is lost. A line of boilerplate among
+    rarer words names none, and its many holders are not paired up.
     """
-    (words, window), margin, parcels = rules.seeding, rules.reach, defaultdict(list)
-    keys = zip(batch["id"].to_pylist(), batch["text_hash"].to_pylist())
-    for key, body, borrowed in zip(keys, each_text(batch["text"]), batch["borrowed"]):
-        fields = [field.to_numpy() for field in borrowed.values.flatten()]
-        possible = dense_enough(fields[0], rules.exact_words, rules, window)
-        seeds, codes = list(zip(*(field[possible].tolist() for field in fields))), None
-        for stretch in _split_at_gaps(seeds, rules.min_words):
-            low, high = stretch[0][0] - window + 1, stretch[-1][0] + words + window - 1
-            codes, by_source = word_codes(body) if codes is None else codes, defaultdict(list)
-            for seed in stretch:
-                by_source[seed[1:]].append(seed)
-            for source, own in by_source.items():
-                for near in _split_at_gaps(own, 2 * margin):
-                    first, end = max(near[0][0] - margin, 0), near[-1][0] + margin
-                    parcels[source].append((*key, first, low, high, codes[first:end].tobytes()))
-    return [(*source, excerpts) for source, excerpts in parcels.items()]
+    named, left = np.zeros(len(seeds), bool), np.arange(len(seeds))
+    while len(left := left[_in_chains(rules, seeds["place"][left], span, None if uncut is None else uncut[left])]):
+        lowest = seeds["level"][left] == seeds["level"][left].min()
+        named[left[lowest]] = True
+        left = left[~lowest]
+    return seeds[named]
+
+
+def _chained_seeds(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[tuple]:
+    for key, body, borrowed in zip(_keys(batch, *_HOLDER, "text_hash"), each_text(batch["text"]), batch["borrowed"]):
+        places, _, _, levels = _fields(borrowed)
+        if (kept := _in_chains(rules, places, rules.min_source_words)).any():
+            seeds = kmer_hashes(word_codes(body), rules.seeding[0])[places[kept]]
+            yield *key, np.rec.fromarrays([seeds, places[kept], levels[kept]], _CHAINED).tobytes()
+
+
+def _offers(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[tuple]:
+    for holder, chained in zip(_keys(batch, *_HOLDER), each_text(batch["chained"])):
+        yield *holder, np.unique(_rarest(rules, np.frombuffer(chained, _CHAINED), rules.min_source_words)["seed"])
+
+
+def _asks(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[tuple]:
+    for key, chained, found in zip(_keys(batch, *_HOLDER, "text_hash"), each_text(batch["chained"]), batch["passages"]):
+        seeds = np.frombuffer(chained, _CHAINED)
+        places, uncut = seeds["place"].astype(np.int64), np.ones(len(seeds), bool)
+        for first, end in zip(*_fields(found)[:2]) if found.is_valid else ():
+            uncut[slice(*places.searchsorted([first, end - rules.seeding[0] + 1]))] = False
+        if uncut.any() and len(asks := _rarest(rules, seeds, rules.min_words, uncut)):
+            yield *key, chained, asks[["seed", "place"]].tolist()
+
+
+def _parcels(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """For each source, the excerpts that this batch wants looked up there. A popular source gets several parcels."""
+    parcels, held = defaultdict(list), 0
+    for key, body, requests in zip(_keys(batch, *_DOCUMENT), each_text(batch["text"]), batch["requests"]):
+        codes = word_codes(body)
+        for source_id, variant, first, end in zip(*(field.tolist() for field in _fields(requests))):
+            parcels[source_id, variant].append((*key, first, codes[first:end].tobytes()))
+            held += codes[first:end].nbytes
+            if len(parcels[source_id, variant]) == ROWS_PER_STEP:
+                yield source_id, variant, parcels.pop((source_id, variant))
+            if held > _PARCEL_BYTES:
+                yield from ((*source, excerpts) for source, excerpts in parcels.items())
+                parcels, held = defaultdict(list), 0
+    yield from ((*source, excerpts) for source, excerpts in parcels.items())
 
 
 def _passages(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -180,21 +319,6 @@ def _passages(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[tuple]:
                 yield excerpt["id"], excerpt["text_hash"], source_id, first + shift, end + shift, *rest
 
 
-def _uncut_runs(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_steps(batches):
-        found = []
-        for row in batch.to_pylist():
-            hashes = kmer_hashes(np.frombuffer(row["codes"], "<u4"), rules.min_words)
-            places = row["first"] + np.arange(len(hashes), dtype=np.int32)
-            uncut = (row["low"] <= places) & (places + rules.min_words <= row["high"])
-            for passage in row["passages"] or ():
-                uncut[slice(*places.searchsorted([passage["first"] - rules.min_words + 1, passage["end"]]))] = False
-            count = np.count_nonzero(uncut)
-            found.append((hashes[uncut], np.full(count, row["id"]), np.full(count, row["text_hash"]), places[uncut]))
-        if found:
-            yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["seed", *_DOCUMENT, "place"])
-
-
 def _cut_texts(texts: pa.Array, passages: pa.Array) -> pa.Array:
     cuts = [_cut(body, found.as_py()) if body else (None, 0) for body, found in zip(each_text(texts), passages)]
     return pa.array(cuts, pa.struct({"text": pa.string(), "removed": pa.int64()}))

@@ -46,6 +46,13 @@ def test_alignments_are_true_and_cover_every_exact_repeat(seed, n_codes):
     assert all(covered >= set(range(at, at + 10)) for at in range(len(query)) if query[at : at + 10] in runs)
 
 
+def test_a_stray_copy_of_an_end_word_does_not_pad_a_short_repeat():
+    shared, own = list(range(45)), list(range(100, 105))
+    source = Source(np.array(shared, np.uint32), PassageRules())
+    for query in ([shared[0], *own, *shared], [*shared, *own, shared[-1]]):
+        assert list(source.passages_in(np.array(query, np.uint32))) == []
+
+
 def test_planted_passages_go_and_everything_else_stays(spark, many_partitions):
     passage, pieced = prose(1, 120), prose(2, 50)
     fuzzy = [word if at % 17 else "edited" for at, word in enumerate(passage[:60] + passage[62:], 1)]
@@ -131,6 +138,23 @@ def test_short_edited_copies_go_exactly_when_brute_force_aligns_them(spark):
             assert distance <= edits and end - first >= max(50, 5 * edits)
 
 
+def test_edited_copies_go_when_earlier_texts_hold_the_passage_in_pieces(spark):
+    plain, layered, swapped, drifting, partial = (prose(seed, size) for seed, size in enumerate([70, 70, 70, 70, 90]))
+    lead = prose(9, 60)
+    cases = [
+        [(plain[:45], 0), (plain[25:], 0), (plain, 0), (_edited(plain, [35]), 70)],
+        [(layered[:45], 0), (layered[25:], 0)] * 30 + [(layered, 0), (_edited(layered, range(5, 66, 6)), 70)],
+        [(swapped[:35], 0), (swapped[25:], 0), (swapped[30:] + swapped[:35], 0), (swapped, 0)],
+        [(_edited(swapped, [place]), 70) for place in range(10, 60)],
+        [(lead + drifting[:35], 0), (drifting[25:], 0), (lead + drifting, 95), (_edited(drifting, [40]), 70)],
+        [(partial[:55], 0), (partial[45:], 0), (partial, 55), (_edited(partial, [70]), 90)],
+    ]
+    texts, removed = zip(*sum(cases, []))
+    cleaned = _cleaned(spark, texts)
+    assert tuple(row.removed_words for row in cleaned) == removed
+    assert [tuple(passage) for passage in cleaned[3].passages] == [(0, 70, 2, 0, 70, 1)]
+
+
 def test_floods_of_one_row_or_one_id_are_not_paired_up(spark):
     passage = " ".join(prose(1, 60))
     rows = [(1, passage)] * 5_000 + [(2, passage)] * 5_000
