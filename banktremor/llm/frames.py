@@ -9,6 +9,7 @@ from banktremor.operators.cleaning import quoted
 from banktremor.workspace import stage
 
 _COPIES_PER_STEP = 10_000
+_SHARES_PER_PARTITION = 4
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -40,6 +41,25 @@ def attach(rows: DataFrame, key: Column, table: DataFrame, table_key: Column, *c
     return with_fields(joined, F.col(found)).drop(key_name, found)
 
 
+def attach_salted(
+    rows: DataFrame, key: Column, spread_by: Column, table: DataFrame, table_key: str, *columns: str
+) -> DataFrame:
+    """Like ``attach``, for a stored table that counts each key's rows as ``copies``.
+
+    A key with more than its share of the rows is dealt over several tasks by ``spread_by``. There can be no more
+    such keys than shares, which bounds the broadcast that names them.
+    """
+    shares = _SHARES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max((table.agg(F.sum("copies")).first()[0] or 0) / shares, 1.0)
+    table = table.withColumn("salts", F.ceil(F.col("copies") / share))
+    hot_key, salts = unused_name(), unused_name()
+    hot = table.where("salts > 1").select(F.col(table_key).alias(hot_key), F.col("salts").alias(salts))
+    marked = rows.join(F.broadcast(hot), key == F.col(hot_key), "left")
+    own = F.struct(key.alias(table_key), F.coalesce(F.pmod(F.xxhash64(spread_by), salts), F.lit(0)).alias("salt"))
+    dealt = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    return attach(marked, own, dealt, F.struct(table_key, "salt"), *columns).drop(hot_key, salts)
+
+
 def long_id(name: str) -> Column:
     """An integer id column as a 64-bit one."""
     return column(name).cast("long")

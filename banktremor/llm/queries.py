@@ -1,15 +1,15 @@
 """The operators as ready jobs over a folder of tables. Each takes the session and the folder.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality) and ``embeddings``
-(vec_id, embedding), each as ``<name>.parquet``. Jobs that learn keep a fold of the documents out of training and
-mark it as ``held_out``, so that their quality can be measured on the result.
+(vec_id, embedding, label), each as ``<name>.parquet``. Jobs that learn keep a fold of the documents out of training
+and mark it as ``held_out``, so that their quality can be measured on the result.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from banktremor.llm import bpe
-from banktremor.llm.frames import with_fields
+from banktremor.llm.frames import settle, with_fields
 from banktremor.llm.language import fit_language_profiles, identify_language
 from banktremor.llm.licenses import fit_license_classifier, scan_licenses
 from banktremor.llm.lines import apply_quality_rules, fit_line_labeller
@@ -19,6 +19,9 @@ from banktremor.llm.ppm import score_with_ppm
 from banktremor.llm.quality import fit_compression_classifier, score_quality
 from banktremor.llm.search import build_impact_index, quantize, search_top_k
 from banktremor.llm.simhash import near_duplicate_groups
+from banktremor.llm.token_alignment import MEASURES, align_tokenizers
+from banktremor.llm.tokenizer_files import BYTE_LEVEL_FILE, SENTENCEPIECE_FILE, load_tokenizer
+from banktremor.llm.vector_codes import encode_vectors, fit_product_quantizer, with_group_error
 from banktremor.llm.vocabulary import load_vocabulary
 from banktremor.sources.tables import read_table
 from banktremor.workspace import spread
@@ -112,6 +115,31 @@ def bpe_round_trip(spark: SparkSession, tables: str, tokenizer: str | None = Non
     )
 
 
+def vector_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Each embedding as eight one-of-sixteen codes at a resolution of 1/4096, with its own and its label's error."""
+    embeddings = spread(read_table(spark, tables, "embeddings"))
+    vectors = embeddings.select("vec_id", "label", quantize(F.col("embedding"), 4096).alias("vector"))
+    vectors = settle(vectors).dropna(subset="vector")
+    quantizer = fit_product_quantizer(vectors, parts=8, entries=16, passes=6)
+    encoded = with_group_error(settle(encode_vectors(vectors, quantizer).drop("vector")), "label", "label_error")
+    code = F.array_join(F.transform("codes", lambda entry: F.format_string("%02x", entry)), "")
+    digest = F.sha2(F.lit(",".join(map(str, quantizer.codebooks.flat))), 256)
+    return encoded.select("vec_id", code.alias("code"), "error", "label_error", digest.alias("codebooks_sha256"))
+
+
+def tokenizer_alignment(
+    spark: SparkSession, tables: str, a: str = BYTE_LEVEL_FILE, b: str = SENTENCEPIECE_FILE
+) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual its links are in the whole corpus."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups != "", F.sha2(groups, 256)).otherwise("")
+
+    docs = read_table(spark, tables, "documents")
+    aligned = align_tokenizers(docs, load_tokenizer(a), load_tokenizer(b), keep=digest)
+    return aligned.rows.select("doc_id", *MEASURES, F.col("groups").alias("groups_sha256"))
+
+
 JOBS = (
     compression_quality,
     ppm_scores,
@@ -123,4 +151,6 @@ JOBS = (
     passage_dedup,
     line_quality,
     bpe_round_trip,
+    vector_codes,
+    tokenizer_alignment,
 )

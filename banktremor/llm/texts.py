@@ -46,8 +46,11 @@ def each_text(texts: pa.Array) -> Iterator[bytes]:
         yield from part.to_pylist()
 
 
-def per_text(text: str, prepare: Callable[[], Callable[[bytes], Any]], returns: str) -> Column:
-    """A column of type ``returns`` computed from each text by the helper that ``prepare`` makes once per task."""
+def per_text(text: str | Column, prepare: Callable[[], Callable[[bytes], Any]], returns: str) -> Column:
+    """A column of type ``returns`` computed from each text by the helper that ``prepare`` makes once per task.
+
+    ``text`` names a text column, or is a binary column without nulls.
+    """
     kind = DataType.fromDDL(returns)
     arrow_kind = to_arrow_type(kind)
 
@@ -56,7 +59,7 @@ def per_text(text: str, prepare: Callable[[], Callable[[bytes], Any]], returns:
         for texts in batches:
             yield pa.array(list(map(helper, each_text(texts))), arrow_kind)
 
-    return F.arrow_udf(apply, kind)(utf8(text))
+    return F.arrow_udf(apply, kind)(utf8(text) if isinstance(text, str) else text)
 
 
 def map_rows(rows: DataFrame, helper: Callable[[pa.RecordBatch], Iterable[tuple]], schema: str) -> DataFrame:
