@@ -1,27 +1,52 @@
 """Run one job of the subpackage: ``python -m banktremor.llm JOB --tables FOLDER --out FOLDER``."""
 
 import argparse
+import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from banktremor.llm import queries
+from banktremor.llm.arc import convert_arc_to_warc
+from banktremor.llm.archives import read_archives
 from banktremor.session import start_session
 from banktremor.sources.outputs import Outputs
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Store the job's result as ``<out>/<job>.parquet``, in a new session unless given one."""
-    jobs = {job.__name__: job for job in queries.JOBS}
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("banktremor.llm", description="Prepare documents as language-model training data.")
-    parser.add_argument("job", choices=jobs)
-    parser.add_argument("--tables", required=True, help="folder of the tables documents, labels and embeddings")
-    parser.add_argument("--out", required=True, help="folder in which the result is stored")
-    parser.add_argument("--overwrite", action="store_true", help="replace the result if it exists")
-    options = parser.parse_args(arguments)
-    outputs = Outputs(spark or start_session(), options.out, options.overwrite)
-    outputs.require_writable(options.job)
-    outputs.write_parquet(jobs[options.job](outputs.spark, options.tables), options.job)
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for job in queries.JOBS:
+        command = commands.add_parser(job.__name__, help=inspect.getdoc(job).splitlines()[0])
+        command.set_defaults(action=_store, job=job)
+        command.add_argument("--tables", required=True, help="folder of the tables documents, labels and embeddings")
+        command.add_argument("--out", required=True, help="folder in which the result is stored as <job>.parquet")
+        command.add_argument("--overwrite", action="store_true", help="replace the result if it exists")
+
+    convert = commands.add_parser("convert_archives", help="Turn ARC files into WARC files that hold a payload once.")
+    convert.set_defaults(action=_convert)
+    convert.add_argument("--archives", required=True, help="file, folder or glob of ARC files")
+    convert.add_argument("--out", required=True, help="new folder for the WARC files")
+    convert.add_argument("--min-revisit-bytes", type=int, default=0, help="store smaller payloads every time")
+    return parser
+
+
+def _store(spark: SparkSession, options: argparse.Namespace) -> None:
+    outputs = Outputs(spark, options.out, options.overwrite)
+    outputs.require_writable(options.job.__name__)
+    outputs.write_parquet(options.job(spark, options.tables), options.job.__name__)
+
+
+def _convert(spark: SparkSession, options: argparse.Namespace) -> None:
+    archives = read_archives(spark, options.archives)
+    records = convert_arc_to_warc(archives, options.out, min_revisit_bytes=options.min_revisit_bytes)
+    records.groupBy("record_type", "truncated", "problem").count().show()
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one job, in a new session unless given one."""
+    options = _parser().parse_args(arguments)
+    options.action(spark or start_session(), options)
 
 
 if __name__ == "__main__":
