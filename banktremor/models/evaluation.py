@@ -5,6 +5,7 @@ The rows are read several times, so they should be stored or materialized.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -15,6 +16,12 @@ from banktremor.errors import InputError
 from banktremor.functions.numbers import clamp_non_negative
 from banktremor.models.features import median_fills
 from banktremor.models.linear import Fit, LinearModel, fit_linear_models
+from banktremor.operators.bootstrap import (
+    RESAMPLES,
+    gain_intervals,
+    resampled_classification_metrics,
+    resampled_r_squared,
+)
 from banktremor.operators.metrics import classification_metrics, r_squared, regression_metrics
 from banktremor.operators.periods import by_period, period_slice, require_two_periods
 from banktremor.operators.ranking import with_rank
@@ -30,11 +37,13 @@ _GAIN_SCHEMA = (
     "horizon int, test_year int, n_train bigint, n_test bigint, r2_base double, r2_with_news double, "
     "r2_gain double"
 )
-_CLASSIFIER_GAIN_SCHEMA = (
-    "horizon int, metric string, test_year int, n_train bigint, n_test bigint, n_bad bigint, value_base double, "
-    "value_with_news double, gain double"
+_PREDICTION_SCHEMA = (
+    "kind string, horizon int, test_year int, n_train bigint, stname string, actual double, setup int, predicted double"
 )
 
+# For each kind of model, the column that it predicts at each horizon.
+Targets = Mapping[str, Mapping[int, str]]
+
 
 def compare_feature_sets(rows: DataFrame, setups: Mapping[str, Sequence[str]], last_year_only: bool) -> DataFrame:
     """Test each non-empty feature set on every year but the first, or on the last, after training on all earlier.
@@ -97,42 +106,76 @@ def compare_feature_sets(rows: DataFrame, setups: Mapping[str, Sequence[str]], l
 
 
 class _HorizonTrial(NamedTuple):
-    """One horizon's test rows, the columns that describe it, and its models without and with news."""
+    """One horizon's kind of model, its test rows, the columns that describe it, and its fits without and with news."""
 
+    kind: str
     test: DataFrame
     description: list[Column]
     target: Column
     without_news: LinearModel
     with_news: LinearModel
 
+    def predictions(self) -> Column:
+        """Generator: ``setup`` 0 without news and 1 with it, and the value or probability that it ``predicted``."""
+        predict = LinearModel.probability if self.kind == "logistic" else LinearModel.margin
+        return F.posexplode(F.array(predict(self.without_news), predict(self.with_news))).alias("setup", "predicted")
+
 
-def _horizon_trials(
-    rows: DataFrame, kind: str, base: Sequence[str], news: Sequence[str], targets: Mapping[int, str]
-) -> list[_HorizonTrial]:
+def _horizon_trials(rows: DataFrame, base: Sequence[str], news: Sequence[str], targets: Targets) -> list[_HorizonTrial]:
     """Each horizon is tested on the last year that has its target; one without training rows is left out.
 
-    Training ends ``horizon`` years before that year, so that its targets were known by then.
+    Training ends ``horizon`` years before that year, and at least one, so that its targets were known by then.
     """
-    counts = [F.count(target).alias(target) for target in targets.values()]
+    wanted = [(kind, horizon, target) for kind, listed in targets.items() for horizon, target in listed.items()]
+    counts = [F.count(target).alias(target) for _, _, target in wanted]
     known = rows.groupBy("year").agg(F.count("*").alias("_rows"), *counts).collect()
     splits, folds = [], []
-    for horizon, target in targets.items():
+    for kind, horizon, target in wanted:
         test_year = max((year.year for year in known if year[target]), default=0)
-        if n_train := sum(year[target] for year in known if year.year <= test_year - horizon):
+        last_trained = test_year - max(horizon, 1)
+        if n_train := sum(year[target] for year in known if year.year <= last_trained):
             facts = {"horizon": F.lit(horizon), "test_year": F.lit(test_year), "n_train": F.lit(n_train).cast("bigint")}
             test = period_slice(rows.dropna(subset=target), [test_year])
-            splits.append((test, [fact.alias(name) for name, fact in facts.items()], F.col(target)))
-            folds.append((target, F.isnotnull(target) & (F.col("year") <= test_year - horizon)))
+            splits.append((kind, test, [fact.alias(name) for name, fact in facts.items()], F.col(target)))
+            folds.append(Fit(kind, base, target, F.isnotnull(target) & (F.col("year") <= last_trained)))
     if not folds:
         return []
 
-    n_rows = sum(year["_rows"] for year in known)
-    fills = median_fills(rows, [*base, *news], [is_train for _, is_train in folds], n_rows)
-    fits = [Fit(kind, features, *fold, fill) for fold, fill in zip(folds, fills) for features in (base, [*base, *news])]
+    features, n_rows = [*base, *news], sum(year["_rows"] for year in known)
+    fills = median_fills(rows, features, [fold.where for fold in folds], n_rows)
+    fits = [replace(fold, features=names, fills=fill) for fold, fill in zip(folds, fills) for names in (base, features)]
     models = fit_linear_models(rows, fits)
     return [_HorizonTrial(*split, *pair) for split, *pair in zip(splits, models[::2], models[1::2])]
 
 
+def _gain() -> tuple[Column, Column, Column]:
+    """Aggregates over a ``metric``'s two setups: its value without and with news, and by how much news improves it."""
+    without_news, with_news = (F.max(F.when(F.col("setup") == setup, F.col("value"))) for setup in (0, 1))
+    gain = F.when(F.col("metric") == "brier", without_news - with_news).otherwise(with_news - without_news)
+    return without_news, with_news, gain
+
+
+def paired_predictions(rows: DataFrame, base: Sequence[str], news: Sequence[str], targets: Targets) -> DataFrame:
+    """Every tested area's ``actual`` outcome, and what each ``kind`` and ``setup`` of model ``predicted`` for it."""
+    tested = [
+        trial.test.select(F.lit(trial.kind), *trial.description, "stname", trial.target, trial.predictions())
+        for trial in _horizon_trials(rows, base, news, targets)
+    ]
+    return reduce(DataFrame.union, tested, rows.sparkSession.createDataFrame([], _PREDICTION_SCHEMA).limit(0))
+
+
+def gain_significance(predictions: DataFrame, resamples: int = RESAMPLES, seed: int = 0) -> DataFrame:
+    """Per horizon and ``metric`` of stored ``paired_predictions``, the gain from news and its bootstrap by area."""
+    trial, area = ["horizon", "setup"], F.struct(F.lit(seed), "stname")
+    values = []
+    for kind, resample in (("logistic", resampled_classification_metrics), ("ridge", resampled_r_squared)):
+        metrics = resample(predictions.where(F.col("kind") == kind), "actual", "predicted", area, trial, resamples)
+        keep = [*trial, "replicate", "n_rows"]
+        values.append(unpivot_metrics(metrics, keep, metrics.drop(*keep).columns))
+    gains = DataFrame.union(*values).groupBy("horizon", "metric", "replicate", "n_rows").agg(_gain()[-1].alias("gain"))
+    return gain_intervals(gains, ["horizon", "metric"]).withColumnRenamed("n_rows", "n_test")
+
+
 def nested_models(rows: DataFrame, base: Sequence[str], news: Sequence[str], targets: Mapping[int, str]) -> DataFrame:
     """Per horizon, the out-of-time R-squared of ridge models without and with news."""
     results = [
@@ -142,7 +185,7 @@ def nested_models(rows: DataFrame, base: Sequence[str], news: Sequence[str], tar
             r_squared(trial.target, trial.without_news.margin()).alias("r2_base"),
             r_squared(trial.target, trial.with_news.margin()).alias("r2_with_news"),
         )
-        for trial in _horizon_trials(rows, "ridge", base, news, targets)
+        for trial in _horizon_trials(rows, base, news, {"ridge": targets})
     ]
     if not results:
         return rows.sparkSession.createDataFrame([], _GAIN_SCHEMA)
@@ -153,21 +196,11 @@ def nested_classifiers(
     rows: DataFrame, base: Sequence[str], news: Sequence[str], labels: Mapping[int, str]
 ) -> DataFrame:
     """Per horizon and ``metric``, logistic models without and with news; a positive ``gain`` means news helps."""
-    predictions = [
-        trial.test.select(
-            *trial.description,
-            trial.target.alias("label"),
-            F.posexplode(F.array(trial.without_news.probability(), trial.with_news.probability())).alias("setup", "p"),
-        )
-        for trial in _horizon_trials(rows, "logistic", base, news, labels)
-    ]
-    if not predictions:
-        return rows.sparkSession.createDataFrame([], _CLASSIFIER_GAIN_SCHEMA)
     trial = ["horizon", "test_year", "n_train"]
-    metrics = classification_metrics(materialize(reduce(DataFrame.union, predictions)), "label", "p", [*trial, "setup"])
+    predictions = materialize(paired_predictions(rows, base, news, {"logistic": labels}))
+    metrics = classification_metrics(predictions, "actual", "predicted", [*trial, "setup"])
     values = unpivot_metrics(metrics, [*trial, "setup", "n_rows", "n_bad"], ["roc_auc", "average_precision", "brier"])
-    without_news, with_news = (F.max(F.when(F.col("setup") == setup, F.col("value"))) for setup in (0, 1))
-    gain = F.when(F.col("metric") == "brier", without_news - with_news).otherwise(with_news - without_news)
+    without_news, with_news, gain = _gain()
     return values.groupBy("horizon", "metric", "test_year", "n_train", F.col("n_rows").alias("n_test"), "n_bad").agg(
         without_news.alias("value_base"), with_news.alias("value_with_news"), gain.alias("gain")
     )
