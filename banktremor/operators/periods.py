@@ -82,6 +82,12 @@ def smooth_signal(
     return blocks.withColumns(smoothed).where(F.col("_block") == own_block).drop("_day", "_block")
 
 
+def around_events(events: DataFrame, period: str, before: int, after: int) -> DataFrame:
+    """Each event once per ``offset`` of its window, with its ``period`` moved by that many."""
+    offsets = F.explode(F.sequence(F.lit(-before), F.lit(after)))
+    return events.withColumn("offset", offsets).withColumn(period, F.col(period) + F.col("offset"))
+
+
 def event_window(
     observations: DataFrame, events: DataFrame, entity: str, period: str, before: int, after: int
 ) -> DataFrame:
@@ -89,11 +95,6 @@ def event_window(
 
     Overlapping events each count. Every offset also gets one row of nulls, so that aggregates list it.
     """
-    offsets = F.explode(F.sequence(F.lit(-before), F.lit(after)))
-    wanted = (
-        with_blank_row(events.select(entity, period).distinct())
-        .withColumn("offset", offsets)
-        .withColumn(period, F.col(period) + F.col("offset"))
-    )
+    wanted = around_events(with_blank_row(events.select(entity, period).distinct()), period, before, after)
     found = wanted.join(observations.withColumn("_found", F.lit(True)), [entity, period], "left")
     return found.where(F.col("_found") | F.isnull(entity)).drop("_found")
