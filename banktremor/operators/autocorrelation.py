@@ -3,6 +3,7 @@
 ``units`` have a ``geoid`` and a non-null value. ``borders`` list each pair of neighbours in both directions.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -17,6 +18,7 @@ from banktremor.workspace import materialize
 
 SIGNIFICANCE_LEVEL = 0.025
 DRAWS = 5_000
+LEAST_TESTED_UNITS = 10
 
 # Equal sums that were added up in different orders still count as equal.
 _TIE_TOLERANCE = 1e-9
@@ -94,6 +96,44 @@ def local_moran(units: DataFrame, borders: DataFrame, value: str) -> DataFrame:
     )
 
 
+def equal_weight_moran(units: DataFrame, links: DataFrame, value: str) -> DataFrame:
+    """Moran's I, overall and per unit, where every unit has the same number of ``links``, which need not be mutual.
+
+    ``lag_score`` standardises a unit's ``spatial_lag`` against neighbours drawn without replacement from all other
+    units, and is null if those are all equal. ``moran_z`` standardises ``moran_i`` against independent normal values
+    (Cliff and Ord 1981). Both need ten units, and some that are no neighbours. Equal values give nothing but nulls.
+    Both inputs are read several times, so they should be stored.
+    """
+    own, z, lag = F.col(value), F.col("z"), F.col("spatial_lag")
+    summary = F.count("*"), F.avg(own), F.when(varies(own), F.stddev_pop(own)), F.min(own), F.max(own)
+    n, mean, deviation, least, greatest = units.select(*summary).first()
+    n_least, n_greatest = units.select(F.count_if(own == least), F.count_if(own == greatest)).first()
+    scored = units.select("geoid", value, F.try_divide(own - mean, F.lit(deviation)).alias("z"))
+    heard = lookup(links, scored.select(F.col("geoid").alias("neighbor_geoid"), z), ["neighbor_geoid"], "inner")
+    lags = heard.groupBy("geoid").agg(F.avg(z).alias("spatial_lag"), F.count("*").alias("k"))
+    local = materialize(scored.join(lags, "geoid", "left").withColumn("local_i", z * lag))
+    moran, k = local.select(F.avg("local_i"), F.max("k")).first()
+
+    lag_score = moran_z = F.lit(None)
+    if n >= LEAST_TESTED_UNITS and moran is not None and k < n - 1:
+        others_mean = -z / (n - 1)
+        lag_variance = ((n - z * z) / (n - 1) - others_mean**2) * ((n - 1 - k) / (k * (n - 2)))
+        others_equal = F.when(own == least, n_greatest).when(own == greatest, n_least).eqNullSafe(n - 1)
+        lag_score = F.when(~others_equal & (lag_variance > 0), (lag - others_mean) / F.sqrt(lag_variance))
+        moran_z = F.lit((moran + 1 / (n - 1)) / math.sqrt(_moran_variance(links, n, k)))
+    statistics = {"lag_score": lag_score, "moran_i": F.lit(moran), "moran_z": moran_z}
+    return local.drop("k").withColumns({name: column.cast("double") for name, column in statistics.items()})
+
+
+def _moran_variance(links: DataFrame, n: int, k: int) -> float:
+    """The variance under normality follows from the number of mutual links and from how often each unit is chosen."""
+    ends = F.least("geoid", "neighbor_geoid"), F.greatest("geoid", "neighbor_geoid")
+    mutual = links.groupBy(*ends).count().where(F.col("count") > 1).count()
+    squared_choices = links.groupBy("neighbor_geoid").count().select(F.sum(F.col("count") ** 2)).first()[0]
+    pair_sum, unit_sum = (n * k + 2 * mutual) / k**2, 3 * n + squared_choices / k**2
+    return (pair_sum - unit_sum / n + 3) / (n**2 - 1) - 1 / (n - 1) ** 2
+
+
 def local_significance(spots: DataFrame, draws: int = DRAWS, seed: int = 0) -> DataFrame:
     """Estimate from ``local_moran`` rows the chance that random neighbours would score at least as high.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from banktremor.functions.geometry import centre_of_mass, is_usable, project, project_vertex, ring_masses
 from banktremor.functions.strings import trimmed
 from banktremor.operators.joins import lookup
+from banktremor.operators.neighbors import nearest_neighbors
 
 
 def attach_to_boundaries(
@@ -58,6 +59,12 @@ def region_centroids(boundaries: DataFrame) -> DataFrame:
     )
 
 
+def nearest_areas(areas: DataFrame, k: int, x: str = "centroid_x", y: str = "centroid_y") -> DataFrame:
+    """Each area's ``k`` nearest others by map metres, however far; unlike shared borders, this covers islands too."""
+    found = nearest_neighbors(areas, k, "geoid", x, y)
+    return found.withColumnsRenamed({"neighbor": "neighbor_geoid", "distance": "distance_m"})
+
+
 def geometry_profile(boundaries: DataFrame) -> DataFrame:
     """Replace ``geometry`` by its numbers of polygons, holes and vertices, and its bounding box."""
     rings = F.flatten("geometry")

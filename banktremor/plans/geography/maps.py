@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from banktremor.operators.dashboard import share_map_dataset
-from banktremor.operators.maps import attach_to_boundaries, project_equal_area, region_centroids, shared_borders
+from banktremor.operators.maps import (
+    attach_to_boundaries,
+    nearest_areas,
+    project_equal_area,
+    region_centroids,
+    shared_borders,
+)
 from banktremor.operators.periods import NamedWindows, period_range
 from banktremor.operators.reports import window_stress
 from banktremor.plans.fundamentals.panel import REPORT_YEARS, labeled_panel
@@ -12,6 +18,7 @@ from banktremor.plans.stress.build import panel_scored_without_news
 from banktremor.sources.tables import read_table
 
 CRISIS_WINDOWS = {"2008-2010": (2008, 2010), "2023": (2023, 2023), "full": None}
+NEAREST_AREAS = 8
 
 
 def boundary_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +36,11 @@ def area_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_borders(read_table(spark, data_dir, "boundaries"))
 
 
+def area_nearest_neighbors(spark: SparkSession, data_dir: str, k: int = NEAREST_AREAS) -> DataFrame:
+    """Find each area's nearest areas by centroid, as spatial weights that need no shared border."""
+    return nearest_areas(area_centroids(spark, data_dir), k)
+
+
 def bad_year_share_map(spark: SparkSession, data_dir: str, years: tuple[int, int] = REPORT_YEARS) -> DataFrame:
     """Map each area's share of bad years, with the point at which its letter code is drawn."""
     panel = period_range(labeled_panel(spark, data_dir), *years)
