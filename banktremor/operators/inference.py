@@ -16,6 +16,14 @@ from banktremor.workspace import materialize
 _LEAST_REMAINDER = 1e-6
 
 
+def signal_pairs(
+    rows: DataFrame, signals: Sequence[str], outcomes: Sequence[str] | Mapping[str | int, str], keep: Sequence[str]
+) -> DataFrame:
+    """Each row once per ``signal`` and ``outcome``, with their values as ``x`` and ``y``, nulls included."""
+    targets = unpivot_metrics(rows, [*keep, *signals], outcomes, "outcome", "y", list_all=not keep)
+    return unpivot_metrics(targets, [*keep, "outcome", "y"], signals, "signal", "x")
+
+
 def trend_lines(
     rows: DataFrame,
     signals: Sequence[str],
@@ -26,9 +34,7 @@ def trend_lines(
 
     Every combination is listed, with ``n_pairs``, ``slope``, ``intercept`` and ``correlation``.
     """
-    targets = unpivot_metrics(rows, [*by, *signals], outcomes, "outcome", "y", list_all=not by)
-    pairs = unpivot_metrics(targets, [*by, "outcome", "y"], signals, "signal", "x")
-    line = fit_line(F.col("y"), F.col("x"))
+    pairs, line = signal_pairs(rows, signals, outcomes, by), fit_line(F.col("y"), F.col("x"))
     return pairs.groupBy(*by, "signal", "outcome").agg(
         *[column.alias(name) for name, column in line._asdict().items()]
     )
@@ -83,6 +89,7 @@ def compare_with_rest(rows: DataFrame, group: str, value: str) -> DataFrame:
         (own.mean - margin).alias("ci_low"),
         (own.mean + margin).alias("ci_high"),
         F.col("mean_rest").alias("rest_mean"),
+        test.std_error.alias("std_error"),
         test.t.alias("welch_t"),
         test.degrees_of_freedom.alias("welch_df"),
     )

@@ -19,6 +19,7 @@ VOLATILITY_ROWS = 20
 REACTION_DAYS = 7
 FORECAST_ROWS = 5
 NEWS_DAYS = 7
+STRESSED_STD = 0.02
 WARNING_SIGNALS = ("tone_7d", "tone_dispersion", "rolling_std", "relative_volume")
 
 
@@ -66,6 +67,30 @@ def with_own_news(prices: DataFrame, ticker_tone: DataFrame, spans: Sequence[int
     return smoothed.where("_traded").select(*prices.columns, *measures).fillna({count: 0})
 
 
+def is_stressed(least_std: float = STRESSED_STD) -> Column:
+    """Whether a day's ``rolling_std`` is above the limit while its ``tone_7d`` is negative; false if either is null."""
+    return F.coalesce((F.col("rolling_std") > least_std) & (F.col("tone_7d") < 0), F.lit(False))
+
+
+def stress_episodes(days: DataFrame, stressed: Column) -> DataFrame:
+    """Each maximal run of a ticker's stressed trading days, across gaps. It ``is_open`` if no later day is known."""
+    runs = {"_run": F.count_if(~stressed).over(_by_ticker()), "_next": F.lead("trade_date").over(_by_ticker())}
+    return (
+        days.withColumns(runs)
+        .where(stressed)
+        .groupBy("ticker", "_run")
+        .agg(
+            F.min("trade_date").alias("start_date"),
+            F.max("trade_date").alias("end_date"),
+            F.count("*").alias("n_days"),
+            F.max("rolling_std").alias("peak_std"),
+            F.min("tone_7d").alias("worst_tone"),
+            F.bool_or(F.isnull("_next")).alias("is_open"),
+        )
+        .drop("_run")
+    )
+
+
 def with_national_tone(prices: DataFrame, daily_tone: DataFrame) -> DataFrame:
     """Add the national ``tone_mean`` and ``tone_dispersion`` of each trading day."""
     national = daily_tone.select(F.col("news_date").alias("trade_date"), "tone_mean", "tone_dispersion")

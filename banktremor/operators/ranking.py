@@ -1,6 +1,6 @@
 """Ranks and running totals over groups that are far too large for one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,27 +11,43 @@ Order = Sequence[Column | str]
 
 
 def running_totals(rows: DataFrame, by: Sequence[str], order: Order, amounts: Mapping[str, Column]) -> DataFrame:
-    """Add the sum of each amount over the group's rows up to this one; ``order`` must break every tie.
+    """Add the sum of each amount over the group's rows up to this one; ``order`` must break every tie."""
+    return _running(rows, by, order, amounts, F.sum, lambda own, earlier: own + F.coalesce(earlier, F.lit(0)))
 
-    The rows are cut into ranges of even size, so a large group spans many tasks. Each range is summed on
-    its own. The one group that it continues from earlier ranges is then shifted by their total, so the
-    broadcast has at most one row per partition. The cut is stored, because both steps must see the same one.
+
+def running_minima(rows: DataFrame, by: Sequence[str], order: Order, amounts: Mapping[str, Column]) -> DataFrame:
+    """Add the least of each amount over the group's rows up to this one; ``order`` must break every tie."""
+    return _running(rows, by, order, amounts, F.min, F.least)
+
+
+def _running(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Order,
+    amounts: Mapping[str, Column],
+    gather: Callable[[Column | str], Column],
+    merge: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """The rows are cut into ranges of even size, so a large group spans many tasks.
+
+    Each range is gathered on its own. The one group that it continues from earlier ranges is then merged with their
+    result, so the broadcast has at most one row per partition. The cut is stored, as both steps must see the same one.
     """
     ranged = materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
     piece = ["_range", *by]
     earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy(*piece)
-        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-        .select(F.struct(*piece).alias("_piece"), *[F.sum(name).over(earlier).alias(name) for name in amounts])
+        .agg(*[gather(amount).alias(name) for name, amount in amounts.items()])
+        .select(F.struct(*piece).alias("_piece"), *[gather(name).over(earlier).alias(name) for name in amounts])
         .dropna(how="all", subset=list(amounts))
     )
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: F.sum(amount).over(so_far) + F.coalesce(name, F.lit(0)) for name, amount in amounts.items()}
+    results = {name: merge(gather(amount).over(so_far), F.col(name)) for name, amount in amounts.items()}
     return (
         ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), "_range")
         .join(F.broadcast(offsets), F.struct(*piece) == F.col("_piece"), "left")
-        .withColumns(totals)
+        .withColumns(results)
         .drop("_range", "_piece")
     )
 

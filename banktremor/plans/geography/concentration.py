@@ -3,16 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from banktremor.operators.autocorrelation import global_moran, local_moran, local_significance, neighbor_spillover
+from banktremor.operators.autocorrelation import (
+    equal_weight_moran,
+    global_moran,
+    local_moran,
+    local_significance,
+    neighbor_spillover,
+)
 from banktremor.operators.clusters import contiguous_clusters
 from banktremor.operators.inference import compare_group_means, compare_with_rest
-from banktremor.operators.maps import attach_to_boundaries
+from banktremor.operators.maps import attach_to_boundaries, nearest_areas
 from banktremor.operators.panel import with_leads
 from banktremor.operators.periods import period_range
 from banktremor.operators.reports import bad_period_share
+from banktremor.operators.significance import LEVEL, with_q_values, with_student_test
 from banktremor.plans.fundamentals.panel import REPORT_YEARS, labeled_panel
-from banktremor.plans.geography.maps import area_adjacency
+from banktremor.plans.geography.maps import NEAREST_AREAS, area_adjacency, bad_year_share_map
 from banktremor.sources.tables import read_table
+from banktremor.workspace import concurrently, materialize, stage
 
 
 def _on_map(spark: SparkSession, data_dir: str, figures: DataFrame) -> DataFrame:
@@ -22,14 +30,51 @@ def _on_map(spark: SparkSession, data_dir: str, figures: DataFrame) -> DataFrame
 
 def area_mean_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether each area's mean severity differs from that of all other areas."""
-    tests = compare_with_rest(labeled_panel(spark, data_dir), "stname", "severity")
+    tests = compare_with_rest(labeled_panel(spark, data_dir), "stname", "severity").drop("std_error")
     return tests.withColumnsRenamed({"n": "n_years", "mean": "mean_severity"})
 
 
 def division_mean_comparison(spark: SparkSession, data_dir: str, years: tuple[int, int] = REPORT_YEARS) -> DataFrame:
     """Compare each two map divisions by the mean share of bad years of their areas."""
-    shares = bad_period_share(period_range(labeled_panel(spark, data_dir), *years))
-    return compare_group_means(_on_map(spark, data_dir, shares), "division", "bad_year_share")
+    return _compare_divisions(spark, data_dir, period_range(labeled_panel(spark, data_dir), *years))
+
+
+def _compare_divisions(spark: SparkSession, data_dir: str, panel: DataFrame) -> DataFrame:
+    return compare_group_means(_on_map(spark, data_dir, bad_period_share(panel)), "division", "bad_year_share")
+
+
+def group_difference_significance(
+    spark: SparkSession, data_dir: str, years: tuple[int, int] = REPORT_YEARS, level: float = LEVEL
+) -> DataFrame:
+    """Say which areas and which pairs of divisions really differ, with false discoveries held to ``level``.
+
+    The tests of ``area_mean_tests`` are one family, and those of ``division_mean_comparison`` another. Intervals and
+    p-values follow Student's distribution, which matters for areas with few years.
+    """
+    panel = materialize(labeled_panel(spark, data_dir).select("stname", "year", "severity", "bad_year"))
+    areas, divisions = concurrently(
+        spark,
+        lambda: compare_with_rest(panel, "stname", "severity"),
+        lambda: _compare_divisions(spark, data_dir, period_range(panel, *years)),
+    )
+    shown, welch = ["family", "name_a", "name_b", "difference"], ["welch_t", "welch_df"]
+    gap, between = F.col("mean") - F.col("rest_mean"), F.col("mean_a") - F.col("mean_b")
+    areas = areas.select(F.lit("area"), "stname", F.lit("(rest)"), gap, *welch, "std_error")
+    divisions = divisions.select(F.lit("division"), "division_a", "division_b", between, *welch, "std_error")
+    tests = areas.union(divisions).toDF(*shown, *welch, "std_error")
+    tests = with_q_values(with_student_test(tests, "difference", "std_error", "welch_df", level), shown[:1], shown[1:3])
+    verdict = F.coalesce(F.col("q_value") < level, F.lit(False)).alias("is_significant")
+    return tests.select(*shown, *welch, "ci_low", "ci_high", "p_value", "q_value", verdict)
+
+
+def nearest_neighbor_moran(
+    spark: SparkSession, data_dir: str, years: tuple[int, int] = REPORT_YEARS, k: int = NEAREST_AREAS
+) -> DataFrame:
+    """Test whether the share of bad years clusters among nearest areas, overall and around each, islands included."""
+    mapped = bad_year_share_map(spark, data_dir, years).select("geoid", "bad_year_share", "label_x", "label_y")
+    units = stage(mapped).dropna(subset="label_x")
+    links = stage(nearest_areas(units, k, "label_x", "label_y").select("geoid", "neighbor_geoid"))
+    return equal_weight_moran(units, links, "bad_year_share")
 
 
 def global_moran_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,7 @@
--- builds on: market_volatility, daily_tone_smoothing
-WITH signals AS (
-    SELECT *, unnest(['tone_mean', 'tone_dispersion']) AS signal, unnest([tone_mean, tone_dispersion]) AS x
-    FROM market_volatility LEFT JOIN daily_tone_smoothing ON news_date = trade_date
-), pairs AS (
-    SELECT ticker, signal, x, unnest(['rolling_std', 'true_range', 'daily_return']) AS metric,
-           unnest([rolling_std, true_range, daily_return]) AS y
-    FROM signals
-)
+-- builds on: tone_volatility_pairs
 SELECT ticker, signal, metric, count(x + y) AS n_days,
        CASE WHEN regr_sxx(y, x) > 0 THEN regr_slope(y, x) END AS slope,
        CASE WHEN regr_sxx(y, x) > 0 THEN regr_intercept(y, x) END AS intercept,
        CASE WHEN regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0 THEN corr(y, x) END AS correlation
-FROM pairs
+FROM tone_volatility_pairs
 GROUP BY ticker, signal, metric

@@ -12,10 +12,11 @@ from banktremor.models.sentiment import SentimentModel
 from banktremor.operators import markets
 from banktremor.operators.banks import headquarters
 from banktremor.operators.headlines import dated_headlines
-from banktremor.operators.inference import trend_lines
+from banktremor.operators.inference import signal_pairs, trend_lines
 from banktremor.operators.joins import attach_by_period
 from banktremor.operators.metrics import r_squared
 from banktremor.operators.periods import NamedWindows, period_range
+from banktremor.operators.significance import newey_west_lines, with_q_values
 from banktremor.operators.tone import daily_tone, smoothed_daily_tone, ticker_daily_tone
 from banktremor.plans.news.headlines import regulatory_headlines
 from banktremor.plans.news.sentiment import train_classifier
@@ -24,6 +25,8 @@ from banktremor.sources.tables import read_table
 from banktremor.workspace import concurrently, materialize, spread
 
 MARKET_WINDOWS = {"crisis": (date(2020, 3, 1), date(2020, 4, 30)), "full": None}
+TONE_SIGNALS = ("tone_mean", "tone_dispersion")
+SHARE_METRICS = ("rolling_std", "true_range", "daily_return")
 MARKET_FEATURES = ("rolling_std", "relative_volume")
 VOLATILITY_SETUPS = {
     "forecast_market": MARKET_FEATURES,
@@ -68,15 +71,36 @@ def dispersion_volatility_points(
     return attach_by_period(_chosen_days(spark, data_dir, tickers, dates).drop("volume"), tone, "trade_date", "inner")
 
 
+def market_stress_episodes(spark: SparkSession, data_dir: str, least_std: float = markets.STRESSED_STD) -> DataFrame:
+    """List each bank share's runs of days with high volatility and a week of negative news."""
+    return markets.stress_episodes(price_tone_overlay(spark, data_dir), markets.is_stressed(least_std))
+
+
+def _days_with_national_tone(spark: SparkSession, data_dir: str) -> DataFrame:
+    tone = daily_tone(read_table(spark, data_dir, "articles"))
+    return markets.with_national_tone(market_volatility(spark, data_dir), tone)
+
+
 def dispersion_volatility_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit for each bank the lines from the day's national tone and disagreement to its volatility and return."""
-    tone = daily_tone(read_table(spark, data_dir, "articles"))
-    days = markets.with_national_tone(market_volatility(spark, data_dir), tone)
-    metrics = ["rolling_std", "true_range", "daily_return"]
-    lines = trend_lines(days, ["tone_mean", "tone_dispersion"], metrics, by=["ticker"])
+    lines = trend_lines(_days_with_national_tone(spark, data_dir), TONE_SIGNALS, SHARE_METRICS, by=["ticker"])
     return lines.withColumnsRenamed({"outcome": "metric", "n_pairs": "n_days"})
 
 
+def volatility_trend_significance(
+    spark: SparkSession, data_dir: str, lags: int = markets.VOLATILITY_ROWS - 1
+) -> DataFrame:
+    """Say for which banks a line of ``dispersion_volatility_fit`` is significant.
+
+    The errors allow for the overlap of the rolling windows. The q-values allow for testing all banks on the same
+    signal and metric.
+    """
+    days = _days_with_national_tone(spark, data_dir)
+    pairs, family = signal_pairs(days, TONE_SIGNALS, SHARE_METRICS, ["ticker", "trade_date"]), ["signal", "outcome"]
+    tests = with_q_values(newey_west_lines(pairs, ["ticker", *family], "trade_date", lags), family, ["ticker"])
+    return tests.withColumnsRenamed({"outcome": "metric", "n_pairs": "n_days"})
+
+
 def volatility_signal_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask whether news warns of large share moves earlier or more strongly than past volatility and volume."""
     articles = read_table(spark, data_dir, "articles")
