@@ -1,6 +1,6 @@
 """The feature sets of the models, and the training statistics that fill and scale them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +30,14 @@ def median_fills(
     return [{name: next(medians) or 0.0 for name in features} for _ in subsets]
 
 
+def fill_features(rows: DataFrame, fills: Mapping[str, float]) -> DataFrame:
+    """Replace the nulls of each feature by its fill value."""
+    return rows.withColumns({name: F.coalesce(name, F.lit(fill)) for name, fill in fills.items()})
+
+
 def impute_median(rows: DataFrame, features: Sequence[str], is_train: Column) -> DataFrame:
     """Fill the null features of all rows with the medians of the training rows."""
-    (fills,) = median_fills(rows, features, [is_train])
-    return rows.withColumns({name: F.coalesce(name, F.lit(fill)) for name, fill in fills.items()})
+    return fill_features(rows, median_fills(rows, features, [is_train])[0])
 
 
 def fit_feature_statistics(train: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from banktremor.functions.numbers import clamp_non_negative
-from banktremor.models.linear import Fit, fit_linear_models
+from banktremor.models.linear import Fit, LinearModel, fit_linear_models
 from banktremor.operators.cleaning import all_present
 
 
@@ -53,6 +53,16 @@ def severity_score(panel: DataFrame, features: Sequence[str], names: StressColum
     return complete.withColumn(names.expected_severity, clamp_non_negative(severity))
 
 
+def fit_two_stages(
+    panel: DataFrame, features: Sequence[str], names: StressColumns, is_train: Column
+) -> tuple[LinearModel, LinearModel] | None:
+    """The classifier and the severity model of the complete training rows; None if there are no such rows."""
+    trained = all_present([*features, names.severity]) & is_train
+    fits = [Fit("logistic", features, names.label, trained), *severity_fits(features, names, trained)]
+    classifier, on_bad_rows, on_all_rows = fit_linear_models(panel, fits)
+    return (classifier, on_bad_rows or on_all_rows) if classifier else None
+
+
 def two_stage_score(
     panel: DataFrame, features: Sequence[str], names: StressColumns = SAME_YEAR, is_train: Column | None = None
 ) -> DataFrame:
@@ -62,11 +72,9 @@ def two_stage_score(
     so the score describes the past and is no forecast. Other rows keep null scores. If no training row is
     bad, the ridge model uses them all. Scores are expressions on each row, so nothing is joined back.
     """
-    complete = all_present([*features, names.severity])
-    trained, scored = (complete, complete) if is_train is None else (complete & is_train, F.lit(True))
-    fits = [Fit("logistic", features, names.label, trained), *severity_fits(features, names, trained)]
-    classifier, on_bad_rows, on_all_rows = fit_linear_models(panel, fits)
-    if classifier is None:
+    stages = fit_two_stages(panel, features, names, F.lit(True) if is_train is None else is_train)
+    if stages is None:
         return attach_no_scores(panel, names)
-    severity = (on_bad_rows or on_all_rows).margin()
-    return attach_scores(panel, F.when(scored, classifier.probability()), F.when(scored, severity), names)
+    classifier, severity = stages
+    scored = all_present([*features, names.severity]) if is_train is None else F.lit(True)
+    return attach_scores(panel, F.when(scored, classifier.probability()), F.when(scored, severity.margin()), names)

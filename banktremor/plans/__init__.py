@@ -1,5 +1,6 @@
 """The batch jobs. Each takes a session and the folder of the raw tables, and returns a DataFrame."""
 
+from banktremor.plans.banks.examinations import examination_budget_plan
 from banktremor.plans.banks.filings import (
     approx_feature_quantiles,
     approx_indicator_auc,
@@ -19,8 +20,10 @@ from banktremor.plans.forecast.next_year import (
     forecast_calibration,
     next_year_stress_forecast,
     permutation_importance,
+    stress_forecast_drivers,
     wide_deep_stress_model,
 )
+from banktremor.plans.forecast.shocks import area_tone_shifts, news_shock_event_window
 from banktremor.plans.forecast.signals import (
     bad_year_gain_by_horizon,
     failure_event_window,
@@ -29,6 +32,7 @@ from banktremor.plans.forecast.signals import (
     nested_model_gain,
     news_coefficient_tests,
 )
+from banktremor.plans.forecast.significance import news_gain_significance
 from banktremor.plans.forecast.watchlists import bandit_watchlists, out_of_time_watchlists
 from banktremor.plans.fundamentals.baselines import (
     base_rate_probability_metrics,
@@ -52,13 +56,16 @@ from banktremor.plans.geography.concentration import (
     bad_year_clusters,
     division_mean_comparison,
     global_moran_by_year,
+    group_difference_significance,
     local_moran_hot_spots,
     local_moran_significance,
+    nearest_neighbor_moran,
     neighbor_stress_spillover,
 )
 from banktremor.plans.geography.maps import (
     area_adjacency,
     area_centroids,
+    area_nearest_neighbors,
     bad_year_share_map,
     boundary_projection,
     crisis_window_stress_map,
@@ -68,10 +75,12 @@ from banktremor.plans.markets.shares import (
     dispersion_volatility_fit,
     dispersion_volatility_points,
     headline_market_reaction,
+    market_stress_episodes,
     market_volatility,
     price_tone_overlay,
     share_volatility_forecast,
     volatility_signal_comparison,
+    volatility_trend_significance,
 )
 from banktremor.plans.news.articles import area_tone_index, article_area_tags, daily_tone_smoothing, sector_tone_matrix
 from banktremor.plans.news.headlines import approx_news_attention, keyword_match_profile, regulatory_headlines
@@ -121,10 +130,12 @@ __all__ = [
     "area_centroids",
     "area_market_stress_map",
     "area_mean_tests",
+    "area_nearest_neighbors",
     "area_quarter_stress_build",
     "area_rollup_from_filings",
     "area_time_path",
     "area_tone_index",
+    "area_tone_shifts",
     "article_area_tags",
     "asset_weighted_stress",
     "bad_year_clusters",
@@ -149,6 +160,7 @@ __all__ = [
     "dispersion_volatility_points",
     "division_mean_comparison",
     "early_positive_areas",
+    "examination_budget_plan",
     "failure_event_window",
     "feature_drift",
     "feature_statistics",
@@ -159,6 +171,7 @@ __all__ = [
     "fundamentals_clean",
     "fundamentals_rejects",
     "global_moran_by_year",
+    "group_difference_significance",
     "headline_market_reaction",
     "headline_sentiment_scores",
     "headline_tfidf",
@@ -171,14 +184,18 @@ __all__ = [
     "lead_lag_signal_strength",
     "local_moran_hot_spots",
     "local_moran_significance",
+    "market_stress_episodes",
     "market_volatility",
     "monitoring_policy_comparison",
     "most_hurt_areas",
     "naive_severity_r2",
+    "nearest_neighbor_moran",
     "neighbor_stress_spillover",
     "nested_model_gain",
     "news_coefficient_tests",
+    "news_gain_significance",
     "news_sentiment_index",
+    "news_shock_event_window",
     "next_year_stress_forecast",
     "ordered_panel_export",
     "out_of_time_watchlists",
@@ -205,12 +222,14 @@ __all__ = [
     "severity_regression",
     "share_volatility_forecast",
     "stock_quarter_sentiment_index",
+    "stress_forecast_drivers",
     "stress_map_values",
     "stress_panel_build",
     "stress_summary_report",
     "stress_watchlist",
     "term_vocabulary",
     "volatility_signal_comparison",
+    "volatility_trend_significance",
     "walk_forward_evaluation",
     "wide_deep_stress_model",
 ]

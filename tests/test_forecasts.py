@@ -1,5 +1,7 @@
 """The forecasting models, against brute force or by their accuracy on the held-out year."""
 
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -43,6 +45,27 @@ def test_two_stage_forecast_and_its_calibration(spark, tables, table):
     assert_close(plans.forecast_calibration(spark, tables), expected, ["band_no"], rtol=1e-4)
 
 
+def test_drivers_are_the_shapley_values_of_the_forecast(spark, tables, table):
+    train, test = _split(table)
+    result = ordered(plans.stress_forecast_drivers(spark, tables), "stname")
+    typical, sets = train[FEATURES].median().to_numpy(), np.arange(2**11)
+    members = sets[:, None] >> np.arange(11) & 1
+    mixed = np.where(members, test[FEATURES].to_numpy(float)[:, None], typical).reshape(-1, 11)
+    stages = brute_force.two_stage(train, pd.DataFrame(mixed, columns=FEATURES), FEATURES, "bad_year_f1", "severity_f1")
+    worths, expected = np.prod(stages, axis=0).reshape(len(test), -1), []
+    for place, name in enumerate(FEATURES):
+        without = sets[members[:, place] == 0]
+        orders = [math.factorial(size) * math.factorial(10 - size) for size in members[without].sum(axis=1)]
+        added = (worths[:, without + 2**place] - worths[:, without]) @ orders / math.factorial(11)
+        values = {"feature": name, "feature_value": test[name], "baseline_value": typical[place], "contribution": added}
+        expected.append(test[SHOWN[:2]].assign(**values, base_stress=worths[:, 0], stress_next=worths[:, -1]))
+    assert_close(result, pd.concat(expected), ["stname", "feature"], rtol=1e-3, atol=1e-8)
+
+    areas = result.groupby("stname")
+    assert list(areas.contribution.sum()) == pytest.approx(list(areas.stress_next.max() - areas.base_stress.max()))
+    assert set(result.contribution[result.feature_value == result.baseline_value]) == {0}
+
+
 def test_crossed_model_equals_the_fit_with_one_column_per_area(spark, tables, table, many_partitions):
     train, test = (part.assign(cross=part.tone_neg_share * (part.roa < 0)) for part in _split(table))
     areas, dense = train.stname.unique(), [*FEATURES, "cross"]
@@ -144,6 +167,7 @@ def test_network_gradient_matches_finite_differences():
         plans.boosted_stress_model,
         plans.wide_deep_stress_model,
         plans.nested_model_gain,
+        plans.stress_forecast_drivers,
     ],
 )
 def test_no_training_rows_give_no_rows(spark, tmp_path, job):
