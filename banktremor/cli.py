@@ -18,7 +18,8 @@ from banktremor.sources.outputs import Outputs
 from banktremor.sources.tables import read_table
 from banktremor.streaming.articles import AreaToneMonitor, NewsPriceJoin, SectorSlidingTone
 from banktremor.streaming.headlines import DailySentimentIndex, RegulatoryFeed
-from banktremor.streaming.jobs import await_all, read_stream
+from banktremor.streaming.jobs import StreamJob, await_all, read_stream
+from banktremor.streaming.markets import MarketStressMonitor
 
 STREAMS = {
     "sentiment-index": DailySentimentIndex,
@@ -26,6 +27,7 @@ STREAMS = {
     "area-tone": AreaToneMonitor,
     "sector-tone": SectorSlidingTone,
     "news-prices": NewsPriceJoin,
+    "market-stress": MarketStressMonitor,
 }
 
 
@@ -65,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--out", required=True, help="the job's own folder")
     stream.add_argument("--interval", help='keep running at this interval, like "1 minute"')
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--period-days", type=int, default=StreamJob.period_days, help="days per folder of a ledger")
     return parser
 
 
@@ -106,7 +109,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         "listings": lambda: read_table(spark, options.tables, "listings"),
         "train": lambda: lambda: train_classifier(spark, options.tables),
     }
-    job = STREAMS[options.job](spark, options.out, options.interval)
+    job = STREAMS[options.job](spark, options.out, options.interval, period_days=options.period_days)
     await_all(job.start(*[inputs[name]() for name in inspect.signature(job.start).parameters]))
     job.result().show()
 

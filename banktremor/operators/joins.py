@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from banktremor.operators.cleaning import drop_incomplete, quoted
 
 BROADCAST_BYTES = 32 * 1024 * 1024
-STREAM_SALTS = 32
 
 
 def size_in_bytes(*columns: str) -> Column:
@@ -23,22 +22,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     It can only split them if both sides come straight from the join's own shuffle and nothing afterwards
     relies on it. Joining on a struct of the keys ensures that, even next to a grouping by the same keys.
     """
-    table = drop_incomplete(table, keys)
-    if rows.isStreaming:
-        return _stream_lookup(rows, table, keys, how)
-    keyed = table.withColumn("_key", F.struct(*keys)).drop(*keys)
+    keyed = drop_incomplete(table, keys).withColumn("_key", F.struct(*keys)).drop(*keys)
     return rows.join(keyed, F.struct(*keys) == F.col("_key"), how).drop("_key")
 
 
-def _stream_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Stateful streams run without adaptive execution, so measure the table, then broadcast it or salt."""
-    if table.select(size_in_bytes("*")).first()[0] <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*map(quoted, rows.columns)), F.lit(STREAM_SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
 def attach_by_period(rows: DataFrame, per_period: DataFrame, period: str, how: str = "left") -> DataFrame:
     """Join a table with one row per year, quarter or day, without shuffling ``rows``.
 

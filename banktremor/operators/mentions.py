@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from banktremor.functions.strings import clean_name, words
+from banktremor.operators.bloom import bloom_sieve
 from banktremor.operators.joins import lookup
 
 OPENING_BUCKETS = 1 << 20
@@ -23,12 +24,12 @@ def _bucket(word: Column | str) -> Column:
     return F.pmod(F.hash(word), F.lit(OPENING_BUCKETS))
 
 
-def area_mentions(articles: DataFrame, phrases: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per match of a phrase in a body: the ``keep`` columns, ``stname`` and ``word_no``.
+def likely_phrases(articles: DataFrame, phrases: DataFrame, n_phrases: int, keep: Sequence[str]) -> DataFrame:
+    """The word sequences of the bodies that may be among at most ``n_phrases``, found without a shuffle.
 
-    Most words open no phrase. They are dropped ahead of any shuffle by a table that lists, per hash bucket
-    of opening words, the phrase lengths worth trying. The number of buckets bounds that broadcast, however
-    many aliases there are. A collision only adds a candidate, which the exact join then rejects.
+    A table lists, per hash bucket of opening words, the phrase lengths worth trying; the number of buckets bounds
+    that broadcast. With millions of aliases nearly every word opens some phrase, so the sequences then pass a Bloom
+    filter of the whole phrases, sized by their number. Neither step loses a match.
     """
     parts = F.split("phrase", " ")
     openings = phrases.groupBy(_bucket(parts[0]).alias("_bucket")).agg(
@@ -48,6 +49,12 @@ def area_mentions(articles: DataFrame, phrases: DataFrame, keep: Sequence[str])
             F.concat_ws(" ", F.slice("_words", word_no, F.col("_length"))).alias("phrase"),
         )
     )
+    return bloom_sieve(candidates, phrases, "phrase", n_phrases)
+
+
+def area_mentions(articles: DataFrame, phrases: DataFrame, n_phrases: int, keep: Sequence[str]) -> DataFrame:
+    """One row per match of a phrase in a body: the ``keep`` columns, ``stname`` and ``word_no``."""
+    candidates = likely_phrases(articles, phrases, n_phrases, keep)
     return lookup(candidates, phrases, ["phrase"], "inner").select(*keep, "stname", "word_no")
 
 
@@ -57,5 +64,5 @@ def tag_entities(articles: DataFrame, aliases: DataFrame, keep: Sequence[str] =
     Copies of an article fall together in the same grouping, so bodies are never shuffled.
     """
     identity = ["article_id", *keep]
-    mentions = area_mentions(articles, area_phrases(aliases), identity)
+    mentions = area_mentions(articles, area_phrases(aliases), aliases.count(), identity)
     return mentions.groupBy(*identity, "stname").agg(F.min("word_no").alias("first_word"))

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from banktremor.functions.dates import delayed_beyond
+from banktremor.functions.dates import delayed_beyond, utc_date
 from banktremor.operators.headlines import with_sector
+from banktremor.operators.joins import lookup
 from banktremor.operators.markets import is_valid_price
 from banktremor.operators.mentions import area_mentions, area_phrases
 from banktremor.operators.tone import tone_measures, usable_articles
 from banktremor.sources.keyed_table import KeyedTable
 from banktremor.sources.tables import SCHEMAS
-from banktremor.streaming.jobs import StreamJob, first_copies
+from banktremor.streaming.jobs import StreamJob
+from banktremor.streaming.ledger import Arrivals, Ledger
+from banktremor.streaming.markets import ShareStreamJob
 from banktremor.workspace import materialize
 
 LATE_HOURS = 24
@@ -32,19 +35,24 @@ class AreaToneMonitor(StreamJob):
     buckets: int = 1
 
     def start(self, articles: DataFrame, aliases: DataFrame) -> list[StreamingQuery]:
-        """One deduplication covers both an article's repeats and its repeated mentions of an area."""
+        """One ledger covers both an article's repeats and its repeated mentions of an area."""
         traits = {
             "month_start": F.trunc("news_date", "month"),
             "is_late": delayed_beyond("published_at", "received_at", LATE_HOURS),
         }
-        news = usable_articles(articles).withColumns(traits)
-        mentions = area_mentions(news, materialize(area_phrases(aliases)), ["article_id", "tone", *traits])
-        months = (
-            first_copies(mentions.drop("word_no"), ["article_id", "stname"])
-            .groupBy("stname", "month_start")
-            .agg(*tone_measures("tone_mean", "tone_neg_share"), F.count_if("is_late").alias("late_count"))
-        )
-        return [self.upsert(months, self._table(), "months")]
+        schema = "article_id bigint, stname string, month_start date, tone double, is_late boolean"
+        mentions = self.ledger("mentions", schema, ["article_id", "stname"], F.col("month_start"))
+        phrases, table = materialize(area_phrases(aliases)), self._table()
+        n_phrases = phrases.count()
+        measures = *tone_measures("tone_mean", "tone_neg_share"), F.count_if("is_late").alias("late_count")
+
+        def absorb(batch: DataFrame) -> None:
+            found = area_mentions(batch, phrases, n_phrases, ["article_id", "tone", *traits])
+            arrivals = mentions.admit(found.drop("word_no"))
+            months = mentions.around(arrivals.days).groupBy(*table.key).agg(*measures)
+            table.upsert(months.join(arrivals.rows.select(*table.key).distinct(), list(table.key)))
+
+        return [self.each_batch(usable_articles(articles).withColumns(traits), absorb, "months")]
 
     def result(self) -> DataFrame:
         """All area-months as of the last finished batch."""
@@ -63,22 +71,25 @@ class SectorSlidingTone(StreamJob):
     """Monitors each sector's tone over a sliding week, and sets aside articles more than two weeks late.
 
     Lateness is decided on each row, so it does not depend on how batches are cut or ordered. There is no
-    watermark, which one wrongly dated article could push ahead of all others; the ids stay in the state instead.
+    watermark, which one wrongly dated article could push ahead of all others.
     """
 
     def start(self, articles: DataFrame, listings: DataFrame) -> list[StreamingQuery]:
         """Start or resume the two queries that fill the windows and the side folder."""
         news, too_late = usable_articles(articles), delayed_beyond("published_at", "received_at", TOO_LATE_HOURS)
-        timely = first_copies(news.where(~too_late).select("article_id", "ticker", "news_date", "tone"), ["article_id"])
-        starts = F.explode(F.sequence(F.date_sub("news_date", WINDOW_DAYS - 1), "news_date"))
-        windows = (
-            with_sector(timely, listings)
-            .withColumn("window_start", starts)
-            .groupBy("sector", "window_start")
-            .agg(*tone_measures("tone_mean", "tone_dispersion"))
-        )
-        set_aside = first_copies(news.where(too_late).drop("news_date"), ["article_id"])
-        return [self.upsert(windows, self._table(), "windows"), self.append(set_aside, "too_late")]
+        schema, table = "article_id bigint, sector string, news_date date, tone double", self._table()
+        timely = self.ledger("timely", schema, ["article_id"], F.col("news_date"))
+        starts = {"window_start": F.explode(F.sequence(F.date_sub("news_date", WINDOW_DAYS - 1), "news_date"))}
+
+        def absorb(batch: DataFrame) -> None:
+            arrivals = timely.admit(with_sector(batch, listings))
+            nearby = timely.around(arrivals.days, WINDOW_DAYS - 1, WINDOW_DAYS - 1).withColumns(starts)
+            windows = nearby.groupBy(*table.key).agg(*tone_measures("tone_mean", "tone_dispersion"))
+            table.upsert(windows.join(arrivals.rows.withColumns(starts).select(*table.key).distinct(), list(table.key)))
+
+        on_time = news.where(~too_late).select("article_id", "ticker", "news_date", "tone")
+        set_aside = self.each_batch(news.where(too_late), self._side_folder().admit, "too_late")
+        return [self.each_batch(on_time, absorb, "windows"), set_aside]
 
     def result(self) -> DataFrame:
         """All windows as of the last finished batch, the open ones included."""
@@ -86,7 +97,10 @@ class SectorSlidingTone(StreamJob):
 
     def too_late(self) -> DataFrame:
         """The articles that were set aside."""
-        return self.appended("too_late", SCHEMAS["articles"])
+        return self._side_folder().read()
+
+    def _side_folder(self) -> Ledger:
+        return self.ledger("too_late", SCHEMAS["articles"], ["article_id"], utc_date("published_at"))
 
     def _table(self) -> KeyedTable:
         schema = "sector string, window_start date, news_count bigint, tone_mean double, tone_dispersion double"
@@ -94,37 +108,32 @@ class SectorSlidingTone(StreamJob):
         return KeyedTable(self.spark, f"{self.folder}/windows", schema, key, F.trunc("window_start", "quarter"))
 
 
-@dataclass(frozen=True)
-class NewsPriceJoin(StreamJob):
+class NewsPriceJoin(ShareStreamJob):
     """Pairs bank news with the price bars of the same and the next three days, whichever arrives first.
 
-    An article is filed under each day that it can pair with. That makes the join key ticker and day, which
-    spreads a much-covered ticker over all partitions. A flood on one day is spread further: each article takes one
-    of ``salts`` by its id, and each bar is copied to all. Their number is fixed by the first run. Either side may
-    be late without limit, so both stay in the state, reduced to the few columns that a pair needs.
+    An article is filed under each day that it can pair with. That makes the join key ticker and day, which spreads a
+    much-covered ticker over all partitions. Each side of a batch meets only the nearby periods of the other's ledger.
     """
 
-    salts: int = 8
-
-    def start(self, articles: DataFrame, bars: DataFrame) -> list[StreamingQuery]:
-        """Start or resume the job."""
-        days = F.explode(F.sequence("news_date", F.date_add("news_date", PAIRING_DAYS)))
-        about_stocks = usable_articles(articles).select("article_id", "ticker", "news_date", "tone").dropna()
-        news = first_copies(about_stocks, ["article_id"]).withColumn("trade_date", days)
-        moves = bars.where(is_valid_price("open_price") & is_valid_price("close_price")).select(
-            "bar_id", "ticker", "trade_date", (F.col("close_price") / F.col("open_price") - 1).alias("intraday_return")
-        )
-        news = news.withColumn("salt", F.pmod(F.hash("article_id"), F.lit(self.salts)))
-        moves = moves.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
-        pairs = news.join(moves, ["ticker", "trade_date", "salt"]).select(
-            "article_id", "bar_id", "ticker", "news_date", "trade_date", "tone", "intraday_return"
-        )
-        return [self.append(pairs, "pairs")]
-
     def result(self) -> DataFrame:
         """All pairs found so far."""
+        return self._pairs().read()
+
+    def _advance(self, news: Arrivals, bars: Arrivals) -> None:
+        of_new_articles = _paired(news.rows, self._bars().around(news.days, after=PAIRING_DAYS))
+        of_new_bars = _paired(self._news().around(bars.days, before=PAIRING_DAYS), bars.rows)
+        self._pairs().admit(of_new_articles.unionByName(of_new_bars))
+
+    def _pairs(self) -> Ledger:
         schema = (
             "article_id bigint, bar_id bigint, ticker string, news_date date, trade_date date, tone double, "
             "intraday_return double"
         )
-        return self.appended("pairs", schema)
+        return self.ledger("pairs", schema, ["article_id", "bar_id"], F.col("trade_date"))
+
+
+def _paired(news: DataFrame, bars: DataFrame) -> DataFrame:
+    days = F.explode(F.sequence("news_date", F.date_add("news_date", PAIRING_DAYS)))
+    move = (F.col("close_price") / F.col("open_price") - 1).alias("intraday_return")
+    moves = bars.where(is_valid_price("open_price")).select("bar_id", "ticker", "trade_date", move)
+    return lookup(news.withColumn("trade_date", days), moves, ["ticker", "trade_date"], "inner")

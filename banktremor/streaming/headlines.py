@@ -13,7 +13,8 @@ from banktremor.models.sentiment import STORED_NAME, SentimentModel
 from banktremor.operators.headlines import regulatory_news, sentiment_index
 from banktremor.sources.keyed_table import KeyedTable
 from banktremor.sources.outputs import Outputs
-from banktremor.streaming.jobs import StreamJob, first_copies
+from banktremor.streaming.jobs import StreamJob
+from banktremor.streaming.ledger import Ledger
 
 
 class DailySentimentIndex(StreamJob):
@@ -26,7 +27,7 @@ class DailySentimentIndex(StreamJob):
     def start(self, headlines: DataFrame, train: Callable[[], SentimentModel]) -> list[StreamingQuery]:
         """``train`` is called on the first start only. Every restart scores with that same stored model."""
         index = sentiment_index(self._model(train).score(regulatory_news(headlines), "title"), ["news_date"])
-        return [self.upsert(index, self._table(), "index")]
+        return [self.each_batch(index, self._table().upsert, "index")]
 
     def result(self) -> DataFrame:
         """The index as of the last finished batch."""
@@ -49,15 +50,18 @@ class DailySentimentIndex(StreamJob):
 class RegulatoryFeed(StreamJob):
     """Delivers each regulatory headline exactly once, tagged with its keywords.
 
-    A repeat may come any time later, so delivered ids stay in the state, and nothing but the ids.
+    The monitoring folder is its own ledger, so a repeat is recognised there however late it comes.
     """
 
     def start(self, headlines: DataFrame) -> list[StreamingQuery]:
         """Start or resume the job."""
         news = regulatory_news(headlines).select("headline_id", "title", "stock", "news_date")
-        fresh = first_copies(news, ["headline_id"])
-        return [self.append(fresh.withColumn("keywords", keywords_found("title")), "feed")]
+        return [self.each_batch(news.withColumn("keywords", keywords_found("title")), self._feed().admit, "feed")]
 
     def result(self) -> DataFrame:
         """All headlines delivered so far."""
-        return self.appended("feed", "headline_id bigint, title string, stock string, news_date date, keywords string")
+        return self._feed().read()
+
+    def _feed(self) -> Ledger:
+        schema = "headline_id bigint, title string, stock string, news_date date, keywords string"
+        return self.ledger("feed", schema, ["headline_id"], F.col("news_date"))

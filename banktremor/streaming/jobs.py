@@ -1,27 +1,14 @@
 """What the streaming jobs share: their file source, their folder and how their queries are started."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from banktremor.sources.keyed_table import KeyedTable
 from banktremor.sources.tables import SCHEMAS
-
-_STATE_STORE = "spark.sql.streaming.stateStore"
-
-# State that must remember every id goes to disk, and a batch uploads only its own changes to it.
-_STATE_SETTINGS = {
-    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+from banktremor.streaming.ledger import Ledger
 
 
 def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -30,58 +17,32 @@ def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
-def thin_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Drop the copies that lie close together in a task, without any shuffle or state.
-
-    Unlike its batch counterpart, a stream's ``dropDuplicates`` reduces nothing before its shuffle, so a
-    flood of copies of one row would all land in one task.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(key)).append_column("_row", pa.array(np.arange(batch.num_rows)))
-            firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].to_numpy())
-
-    return stream.mapInArrow(thin, stream.schema)
-
-
-def first_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key once, however far apart its copies arrive. Only the keys are kept in the state."""
-    return thin_copies(stream, key).dropDuplicates(list(key))
-
-
 @dataclass(frozen=True)
 class StreamJob:
-    """A job's ``folder`` holds its results, its progress and its state; starting on it again resumes the job.
+    """A job's ``folder`` holds its results, its progress and its ledgers; starting on it again resumes the job.
 
-    Without an ``interval`` such as "1 minute", the job works off what has arrived and then ends.
-    ``state_partitions`` is fixed by the first run, and defaults to the session's shuffle partitions.
+    Without an ``interval`` such as "1 minute", the job works off what has arrived and then ends. ``state_partitions``
+    is the number of tasks that share its state or write its ledgers; by default the session decides. ``period_days``
+    is fixed by the first run. Choose it so that one period of the feed is cheap to read.
     """
 
     spark: SparkSession
     folder: str
     interval: str | None = None
     state_partitions: int | None = None
+    period_days: int = 32
 
-    def append(self, rows: DataFrame, name: str) -> StreamingQuery:
-        """Deliver each row exactly once to the subfolder ``name``."""
-        return self._start(rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}"), name)
-
-    def appended(self, name: str, schema: str) -> DataFrame:
-        """What ``append`` has delivered in finished batches."""
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
-
-    def upsert(self, totals: DataFrame, table: KeyedTable, name: str) -> StreamingQuery:
-        """Upsert the groups that each batch changes. They are totals, so a replayed batch does no harm."""
-        writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
-        return self._start(writer, name)
+    def ledger(self, name: str, schema: str, key: Sequence[str], day: Column) -> Ledger:
+        """The ledger in the subfolder ``name``."""
+        return Ledger(self.spark, f"{self.folder}/{name}", schema, key, day, self.period_days, self.state_partitions)
 
-    def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
+    def each_batch(self, stream: DataFrame, absorb: Callable[[DataFrame], object], name: str) -> StreamingQuery:
+        """Hand over the rows that each batch adds or changes. After a stop, the last batch may come again."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, _: absorb(rows)).trigger(**trigger)
         partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
-        with _session_settings(self.spark, _STATE_SETTINGS | partitions):
-            return writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/progress/{name}").start()
+        with _session_settings(self.spark, partitions):
+            return writer.option("checkpointLocation", f"{self.folder}/progress/{name}").start()
 
 
 @contextmanager

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from banktremor import plans
 from banktremor.models.blocks import cached_blocks
 from banktremor.operators.joins import attach_by_period, lookup
+from banktremor.operators.mentions import area_phrases, likely_phrases, tag_entities
 from banktremor.operators.ranking import top_k
 from banktremor.workspace import CHECKPOINT_SETTING, concurrently, scratch_folder, shared_root, spread, stage
 
@@ -102,6 +103,17 @@ def test_lookup_splits_a_hot_key_between_two_groupings(spark, settings, plan_of,
     assert "skew=true" in plan_of(result)
 
 
+def test_few_words_are_shuffled_however_many_aliases_there_are(spark, plan_of):
+    body = "array_join(transform(sequence(0, 49), n -> 'w' || pmod(hash(id, n), 500)), ' ') || ' w7 town7'"
+    articles = spark.range(400).selectExpr("id AS article_id", f"{body} AS body")
+    for count in (1_000, 300_000):
+        aliases = spark.range(count).selectExpr("'w' || id % 500 || ' town' || id AS phrase", "string(id) AS stname")
+        candidates = likely_phrases(articles, area_phrases(aliases), count, ["article_id"])
+        assert 400 <= candidates.count() < 400 + 0.01 * 400 * 50
+        assert "SortMergeJoin" not in plan_of(candidates)
+    assert list(map(tuple, tag_entities(articles, aliases).groupBy("stname").count().collect())) == [("7", 400)]
+
+
 def test_staged_rows_are_measured_rather_than_estimated(spark, capsys):
     rows = spark.range(1000)
     stage(rows.join(rows, "id").join(rows, "id")).explain("cost")

@@ -9,13 +9,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from banktremor import plans
 from banktremor.models.sentiment import fit_text_classifier
-from banktremor.operators import joins
 from banktremor.operators.headlines import regulatory_news, sentiment_index
 from banktremor.sources.tables import SCHEMAS
 from banktremor.streaming.articles import AreaToneMonitor, NewsPriceJoin, SectorSlidingTone
 from banktremor.streaming.headlines import DailySentimentIndex, RegulatoryFeed
-from banktremor.streaming.jobs import await_all, read_stream, thin_copies
+from banktremor.streaming.jobs import await_all, read_stream
+from banktremor.streaming.ledger import Ledger
+from banktremor.streaming.markets import MarketStressMonitor
 from tests.comparing import assert_close, ordered, rows_of
 
 HEADLINES = [
@@ -29,7 +31,7 @@ class Inbox:
     """A folder that receives the files of one table."""
 
     def __init__(self, spark, folder, table):
-        self.spark, self.table, self.path = spark, table, folder / table
+        self.spark, self.table, self.path = spark, table, folder / f"{table}.parquet"
         self.path.mkdir()
 
     def deliver(self, rows):
@@ -90,9 +92,13 @@ def test_feed_delivers_each_headline_once(spark, tmp_path):
     assert dict(spark.conf.getAll) == before
 
 
-def test_a_flood_of_copies_is_thinned_within_each_task(spark):
-    rows = spark.range(6000, numPartitions=2).selectExpr("if(id % 3 = 0, -1, id) AS id", "'text' AS title")
-    assert rows_of(thin_copies(rows, ["id"])) == [(-1, "text"), *rows_of(rows.distinct())]
+def test_a_ledger_folds_a_flood_of_copies_and_completes_a_stopped_write(spark, tmp_path):
+    ids = spark.range(6000).selectExpr("if(id % 3 = 0, -1, id) AS id")
+    rows = ids.selectExpr("id", "date_from_unix_date(int(id)) AS d")
+    ledger = Ledger(spark, str(tmp_path), "id long, d date", ["id"], F.col("d"), period_days=4_000)
+    ledger.admit(rows.where("id % 2 = 0"))
+    assert rows_of(ledger.admit(rows).rows) == rows_of(ledger.read()) == rows_of(rows.distinct())
+    assert rows_of(ledger.around([-5], after=4), "id") == [(-1,)]
 
 
 def test_feed_is_empty_before_anything_arrives(spark, tmp_path):
@@ -101,9 +107,9 @@ def test_feed_is_empty_before_anything_arrives(spark, tmp_path):
     assert rows_of(job.result(), "headline_id", "keywords") == []
 
 
-@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
-def test_area_monitor_revises_past_months(spark, tmp_path, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"], ids=["broadcast", "shuffled"])
+def test_area_monitor_revises_past_months(spark, tmp_path, settings, broadcast_bytes):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
     aliases = spark.createDataFrame([("Oak", "Oak"), ("Oak City", "Oak"), ("Elm", "Elm")], SCHEMAS["area_aliases"])
     first = _article(1, 0, -2.0, hours_late=24, body="Oak City and Elm")
     inbox, job = Inbox(spark, tmp_path, "articles"), _job(AreaToneMonitor, spark, tmp_path)
@@ -187,3 +193,51 @@ def test_pairs_are_found_once_whichever_side_is_late(spark, tmp_path):
             _forget_last_commit(job)
     pairs = rows_of(job.result(), "article_id", "bar_id", "intraday_return")
     assert pairs == [(1, 2, 0.375), (1, 3, 0.5), (2, 1, 0.375)]
+
+
+@pytest.fixture
+def periods_read(monkeypatch):
+    """The periods of every scan of a ledger."""
+    scans, scan = [], Ledger._scan
+    monkeypatch.setattr(Ledger, "_scan", lambda ledger, periods: scans.append(periods) or scan(ledger, periods))
+    return scans
+
+
+def test_state_and_reads_stay_flat_and_a_very_late_repeat_counts_once(spark, tmp_path, periods_read):
+    inbox, job = Inbox(spark, tmp_path, "headlines"), _job(RegulatoryFeed, spark, tmp_path)
+    for year in [*range(2010, 2018), 2010]:
+        inbox.deliver([(year, "Fed gain", f"{year}-05-01", "A")])
+    queries = job.start(read_stream(spark, str(inbox.path), "headlines", files_per_batch=1))
+    await_all(queries)
+    assert [progress.stateOperators for progress in queries[0].recentProgress] == [[]] * 9
+    assert sorted(map(len, periods_read)) == [0] * 8 + [1]
+    assert rows_of(job.result(), "headline_id") == [(year,) for year in range(2010, 2018)]
+
+
+def test_episodes_are_split_merged_extended_and_withdrawn(spark, tmp_path, periods_read):
+    def bar(number, day, close=None, ticker="A"):
+        close = close or 10.0 + (day % 2 if day >= 400 or ticker == "B" else 0)
+        return number, ticker, date(2020, 3, 1) + timedelta(day), None, None, None, close, None
+
+    gloom = [_article(day, day, -1.0) for day in range(100, 450, 3)]
+    deliveries = [
+        ([*gloom, _article(1, 5, -1.0, ticker="C")], [*(bar(day, day) for day in range(440)), bar(900, 150, 15.0)]),
+        ([_article(2, 420, 9.0), _article(3, 30, -2.0, ticker="B")], []),
+        ([_article(4, 420, -20.0), _article(2, 420, 9.0)], [bar(440, 440), bar(460, 460)]),
+        (gloom[:20], [bar(901, 150), bar(899, 150, 30.0), *(bar(1_000 + day, day, ticker="B") for day in range(33))]),
+    ]
+    articles, bars = Inbox(spark, tmp_path, "articles"), Inbox(spark, tmp_path, "price_bars")
+    job, seen = _job(MarketStressMonitor, spark, tmp_path), []
+    for number, (news, prices) in enumerate(deliveries):
+        periods_read.clear()
+        queries = job.start(articles.deliver(news), bars.deliver(prices))
+        await_all(queries)
+        assert queries[0].lastProgress.stateOperators == []
+        batch = ordered(plans.market_stress_episodes(spark, str(tmp_path)), "ticker")
+        assert_close(job.result(), batch, ["ticker", "start_date"])
+        seen.append(rows_of(job.result(), "ticker", "is_open"))
+        if number == 2:
+            assert max(map(len, periods_read)) <= 4
+            _forget_last_commit(job)
+    closed, running = ("A", False), ("A", True)
+    assert seen == [[closed, running], [closed, closed, running], [closed, closed], [closed, ("B", True)]]
