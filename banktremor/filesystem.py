@@ -60,11 +60,18 @@ def write_text(spark: SparkSession, path: str, text: str, replace: bool = False)
     hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, location, mode)
 
 
-def files_by_opening(spark: SparkSession, path: str, opening: re.Pattern[bytes]) -> Iterator[tuple[bytes, str]]:
+def literal_path(spark: SparkSession, uri: str) -> str:
+    """A file's URI as a path that Spark's readers take literally, spelled the same however the URI was."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", _locate(spark, unquote(uri))[1].toString())
+
+
+def files_by_opening(
+    spark: SparkSession, path: str, opening: re.Pattern[bytes], most_bytes: int
+) -> Iterator[tuple[bytes, str]]:
     """For each data file at ``path``, its opening and a path that Spark's readers take literally.
 
-    A file is read, and decompressed, only until the pattern matches at its start. A line feed stands for its end,
-    and a file that never matches gives an empty opening.
+    A file is read, and decompressed, only until the pattern matches at its start, and never beyond ``most_bytes``.
+    A line feed stands for its end, and a file that does not match by then gives an empty opening.
     """
     codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
 
@@ -72,11 +79,11 @@ def files_by_opening(spark: SparkSession, path: str, opening: re.Pattern[bytes])
         system, location = _locate(spark, unquote(uri))
         codec, head, block = codecs.getCodec(location), b"", True
         with closing(codec.createInputStream(system.open(location)) if codec else system.open(location)) as stream:
-            while block and not opening.match(head[:-1]):
-                block = bytes(stream.readNBytes(max(len(head), _FIRST_BLOCK_BYTES)))
+            while block and len(head) < most_bytes and not opening.match(head[:-1]):
+                block = bytes(stream.readNBytes(min(max(len(head), _FIRST_BLOCK_BYTES), most_bytes - len(head))))
                 head = (head + (block or b"\n")).removeprefix(BOM_UTF8)
         found = opening.match(head)
-        return found[0] if found else b"", re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+        return found[0] if found else b"", literal_path(spark, uri)
 
     with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
         yield from pool.map(describe, sorted(spark.read.text(path).inputFiles()))

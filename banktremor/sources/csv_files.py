@@ -3,6 +3,7 @@
 Fields may hold line breaks, so by default each file is read by one task and a large delivery should come as
 many files. Pass ``multiline=False`` for files without such fields, and Spark splits them at will.
 
+Records may end in LF or CRLF, mixed within a file; line breaks inside quotes stay as they are.
 Nothing is cut silently: a record with more fields than its file has columns stops the job with that record.
 """
 
@@ -12,7 +13,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -31,22 +32,43 @@ AS_LATIN_1 = _PRINTABLE_BYTES.decode("latin-1")
 AS_WINDOWS_1252 = _PRINTABLE_BYTES.decode("cp1252")
 
 _FIRST_RECORD = re.compile(rb'\s*+(?:(?:"[^"]*+")++|[^",\r\n][^,\r\n]*+|,)++(?:\r\n|\r|\n)')
+_HEADER_BYTES = 1 << 20
 _RAW_RECORD = "_raw_record"
 
 
 def _line_end(record: bytes) -> str:
-    return record[len(record.rstrip(b"\r\n")) :].decode() or "\n"
+    """A carriage return only for files that use it alone. A line feed also ends the records that have both."""
+    return "\r" if record.endswith(b"\r") else "\n"
 
 
-def _read_records(spark: SparkSession, files: list[str], names: Sequence[str], **options) -> DataFrame:
-    """Fields by position. Naming the files' line end in ``options`` keeps line breaks inside quotes as they are."""
-    schema = StructType([StructField(name, StringType()) for name in (*names, _RAW_RECORD)])
-    reader = spark.read.schema(schema).options(**CSV_DIALECT, **options, columnPruning=False)
+def _read_records(
+    spark: SparkSession, files: list[str], names: Sequence[str], multiline: bool, line_end: str, **options
+) -> DataFrame:
+    """Fields by position, and each record as it was written, whether it ends in LF or in CRLF.
+
+    Naming the line end keeps line breaks inside quotes as they are, but leaves the CR of a CRLF on an unquoted last
+    field. Only the written record tells that from a CR inside quotes, and Spark hands it over only for records that
+    do not fit the schema. So the schema has one column to spare.
+    """
+    fields, raw = [f"_{place}" for place in range(len(names) + 1)], F.col(_RAW_RECORD)
+    schema = StructType([StructField(name, StringType()) for name in (*fields, _RAW_RECORD)])
+    lines = {"multiLine": True, "lineSep": line_end} if multiline else {}
+    reader = spark.read.schema(schema).options(**CSV_DIALECT, **lines, **options, columnPruning=False)
     rows = reader.csv(files, columnNameOfCorruptRecord=_RAW_RECORD)
-    separators = F.length(F.regexp_replace(_RAW_RECORD, '(?<![^,])(?:"[^"]*+")++|[^,]', ""))
+
+    commas = F.octet_length(raw) - F.octet_length(F.replace(raw, F.lit(",")))
+    separators = F.length(F.regexp_replace(raw, '(?<![^,])(?:"[^"]*+")++|[^,]++', ""))
+    last_place = F.when(raw.contains('"'), separators).otherwise(commas)
     message = f"A record has more than {len(names)} fields; the first is %s and the whole is %s"
-    refusal = F.raise_error(F.format_string(message, quoted(names[0]), _RAW_RECORD))
-    return rows.where(F.when(separators >= len(names), refusal).otherwise(True)).drop(_RAW_RECORD)
+    refusal = F.raise_error(F.format_string(message, fields[0], F.coalesce(raw, F.concat_ws(",", *fields))))
+    fitting = F.when(raw.isNull() | ((commas >= len(names)) & (last_place >= len(names))), refusal).otherwise(raw != "")
+
+    def without_line_end(place: int) -> Column:
+        value = F.col(fields[place])
+        stray = value.endswith("\r") & ~raw.endswith('\r"') & (last_place == place)
+        return F.when(stray, F.nullif(F.left(value, F.length(value) - 1), F.lit(""))).otherwise(value)
+
+    return rows.where(fitting).select(*[without_line_end(place).alias(name) for place, name in enumerate(names)], raw)
 
 
 def read_by_header(
@@ -58,13 +80,18 @@ def read_by_header(
     """
     filesystem.require(spark, path, what)
     layouts, parts = defaultdict(list), []
-    for header, file in filesystem.files_by_opening(spark, path, _FIRST_RECORD):
+    for header, file in filesystem.files_by_opening(spark, path, _FIRST_RECORD, _HEADER_BYTES):
         layouts[header].append(file)
     for header, files in layouts.items():
         if not header and spark.read.text(files).where(F.col("value").rlike(r"\S")).isEmpty():
             continue
-        names = next(csv.reader([header.decode(errors="replace").strip()])) or [""]
-        rows = _read_records(spark, files, names, header=True, multiLine=multiline, lineSep=_line_end(header))
+        written = header.decode(errors="replace").strip()
+        names = next(csv.reader([written])) or [""]
+        rows = _read_records(spark, files, names, multiline, _line_end(header), header=True)
+        if multiline and header.lstrip(b"\n").startswith(b"\r\n"):
+            # Spark takes the CR of a blank first line for the header.
+            rows = rows.where(F.btrim(_RAW_RECORD, F.lit(" \t")) != written)
+        rows = rows.drop(_RAW_RECORD)
         parts.append(rows.toDF(*[name.strip().lower() or "unnamed" for name in names]))
         require_columns(parts[-1], required, what)
     if not parts:
@@ -90,18 +117,18 @@ def read_headlines(
 
 
 def read_labeled_text(
-    spark: SparkSession, path: str, encoding: str = "windows-1252", multiline: bool = True, line_end: str | None = None
+    spark: SparkSession, path: str, encoding: str = "windows-1252", multiline: bool = True
 ) -> DataFrame:
-    """Headerless records of ``label`` and ``text``. Without ``line_end``, each file's first record sets it."""
+    """Headerless records of ``label`` and ``text``."""
     filesystem.require(spark, path, "the labelled sentences")
     translated = encoding.lower() in ("windows-1252", "cp1252")
     by_line_end = defaultdict(list)
-    for record, file in filesystem.files_by_opening(spark, path, _FIRST_RECORD):
-        by_line_end[line_end or _line_end(record)].append(file)
-    options = {"encoding": "ISO-8859-1" if translated else encoding, "multiLine": multiline}
+    for record, file in filesystem.files_by_opening(spark, path, _FIRST_RECORD, _HEADER_BYTES):
+        by_line_end[_line_end(record)].append(file)
+    options = {"encoding": "ISO-8859-1" if translated else encoding}
     layouts = by_line_end.items() or [("\n", [path])]
-    parts = [_read_records(spark, files, ["label", "text"], lineSep=end, **options) for end, files in layouts]
-    rows = reduce(DataFrame.union, parts)
+    parts = [_read_records(spark, files, ["label", "text"], multiline, end, **options) for end, files in layouts]
+    rows = reduce(DataFrame.union, parts).drop(_RAW_RECORD)
     if not translated:
         return rows
     return rows.select(*[F.translate(name, AS_LATIN_1, AS_WINDOWS_1252).alias(name) for name in rows.columns])

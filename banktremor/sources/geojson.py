@@ -3,13 +3,15 @@
 import json
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from banktremor import filesystem
 from banktremor.functions.geometry import GEOMETRY_TYPE
 from banktremor.functions.strings import trimmed
 
+OPENING_BYTES = 64 << 10
+
 # Coordinates nest to a depth that depends on the geometry's type, so they are first taken as text.
 _FEATURE = (
     "properties struct<GEOID: string, NAME: string, STUSPS: string, DIVISION: string>, "
@@ -27,25 +29,38 @@ def _is_whole_json(line: bytes) -> bool:
 
 
 def _json_texts(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
-    """One ``value`` per line of the files whose first line is whole JSON, and one per file of the others."""
+    """One ``value`` per line of the files whose lines are whole JSON, and one per file of the others.
+
+    A short first line tells which. Where that line is long, the tasks test all lines, and only names come back.
+    """
     if not multiline:
         return spark.read.text(path)
-    by_line, by_file = [], []
-    for line, file in filesystem.files_by_opening(spark, path, _FIRST_LINE):
-        (by_line if _is_whole_json(line) else by_file).append(file)
+    by_line, by_file, undecided = [], [], []
+    for line, file in filesystem.files_by_opening(spark, path, _FIRST_LINE, OPENING_BYTES):
+        (undecided if not line else by_line if _is_whole_json(line) else by_file).append(file)
+    if undecided:
+        fragments = spark.read.text(undecided).where(F.json_array_length(_as_list(F.col("value"))).isNull())
+        names = fragments.select("_metadata.file_path").distinct().collect()
+        spanning = {filesystem.literal_path(spark, uri) for (uri,) in names}
+        for file in undecided:
+            (by_file if file in spanning else by_line).append(file)
     return spark.read.text(by_line).union(spark.read.text(by_file, wholetext=True))
 
 
+def _as_list(value: Column) -> Column:
+    text = trimmed(F.regexp_replace(value, "\\A\N{BYTE ORDER MARK}", ""))
+    return F.when(text.startswith("["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+
+
 def read_boundaries(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """The ``boundaries`` table, with every geometry a multi-polygon, and each feature's ``source_type``.
 
     Either each line of a file holds a Feature or a FeatureCollection, which lets Spark split it, or, if
-    ``multiline`` allows it, the whole file does. Each file's own first line tells which. Malformed JSON stops the
+    ``multiline`` allows it, the whole file does. Each file's own lines tell which. Malformed JSON stops the
     job. So does anything after the first object, because each text is parsed as the contents of a list.
     """
     filesystem.require(spark, path, "the GeoJSON boundaries")
-    text = trimmed(F.regexp_replace("value", "\\A\N{BYTE ORDER MARK}", ""))
-    listed = F.when(text.startswith("["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    listed = _as_list(F.col("value"))
     schema = f"array<struct<{_FEATURE}, features array<struct<{_FEATURE}>>>>"
     documents = _json_texts(spark, path, multiline).select(F.inline(F.from_json(listed, schema, {"mode": "FAILFAST"})))
     features = documents.select(F.inline(F.coalesce("features", F.array(F.struct("properties", "geometry")))))

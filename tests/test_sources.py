@@ -19,7 +19,7 @@ from banktremor.plans.fundamentals.storage import merge_figures, panel_table
 from banktremor.plans.plain_sql import plain_sql
 from banktremor.sources import ingest, keyed_table
 from banktremor.sources.csv_files import read_fundamentals, read_headlines, read_labeled_text
-from banktremor.sources.geojson import read_boundaries
+from banktremor.sources.geojson import OPENING_BYTES, read_boundaries
 from banktremor.sources.keyed_table import KeyedTable
 from banktremor.sources.outputs import Outputs, publish_panel, read_panel
 from banktremor.sources.tables import read_table
@@ -70,6 +70,19 @@ def test_line_breaks_inside_quotes_survive(spark, tmp_path, line_end):
     assert rows_of(read_labeled_text(spark, sentences)) == [("neutral", text), ("positive", "up")]
 
 
+@pytest.mark.parametrize("first_end", ["\r\n", "\n"])
+def test_line_ends_may_be_mixed_within_a_file(spark, tmp_path, first_end):
+    long = "x\r\n" * 700_000
+    body = f'a,b\r\nc,d\n"e\r","f\r"\r\n"g\r",\r\n\r\n"h\r",\ni\r\nj,k"\r\n"{long}",l\r\nm,"n\r\n"\n'
+    expected = [("a", "b"), ("c", "d"), ("e\r", "f\r"), ("g\r", None), ("h\r", None), ("i", None), ("j", 'k"')]
+    expected += [("m", "n\r\n"), (long, "l")]
+    path = _file(tmp_path, "log.csv", f"title,date{first_end}{body}")
+    assert rows_of(read_headlines(spark, path)) == expected
+    assert rows_of(read_labeled_text(spark, path)) == sorted([*expected, ("title", "date")])
+    plain = _file(tmp_path, "plain.csv", f"title,date{first_end}a,b\r\nc,d\n")
+    assert rows_of(read_headlines(spark, plain, multiline=False)) == expected[:2]
+
+
 @pytest.mark.parametrize("multiline", [True, False])
 @pytest.mark.parametrize(
     ("read", "content"),
@@ -135,6 +148,22 @@ def test_geojson_files_may_differ_in_layout(spark, tmp_path):
     assert rows_of(read_boundaries(spark, str(tmp_path)), "geoid") == [(n,) for n in range(100)]
 
 
+def test_long_first_lines_are_judged_by_the_tasks(spark, tmp_path, monkeypatch):
+    def wide(geoid):
+        return _feature(geoid) | {"note": "x" * 2 * OPENING_BYTES}
+
+    collection = json.dumps({"type": "FeatureCollection", "features": [wide(0), wide(1)]})
+    _file(tmp_path, "minified.json", "\N{BYTE ORDER MARK}" + collection)
+    _file(tmp_path, "lines.json.gz", gzip.compress("\n\n".join(json.dumps(wide(n)) for n in (2, 3)).encode()))
+    _file(tmp_path, "wrapped [1] 5%.json", '{"features": [' + ",\n".join(json.dumps(wide(n)) for n in (4, 5)) + "\n]}")
+    _file(tmp_path, "short.json", json.dumps(_feature(6)))
+    _file(tmp_path, "blank.json", "\n")
+    parsed, loads = [], json.loads
+    monkeypatch.setattr(json, "loads", lambda text, **options: parsed.append(len(text)) or loads(text, **options))
+    assert rows_of(read_boundaries(spark, str(tmp_path)), "geoid") == [(n,) for n in range(7)]
+    assert max(parsed) < OPENING_BYTES
+
+
 @pytest.mark.parametrize("content", ['{"type": "Feature", "properties": {', json.dumps(_feature(1), indent=1) * 2])
 def test_broken_geojson_stops_the_job(spark, tmp_path, content):
     with pytest.raises(TASK_FAILURE):
