@@ -11,7 +11,6 @@ The byte offsets at which tokens of both sides end cut a text into *groups*. The
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +28,7 @@ MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 _WORDS_PER_CALL = 4_096
 _REMEMBERED_WORDS = 400_000
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 _ALIGNED = "digest binary, copies long, n_a long, n_b long, n_groups long, groups string, links binary"
 
 
@@ -140,8 +139,7 @@ class _Side:
 
     def tokenize(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids in order, their number per word, and whether they spell the word."""
-        lists = self._encode(words.cast(pa.string()).to_pylist()) if len(words) else []
-        ids, sizes = np.fromiter(chain.from_iterable(lists), np.int64), np.fromiter(map(len, lists), np.int32)
+        ids, sizes = self._encode(words)
         spelled = pc.binary_join(_lists(_bounds(sizes), self._spellings.take(ids)), pa.scalar(b""))
         return ids, sizes, pc.equal(spelled, words).to_numpy(zero_copy_only=False)
 

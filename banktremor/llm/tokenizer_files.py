@@ -10,10 +10,12 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -22,7 +24,10 @@ from banktremor.llm.vocabulary import load_vocabulary
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 SENTENCEPIECE_FILE = "piece_bpe_32k.model"
 
-Encoder = Callable[[list[str]], list[list[int]]]
+# From words to all their ids in order, and the number of ids of each.
+Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
+_WORDS_PER_SEQUENCE = 64
 
 # The characters beyond ASCII that some version of Unicode counts as white space.
 _WIDE_SPACES = [chr(point).encode() for point in range(128, 0x3001) if chr(point).isspace() or point == 0x180E]
@@ -43,7 +48,8 @@ def load_tokenizer(path: str) -> TokenizerFile:
     """
     file = Path(path) if os.path.dirname(path) else Path(os.environ["TOKENIZER_DIR"]) / path
     if file.suffix == ".json":
-        return TokenizerFile(load_vocabulary(str(file)).tokens, partial(_byte_level_encoder, file.read_bytes()))
+        tokens = load_vocabulary(str(file)).tokens
+        return TokenizerFile(tokens, partial(_byte_level_encoder, file.read_bytes(), np.array(list(map(len, tokens)))))
     model = SentencePieceProcessor(model_file=str(file))
     pieces = model.id_to_piece(list(range(model.get_piece_size())))
     tokens = [
@@ -76,16 +82,31 @@ def space_led_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     return words, offsets.searchsorted(bounds)
 
 
-def _byte_level_encoder(stored: bytes) -> Encoder:
+def _byte_level_encoder(stored: bytes, lengths: np.ndarray) -> Encoder:
+    """Words go through the library many to a sequence. Their tokens' lengths tell them apart again."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     model = Tokenizer.from_buffer(stored)
     model.encode_special_tokens = True
     model.no_truncation()
     model.no_padding()
-    return lambda words: [encoding.ids for encoding in model.encode_batch_fast(words, add_special_tokens=False)]
+
+    def encode(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        texts = words.cast(pa.string()).to_pylist()
+        runs = [texts[first : first + _WORDS_PER_SEQUENCE] for first in range(0, len(texts), _WORDS_PER_SEQUENCE)]
+        encoded = model.encode_batch_fast(runs, is_pretokenized=True, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(run.ids for run in encoded), np.int64)
+        ends = np.cumsum(lengths[ids]).searchsorted(np.cumsum(pc.binary_length(words)), "right")
+        return ids, np.diff(ends, prepend=0)
+
+    return encode
 
 
 def _sentencepiece_encoder(stored: bytes) -> Encoder:
     """The model puts the leading space back itself."""
     model = SentencePieceProcessor(model_proto=stored)
-    return lambda words: model.encode([word[1:] for word in words], num_threads=1)
+
+    def encode(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        lists = model.encode([word[1:] for word in words.cast(pa.string()).to_pylist()], num_threads=1)
+        return np.fromiter(chain.from_iterable(lists), np.int64), np.fromiter(map(len, lists), np.int64)
+
+    return encode
