@@ -4,63 +4,59 @@ Words are 32-bit codes. Chaining with a Fenwick tree follows Abouelhoda and Ohle
 """
 
 import math
-from collections.abc import Iterator
+from collections import Counter, defaultdict, deque
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
 from xxhash import xxh32_intdigest
 
+from banktremor.llm.texts import word_windows
+
 _MULTIPLIER = 0x9E3779B97F4A7C15
-_ROUNDING = 1e-6
-_CELLS = 1 << 18
+_INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
+_ROUNDING = 1e-3
 
 
 @dataclass(frozen=True)
 class PassageRules:
-    """What counts as a repeated passage, and how densely it is looked for. All lengths are in words.
+    """What counts as a repeated passage, and how it is looked for. All lengths are in words.
 
-    A passage has at least ``min_words`` and at most ``1 - min_identity`` edits per word, and no gap over
-    ``max_gap``. Documents meet through one of every ``seed_window`` k-mers of ``seed_words``. Chains are made of
-    exact matches of at least ``match_words``, and pay ``gap_cost`` for each word skipped on either side.
-    Seeds and their window are shortened as far as needed for every passage to share one; see ``seeding``.
+    A passage begins and ends with words that its source has too, has at least ``min_words``, and at most
+    ``1 - min_identity`` edits per word. Texts meet through seeds of ``seed_words``, or fewer if not every passage
+    would hold one; ``lead_seeds`` of one first holder, close together, have them aligned. Chains pay ``gap_cost``
+    for each word skipped on either side, and break where more than ``max_gap`` are.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
     max_gap: int = 20
     seed_words: int = 4
-    seed_window: int = 1
-    match_words: int = 4
+    lead_seeds: int = 3
     gap_cost: float = 0.5
 
-    def __post_init__(self):
-        if self.seed_words + self.seed_window - 1 > self.min_words:
-            raise ValueError("A passage of min_words must hold a whole window of seeds")
-
     @property
     def min_source_words(self) -> int:
         """The fewest words of the source that a passage can repeat."""
         return math.ceil(self.min_identity * self.min_words - _ROUNDING)
 
-    @property
+    @cached_property
     def exact_words(self) -> int:
-        """A length of exact run that every passage holds, however its edits fall, and so does each match of a chain."""
+        """The length of the seeds: an exact run that every passage holds, however its edits fall."""
         runs = (1 - self.min_identity) * self.min_words + 1
-        return max(1, min(self.match_words, math.ceil(self.min_identity * self.min_words / runs - _ROUNDING)))
+        return max(1, min(self.seed_words, math.ceil(self.min_identity * self.min_words / runs - _ROUNDING)))
 
     @property
-    def seeding(self) -> tuple[int, int]:
-        """The length of seeds and their window, such that each run of ``exact_words`` has a seed."""
-        words = min(self.seed_words, self.exact_words)
-        return words, min(self.seed_window, self.exact_words - words + 1)
+    def least_lead_seeds(self) -> float:
+        """``lead_seeds``, unless a passage can do with fewer."""
+        return min(self.lead_seeds, self.intact(self.min_words, self.exact_words))
 
-    @property
-    def reach(self) -> int:
-        """How far to look around a seed. A longer passage has a half that is long and close enough by itself."""
-        return 2 * self.min_words
+    def allows(self, words: int, edits: int) -> bool:
+        """Whether an alignment of this length and cost is a passage."""
+        return words >= self.min_words and words - edits >= self.min_identity * words - _ROUNDING
 
     def intact(self, words: int, k: int) -> float:
         """How many of its k-mers a passage of this length shares at least, as an edit spoils ``k`` (Ukkonen 1992)."""
@@ -83,113 +79,90 @@ def word_codes(body: bytes) -> np.ndarray:
 
 
 def kmer_hashes(codes: np.ndarray, k: int) -> np.ndarray:
-    """A 64-bit hash of each run of ``k`` words."""
-    if len(codes) < k:
-        return np.zeros(0, np.int64)
-    return np.convolve(codes.astype(np.uint64), np.full(k, _MULTIPLIER, np.uint64).cumprod(), "valid").view(np.int64)
+    """A 64-bit polynomial hash of each run of ``k`` words, from prefix sums."""
+    powers, inverses = (np.full(len(codes), factor, np.uint64).cumprod() for factor in (_MULTIPLIER, _INVERSE))
+    sums = np.append(np.uint64(0), np.cumsum(codes * powers))
+    windows = sums[k:] - sums[:-k]
+    return windows * inverses[: len(windows)] * np.uint64(_MULTIPLIER)
 
 
-def dense_enough(places: np.ndarray, k: int, rules: PassageRules, weight: int = 1) -> np.ndarray:
+def dense_enough(places: np.ndarray, k: int, rules: PassageRules) -> np.ndarray:
     """Which of the ascending places of shared k-mers lie among as many of them as a passage keeps intact.
 
-    Each place stands for up to ``weight`` k-mers. The others can be part of no passage.
+    The others can be part of no passage.
     """
     numbers, per_word = np.arange(len(places)), rules.intact(1, k) - rules.intact(0, k)
-    surplus = numbers * weight - places * per_word
+    surplus = numbers - places * per_word
     best_after = np.maximum.accumulate(surplus[::-1])
-    ends = len(places) - best_after.searchsorted(surplus - weight + rules.intact(k - weight + 1, k))
-    ends[(ends - numbers) * weight < rules.intact(rules.min_words, k)] = 0
+    ends = len(places) - best_after.searchsorted(surplus - 1 + rules.intact(k, k))
+    ends[ends - numbers < rules.intact(rules.min_words, k)] = 0
     return np.maximum.accumulate(ends) > numbers
 
 
 class Source:
-    """A document in which passages are looked up, indexed by the first place of each short and each long k-mer."""
+    """A stretch of a document in which passages are looked up."""
 
     def __init__(self, codes: np.ndarray, rules: PassageRules):
         self._codes, self._rules = codes, rules
-        self._probe_words = min(2, rules.exact_words)
-        self._probes = np.sort(kmer_hashes(codes, self._probe_words))
-
-    @cached_property
-    def _kmers(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        lengths = (self._rules.match_words, self._rules.min_words)
-        return {k: np.unique(kmer_hashes(self._codes, k), return_index=True) for k in lengths}
-
-    @cached_property
-    def _anchors(self) -> np.ndarray:
-        return kmer_hashes(self._codes, self._rules.exact_words)
 
     def passages_in(self, query: np.ndarray) -> Iterator[Match]:
         """The passages of the query that repeat this source. They cover every exact repeat of ``min_words``.
 
-        Chains stop at their outermost long matches and do not cross crowded edits. What they leave is therefore
-        aligned word by word, with up to ``max_gap`` edits in a passage.
+        A chain's gaps are filled by edit distance and its ends extended. If that makes no passage, the chain is split
+        at its worst gap and its parts are tried, down to single matches.
         """
-        if not self._may_repeat(query):
+        if not (pending_words := self._may_repeat(query)).any():
             return
-        chains = collinear_chains(self._exact_matches(query), self._rules.gap_cost, self._rules.match_words - 1)
-        rests, covered = [], 0
-        for passage in sorted(passage for chain in chains for passage in self._align(chain, query)):
-            yield passage
-            rests.append((covered, passage.first))
-            covered = max(covered, passage.end)
-        rests.append((covered, len(query)))
-        while rests:
-            low, high = rests.pop()
-            if self._may_repeat(query[low:high]) and (loose := next(self._loose_passages(query[low:high]), None)):
-                yield loose._replace(first=low + loose.first, end=low + loose.end)
-                rests += [(low, low + loose.first), (low + loose.end, high)]
-
-    def _may_repeat(self, query: np.ndarray) -> bool:
-        """False if too few of the query's word pairs occur in the source for any passage."""
-        if len(query) < self._rules.min_words or not len(self._probes):
-            return False
-        own = kmer_hashes(query, self._probe_words)
-        hits = np.flatnonzero(self._probes.take(self._probes.searchsorted(own), mode="clip") == own)
-        enough = len(hits) >= self._rules.intact(self._rules.min_words, self._probe_words)
-        return enough and dense_enough(hits, self._probe_words, self._rules).any()
-
-    def _loose_passages(self, query: np.ndarray) -> Iterator[Match]:
-        """Align the query with the surroundings of every place of the source that shares a k-mer with it."""
-        reach = self._rules.reach + self._rules.max_gap
-        places = np.flatnonzero(np.isin(self._anchors, kmer_hashes(query, self._rules.exact_words)))
-        for near in np.split(places, np.flatnonzero(np.diff(places) > 2 * reach) + 1) if len(places) else ():
-            low = max(int(near[0]) - reach, 0)
-            for found in _word_by_word(query, self._codes[low : near[-1] + reach], self._rules):
-                yield found._replace(source_first=low + found.source_first, source_end=low + found.source_end)
+        for chain in collinear_chains(self._exact_matches(query), self._rules.gap_cost, self._rules.exact_words - 1):
+            gaps = [self._gap_edits(before, after, query) for before, after in pairwise(chain)]
+            breaks = [place for place, edits in enumerate(gaps, 1) if edits == math.inf]
+            pending = list(pairwise([0, *breaks, len(chain)]))
+            while pending:
+                low, high = pending.pop()
+                head, tail, inner = chain[low], chain[high - 1], gaps[low : high - 1]
+                if not pending_words[head.first : tail.end].any():
+                    continue
+                core = Match(head.first, tail.end, head.source_first, tail.source_end, sum(inner))
+                if passage := self._extended(core, query):
+                    pending_words[passage.first : passage.end] = False
+                    yield passage
+                elif inner:
+                    worst = low + inner.index(max(inner)) + 1
+                    pending += [(low, worst), (worst, high)]
+
+    def _may_repeat(self, query: np.ndarray) -> np.ndarray:
+        """Which words of the query have enough of the source's words and word pairs around them for a passage."""
+        own, other, rules = query.tolist(), self._codes.tolist(), self._rules
+        possible, k = np.zeros(len(own), bool), min(rules.exact_words, 2)
+        if len(own) < rules.min_words or sum(map(set(other).__contains__, own)) < rules.min_source_words:
+            return possible
+        if (Counter(own) & Counter(other)).total() >= rules.min_source_words:
+            places = np.flatnonzero(list(map(set(word_windows(other, k)).__contains__, word_windows(own, k))))
+            possible[places[dense_enough(places, k, rules), None] + np.arange(k)] = True
+        return possible
 
     def _exact_matches(self, query: np.ndarray) -> list[Match]:
-        """Shared k-mers grown to full length. Those inside a match are skipped, so repetitive text stays linear."""
-        matches = set()
-        for k, (known, places) in self._kmers.items():
-            own = kmer_hashes(query if len(known) else query[:0], k)
-            rows = known.searchsorted(own).clip(max=len(known) - 1)
-            hits, at = np.flatnonzero(known[rows] == own), 0
-            while at < len(hits):
-                here, there = int(hits[at]), int(places[rows[hits[at]]])
+        """Seeds grown to full length at all their places in the source, or until one is a passage by itself.
+
+        Seeds inside a match are skipped, so long copies and repetitive text stay cheap.
+        """
+        k, matches = self._rules.exact_words, set()
+        own, known = kmer_hashes(query, k), kmer_hashes(self._codes, k)
+        places = known.argsort(kind="stable")
+        lows, highs = (known[places].searchsorted(own, side) for side in ("left", "right"))
+        hits, at = np.flatnonzero(lows < highs), 0
+        while at < len(hits):
+            here, longest = int(hits[at]), k
+            for there in places[lows[here] : highs[here]].tolist():
                 ahead = _common_length(query[here:], self._codes[there:])
                 back = _common_length(query[:here][::-1], self._codes[:there][::-1])
                 if ahead >= k:
                     matches.add(Match(here - back, here + ahead, there - back, there + ahead))
-                at = hits.searchsorted(here + max(ahead - k, 0) + 1)
+                if (longest := max(longest, ahead)) >= self._rules.min_words:
+                    break
+            at = hits.searchsorted(here + longest - k + 1)
         return sorted(matches)
 
-    def _align(self, chain: list[Match], query: np.ndarray) -> Iterator[Match]:
-        """Fill the gaps by edit distance, and split the chain at its worst gap wherever it is too loose."""
-        gaps = [self._gap_edits(before, after, query) for before, after in pairwise(chain)]
-        breaks = [place + 1 for place, edits in enumerate(gaps) if edits == math.inf]
-        pending = list(pairwise([0, *breaks, len(chain)]))
-        while pending:
-            low, high = pending.pop()
-            head, tail, inner = chain[low], chain[high - 1], gaps[low : high - 1]
-            if (length := tail.end - head.first) < self._rules.min_words:
-                continue
-            if length - sum(inner) >= self._rules.min_identity * length:
-                yield Match(head.first, tail.end, head.source_first, tail.source_end, sum(inner))
-            else:
-                worst = low + inner.index(max(inner)) + 1
-                pending += [(low, worst), (worst, high)]
-
     def _gap_edits(self, before: Match, after: Match, query: np.ndarray) -> float:
         overlap = max(0, before.end - after.first, before.source_end - after.source_first)
         own = query[before.end : after.first + overlap]
@@ -197,6 +170,27 @@ class Source:
         too_wide = max(len(own), len(other)) > self._rules.max_gap
         return math.inf if too_wide else edit_distance(own.tolist(), other.tolist())
 
+    def _extended(self, core: Match, query: np.ndarray) -> Match | None:
+        """Of the passages that extend the core at its ends, the one in which equal words most outnumber the edits.
+
+        A passage beyond twice the least length has a part that is one by itself, so no end needs to reach further.
+        """
+        rules, reach = self._rules, 2 * self._rules.min_words
+        most_edits, length = math.ceil((1 - rules.min_identity) * reach), core.end - core.first
+        before = query[: core.first][::-1], self._codes[: core.source_first][::-1]
+        after = query[core.end :], self._codes[core.source_end :]
+        ends = (_extensions(own[:reach].tolist(), other[:reach].tolist(), most_edits) for own, other in (before, after))
+        options = [
+            (left.words + right.words - 2 * (left.edits + right.edits), left, right)
+            for left, right in product(*ends)
+            if rules.allows(left.words + length + right.words, left.edits + core.edits + right.edits)
+        ]
+        if not options:
+            return None
+        _, left, right = max(options)
+        source = core.source_first - left.source_words, core.source_end + right.source_words
+        return Match(core.first - left.words, core.end + right.words, *source, left.edits + core.edits + right.edits)
+
 
 def collinear_chains(matches: list[Match], gap_cost: float, overlap: int = 0) -> Iterator[list[Match]]:
     """Divide matches, sorted by their start, into chains that advance in both texts; the best chain comes first.
@@ -234,52 +228,47 @@ def collinear_chains(matches: list[Match], gap_cost: float, overlap: int = 0) ->
 
 def edit_distance(own: list[int], other: list[int]) -> int:
     """The fewest insertions, deletions and substitutions that turn one sequence into the other."""
-    row = list(range(len(other) + 1))
+    ((_, rises, falls),) = deque(_edit_rows(own, other), maxlen=1)
+    return len(own) + rises.bit_count() - falls.bit_count()
+
+
+def _edit_rows(own: Sequence[int], other: Sequence[int]) -> Iterator[tuple[int, int, int]]:
+    """The rows of the edit table as bit sets (Myers 1999): where the words are equal, and the cost rises and falls."""
+    places, everywhere = defaultdict(int), (1 << len(other)) - 1
+    for place, word in enumerate(other):
+        places[word] |= 1 << place
+    rises, falls = everywhere, 0
+    yield 0, rises, falls
     for word in own:
-        above, row = row, [row[0] + 1]
-        for place, rival in enumerate(other):
-            row.append(min(above[place] + (word != rival), above[place + 1] + 1, row[-1] + 1))
-    return row[-1]
+        equal = places[word]
+        as_diagonal = (((equal & rises) + rises) ^ rises) | equal | falls
+        grown, shrunk = (falls | ~(as_diagonal | rises)) << 1 | 1, (rises & as_diagonal) << 1
+        rises, falls = (shrunk | ~(as_diagonal | grown)) & everywhere, grown & as_diagonal & everywhere
+        yield equal, rises, falls
+
+
+class _Extension(NamedTuple):
+    words: int
+    source_words: int
+    edits: int
 
 
-def _word_by_word(own: np.ndarray, other: np.ndarray, rules: PassageRules) -> Iterator[Match]:
-    """For each block of starts, the passage between equal words in which these most outnumber the edits.
+def _extensions(own: Sequence[int], other: Sequence[int], most_edits: int) -> list[_Extension]:
+    """For each cost up to the band's, the longest alignment of two beginnings that ends in a pair of equal words.
 
-    The edit tables of a block advance together. A cell holds its edits times ``unit`` plus the source words it spans.
-    A start is given up once its edits, and half an edit for each unshared word pair ahead, rule a passage out.
-    A word that has its partner at hand is not inserted, or a stray copy of an end word could pad a short repeat.
+    Only equal words cost nothing, so the search ends once the best of them lies too far back.
     """
-    allowed, longest = 1 - rules.min_identity, 2 * rules.reach
-    unshared = ~np.isin(kmer_hashes(own, 2), kmer_hashes(other, 2))
-    forced = np.cumsum(np.concatenate(([0, 0], unshared, [0]))) / 2
-    spare = np.maximum.accumulate((allowed * np.arange(len(own) + 1) - forced[:-1])[::-1])[::-1] + _ROUNDING
-    starts = np.flatnonzero(np.isin(own[: len(own) - rules.min_words + 1], other))
-    starts = starts[spare[starts + rules.min_words] + forced[starts + 1] >= allowed * starts]
-    unit = longest + rules.max_gap + 1
-    cell = np.int32 if (len(other) + 2 * unit) * (unit + 1) < 2**31 else np.int64
-    never, skips = cell((rules.max_gap + 1) * unit), np.arange(len(other), dtype=cell) * (unit + 1)
-    size = min(rules.min_words, math.ceil(_CELLS / len(other)))
-    for firsts in (starts[at : at + size] for at in range(0, len(starts), size)):
-        best, paired = [], np.where(own[firsts, None] == other, 1, never)
-        cells = ending = paired
-        for length in range(1, longest + 1):
-            if length >= rules.min_words:
-                row, last = divmod(int(ending.argmin()), len(other))
-                first, (edits, span) = int(firsts[row]), divmod(int(ending[row, last]), unit)
-                if edits <= rules.max_gap and length - edits >= rules.min_identity * length:
-                    best.append(Match(first, first + length, last + 1 - span, last + 1, edits))
-            room = spare[firsts + max(length, rules.min_words)] + forced[firsts + length + 1] - allowed * firsts
-            alive = (cells.min(axis=1) // unit <= room.clip(max=rules.max_gap)) & (firsts + length < len(own))
-            if not alive.any():
-                break
-            firsts, cells = firsts[alive], np.minimum.accumulate(cells[alive] - skips, axis=1) + skips
-            differs, paired = own[firsts + length, None] != other, np.full_like(cells, never)
-            paired[:, 1:] = cells[:, :-1] + 1 + cell(unit) * differs[:, 1:]
-            inserted = np.where(differs | (cells < (length - 1) * unit), cells + unit, never)
-            inserted[:, :-1][~differs[:, 1:]] = never
-            cells, ending = np.minimum(paired, inserted), np.where(differs, never, paired)
-        if best:
-            yield max(reversed(best), key=lambda found: found.end - found.first - 2 * found.edits)
+    longest, last_row = {0: (0, 0, 0)}, most_edits + 1
+    for words, (equal, rises, falls) in enumerate(_edit_rows(own, other)):
+        equal &= (1 << words + most_edits) - 1
+        while equal:
+            so_far, equal = equal ^ (equal - 1), equal & (equal - 1)
+            if (edits := words + (rises & so_far).bit_count() - (falls & so_far).bit_count()) <= most_edits:
+                longest[edits] = words, so_far.bit_length(), edits
+                last_row = max(last_row, words - edits + most_edits + 1)
+        if words == last_row:
+            break
+    return list(map(_Extension._make, longest.values()))
 
 
 def _common_length(own: np.ndarray, other: np.ndarray) -> int:

@@ -68,7 +68,9 @@ def long_id(name: str) -> Column:
 def settle(rows: DataFrame) -> DataFrame:
     """Write one phase of a job to the shared folder, and let Spark drop the shuffle files that led to it.
 
-    A job of several phases then needs the disk of its largest phase, not of all of them together.
+    A job of several phases then needs the disk of its largest phase, not of all of them together. Spark offers
+    this only as a setting of the session, which is on during the write. A query that another thread runs in the same
+    session meanwhile also loses its shuffle files when it ends; give such work a session of its own.
     """
     conf = rows.sparkSession.conf
     before = conf.get(_SHUFFLE_CLEANUP)

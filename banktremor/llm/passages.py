@@ -1,46 +1,43 @@
 """Substring deduplication: find passages that repeat an earlier document, exactly or with edits, and cut them.
 
-1. Every document lists k-mer seeds, so short and dense that every passage shares some: by default all runs of four
-   words. A seed belongs to the least id that has it. Joining each seed to this one source is linear however many
-   documents share it.
-2. Wherever a passage could hold a borrowed seed, an excerpt around it travels to its source. There ``chaining``
-   matches it against the whole source, chains the matches and aligns the chains.
-3. A passage escapes that if each of its seeds belongs to a document that holds only a fragment of it. So chains of
-   borrowed seeds that are not yet cut meet the other holders of their seeds, more of them in each turn, until they
-   are cut or have met them all.
-
-Afterwards no run of ``min_words`` words of the input survives whole in two documents, and an edited passage that is
-a chain of exact matches from end to end is aligned whoever holds its seeds first. A looser one, whose chain alone is
-too short, is aligned with the first holder of each of its seeds.
+1. The texts are tokenised once into ``bundles``.
+2. Every run of four words is a seed, and is joined to its first holder. That is linear however many texts share it.
+3. Stretches whose seeds are borrowed join a second set of keys in the same way, which finds the sources that
+   fragments hide. ``leads`` explains both, and groups the hits by their locations.
+4. Only then are words fetched: the pages of each lead's source travel to the bundle that needs them. There
+   ``chaining`` matches the two stretches, chains the matches and aligns the chains.
+
+Every passage is a true alignment. Afterwards no run of ``min_words`` words of the input survives whole in two
+documents. An edited passage is found if its source is first holder of ``lead_seeds`` of its seeds, or of one of its
+second keys. Holders of a key are never paired with each other, so a source that is neither can go unnoticed.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from banktremor.llm.chaining import PassageRules, Source, dense_enough, kmer_hashes, word_codes
+from banktremor.llm.bundles import (
+    PAGE_WORDS,
+    Bundle,
+    Pages,
+    bundle_texts,
+    each_row,
+    fetch_pages,
+    with_first_holders,
+)
+from banktremor.llm.chaining import Match, PassageRules, Source
 from banktremor.llm.frames import attach, column, fold_repeats, long_id, settle, with_fields
-from banktremor.llm.texts import ROWS_PER_STEP, each_text, in_steps, map_rows, utf8
-from banktremor.operators.joins import lookup
+from banktremor.llm.leads import Evidence, seed_keys
+from banktremor.llm.packed import pack, spans, unpack
+from banktremor.llm.texts import each_text, map_rows, utf8
 
-_SEED_PHASES = 4
-_WIDENING = 16
-_PARCEL_BYTES = 16 << 20
-_LEAST_PHASE_BYTES = 128 << 20
-_DOCUMENT = ["id", "text_hash"]
-_HOLDER = ["id", "variant"]
-_EXCERPT = "struct<id: long, text_hash: long, first: int, codes: binary>"
-_REQUESTS = "id long, variant long, requests array<struct<source_id: long, source_variant: long, first: int, end: int>>"
-_CHAINS = "id long, variant long, text_hash long, chained binary"
-_CHAINED = np.dtype([("seed", "<i8"), ("place", "<i4"), ("level", "i1")])
-_PASSAGE = "id long, text_hash long, source_id long, first int, end int, source_first int, source_end int, edits int"
+_PASSAGE = "struct<first: int, end: int, source_id: long, source_first: int, source_end: int, edits: int>"
+_REMEMBERED_ALIGNMENTS = 256
 
 
 def find_repeated_passages(
@@ -51,15 +48,10 @@ def find_repeated_passages(
     ``first`` and ``end`` count the document's words from 0, ``source_first`` and ``source_end`` those of
     ``source_id``, and ``edits`` is the cost of the alignment. Passages may overlap. ``text_hash`` tells rows with
     the same id apart, which never count as repeating each other. Null texts and rows without an id take no part.
-    Repeated rows count once, and texts are not paired up for sharing an id.
+    Repeated rows count once, and no rows give no rows.
     """
-    texts = docs.select(long_id(id_col).alias("id"), utf8(text).alias("text")).dropna(subset="id")
-    texts = fold_repeats(texts).drop("copies")
-    phase_bytes = max(texts.agg(F.sum(F.length("text"))).first()[0] or 0, _LEAST_PHASE_BYTES)
-    borrowers = _borrowed_seeds(texts, rules)
-    found = _aligned(map_rows(borrowers, partial(_first_requests, rules), _REQUESTS), texts, rules, phase_bytes)
-    found = _with_later_holders(found, borrowers, texts, rules, phase_bytes)
-    return found.distinct().withColumnRenamed("id", id_col)
+    found = _passages_by_text(docs, rules, id_col, text)
+    return found.select(F.col("id").alias(id_col), "text_hash", F.inline("passages"))
 
 
 def remove_repeated_passages(
@@ -70,9 +62,8 @@ def remove_repeated_passages(
     Adds ``passages`` and ``removed_words``, in place of input columns of those names. Every row stays, even if
     nothing is left of its text. A text without passages is unchanged, byte for byte, and a null stays null.
     """
-    found = find_repeated_passages(docs, rules, id_col=id_col, text=text).withColumnRenamed(id_col, "id")
     key = F.struct(long_id(id_col).alias("id"), F.xxhash64(utf8(text)).alias("text_hash"))
-    marked = attach(docs, key, settle(_by_document(found)), F.struct(*_DOCUMENT), "passages")
+    marked = attach(docs, key, _passages_by_text(docs, rules, id_col, text), F.struct("id", "text_hash"), "passages")
 
     affected = F.when(F.isnotnull("passages"), utf8(text)).otherwise(F.lit(b""))
     cut = F.arrow_udf(_cut_texts, "text string, removed long")(affected, "passages")
@@ -84,239 +75,61 @@ def remove_repeated_passages(
     return with_fields(marked, cleaned)
 
 
-def _borrowed_seeds(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Per text, the ``place`` and the first holder of each seed that several ids share and another text has first.
-
-    ``level`` is the binary logarithm of how often the seed occurs.
-    """
-    phases = [_borrowed_in_phase(texts, rules, phase) for phase in range(_SEED_PHASES)]
-    listed = F.sort_array(F.flatten(F.collect_list("borrowed"))).alias("borrowed")
-    return reduce(DataFrame.unionByName, phases).groupBy(*_HOLDER).agg(listed)
-
-
-def _borrowed_in_phase(texts: DataFrame, rules: PassageRules, phase: int) -> DataFrame:
-    """The seeds outweigh their texts, so they are never stored, and shuffled one share of the hashes at a time."""
-    seeds, ambiguous = (
-        rows.mapInArrow(partial(_seeds, rules, phase), "seed long, id long, variant long, place int")
-        for rows in (texts, texts.where("variant != 0"))
-    )
-    level = F.log2(F.count("*")).cast("byte").alias("level")
-    holders = seeds.groupBy("seed").agg(F.min("id").alias("source_id"), F.max("id").alias("last_id"), level)
-    shared = settle(_with_source_variant(holders.where("source_id < last_id").drop("last_id"), ambiguous))
-    borrowed = lookup(seeds, shared, ["seed"], "inner").where("source_id < id OR source_variant != variant")
-    listed = F.collect_list(F.struct("place", "source_id", "source_variant", "level")).alias("borrowed")
-    return settle(borrowed.groupBy(*_HOLDER).agg(listed))
-
-
-def _with_source_variant(shared: DataFrame, ambiguous: DataFrame) -> DataFrame:
-    """Name one of the source's texts that has the seed. A minimum over id and variant together would sort all seeds."""
-    firsts = ambiguous.groupBy("seed", F.col("id").alias("source_id")).agg(F.min("variant").alias("source_variant"))
-    return lookup(shared, firsts, ["seed", "source_id"]).fillna(0, "source_variant")
-
-
-def _by_document(passages: DataFrame) -> DataFrame:
-    passage = F.struct("first", "end", "source_id", "source_first", "source_end", "edits")
-    return passages.groupBy(*_DOCUMENT).agg(F.array_sort(F.collect_set(passage)).alias("passages"))
-
-
-def _aligned(requests: DataFrame, texts: DataFrame, rules: PassageRules, phase_bytes: int) -> DataFrame:
-    """The passages in all requested excerpts, which travel to their sources about ``phase_bytes`` at a time."""
-    requests, found = settle(requests), texts.sparkSession.createDataFrame([], _PASSAGE).limit(0)
-    words = requests.select(F.inline("requests")).agg(F.sum(F.col("end") - F.col("first"))).first()[0] or 0
-    phases = math.ceil(4 * words / phase_bytes)
-    for phase in range(phases):
-        due = F.pmod(F.xxhash64(*_HOLDER), F.lit(phases)) == phase
-        asking = texts.where(due).join(requests.where(due), _HOLDER).withColumn("text_hash", F.xxhash64("text"))
-        parcels = map_rows(asking, _parcels, f"id long, variant long, excerpts array<{_EXCERPT}>")
-        aligned = map_rows(lookup(parcels, texts, _HOLDER, "inner"), partial(_passages, rules), _PASSAGE)
-        found = found.unionByName(settle(aligned))
-    return found
-
-
-def _with_later_holders(
-    found: DataFrame, borrowers: DataFrame, texts: DataFrame, rules: PassageRules, phase_bytes: int
-) -> DataFrame:
-    """Add the passages whose source is the first holder of none of their seeds."""
-    borrowing = texts.join(borrowers, _HOLDER).withColumn("text_hash", F.xxhash64("text"))
-    chains = settle(map_rows(borrowing, partial(_chained_seeds, rules), _CHAINS))
-    uncut = _uncut(chains, found, rules)
-    if uncut.isEmpty():
-        return found
-    holders = _holders_by_turn(chains, uncut.select(*_HOLDER, F.inline("asks")), rules)
-    involved = holders.select(F.col("source_id").alias("id"), F.col("source_variant").alias("variant")).distinct()
-    texts = settle(texts.join(involved, _HOLDER, "semi"))
-    listed = F.sort_array(F.collect_list(F.struct("place", "source_id", "source_variant"))).alias("borrowed")
-    for (turn,) in sorted(holders.select("turn").distinct().collect()):
-        asks, due = uncut.select(*_HOLDER, F.inline("asks")), holders.where(F.col("turn") == turn)
-        met = lookup(asks, due, ["seed"], "inner").where("source_id < id")
-        share = F.pmod(F.hash("source_id", "source_variant"), F.lit(_WIDENING ** max(turn - 1, 0))).alias("share")
-        requests = map_rows(met.groupBy(*_HOLDER, share).agg(listed), partial(_later_requests, rules), _REQUESTS)
-        found = found.unionByName(_not_within(_aligned(requests, texts, rules, phase_bytes), found))
-        uncut = _uncut(uncut.drop("asks"), found, rules)
-        if uncut.isEmpty():
-            break
-    return found
-
-
-def _not_within(passages: DataFrame, found: DataFrame) -> DataFrame:
-    """The passages that do more than name another source for words of one that is already found."""
-    within = F.exists("passages", lambda old: (old["first"] <= F.col("first")) & (F.col("end") <= old["end"]))
-    marked = passages.join(_by_document(found), _DOCUMENT, "left")
-    return settle(marked.where(F.isnull("passages") | ~within).drop("passages"))
-
-
-def _uncut(chains: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
-    """The texts with chains that are not wholly cut, and in ``asks`` the seeds through which these look for sources."""
-    marked = chains.join(_by_document(found), _DOCUMENT, "left")
-    return settle(map_rows(marked, partial(_asks, rules), f"{_CHAINS}, asks array<struct<seed: long, place: int>>"))
-
-
-def _holders_by_turn(chains: DataFrame, asks: DataFrame, rules: PassageRules) -> DataFrame:
-    """Every text, cut or not, that has an asked seed in a chain, and the ``turn`` in which it serves as a source.
-
-    The least id that asks comes first, which settles a plain group of copies. The others follow in random order,
-    ``_WIDENING`` times as many in each turn, so copies are cut long before all of their pairs are formed.
-    """
-    asked = asks.groupBy("seed").agg(F.min(F.struct(*_HOLDER)).alias("least"))
-    offers = map_rows(chains, partial(_offers, rules), "id long, variant long, seeds array<long>")
-    holders = settle(lookup(offers.select(*_HOLDER, F.explode("seeds").alias("seed")), asked, ["seed"], "inner"))
-    rank = F.col("count") * (F.xxhash64(*_HOLDER) / 2.0**64 + 0.5)
-    later = F.greatest(F.ceil(F.log(float(_WIDENING), rank)), F.lit(1))
-    turn = F.when(F.struct(*_HOLDER) == F.col("least"), 0).otherwise(later).alias("turn")
-    sized = lookup(holders, holders.groupBy("seed").count(), ["seed"], "inner")
-    return settle(sized.select("seed", F.col("id").alias("source_id"), F.col("variant").alias("source_variant"), turn))
-
-
-def _seeds(rules: PassageRules, phase: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The least k-mer of each window. The choice depends on the window alone, so copies choose alike."""
-    words, window = rules.seeding
-    for batch in in_steps(batches):
-        found = []
-        for *holder, body in zip(batch["id"].to_pylist(), batch["variant"].to_pylist(), each_text(batch["text"])):
-            hashes = kmer_hashes(word_codes(body), words)
-            if len(hashes) >= window:
-                places = np.arange(len(hashes) - window + 1)
-                if window > 1:
-                    places = np.unique(places + sliding_window_view(hashes, window).argmin(axis=1))
-                places = places[hashes[places] % _SEED_PHASES == phase].astype(np.int32)
-                found.append((hashes[places], *(np.full(len(places), part) for part in holder), places))
-        if found:
-            yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["seed", *_HOLDER, "place"])
-
-
-def _split_at_gaps(places: list[int], gap: int) -> Iterator[list[int]]:
-    firsts = [at for at, place in enumerate(places) if not at or place - places[at - 1] > gap]
-    return (places[first:end] for first, end in zip(firsts, [*firsts[1:], len(places)]))
-
-
-def _keys(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
-    return zip(*(batch[name].to_pylist() for name in names))
-
-
-def _fields(structs: pa.ListScalar) -> list[np.ndarray]:
-    return [field.to_numpy() for field in structs.values.flatten()]
-
-
-def _first_requests(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[tuple]:
-    for (own_id, variant), borrowed in zip(_keys(batch, *_HOLDER), batch["borrowed"]):
-        places, ids, variants, _ = _fields(borrowed)
-        possible = dense_enough(places, rules.exact_words, rules, rules.seeding[1]) & (ids < own_id)
-        if possible.any():
-            yield own_id, variant, _requests(rules, places[possible], ids[possible], variants[possible])
-
-
-def _later_requests(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[tuple]:
-    for holder, borrowed in zip(_keys(batch, *_HOLDER), batch["borrowed"]):
-        yield *holder, _requests(rules, *_fields(borrowed))
-
-
-def _requests(rules: PassageRules, places: np.ndarray, ids: np.ndarray, variants: np.ndarray) -> list[tuple]:
-    """For each source, the bounds of the excerpts around the places of its seeds."""
-    by_source = defaultdict(list)
-    for place, source in zip(places.tolist(), zip(ids.tolist(), variants.tolist())):
-        by_source[source].append(place)
-    return [
-        (*source, max(near[0] - rules.reach, 0), near[-1] + rules.reach)
-        for source, own in by_source.items()
-        for near in _split_at_gaps(own, 2 * rules.reach)
-    ]
-
-
-def _in_chains(rules: PassageRules, places: np.ndarray, span: float, uncut: np.ndarray | None = None) -> np.ndarray:
-    """Which seeds could be on a passage's chain over ``span`` words and, if given, near an ``uncut`` seed of it."""
-    words, slack = rules.exact_words, rules.seeding[1] - 1
-    firsts = np.flatnonzero(np.diff(places, prepend=-math.inf) > rules.max_gap + words + slack)
-    sizes = np.diff(firsts, append=len(places))
-    wide = places[firsts + sizes - 1] - places[firsts] + words + slack >= span
-    chained = np.repeat(wide & (sizes * (slack + 1) >= rules.intact(rules.min_words, words)), sizes)
-    if uncut is None:
-        return chained
-    apart = places + np.repeat(np.arange(len(sizes)), sizes) * rules.reach
-    return chained & (apart[uncut].searchsorted(apart - rules.reach) < apart[uncut].searchsorted(apart + rules.reach))
-
-
-def _rarest(rules: PassageRules, seeds: np.ndarray, span: float, uncut: np.ndarray | None = None) -> np.ndarray:
-    """The seeds that can be the rarest of a chain, because seeds at least as frequent make one around them.
-
-    Two texts with a chain in common both name its rarest seed, so no pair is lost. A line of boilerplate among
-    rarer words names none, and its many holders are not paired up.
-    """
-    named, left = np.zeros(len(seeds), bool), np.arange(len(seeds))
-    while len(left := left[_in_chains(rules, seeds["place"][left], span, None if uncut is None else uncut[left])]):
-        lowest = seeds["level"][left] == seeds["level"][left].min()
-        named[left[lowest]] = True
-        left = left[~lowest]
-    return seeds[named]
-
-
-def _chained_seeds(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[tuple]:
-    for key, body, borrowed in zip(_keys(batch, *_HOLDER, "text_hash"), each_text(batch["text"]), batch["borrowed"]):
-        places, _, _, levels = _fields(borrowed)
-        if (kept := _in_chains(rules, places, rules.min_source_words)).any():
-            seeds = kmer_hashes(word_codes(body), rules.seeding[0])[places[kept]]
-            yield *key, np.rec.fromarrays([seeds, places[kept], levels[kept]], _CHAINED).tobytes()
+def _passages_by_text(docs: DataFrame, rules: PassageRules, id_col: str, text: str) -> DataFrame:
+    texts = fold_repeats(docs.select(long_id(id_col).alias("id"), utf8(text).alias("text")).dropna(subset="id"))
+    bundles = bundle_texts(texts, rules.min_source_words, max(docs.rdd.getNumPartitions(), 1))
+    n_words = bundles.agg(F.sum("n_words")).first()[0] or 0
 
+    seeded = with_first_holders(bundles, n_words, lambda row: seed_keys(Bundle(row), rules), "seeds")
+    keyed = with_first_holders(seeded, n_words, lambda row: _evidence(rules, row).second_keys()[:2], "second")
+    leads = settle(map_rows(keyed, partial(_leads, rules), "bundle long, leads binary, pages array<long>"))
 
-def _offers(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[tuple]:
-    for holder, chained in zip(_keys(batch, *_HOLDER), each_text(batch["chained"])):
-        yield *holder, np.unique(_rarest(rules, np.frombuffer(chained, _CHAINED), rules.min_source_words)["seed"])
+    work = bundles.join(leads.drop("pages"), "bundle").join(fetch_pages(bundles, leads), "bundle")
+    return settle(map_rows(work, partial(_passages, rules), f"id long, text_hash long, passages array<{_PASSAGE}>"))
 
 
-def _asks(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[tuple]:
-    for key, chained, found in zip(_keys(batch, *_HOLDER, "text_hash"), each_text(batch["chained"]), batch["passages"]):
-        seeds = np.frombuffer(chained, _CHAINED)
-        places, uncut = seeds["place"].astype(np.int64), np.ones(len(seeds), bool)
-        for first, end in zip(*_fields(found)[:2]) if found.is_valid else ():
-            uncut[slice(*places.searchsorted([first, end - rules.seeding[0] + 1]))] = False
-        if uncut.any() and len(asks := _rarest(rules, seeds, rules.min_words, uncut)):
-            yield *key, chained, asks[["seed", "place"]].tolist()
+def _evidence(rules: PassageRules, row: dict) -> Evidence:
+    return Evidence(Bundle(row), rules, row["seeds"])
 
 
-def _parcels(batch: pa.RecordBatch) -> Iterator[tuple]:
-    """For each source, the excerpts that this batch wants looked up there. A popular source gets several parcels."""
-    parcels, held = defaultdict(list), 0
-    for key, body, requests in zip(_keys(batch, *_DOCUMENT), each_text(batch["text"]), batch["requests"]):
-        codes = word_codes(body)
-        for source_id, variant, first, end in zip(*(field.tolist() for field in _fields(requests))):
-            parcels[source_id, variant].append((*key, first, codes[first:end].tobytes()))
-            held += codes[first:end].nbytes
-            if len(parcels[source_id, variant]) == ROWS_PER_STEP:
-                yield source_id, variant, parcels.pop((source_id, variant))
-            if held > _PARCEL_BYTES:
-                yield from ((*source, excerpts) for source, excerpts in parcels.items())
-                parcels, held = defaultdict(list), 0
-    yield from ((*source, excerpts) for source, excerpts in parcels.items())
+def _leads(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[tuple]:
+    for row in each_row(batch):
+        leads = _evidence(rules, row).leads(row["second"])
+        firsts, lasts = (leads[2] - rules.min_words) // PAGE_WORDS, (leads[3] + rules.min_words) // PAGE_WORDS
+        yield row["bundle"], pack(*leads), np.unique(spans(firsts, lasts - firsts + 1))
 
 
 def _passages(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[tuple]:
-    indexed = None
-    for source_id, body, excerpts in zip(batch["id"].to_pylist(), each_text(batch["text"]), batch["excerpts"]):
-        if body != indexed:
-            indexed, source = body, Source(word_codes(body), rules)
-        for excerpt in excerpts.as_py():
-            for first, end, *rest in source.passages_in(np.frombuffer(excerpt["codes"], "<u4")):
-                shift = excerpt["first"]
-                yield excerpt["id"], excerpt["text_hash"], source_id, first + shift, end + shift, *rest
+    """Align each lead with a margin, unless its words are already cut. Copies share one alignment."""
+
+    @lru_cache(_REMEMBERED_ALIGNMENTS)
+    def align(own: bytes, other: bytes) -> list[Match]:
+        return list(Source(np.frombuffer(other, "<u4"), rules).passages_in(np.frombuffer(own, "<u4")))
+
+    for row in each_row(batch):
+        bundle, pages, found = Bundle(row), Pages(row["fetched"]), defaultdict(list)
+        leads, cut = unpack(row["leads"], 4), np.zeros(len(bundle.codes), bool)
+        texts = np.array([bundle.ids, bundle.hashes, bundle.firsts, bundle.ends])[:, bundle.owners[leads[0]]]
+        for (first, end, *source), (own_id, text_hash, own_first, own_end) in zip(leads.T.tolist(), texts.T.tolist()):
+            if cut[first:end].all():
+                continue
+            low, high = max(first - rules.min_words, own_first), min(end + rules.min_words, own_end)
+            for source_id, skipped, codes in pages.excerpts(*source, rules.min_words):
+                for match in align(bundle.codes[low:high].tobytes(), codes) if source_id < own_id else ():
+                    cut[low + match.first : low + match.end] = True
+                    own = low - own_first + match.first, low - own_first + match.end
+                    other = source_id, skipped + match.source_first, skipped + match.source_end
+                    found[own_id, text_hash].append((*own, *other, match.edits))
+        yield from ((*text, _outermost(passages)) for text, passages in found.items())
+
+
+def _outermost(passages: list[tuple]) -> list[tuple]:
+    """The passages in order, without those that lie inside another."""
+    kept = []
+    for passage in sorted(passages, key=lambda passage: (passage[0], -passage[1], passage[2:])):
+        if not kept or passage[1] > kept[-1][1]:
+            kept.append(passage)
+    return kept
 
 
 def _cut_texts(texts: pa.Array, passages: pa.Array) -> pa.Array:

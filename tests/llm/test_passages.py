@@ -7,13 +7,14 @@ import numpy as np
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
-from banktremor.llm import queries
+from banktremor.llm import bundles, passages, queries
 from banktremor.llm.chaining import Match, PassageRules, Source, collinear_chains, edit_distance
+from banktremor.llm.packed import unpack
 from banktremor.llm.passages import remove_repeated_passages
 from tests.comparing import ordered, rows_of
 from tests.llm.corpora import frame, odd_rows, prose
 
-SMALL = PassageRules(min_words=10, max_gap=4, seed_words=3, seed_window=3, match_words=3)
+SMALL = PassageRules(min_words=10, max_gap=4, seed_words=3)
 PLACES = strategies.integers(0, 40)
 
 
@@ -46,6 +47,17 @@ def test_alignments_are_true_and_cover_every_exact_repeat(seed, n_codes):
     assert all(covered >= set(range(at, at + 10)) for at in range(len(query)) if query[at : at + 10] in runs)
 
 
+@settings(deadline=None, database=None)
+@given(*[strategies.lists(strategies.integers(0, 3), max_size=70)] * 2)
+def test_edit_distance_equals_the_plain_table(own, other):
+    row = list(range(len(other) + 1))
+    for word in own:
+        above, row = row, [row[0] + 1]
+        for place, rival in enumerate(other):
+            row.append(min(above[place] + (word != rival), above[place + 1] + 1, row[-1] + 1))
+    assert edit_distance(own, other) == row[-1]
+
+
 def test_a_stray_copy_of_an_end_word_does_not_pad_a_short_repeat():
     shared, own = list(range(45)), list(range(100, 105))
     source = Source(np.array(shared, np.uint32), PassageRules())
@@ -155,6 +167,55 @@ def test_edited_copies_go_when_earlier_texts_hold_the_passage_in_pieces(spark):
     assert [tuple(passage) for passage in cleaned[3].passages] == [(0, 70, 2, 0, 70, 1)]
 
 
+def _embedded(words, seed):
+    return [*prose(10_000 + seed, 30), *words, *prose(20_000 + seed, 30)]
+
+
+def test_recall_behind_fragments_equals_brute_force_across_bundles(spark, monkeypatch):
+    monkeypatch.setattr(bundles, "BUNDLE_BYTES", 20_000)
+    monkeypatch.setattr(bundles, "KEYS_PER_TASK", 25_000)
+    draw, texts = random.Random(1), []
+    for seed in range(200):
+        passage = prose(seed, draw.randint(50, 64) if seed else 56)
+        copy = _damaged(passage, draw) if seed else _edited(passage, [3, 52])
+        holders = [passage[:35], passage[-34:], passage, copy]
+        texts += [_embedded(words, number) for number, words in enumerate(holders, len(texts))]
+    expected = [number for number in range(3, 800, 4) if _repeats(texts[number], texts[number - 1])]
+    cleaned = _cleaned(spark, texts)
+    assert [row.doc_id for row in cleaned if row.removed_words] == expected
+    assert len(expected) > 170 and cleaned[3].removed_words == 56
+
+
+def test_doubling_the_holders_of_a_footer_doubles_the_alignments(spark, monkeypatch):
+    stored, fetch, counts = [], passages.fetch_pages, []
+    monkeypatch.setattr(passages, "fetch_pages", lambda *tables: stored.append(tables[1]) or fetch(*tables))
+    for holders in (200, 400):
+        texts = [_embedded([*prose(1, 45), *prose(100 + n, 18), *prose(2, 12)], n) for n in range(holders)]
+        assert not any(row.removed_words for row in _cleaned(spark, texts))
+        counts.append(sum(unpack(row.leads, 4).shape[1] for row in stored[-1].collect()))
+    assert 200 <= counts[0] < 600 and counts[1] < 2.1 * counts[0]
+
+
+def test_very_long_near_copies_align_from_end_to_end(spark):
+    long, looping = prose(5, 120_000), prose(6, 7) * 3_000
+    texts = [long, _edited(long, set(range(100, 120_000, 150))), looping, _edited(looping, {9, 40, 5_000, 5_020})]
+    cleaned = _cleaned(spark, texts)
+    assert [row.removed_words for row in cleaned] == [0, 120_000, 0, 21_000]
+    assert list(map(tuple, cleaned[1].passages)) == [(0, 120_000, 0, 0, 120_000, 800)]
+
+
+def test_a_source_that_holds_every_seed_twice_is_chained_at_the_right_places():
+    passage = list(range(60))
+    scraps = [code for first in range(55, -1, -5) for code in (*passage[first : first + 5], *range(900, 930))]
+    query = np.array([code if code % 5 else 500 for code in passage], np.uint32)
+    (found,) = Source(np.array(scraps + passage, np.uint32), PassageRules()).passages_in(query)
+    assert found == (1, 60, len(scraps) + 1, len(scraps) + 60, 11)
+
+
+def test_no_rows_give_no_rows(spark):
+    assert _cleaned(spark, []) == []
+
+
 def test_floods_of_one_row_or_one_id_are_not_paired_up(spark):
     passage = " ".join(prose(1, 60))
     rows = [(1, passage)] * 5_000 + [(2, passage)] * 5_000
