@@ -4,10 +4,11 @@
 LICENSE_TEMPLATES = {
     "AGPL": (
         "Licensed under the GNU Affero General Public License, version 3.",
-        "SPDX-License-Identifier: AGPL-3.0-or-later",
+        "SPDX-License-Identifier: AGPL-3.0",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
         "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
         "(at your option) any later version.",
+        "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works.",
     ),
     "Apache": (
         "Licensed under the Apache License, Version 2.0.",
@@ -37,26 +38,36 @@ LICENSE_TEMPLATES = {
         "Licensed under CC BY-NC 4.0.",
         "Licensed under CC BY-NC-SA 4.0.",
         "Licensed under CC BY-NC-ND 4.0.",
+        "SPDX-License-Identifier: CC-BY-NC-4.0",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
     "CC-BY-ND": (
         "Licensed under CC BY-ND 4.0.",
+        "SPDX-License-Identifier: CC-BY-ND-4.0",
         "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
     ),
     "CC-BY-SA": (
         "Licensed under CC BY-SA 4.0.",
+        "SPDX-License-Identifier: CC-BY-SA-4.0",
         "Text is available under the Creative Commons Attribution-ShareAlike License.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     ),
+    "GFDL": (
+        "Licensed under the GNU Free Documentation License, Version 1.3.",
+        "SPDX-License-Identifier: GFDL-1.3",
+        "The purpose of this License is to make a manual, textbook, or other functional and useful document free.",
+    ),
     "GPL": (
         "Licensed under the GNU General Public License, version 3.",
         "Licensed under the GNU General Public License, version 2.",
         "Released under the GNU GPL.",
-        "SPDX-License-Identifier: GPL-3.0-or-later",
+        "Licensed under the GPL.",
+        "SPDX-License-Identifier: GPL-3.0",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
         "option) any later version.",
         "You should have received a copy of the GNU General Public License along with this program.",
+        "By contrast, the GNU General Public License is intended to guarantee your freedom to share and change.",
     ),
     "ISC": (
         "Released under the ISC License.",
@@ -66,10 +77,15 @@ LICENSE_TEMPLATES = {
     ),
     "LGPL": (
         "Licensed under the GNU Lesser General Public License, version 3.",
-        "SPDX-License-Identifier: LGPL-2.1-or-later",
+        "Licensed under the GNU Library General Public License, version 2.",
+        "Licensed under the LGPL.",
+        "SPDX-License-Identifier: LGPL-2.1",
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
         "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
         "(at your option) any later version.",
+        "This license, the Lesser General Public License, applies to some specially designated software.",
+        "This license, the Library General Public License, applies to some specially designated software.",
+        "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3.",
     ),
     "MIT": (
         "Released under the MIT License.",
@@ -88,6 +104,9 @@ LICENSE_TEMPLATES = {
         "SPDX-License-Identifier: MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
         "was not distributed with this file, You can obtain one at",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1.",
+        '"Secondary License" means either the GNU General Public License, Version 2.0, the GNU Lesser General Public '
+        "License, Version 2.1, the GNU Affero General Public License, Version 3.0, or any later versions.",
     ),
     "proprietary": (
         "All rights reserved.",
@@ -99,11 +118,61 @@ LICENSE_TEMPLATES = {
     "public-domain": (
         "This work is dedicated to the public domain.",
         "CC0 1.0 Universal Public Domain Dedication",
+        "CC0 1.0 Universal",
         "SPDX-License-Identifier: CC0-1.0",
         "This is free and unencumbered software released into the public domain.",
     ),
 }
 
+# The phrases that tell one family from another. A template that has one confirms only paragraphs that have it too.
+NAME_MARKS = (
+    "affero general public",
+    "agpl",
+    "apache",
+    "bsd",
+    "cc by",
+    "cc by nc",
+    "cc by nd",
+    "cc by sa",
+    "cc0",
+    "commons attribution",
+    "commons attribution noderivatives",
+    "commons attribution noncommercial",
+    "commons attribution sharealike",
+    "free documentation",
+    "gfdl",
+    "gnu general public",
+    "gpl",
+    "isc",
+    "lesser general public",
+    "lgpl",
+    "library general public",
+    "mit",
+    "mozilla public",
+    "mpl",
+    "public domain",
+)
+
+# Phrases found only in the full texts of licences that cite others, and the families that those texts cite.
+FULL_TEXT_MARKS = (
+    "applies to some specially designated",
+    "license incorporates the terms",
+    "license is a free copyleft",
+    "license is intended to guarantee",
+    "make a manual textbook",
+    "secondary license means",
+)
+CITED_FAMILIES = {
+    "AGPL": ("GPL",),
+    "GFDL": ("CC-BY-SA", "GPL"),
+    "GPL": ("AGPL", "LGPL"),
+    "LGPL": ("AGPL", "GPL"),
+    "MPL": ("AGPL", "GPL", "LGPL"),
+}
+
+# The formula that also heads the notices of open licences.
+RESERVATION_MARK = "all rights reserved"
+
 # Openings that notices of every family have, and that therefore tell nothing.
 LEAD_INS = (
     "",

@@ -1,8 +1,9 @@
 """Licence scans: a trained paragraph classifier whose predictions are confirmed against templates.
 
 A multinomial logistic regression reads the words and word pairs of a paragraph that occur in the templates. One
-of its classes is *unknown*, whose odds are calibrated on held-out examples. A paragraph that it assigns to a
-family is confirmed if it also contains most of one of that family's templates.
+of its classes is *unknown*, whose odds are calibrated on held-out examples. Every family that is likelier than
+unknown is a candidate. It is confirmed if the paragraph contains most of one of that family's templates, and all of
+that template's *marks*, the phrases that tell it from other families. Version numbers are ignored.
 
 The scan is a single projection of built-in functions, with the model as constants: no Python runs in a task
 and nothing is shuffled. The size of the model depends on the templates alone.
@@ -20,29 +21,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from banktremor.llm.frames import column, with_fields
-from banktremor.llm.license_templates import LEAD_INS, LICENSE_TEMPLATES, UNKNOWN_EXAMPLES
+from banktremor.llm.license_templates import (
+    CITED_FAMILIES,
+    FULL_TEXT_MARKS,
+    LEAD_INS,
+    LICENSE_TEMPLATES,
+    NAME_MARKS,
+    RESERVATION_MARK,
+    UNKNOWN_EXAMPLES,
+)
 from banktremor.workspace import stage
 
 UNKNOWN = "unknown"
 VARIANTS = 48
 MIN_SIMILARITY = 0.7
 
+# How much a template says: a bare reservation of rights, a notice, or that a licence's full text is present.
+RESERVATION, NOTICE, FULL_TEXT = range(3)
+
 # A paragraph ends at a blank line, or at a line break after the end of a sentence.
 _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?][ \r]?\n)|[ \t\r]*\n)"
-_BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
+_BETWEEN_WORDS = r"(?:[^\p{L}\p{N}]|v?(?<!cc)\p{N})++"
+_MARK = r"\b(?:" + "|".join(sorted([*NAME_MARKS, *FULL_TEXT_MARKS, RESERVATION_MARK], key=len, reverse=True)) + r")\b"
+_TEMPLATE = "struct<ngrams: array<long>, marks: array<string>, strength: int>"
 _TEMPERATURES = (0.5, 0.7, 1.0, 1.4, 2.0)
 _UNKNOWN_SHIFTS = (-2.0, -1.0, 0.0, 1.0, 2.0)
 
 
 @dataclass(frozen=True)
 class LicenseClassifier:
-    """Calibrated weights per hashed n-gram and class, and each class's templates as n-grams; class 0 is unknown."""
+    """Calibrated weights per hashed n-gram and class, and each class's templates; class 0 is unknown."""
 
     classes: list[str]
     ngrams: list[int]
     weights: list[list[float]]
     intercepts: list[float]
-    templates: list[list[list[int]]]
+    templates: list[list[dict]]
 
 
 def fit_license_classifier(
@@ -52,7 +66,7 @@ def fit_license_classifier(
     background_paragraphs: int = 2_000,
     text: str = "text",
 ) -> LicenseClassifier:
-    """Learn the families from copies of their templates with words left out and other openings.
+    """Learn the families from copies of their templates with words left out, other openings and second notices.
 
     The unknown class is learned from scraps of the templates, from look-alike sentences, and from a sample of at
     most ``background_paragraphs`` of the ``background`` texts, unless these match a template. A quarter of all
@@ -61,20 +75,22 @@ def fit_license_classifier(
     classes = [UNKNOWN, *templates]
     wordings = [UNKNOWN_EXAMPLES, *templates.values()]
     listed = [{"label": label, "text": wording} for label, group in enumerate(wordings) for wording in group]
+    seconds = [min(group, key=len) for group in templates.values()] + [group[0] for group in templates.values()]
     known = background.sparkSession.range(0, 1, 1, 1)
     known = known.select(F.inline(_constant(listed, "array<struct<label: int, text: string>>")))
     known = known.select("label", _words(F.col("text")).alias("words"))
 
-    template_ngrams = [[] for _ in classes]
-    for label, ngrams in known.where("label > 0").select("label", _telling_ngrams(F.col("words"))).collect():
-        template_ngrams[label].append(ngrams)
-    every_template = [ngrams for group in template_ngrams for ngrams in group]
+    by_class, words = [[] for _ in classes], F.col("words")
+    described = known.where("label > 0").select("label", _telling_ngrams(words), _marks(words))
+    for label, ngrams, marks in described.collect():
+        by_class[label].append({"ngrams": ngrams, "marks": marks, "strength": _strength(marks)})
+    every_template = [template["ngrams"] for group in by_class for template in group]
     vocabulary = sorted({ngram for ngrams in every_template for ngram in ngrams})
 
-    examples = _variants(known).unionByName(_sample_paragraphs(background, background_paragraphs, text))
+    examples = _variants(known, seconds).unionByName(_sample_paragraphs(background, background_paragraphs, text))
     examples = stage(examples.select("label", "lot", _features(F.col("words"), vocabulary).alias("ngrams")))
-    likeness = _similarity(F.col("ngrams"), _constant(every_template, "array<array<long>>"))
-    examples = examples.where((F.col("label") > 0) | (likeness < MIN_SIMILARITY))
+    shares = F.transform(_constant(every_template, "array<array<long>>"), lambda own: _share(own, F.col("ngrams")))
+    examples = examples.where((F.col("label") > 0) | (F.array_max(shares) < MIN_SIMILARITY))
     sparse = CountVectorizerModel.from_vocabulary(list(map(str, vocabulary)), "terms", "features", binary=True)
     examples = sparse.transform(examples.withColumn("terms", F.col("ngrams").cast("array<string>")))
 
@@ -84,7 +100,7 @@ def fit_license_classifier(
     temperature, shift = _calibrate(fitted.transform(examples.where(held_out)))
     intercepts = (fitted.interceptVector.toArray() / temperature).tolist()
     weights = (fitted.coefficientMatrix.toArray().T / temperature).round(5).tolist()
-    return LicenseClassifier(classes, vocabulary, weights, [intercepts[0] + shift, *intercepts[1:]], template_ngrams)
+    return LicenseClassifier(classes, vocabulary, weights, [intercepts[0] + shift, *intercepts[1:]], by_class)
 
 
 def scan_licenses(
@@ -92,42 +108,61 @@ def scan_licenses(
 ) -> DataFrame:
     """Classify every paragraph of each whole text, and add what was found.
 
-    ``findings`` lists the paragraphs (numbered from 0) for which a family is likelier than unknown, each with its
-    ``probability``, its ``similarity`` (the largest share of a template's n-grams that it holds) and whether that
-    ``confirmed`` it. ``licenses`` lists the confirmed families. ``license`` is the best confirmed one, by similarity,
-    then probability, then the last name; ``unknown`` if no finding is confirmed; and null without findings, as for
-    null and empty texts. Every row stays, and input columns with one of the three names are replaced.
+    ``findings`` lists, per paragraph (numbered from 0), the confirmed candidates and the likeliest one, each with its
+    ``probability``, its ``similarity`` (the largest share held of a template whose marks are present), whether that
+    ``confirmed`` it, and the ``strength`` of the strongest confirming template. ``licenses`` lists the confirmed
+    families, except a bare reservation of rights beside a licence, and those that a licence's full text merely cites.
+    ``license`` is the best of them, by strength, similarity, probability and last name; ``unknown`` if no finding is
+    confirmed; and null without findings, as for null and empty texts. Every row stays, no rows give no rows, and
+    input columns with one of the three names are replaced.
     """
     vocabulary = _constant(model.ngrams, "array<long>")
     weights = _constant(model.weights, "array<array<double>>")
-    templates = _constant(model.templates, "array<array<array<long>>>")
+    templates = _constant(model.templates, f"array<array<{_TEMPLATE}>>")
+
+    def read(paragraph: Column) -> Column:
+        return F.struct(paragraph.alias("text"), _features(_words(paragraph), model.ngrams).alias("ngrams"))
 
-    def weigh(ngrams: Column, place: Column) -> Column:
+    def weigh(paragraph: Column, place: Column) -> Column:
         def add(sums: Column, ngram: Column) -> Column:
             return F.zip_with(sums, weights[F.array_position(vocabulary, ngram).cast("int") - 1], lambda a, b: a + b)
 
-        logits = F.aggregate(ngrams, _constant(model.intercepts, "array<double>"), add)
-        return F.struct(place.alias("paragraph"), ngrams.alias("ngrams"), logits.alias("logits"))
-
-    def describe(scored: Column) -> Column:
-        logits, top = scored["logits"], F.array_max(scored["logits"])
-        label = F.array_position(logits, top).cast("int") - 1
-        similarity = _similarity(scored["ngrams"], templates[label])
-        return F.struct(
-            (similarity >= min_similarity).alias("confirmed"),
-            similarity.alias("similarity"),
-            F.exp(top - _log_sum_exp(logits)).alias("probability"),
+        logits = F.aggregate(paragraph["ngrams"], _constant(model.intercepts, "array<double>"), add)
+        return paragraph.withField("place", place).withField("logits", logits)
+
+    def describe(scored: Column, label: Column) -> Column:
+        logits, ngrams = scored["logits"], scored["ngrams"]
+        marked = F.filter(templates[label], lambda own: F.size(F.array_except(own["marks"], scored["marks"])) == 0)
+        similarity = F.array_max(F.transform(marked, lambda own: _share(own["ngrams"], ngrams)))
+        confirming = F.filter(marked, lambda own: _share(own["ngrams"], ngrams) >= min_similarity)
+        strength = F.array_max(confirming["strength"])
+        finding = F.struct(
+            strength.isNotNull().alias("confirmed"),
+            strength.alias("strength"),
+            F.coalesce(similarity, F.lit(0.0)).alias("similarity"),
+            F.exp(logits[label] - _log_sum_exp(logits)).alias("probability"),
             F.lit(model.classes)[label].alias("family"),
-            scored["paragraph"].alias("paragraph"),
+            scored["place"].alias("paragraph"),
         )
+        listed = strength.isNotNull() | (logits[label] == F.array_max(logits))
+        return F.when((logits[label] > logits[0]) & listed, finding)
+
+    def candidates(scored: Column) -> Column:
+        return F.array_compact(F.transform(scored["logits"], lambda _, label: describe(scored, label)))
 
-    features = F.transform(_paragraphs(text), lambda paragraph: _features(_words(paragraph), model.ngrams))
-    likely = F.filter(F.transform(features, weigh), lambda scored: F.array_max(scored["logits"]) > scored["logits"][0])
-    scanned = docs.withColumn("findings", F.transform(likely, describe))
+    weighed = F.transform(F.transform(_paragraphs(text), read), weigh)
+    likely = F.filter(weighed, lambda scored: F.array_max(scored["logits"]) > scored["logits"][0])
+    likely = F.transform(likely, lambda scored: scored.withField("marks", _marks(_words(scored["text"]))))
+    scanned = docs.withColumn("findings", F.flatten(F.transform(likely, candidates)))
+    best = F.array_max("findings")
+
+    def counts(finding: Column) -> Column:
+        cited = F.coalesce(_constant(CITED_FAMILIES, "map<string, array<string>>")[best["family"]], F.array())
+        may_yield = (finding["strength"] == RESERVATION) | F.array_contains(cited, finding["family"])
+        return finding["confirmed"] & ~(may_yield & (finding["strength"] < best["strength"]))
 
-    best, confirmed = F.array_max("findings"), F.filter("findings", lambda finding: finding["confirmed"])
     verdict = F.when(best["confirmed"], best["family"]).when(best.isNotNull(), UNKNOWN)
-    families = F.array_sort(F.array_distinct(confirmed["family"]))
+    families = F.array_sort(F.array_distinct(F.filter("findings", counts)["family"]))
     return with_fields(scanned, F.struct(verdict.alias("license"), families.alias("licenses")))
 
 
@@ -145,6 +180,17 @@ def _words(paragraph: Column) -> Column:
     return F.array_remove(F.split(one_spelling, _BETWEEN_WORDS), "")
 
 
+def _marks(words: Column) -> Column:
+    """The marks among the words. Where one is the start of another, as with "cc by nc", only the longer counts."""
+    return F.array_distinct(F.regexp_extract_all(F.array_join(words, " "), F.lit(_MARK), 0))
+
+
+def _strength(marks: list[str]) -> int:
+    if any(mark in FULL_TEXT_MARKS for mark in marks):
+        return FULL_TEXT
+    return RESERVATION if RESERVATION_MARK in marks else NOTICE
+
+
 def _pairs(words: Column, combine) -> Column:
     return F.zip_with(words, F.slice(words, 2, F.size(words)), combine)
 
@@ -169,9 +215,9 @@ def _features(words: Column, vocabulary: list[int]) -> Column:
     return F.array_distinct(F.filter(F.transform(F.array(words), hashed)[0], lambda ngram: ngram.isin(vocabulary)))
 
 
-def _similarity(ngrams: Column, templates: Column) -> Column:
-    """The largest share of a template's n-grams that are among ``ngrams``."""
-    return F.array_max(F.transform(templates, lambda own: F.size(F.array_intersect(own, ngrams)) / F.size(own)))
+def _share(template: Column, ngrams: Column) -> Column:
+    """The share of a template's n-grams that are among ``ngrams``."""
+    return F.size(F.array_intersect(template, ngrams)) / F.size(template)
 
 
 def _log_sum_exp(logits: Column) -> Column:
@@ -179,8 +225,11 @@ def _log_sum_exp(logits: Column) -> Column:
     return top + F.log(F.aggregate(logits, F.lit(0.0), lambda total, logit: total + F.exp(logit - top)))
 
 
-def _variants(known: DataFrame) -> DataFrame:
-    """Two thirds of the copies lose a tenth of their words. The others are scraps, which keep under a third."""
+def _variants(known: DataFrame, seconds: Sequence[str]) -> DataFrame:
+    """Two thirds of the copies lose a tenth of their words. The others are scraps, which keep under a third.
+
+    Some notices are followed by one of ``seconds``, so that one family's words do not count against another.
+    """
     copies = known.withColumn("variant", F.explode(F.sequence(F.lit(1), F.lit(VARIANTS))))
     copies = copies.withColumn("lot", F.xxhash64("words", "variant"))
     is_scrap = F.col("variant") % 3 == 0
@@ -188,6 +237,8 @@ def _variants(known: DataFrame) -> DataFrame:
     words = F.filter("words", lambda _, place: F.pmod(F.xxhash64("lot", place), F.lit(100)) < percent)
     openings = _constant([opening.lower().split() for opening in LEAD_INS], "array<array<string>>")
     words = F.concat(openings[F.col("variant") % len(LEAD_INS)], words)
+    second = _words(_constant(seconds, "array<string>")[F.pmod(F.hash("lot"), F.lit(len(seconds)))])
+    words = F.when((F.col("variant") % 12 == 1) & (F.col("label") > 0), F.concat(words, second)).otherwise(words)
     return copies.select(F.when(is_scrap, 0).otherwise(F.col("label")).alias("label"), "lot", words.alias("words"))
 
 

@@ -1,7 +1,12 @@
 """Licence scans on the shared documents and on notices that are made up for the tests."""
 
+from pathlib import Path
+
+import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from banktremor.llm.license_templates import LICENSE_TEMPLATES
 from banktremor.llm.licenses import fit_license_classifier, scan_licenses
@@ -16,12 +21,27 @@ UNSEEN_NOTICES = [
     ("CC-BY-SA", "The photo is licensed under CC-BY-SA 4.0"),
     ("LGPL", "Our codec is licensed under the GNU Lesser General Public License."),
     ("proprietary", "(c) 2020 Example Corp. All Rights Reserved."),
+    ("GPL", "// SPDX-License-Identifier: GPL-2.0"),
+    ("GPL", "/* SPDX-License-Identifier: GPL-2.0-only */"),
+    ("GPL", "The firmware is licensed under the GPLv2."),
+    ("LGPL", "# SPDX-License-Identifier: LGPL-3.0-or-later"),
+    ("BSD", "SPDX-License-Identifier: BSD-3-Clause"),
+    ("MPL", "The fonts are licensed under the Mozilla Public License 1.0."),
+    ("CC-BY", "Figures are licensed under CC BY 2.5"),
 ]
+SEVERAL = {
+    "You may use this under the MIT License or the Apache License, at your option.": ["Apache", "MIT"],
+    "SPDX-License-Identifier: MIT\nSPDX-License-Identifier: GPL-2.0": ["GPL", "MIT"],
+    "SPDX-License-Identifier: Apache-2.0 OR MIT": ["Apache", "MIT"],
+    "Copyright 2020 Example. All rights reserved.\n" + LICENSE_TEMPLATES["BSD"][3]: ["BSD"],
+    "Copyright 2020 Example. All Rights Reserved. " + LICENSE_TEMPLATES["Apache"][3]: ["Apache"],
+}
 LOOK_ALIKES = [
     "Wir fahren mit dem Zug.",
     "He lost his license after the race.",
     "The gnu and the public both like the general area.",
     "Licensed under the Imaginary Source License, version 9.",
+    "SPDX-License-Identifier: EPL-2.0",
 ]
 
 
@@ -37,6 +57,7 @@ def _verdicts(spark, model, texts):
 def test_every_stated_licence_is_found_and_no_other(spark, corpus, documents, model, capsys):
     marks = {"BY-NC": "CC-BY-NC", "GNU Gen": "GPL", "Apache": "Apache", "MIT Lic": "MIT", "All rights": "proprietary"}
     expected = [sorted(family for mark, family in marks.items() if mark in text) for text in documents.text]
+    expected = [[family for family in found if family != "proprietary"] or found for found in expected]
     scanned = scan_licenses(read_table(spark, corpus, "documents"), model)
     result = ordered(scanned, "doc_id")
     assert list(map(list, result.licenses)) == expected and any(expected)
@@ -53,12 +74,37 @@ def test_templates_and_reworded_notices_are_confirmed(spark, model):
     assert {finding["paragraph"] for findings in found.findings for finding in findings} == {1}
 
 
+def test_dual_licences_give_both_and_a_bare_reservation_yields(spark, model):
+    assert list(map(list, _verdicts(spark, model, SEVERAL).licenses)) == list(SEVERAL.values())
+
+
+def test_full_licence_texts_give_just_their_own_family(spark, model):
+    names = ["Apache-2.0", "BSD", "CC0-1.0", "GFDL-1.3", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3", "MPL-1.1", "MPL-2.0"]
+    files = [Path("/usr/share/common-licenses") / name for name in names]
+    if not all(map(Path.exists, files)):
+        pytest.skip("This system has no copies of the common licences")
+    found = _verdicts(spark, model, [file.read_text() for file in files])
+    assert list(map(list, found.licenses)) == [[name.split("-")[0].replace("CC0", "public-domain")] for name in names]
+
+
+def test_probabilities_equal_the_regression_worked_out_directly(spark, model):
+    texts = [text for _, text in UNSEEN_NOTICES]
+    weights = {ngram % 2**64: row for ngram, row in zip(model.ngrams, np.array(model.weights))}
+    for text, findings in zip(texts, _verdicts(spark, model, texts).findings):
+        words = [word.encode() for word in regex.findall(r"(?:(?!v\d)\p{L})+", text.lower().replace("cence", "cense"))]
+        singles = [xxh64_intdigest(word, 42) for word in words]
+        ngrams = {*singles, *map(xxh64_intdigest, words[1:], singles)}
+        odds = np.exp(model.intercepts + sum(weights[ngram] for ngram in ngrams & weights.keys()))
+        expected = [odds[model.classes.index(finding["family"])] / odds.sum() for finding in findings]
+        assert [finding["probability"] for finding in findings] == pytest.approx(expected)
+
+
 def test_look_alikes_are_never_confirmed(spark, model):
     assert set(_verdicts(spark, model, LOOK_ALIKES).license) <= {None, "unknown"}
 
 
 def test_odd_rows_and_a_notice_at_the_very_end(spark, model):
-    two = FILLER * 3_000 + "Released under the MIT License.\nAll rights reserved."
+    two = FILLER * 3_000 + "Released under the MIT License.\n" + LICENSE_TEMPLATES["proprietary"][2]
     docs = frame(spark, [(1, two), *odd_rows()]).withColumns({"license": F.lit(3), "findings": F.lit("taken")})
     verdicts = [licenses for _, licenses in rows_of(scan_licenses(docs, model), "doc_id", "licenses")]
     assert sorted(verdicts) == [[]] * len(odd_rows()) + [["MIT", "proprietary"]]
