@@ -25,6 +25,7 @@ from banktremor.workspace import stage
 RESCORED_PER_RESULT = 8
 
 _QUERIES_PER_STEP = 128
+_ROW_COMPONENTS = 64
 _SEGMENT = "struct<impact: int, slots: array<int>, dimensions: array<int>, weights: array<long>>"
 
 
@@ -64,8 +65,8 @@ def search_top_k(
     """Each query's ``k`` highest inner products, or all if there are fewer: ``query_id, rank, vec_id, score``.
 
     Ties go to the smaller id. Vectors of different lengths count as padded with zeros, so an empty one scores 0.
-    Repeated rows count once, and unusable queries are left out as in the index. Sums that could exceed 64 bits
-    stop the search with an error. Shard and block sizes never change the result.
+    Repeated rows count once, unusable queries are left out as in the index, and no rows give no rows. A best score
+    beyond 64 bits stops the search with an error. Shard and block sizes never change the result.
     """
     rows, n_blocks = _in_groups(queries, id_col, vector, block_rows)
     blocks = rows.groupBy(F.col("group").alias("block")).agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
@@ -89,17 +90,26 @@ def search_top_k(
 
 
 def _in_groups(vectors: DataFrame, id_col: str, vector: str, size: int) -> tuple[DataFrame, int]:
-    """The distinct usable rows, each hashed into a ``group`` of about ``size``, and the number of groups."""
+    """The distinct usable rows, each hashed into a ``group`` of about ``size``, and the number of groups.
+
+    A group holds vectors of about one length, and half as many for each doubling beyond 64 components. So its memory
+    grows neither with the dimension nor with one long vector.
+    """
     rows = vectors.select(long_id(id_col).alias("id"), column(vector).cast("array<long>").alias("vector"))
     rows = stage(rows.dropna().distinct()).where(~F.exists("vector", lambda x: x.isNull()))
-    count = max(-(-rows.count() // size), 1)
-    return rows.withColumn("group", F.pmod(F.hash("id", "vector"), F.lit(count))), count
+    doublings = F.ceil(F.log2(F.greatest(F.size("vector") / _ROW_COMPONENTS, F.lit(1.0))))
+    group, count = F.lit(0), 0
+    for own, n_rows in sorted(rows.groupBy(doublings).count().collect()):
+        n_groups = min(-(-(n_rows << own) // size), n_rows)
+        group = F.when(doublings == own, count + F.pmod(F.hash("id", "vector"), F.lit(n_groups))).otherwise(group)
+        count += n_groups
+    return rows.withColumn("group", group), max(count, 1)
 
 
-def _matrix(vectors: pa.Array, width: int = 0) -> np.ndarray:
-    """The vectors as rows, padded with zeros to the longest one and to at least ``width``."""
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    """The vectors as rows, padded with zeros to the longest one."""
     lengths = pc.list_value_length(vectors).to_numpy()
-    filled = np.arange(lengths.max(initial=width)) < lengths[:, None]
+    filled = np.arange(lengths.max(initial=1)) < lengths[:, None]
     matrix = np.zeros(filled.shape, np.int64)
     matrix[filled] = pc.list_flatten(vectors).to_numpy()
     return matrix
@@ -121,16 +131,18 @@ def _build_shard(key: tuple, rows: pa.Table) -> pa.Table:
 def _search_shard(
     block: pa.StructArray, ids: np.ndarray, segments: pa.StructArray, k: int, skip_own_id: bool
 ) -> Iterator[pa.RecordBatch]:
-    """The exact top ``k`` of one shard for each query of a block."""
+    """The exact top ``k`` of one shard for each query of a block. Only dimensions that both have can score."""
     postings = [[part[name].values.to_numpy() for name in ("slots", "dimensions", "weights")] for part in segments]
     query_ids = block.field("id").to_numpy()
-    queries = _matrix(block.field("vector"), max((dimensions.max() + 1 for _, dimensions, _ in postings), default=1))
+    width = max((dimensions.max() + 1 for _, dimensions, _ in postings), default=1)
+    queries = _matrix(block.field("vector"))[:, :width]
+    postings = [[values[part[1] < queries.shape[1]] for values in part] for part in postings]
     vectors = np.zeros((len(ids), queries.shape[1]), np.int64)
     layers = np.zeros((len(postings), *vectors.T.shape), np.float32)
     for layer, (slots, dimensions, weights) in zip(layers, postings):
         vectors[slots, dimensions] = layer[dimensions, slots] = weights
     if np.linalg.norm(queries, axis=1).max() * np.linalg.norm(vectors, axis=1).max() >= 2.0**63:
-        raise OverflowError("The components are too large for 64-bit inner products")
+        vectors = vectors.astype(object)
 
     energy = np.square(layers, dtype=float).sum(axis=1)
     unread = np.sqrt(np.cumsum(np.vstack([energy, np.zeros(len(ids))])[::-1], axis=0)[::-1])
@@ -141,7 +153,8 @@ def _search_shard(
         for place, members in _possible_members(queries[step], barred, layers, unread, k):
             scores = vectors[members] @ queries[first + place]
             best = np.argsort(-scores, kind="stable")[:k]
-            found.append((np.full(len(best), query_ids[first + place]), ids[members[best]], scores[best]))
+            asking = np.full(len(best), query_ids[first + place])
+            found.append((asking, ids[members[best]], scores[best].astype(np.int64)))
         yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
 

@@ -31,9 +31,11 @@ def test_ties_copies_ragged_and_huge_vectors(spark, k, shard_rows):
     draw = np.random.default_rng(k)
     vectors = {n - 20: draw.integers(-40, 40, 12).tolist() if n % 3 else [5, -3] * 6 for n in range(300)}
     vectors |= {300: [], 301: [0] * 12, 302: [7], 303: [1] * 20, 304: [2**30 + 1, 3], 305: [2**30, 4], 310: [2**30, -9]}
+    vectors |= {311: [0, 0, 3_200_000_000], 312: [1] * 100_000}
     rows = [*vectors.items(), (5, vectors[5]), (None, [1]), (320, None), (330, [1, None])]
     table = frame(spark, rows, VECTORS).withColumns({"score": F.lit("taken"), "group": F.lit(1)})
     index = build_impact_index(table, shard_rows=shard_rows)
+    assert [312] in [shard.ids for shard in index.shards.select("ids").collect()]
     result = search_top_k(index, table.where("vec_id % 10 = 0 OR vec_id > 300"), k, block_rows=15)
     assert rows_of(result) == _brute_force(vectors, [n for n in vectors if n % 10 == 0 or n > 300], k)
 
