@@ -7,8 +7,6 @@ import numpy as np
 
 from banktremor.models.descent import Slope, invert, minimize
 
-TRAINING_STEPS = 32
-
 _TOLERANCE = 1e-6
 
 
@@ -36,15 +34,8 @@ class ChainCrf:
 
 
 def fit_chain_crf(sequences: Sequence[tuple[np.ndarray, Sequence[bool]]], n_features: int) -> ChainCrf:
-    """Maximise the likelihood of the labelled sequences, less half the squared parameters.
-
-    Long sequences are learned in consecutive runs of ``TRAINING_STEPS``, so that all runs advance together.
-    """
-    runs = [
-        (features[first : first + TRAINING_STEPS], labels[first : first + TRAINING_STEPS])
-        for features, labels in sequences
-        for first in range(0, len(labels), TRAINING_STEPS)
-    ]
+    """Maximise the likelihood of the whole labelled sequences, less half the squared parameters."""
+    runs = [(features, labels) for features, labels in sequences if len(labels)]
     if not runs:
         return ChainCrf(np.zeros(n_features), np.zeros((2, 2)))
     features, labels = np.concatenate([run[0] for run in runs]), np.concatenate([run[1] for run in runs]).astype(int)
@@ -67,15 +58,25 @@ def fit_chain_crf(sequences: Sequence[tuple[np.ndarray, Sequence[bool]]], n_feat
 def _forward_backward(gains: np.ndarray, transitions: np.ndarray, steps: np.ndarray) -> tuple:
     """For runs laid end to end: the summed log partition, each item's chance of label 1, and each step's of a pair."""
     emissions = np.column_stack([np.zeros(len(gains)), gains])
-    forward, backward = emissions.copy(), np.zeros_like(emissions)
-    by_step = [np.flatnonzero(steps == step) for step in range(1, steps.max() + 1)]
-    for at in by_step:
-        forward[at] += np.logaddexp(forward[at - 1, :1] + transitions[0], forward[at - 1, 1:] + transitions[1])
-    for at in reversed(by_step):
-        onward = emissions[at] + backward[at]
-        backward[at - 1] = np.logaddexp(onward[:, :1] + transitions[:, 0], onward[:, 1:] + transitions[:, 1])
+    lengths = np.diff(np.flatnonzero(steps == 0), append=len(steps))
+    steps_left = np.repeat(lengths, lengths) - 1 - steps
+    forward = _path_sums(emissions, transitions, steps)
+    backward = _path_sums(emissions[::-1], transitions.T, steps_left[::-1])[::-1] - emissions
 
     through, at = forward + backward, np.flatnonzero(steps)
     totals = np.logaddexp(*through.T)
     pairs = forward[at - 1, :, None] + transitions + (emissions + backward - totals[:, None])[at, None, :]
     return totals[steps == 0].sum(), np.exp(through[:, 1] - totals), np.exp(pairs).reshape(-1, 4)
+
+
+def _path_sums(emissions: np.ndarray, transitions: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """The log of the summed scores of all labellings up to each item, by that item's label.
+
+    That is a running product of one matrix per item. Its reach doubles with each turn, so long runs take few turns.
+    """
+    products, reach = emissions[:, None, :] + transitions * (steps > 0)[:, None, None], 1
+    while len(at := np.flatnonzero(steps >= reach)):
+        earlier, later = products[at - reach], products[at]
+        products[at] = np.logaddexp(earlier[:, :, :1] + later[:, :1], earlier[:, :, 1:] + later[:, 1:])
+        reach *= 2
+    return products[:, 0]

@@ -55,6 +55,18 @@ def test_training_reaches_the_penalised_optimum():
     assert all(objective(best + sign * step) > objective(best) for step in 0.02 * np.eye(6) for sign in (1, -1))
 
 
+def test_a_long_sequence_is_learned_whole():
+    labels = [False] * 32 + [True] * 32
+    transitions = fit_chain_crf([(np.zeros((64, 1)), labels)], 1).transitions
+
+    def loss(own):
+        log_partition = np.log(np.linalg.matrix_power(np.exp(own), 63).sum())
+        return log_partition - (own * [[31, 1], [0, 31]]).sum() + (own**2).sum() / 2
+
+    nudges = 0.02 * np.eye(4).reshape(4, 2, 2)
+    assert all(loss(transitions + sign * nudge) > loss(transitions) for nudge in nudges for sign in (1, -1))
+
+
 def test_recurring_menus_are_learned_as_boilerplate(spark):
     menu = ["Home | News | Login", "Share >", "(c) 2020"]
 
