@@ -26,7 +26,7 @@ LEVEL = 3
 # Sizes are normalised as if a text had this many more bytes that both dictionaries halve, so short texts prove little.
 PRIOR_BYTES = 128
 
-_LEAST_TRAINED_BYTES = 4 << 10
+_LEAST_DICTIONARY_BYTES = 1 << 10
 
 Sample = Sequence[tuple[bytes, int]]
 
@@ -92,14 +92,18 @@ def _windows(body: bytes, size: int = WINDOW_BYTES) -> list[bytes]:
 
 
 def _build_dictionaries(sample: Sample, max_size: int) -> tuple[bytes, ...]:
-    """Both get the same size, or the larger class would win on every text. Too little text is used as it is."""
+    """Both get the same size, or the larger class would win on every text."""
     classes = [list(dict.fromkeys(body for body, good in sample if good == wanted)) for wanted in (0, 1)]
     size = min(max_size, *(sum(map(len, texts)) // 2 for texts in classes))
-    if size < _LEAST_TRAINED_BYTES:
-        return tuple(b"\n" + b"\n".join(texts)[: 2 * size] for texts in classes)
-    pieces = ([piece for body in texts for piece in _windows(body, 512)] for texts in classes)
-    options = {"k": 256, "d": 8, "level": LEVEL, "split_point": 1.0}
-    return tuple(zstandard.train_dictionary(size, own, **options).as_bytes() for own in pieces)
+    return tuple(_dictionary(texts, max(size, _LEAST_DICTIONARY_BYTES)) for texts in classes)
+
+
+def _dictionary(texts: list[bytes], size: int) -> bytes:
+    """Trained on all the texts, or the texts themselves if they fit."""
+    if sum(map(len, texts)) <= size:
+        return b"\n" + b"\n".join(texts)
+    pieces = [piece for body in texts for piece in _windows(body, min(512, size // 8))]
+    return zstandard.train_dictionary(size, pieces, k=256, d=8, level=LEVEL, split_point=1.0).as_bytes()
 
 
 def _normalised_sizes(dictionaries: tuple[bytes, ...]) -> Callable[[bytes], tuple[float, float]]:

@@ -1,10 +1,15 @@
 """The compression classifier, by its held-out accuracy and on odd rows."""
 
+import math
+import zlib
+
+import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from banktremor.llm import queries
-from banktremor.llm.quality import fit_compression_classifier, score_quality
+from banktremor.llm.quality import _build_dictionaries, fit_compression_classifier, score_quality
 from banktremor.llm.samples import labelled_sample
 from tests.brute_force import roc_auc
 from tests.comparing import ordered, rows_of
@@ -25,12 +30,44 @@ def test_held_out_documents_are_classified_well_and_calibrated(spark, corpus, do
     result = ordered(queries.compression_quality(spark, corpus), "doc_id")
     assert list(result.doc_id) == list(documents.doc_id)
     assert list(result.predicted) == list((result.score >= 0.3).astype(int))
+    assert list(result.held_out) == [zlib.crc32(b"%d" % number) % 5 == 0 for number in result.doc_id]
     tested = result.assign(quality=documents.quality)[result.held_out].dropna()
     assert roc_auc(tested.quality, tested.score) > 0.97
     assert (tested.predicted == tested.quality).mean() > 0.95
     assert tested.score.mean() == pytest.approx(tested.quality.mean(), abs=0.05)
 
 
+def test_held_out_labels_change_no_score(spark, labelled, tmp_path):
+    (docs, labels), scores = labelled, []
+    flipped = labels.withColumn("quality", F.col("quality").bitwiseXOR(queries.in_fold(5, 0).cast("int")))
+    for name, own in (("given", labels), ("flipped", flipped)):
+        docs.write.parquet(str(tmp_path / name / "documents.parquet"))
+        own.write.parquet(str(tmp_path / name / "labels.parquet"))
+        scores.append(rows_of(queries.compression_quality(spark, str(tmp_path / name))))
+    assert scores[0] == scores[1]
+
+
+def test_scores_equal_compressing_each_text_directly(spark, labelled):
+    model, texts = fit_compression_classifier(*labelled), [_text(1, True), _text(2, False), "short"]
+    compressors = [zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(own)) for own in model.dictionaries]
+    for text, score in rows_of(score_quality(frame(spark, enumerate(texts)), model), "text", "score"):
+        bad, good = (len(compressor.compress(text.encode())) - 4 for compressor in compressors)
+        size = len(text) + 128
+        evidence = model.difference_weight * (bad - good) / size + model.ratio_weight * math.log((good + 64) / size)
+        log_odds = np.average([model.base_log_odds, model.intercept + evidence], weights=[128, len(text)])
+        assert score == pytest.approx(1 / (1 + math.exp(-log_odds)))
+
+
+@pytest.mark.parametrize("bad_bytes", [1, 1_024, 1_025, 2_100, 8_100, 8_300])
+def test_a_tiny_class_leaves_the_other_dictionary_drawn_from_all_its_texts(bad_bytes):
+    usual = " ".join(prose(0, 30))
+    good = [" ".join(prose(seed, 40)) + (usual if seed > 50 else "") for seed in range(1, 200)]
+    sample = [(" ".join(prose(0, 2_000, "QRS#")).encode()[:bad_bytes], 0), *[(text.encode(), 1) for text in good]]
+    dictionary = _build_dictionaries(sample, 1 << 20)[1]
+    assert any(word.encode() in dictionary for text in good[100:] for word in text.split()[:39] if len(word) > 6)
+    assert sum(word.encode() in dictionary for word in usual.split()) >= 5
+
+
 def test_the_whole_text_counts_and_odd_rows_get_a_score(spark, labelled):
     model, good, bad = fit_compression_classifier(*labelled), _text(1, True), _text(1, False)
     rows = [(1, good), (2, bad), (3, good + "".join(_text(n, False) for n in range(50))), *odd_rows()]
