@@ -60,14 +60,17 @@ def outline_pieces(ids: Column, capacity: int, end_id: int) -> Column:
     return F.arrow_udf(apply, from_arrow_type(pa.list_(_PIECE)))(ids)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, length: str = "length", grain: int | None = None) -> DataFrame:
     """Add each piece's ``sequence_id``, from 0, and its ``offset`` there, without gaps from 0.
 
     Every row is placed once, repeated ones too. Equal lengths are ordered by a hash of the row, so the result does
     not depend on partitioning. Rows whose length is null or outside 1 to ``capacity`` get nulls. Input columns with
-    one of the two names are replaced. Above a capacity of 2048, the plan rounds lengths up to 1/2048 of it.
+    one of the two names are replaced. No rows give no rows.
+
+    The plan rounds lengths up to multiples of ``grain``. With 1 it is exact, and slower for a long capacity; the
+    default is the least grain that leaves 2048 different lengths.
     """
-    grain = -(-capacity // HISTOGRAM_BINS)
+    grain = grain or -(-capacity // HISTOGRAM_BINS)
     n_bins, size = capacity // grain, column(length).cast("long")
     bin_no = F.when(size.between(1, capacity), F.least(F.ceil(size / grain), F.lit(n_bins)))
     pieces = pieces.drop("sequence_id", "offset")

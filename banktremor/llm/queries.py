@@ -65,7 +65,10 @@ def pattern_packing(spark: SparkSession, tables: str, tokenizer: str | None = No
 
 
 def packing_manifest(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Where each piece of each document lies among sequences of 2048 tokens, with a checksum of its ids."""
+    """Where each piece of each document lies among sequences of 2048 tokens, with a checksum of its ids.
+
+    A null or empty text has one piece, its end id. Repeated rows are each placed, and no rows give no rows.
+    """
     outline = outline_pieces(bpe.encode("text", load_vocabulary(tokenizer)), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack_pieces(spread(docs).select("doc_id", F.inline_outer(outline)), SEQUENCE_TOKENS)
 
