@@ -10,7 +10,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from typing import Literal, NamedTuple
+from typing import Any, Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -85,6 +85,11 @@ class Moments:
         least, greatest = np.minimum(self.least, other.least), np.maximum(self.greatest, other.greatest)
         return Moments(count, self.means + shift * part, products, least, greatest)
 
+    def of_variables(self, lines: Sequence[int]) -> "Moments":
+        """The moments of some of the variables."""
+        products = self.products[np.ix_(lines, lines)]
+        return Moments(self.count, self.means[lines], products, self.least[lines], self.greatest[lines])
+
     @property
     def target_varies(self) -> bool:
         """Whether there is anything to learn."""
@@ -163,7 +168,7 @@ def fit_linear_models(rows: DataFrame, fits: Sequence[Fit]) -> list[LinearModel
 
     def coefficients(number: int, summary: Moments) -> np.ndarray:
         if fits[number].kind == "ridge":
-            return _ridge_coefficients(summary)
+            return ridge_coefficients(summary)
         return searches[number].point if number in searches else summary.constant(summary.base_log_odds)
 
     return [
@@ -172,7 +177,21 @@ def fit_linear_models(rows: DataFrame, fits: Sequence[Fit]) -> list[LinearModel
     ]
 
 
-def _ridge_coefficients(moments: Moments) -> np.ndarray:
+def moments_by_period(rows: DataFrame, names: Sequence[str], period: str) -> dict[Any, Moments]:
+    """The moments of each period's complete rows, in order, from one aggregation. The calendar bounds their number."""
+    values = [f"double({quoted(name)})" for name in names]
+    lists = [[f"{measure}({value})" for value in values] for measure in ("avg", "min", "max")]
+    lists.append([f"covar_pop({min(a, b)}, {max(a, b)}) * count(*)" for a in values for b in values])
+    measures = [F.expr(f"array({', '.join(terms)})") for terms in lists]
+    summaries = rows.dropna(subset=[*names, period]).groupBy(period).agg(F.count("*"), *measures).collect()
+    return {
+        when: Moments(count, np.array(means), np.reshape(products, (len(names), -1)), *np.array(extremes))
+        for when, count, means, *extremes, products in sorted(summaries)
+    }
+
+
+def ridge_coefficients(moments: Moments) -> np.ndarray:
+    """The coefficients on ``design`` of the ridge model, which the moments settle."""
     if not moments.target_varies:
         return moments.constant(moments.least[-1])
     scales = moments.scales

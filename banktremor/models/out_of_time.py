@@ -3,17 +3,20 @@
 All periods' models share the same few passes. The rows are read several times, so they should be materialized.
 """
 
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from itertools import accumulate, chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from banktremor.functions.numbers import clamp_non_negative
 from banktremor.models.features import median_fills
-from banktremor.models.linear import Fit, fit_linear_models
+from banktremor.models.linear import Fit, fit_linear_models, moments_by_period, ridge_coefficients
 from banktremor.models.stress import StressColumns, attach_no_scores, attach_scores, severity_fits
-from banktremor.operators.periods import by_period, period_slice
+from banktremor.operators.joins import attach_by_period
+from banktremor.operators.periods import by_period, distinct_periods, period_slice
 
 
 def yearly_stress_forecasts(rows: DataFrame, features: Sequence[str], names: StressColumns) -> DataFrame:
@@ -43,16 +46,27 @@ def ridge_forecasts(
     """Add one forecast, floored at zero, per feature set, under the name of the set.
 
     A period's models learn from the rows whose target was ``known_in`` an earlier period. Periods without such
-    rows are left out.
+    rows are left out. Each row is summed once, into the moments of the period in which it became known; those are
+    accumulated, and the coefficients joined back by period.
     """
-    coverage = rows.groupBy(period).agg(F.min(F.when(F.isnotnull(target), F.col(known_in)))).collect()
-    periods = [now for now, _ in coverage if any(known is not None and known < now for _, known in coverage)]
-    fits = {
-        (name, now): Fit("ridge", features, target, F.col(known_in) < now)
-        for name, features in setups.items()
-        for now in periods
-    }
-    models = dict(zip(fits, fit_linear_models(rows, list(fits.values())) if fits else []))
-    forecasts = {name: by_period({now: models[name, now].margin() for now in periods}, period) for name in setups}
-    floored = {name: clamp_non_negative(forecast.cast("double")) for name, forecast in forecasts.items()}
-    return period_slice(rows, periods, period).withColumns(floored)
+    names = list(dict.fromkeys([*chain(*setups.values()), target]))
+    moments = moments_by_period(rows, names, known_in)
+    known, so_far = list(moments), list(accumulate(moments.values()))
+
+    def coefficients(earlier: Moments, features: Sequence[str]) -> list[float]:
+        own = earlier.of_variables([names.index(name) for name in (*features, target)])
+        model = own.model(features, {}, ridge_coefficients(own))
+        return [float(model.intercept - model.weights @ model.centres), *model.weights.tolist()]
+
+    fitted = [
+        (now, [coefficients(so_far[n_earlier - 1], features) for features in setups.values()])
+        for now in distinct_periods(rows, period)
+        if (n_earlier := bisect_left(known, now))
+    ]
+    schema = f"{period} {rows.schema[period].dataType.simpleString()}, _models array<array<double>>"
+    forecasts = {}
+    for number, (name, features) in enumerate(setups.items()):
+        own = F.col("_models")[number]
+        forecasts[name] = clamp_non_negative(own[0] + sum(own[at] * F.col(x) for at, x in enumerate(features, 1)))
+    models = rows.sparkSession.createDataFrame(fitted, schema)
+    return attach_by_period(rows, models, period, "inner").withColumns(forecasts).drop("_models")
