@@ -6,7 +6,7 @@ is its bundle's number and its place there, so of two locations the lesser belon
 
 import math
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from banktremor.llm.chaining import word_codes
+from banktremor.llm.chaining import kmer_hasher, word_codes
 from banktremor.llm.frames import settle
 from banktremor.llm.packed import pack, run_starts, unpack
 from banktremor.llm.texts import map_rows, runs_of
@@ -23,8 +23,9 @@ from banktremor.llm.texts import map_rows, runs_of
 BUNDLE_BYTES = 2 << 20
 KEYS_PER_TASK = 2_000_000
 PAGE_WORDS = 256
+MIXER = 0xD6E8FEB86659FD93
 
-_PHASES = 2
+_SIEVE_BITS = 21
 _PLACE_BITS = 30
 _SEQUENCE_BITS = 12
 _ANSWER = np.dtype([("place", "<i4"), ("tag", "<u2"), ("first", "<i8")])
@@ -46,6 +47,11 @@ class Bundle:
         self.firsts = self.ends - sizes
         self.owners = np.repeat(np.arange(len(sizes)), sizes)
 
+    @cached_property
+    def kmers(self) -> Callable[[np.ndarray, int], np.ndarray]:
+        """The hashes of the runs of words of one length at some places."""
+        return kmer_hasher(self.codes)
+
 
 class Pages:
     """The fetched pages of other bundles."""
@@ -79,17 +85,19 @@ def bundle_texts(texts: DataFrame, least_words: int, partitions: int) -> DataFra
     return settle(ordered.mapInArrow(partial(_bundles, least_words, BUNDLE_BYTES), _BUNDLE))
 
 
-def with_first_holders(bundles: DataFrame, n_keys: int, keys_of: Callable[[dict], Keys], name: str) -> DataFrame:
+def with_first_holders(
+    bundles: DataFrame, keys_of: Callable[[dict], Keys], name: str, n_keys: int, n_phases: int = 1
+) -> DataFrame:
     """Find the first location of every key that several texts hold, and add the answers for ``first_locations``.
 
     ``keys_of`` gives a row's 64-bit keys and their places. A bundle sends each distinct key once, in one parcel per
     share of the hashes, so a key that a third of all texts hold costs its task one entry per bundle. Unshared keys,
-    the great majority, get no answer. The keys outweigh the texts, so they are shuffled half at a time. The estimate
-    ``n_keys`` only decides the number of shares.
+    the great majority, get no answer. Phases shuffle a part of the keys at a time, to need less disk. Neither they
+    nor the estimate ``n_keys`` change the result.
     """
-    shares, phases = max(math.ceil(n_keys / _PHASES / KEYS_PER_TASK), 1), []
+    shares, phases = max(math.ceil(n_keys / n_phases / KEYS_PER_TASK), 1), []
     for phase in range(_PHASES):
-        parcels = bundles.mapInArrow(partial(_parcels, keys_of, phase, shares), _PARCEL)
+        parcels = bundles.mapInArrow(partial(_parcels, keys_of, phase, n_phases, shares), _PARCEL)
         answers = parcels.repartitionById(shares, "share").mapInArrow(_answers, _ANSWERS)
         gathered = answers.groupBy("bundle").agg(F.collect_list("answer").alias("answers"))
         phases.append(settle(map_rows(gathered, _compacted, _ANSWERS)))
@@ -141,7 +149,13 @@ def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _positions(values: np.ndarray, among: np.ndarray) -> np.ndarray:
-    return pc.index_in(values, pa.array(among)).fill_null(-1).to_numpy()
+    """Each value's position, or -1. Most are absent, and a table of hashed bits spares those the exact look-up."""
+    own, known = (side.view(np.uint64) * np.uint64(MIXER) >> 64 - _SIEVE_BITS for side in (values, among))
+    sieve, positions = np.zeros(1 << _SIEVE_BITS, bool), np.full(len(values), -1)
+    sieve[known] = True
+    maybe = np.flatnonzero(sieve[own.view(np.int64)])
+    positions[maybe] = pc.index_in(values[maybe], pa.array(among)).fill_null(-1)
+    return positions
 
 
 def _labels(places: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -155,14 +169,16 @@ def _cut_at(records: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(records)])
 
 
-def _parcels(keys_of: Callable, phase: int, shares: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parcels(
+    keys_of: Callable[[dict], Keys], phase: int, n_phases: int, shares: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """An entry is 64 bits: the key's low bits, its first place, and whether another text of the bundle has it too.
 
     The high bits that make room for the place have chosen the phase and the share.
     """
     for row in (row for batch in batches for row in each_row(batch)):
         (keys, places), owners = keys_of(row), Bundle(row).owners
-        slots = ((keys >> 32) * (_PHASES * shares) >> 32).astype(np.int32) - phase * shares
+        slots = ((keys >> 32) * (n_phases * shares) >> 32).astype(np.int32) - phase * shares
         due = np.flatnonzero((slots >= 0) & (slots < shares))
         order, starts = _grouped(keys[due])
         distinct, places, place_bits = due[order[starts]], places[due[order]], len(owners).bit_length() + 1

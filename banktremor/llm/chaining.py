@@ -5,7 +5,7 @@ Words are 32-bit codes. Chaining with a Fenwick tree follows Abouelhoda and Ohle
 
 import math
 from collections import Counter, defaultdict, deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise, product
@@ -78,25 +78,26 @@ def word_codes(body: bytes) -> np.ndarray:
     return np.fromiter(map(xxh32_intdigest, body.lower().split()), "<u4")
 
 
-def kmer_hashes(codes: np.ndarray, k: int) -> np.ndarray:
-    """A 64-bit polynomial hash of each run of ``k`` words, from prefix sums."""
+def kmer_hasher(codes: np.ndarray) -> Callable[[np.ndarray, int], np.ndarray]:
+    """A function from places and a length to the 64-bit polynomial hashes of the runs of words there."""
     powers, inverses = (np.full(len(codes), factor, np.uint64).cumprod() for factor in (_MULTIPLIER, _INVERSE))
-    sums = np.append(np.uint64(0), np.cumsum(codes * powers))
-    windows = sums[k:] - sums[:-k]
-    return windows * inverses[: len(windows)] * np.uint64(_MULTIPLIER)
+    sums = np.append(np.uint64(0), np.cumsum(codes * powers)) * np.uint64(_MULTIPLIER)
+    return lambda places, k: (sums[places + k] - sums[places]) * inverses[places]
 
 
 def dense_enough(places: np.ndarray, k: int, rules: PassageRules) -> np.ndarray:
-    """Which of the ascending places of shared k-mers lie among as many of them as a passage keeps intact.
+    """Which of the ascending places of shared k-mers lie among as many of them as a short passage keeps intact.
 
-    The others can be part of no passage.
+    Every passage has a part below twice the least length that is a passage by itself. Those lengths are tried in
+    ten ranges, each with the count of its shortest and the room of its longest.
     """
-    numbers, per_word = np.arange(len(places)), rules.intact(1, k) - rules.intact(0, k)
-    surplus = numbers - places * per_word
-    best_after = np.maximum.accumulate(surplus[::-1])
-    ends = len(places) - best_after.searchsorted(surplus - 1 + rules.intact(k, k))
-    ends[ends - numbers < rules.intact(rules.min_words, k)] = 0
-    return np.maximum.accumulate(ends) > numbers
+    step, ends = math.ceil(rules.min_words / 10), np.zeros(len(places), np.int64)
+    for shortest in range(rules.min_words, 2 * rules.min_words, step):
+        count = max(math.ceil(rules.intact(shortest, k)), 1)
+        lasts = places[count - 1 :]
+        firsts = np.flatnonzero(lasts - places[: len(lasts)] < shortest + step - k)
+        ends[firsts] = firsts + count
+    return np.maximum.accumulate(ends) > np.arange(len(places))
 
 
 class Source:
@@ -147,7 +148,7 @@ class Source:
         Seeds inside a match are skipped, so long copies and repetitive text stay cheap.
         """
         k, matches = self._rules.exact_words, set()
-        own, known = kmer_hashes(query, k), kmer_hashes(self._codes, k)
+        own, known = (kmer_hasher(codes)(np.arange(len(codes) - k + 1), k) for codes in (query, self._codes))
         places = known.argsort(kind="stable")
         lows, highs = (known[places].searchsorted(own, side) for side in ("left", "right"))
         hits, at = np.flatnonzero(lows < highs), 0

@@ -15,13 +15,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from banktremor.llm.bundles import Bundle, Keys, first_locations
-from banktremor.llm.chaining import PassageRules, dense_enough, kmer_hashes
+from banktremor.llm.bundles import MIXER, Bundle, Keys, first_locations
+from banktremor.llm.chaining import PassageRules, dense_enough
 from banktremor.llm.packed import run_starts, spans
 
 _SEEDS_PER_PHRASE = 3
 _CELL_WORDS = 64
-_CELL_MIXER = np.uint64(0xD6E8FEB86659FD93)
 
 
 class Hits(NamedTuple):
@@ -40,7 +39,7 @@ def seed_keys(bundle: Bundle, rules: PassageRules) -> Keys:
     """Every seed of every text, and its place."""
     k = rules.exact_words
     places = np.flatnonzero(bundle.owners[k - 1 :] == bundle.owners[: len(bundle.owners) - k + 1])
-    return kmer_hashes(bundle.codes, k)[places], places
+    return bundle.kmers(places, k), places
 
 
 class Evidence:
@@ -64,39 +63,50 @@ class Evidence:
 
     def second_keys(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The second keys, their places and their numbers of words."""
-        rules, codes, parts = self._rules, self._bundle.codes, []
+        rules, kmers, parts = self._rules, self._bundle.kmers, []
         open_before = np.append(0, np.cumsum(~self._settled))
         for size in (_SEEDS_PER_PHRASE * rules.exact_words, rules.min_words):
             lasts = self._shared[size - rules.exact_words :]
             places = self._shared[: len(lasts)]
             places = places[lasts - places == size - rules.exact_words]
             places = places[open_before[places + size] > open_before[places]]
-            parts.append((kmer_hashes(codes, size)[places], places, np.full(len(places), size)))
+            parts.append((kmers(places, size), places, np.full(len(places), size)))
 
         places, shifts = self._surroundings()
         cells = ((places + shifts) // _CELL_WORDS).astype(np.uint64)
-        parts.append((kmer_hashes(codes, 2)[places] + cells * _CELL_MIXER, places, np.full(len(places), 2)))
+        parts.append((kmers(places, 2) + cells * np.uint64(MIXER), places, np.full(len(places), 2)))
         return tuple(map(np.concatenate, zip(*parts)))
 
     def leads(self, second_answers: list[bytes] | None) -> np.ndarray:
         """Four lines: each lead's first place and end, and its source's first location and end; the widest first."""
         keys, places, sizes = self.second_keys()
         later = self._borrowed(Hits(places, sizes, first_locations(keys, places, second_answers)))
-        paired = self._words_of(self._shared, self._rules.exact_words - 1)
-        paired[later.places] = True
-        paired[paired] = self._dense(np.flatnonzero(paired), 2)
-
-        hits = Hits(*map(np.concatenate, zip(self._hits, later.take(paired[later.places]))))
+        hits = Hits(*map(np.concatenate, zip(self._hits, later.take((later.sizes > 2) | self._beyond_chance(later)))))
         leads = self._leads_of(hits)
         boxes = np.array([*_extents(leads, hits.places, hits.sizes), *_extents(leads, hits.sources, hits.sizes)])
         return boxes[:, np.argsort(np.maximum(boxes[0] - boxes[1], boxes[2] - boxes[3]), kind="stable")]
 
+    def _beyond_chance(self, later: Hits) -> np.ndarray:
+        """Around a much-held line, some holder has many a common word pair too.
+
+        So a pair counts only among as many shared ones as a passage keeps, and beside another on its own diagonal.
+        """
+        paired = self._words_of(self._hits.places, self._rules.exact_words - 1)
+        paired[later.places] = True
+        paired[paired] = self._dense(np.flatnonzero(paired), 2)
+        diagonals = self._groups(later, (later.sources - later.places, 0), (later.places, self._rules.exact_words))
+        firsts, ends = _extents(diagonals, later.places, later.sizes)
+        return paired[later.places] & (ends - firsts > 2)[diagonals]
+
     def _surroundings(self) -> tuple[np.ndarray, np.ndarray]:
-        """The unsettled places within reach of the hits of one diagonal, and that diagonal."""
-        bundle, hits, reach = self._bundle, self._hits, self._rules.min_words
-        diagonals = self._groups(hits, (hits.sources - hits.places, 0), (hits.places, reach))
-        firsts, ends = _extents(diagonals, hits.places, hits.sizes)
-        shifts, owners = _extents(diagonals, hits.sources, hits.sizes)[0] - firsts, bundle.owners[firsts]
+        """The unsettled places within reach of fragments that hold a passage's seeds, and how far those lie back."""
+        bundle, reach = self._bundle, self._rules.min_words
+        hits = self._hits.take(self._dense(self._hits.places, self._rules.exact_words))
+        leads = self._leads_of(hits)
+        stretches = (hits.places - _extents(leads, hits.places, hits.sizes)[0][leads]) // reach
+        anchors = self._groups(hits, (leads << 32 | stretches, 0))
+        firsts, ends = _extents(anchors, hits.places, hits.sizes)
+        shifts, owners = hits.sources[hits.places.searchsorted(firsts)] - firsts, bundle.owners[firsts]
         lows = np.maximum(firsts - reach, bundle.firsts[owners])
         sizes = np.minimum(ends + reach, bundle.ends[owners] - 1) - lows
         places = spans(lows, sizes)
@@ -109,8 +119,7 @@ class Evidence:
 
     def _dense(self, places: np.ndarray, k: int) -> np.ndarray:
         """``dense_enough`` within each text; the texts are moved too far apart to count for each other."""
-        owners = self._bundle.owners
-        return dense_enough(places + owners[places] * (4 * len(owners)), k, self._rules)
+        return dense_enough(places + self._bundle.owners[places] * (3 * self._rules.min_words), k, self._rules)
 
     def _words_of(self, places: np.ndarray, size: int) -> np.ndarray:
         marked = np.zeros(len(self._bundle.codes), bool)

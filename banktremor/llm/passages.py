@@ -80,8 +80,8 @@ def _passages_by_text(docs: DataFrame, rules: PassageRules, id_col: str, text: s
     bundles = bundle_texts(texts, rules.min_source_words, max(docs.rdd.getNumPartitions(), 1))
     n_words = bundles.agg(F.sum("n_words")).first()[0] or 0
 
-    seeded = with_first_holders(bundles, n_words, lambda row: seed_keys(Bundle(row), rules), "seeds")
-    keyed = with_first_holders(seeded, n_words, lambda row: _evidence(rules, row).second_keys()[:2], "second")
+    seeded = with_first_holders(bundles, lambda row: seed_keys(Bundle(row), rules), "seeds", n_words, n_phases=2)
+    keyed = with_first_holders(seeded, lambda row: _evidence(rules, row).second_keys()[:2], "second", n_words)
     leads = settle(map_rows(keyed, partial(_leads, rules), "bundle long, leads binary, pages array<long>"))
 
     work = bundles.join(leads.drop("pages"), "bundle").join(fetch_pages(bundles, leads), "bundle")
