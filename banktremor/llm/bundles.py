@@ -52,6 +52,16 @@ class Bundle:
         """The hashes of the runs of words of one length at some places."""
         return kmer_hasher(self.codes)
 
+    @cached_property
+    def sketch(self) -> bytes:
+        """One byte of every word's code."""
+        return self.codes.astype(np.uint8).tobytes()
+
+    def around(self, firsts: np.ndarray, ends: np.ndarray, margin: int) -> tuple[np.ndarray, np.ndarray]:
+        """The bounds of stretches with a margin, as far as their own texts go."""
+        owners = self.owners[firsts]
+        return np.maximum(firsts - margin, self.firsts[owners]), np.minimum(ends + margin, self.ends[owners])
+
 
 class Pages:
     """The fetched pages of other bundles."""
@@ -116,13 +126,25 @@ def first_locations(keys: np.ndarray, places: np.ndarray, answers: list[bytes] |
     return np.concatenate([*firsts, [-1]])[np.append(numbers[answered], -1)][_positions(keys, keys[answered])]
 
 
+def sketches(bundles: DataFrame, before: int, after: int) -> DataFrame:
+    """Each ``page`` with a margin as a ``sketch``: one byte of every word's code."""
+
+    def sketched(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for bundle in map(Bundle, each_row(batch)):
+            for first in range(0, len(bundle.codes), PAGE_WORDS):
+                sketch = bundle.sketch[max(first - before, 0) : first + PAGE_WORDS + after]
+                yield (bundle.base + first) // PAGE_WORDS, sketch
+
+    return map_rows(bundles, sketched, "page long, sketch binary")
+
+
 def fetch_pages(bundles: DataFrame, wanted: DataFrame) -> DataFrame:
-    """For each ``bundle`` that lists ``pages``, those of them that exist, ``fetched``.
+    """For each ``bundle``, every ``page`` that it wants and that exists, ``fetched``.
 
     A bundle asks for a page once, and the page travels to it. So a much-copied source gathers no work.
     """
     pages = bundles.mapInArrow(_pages, "page long, texts binary, codes binary")
-    fetched = settle(wanted.select("bundle", F.explode("pages").alias("page")).join(pages.hint("merge"), "page"))
+    fetched = settle(wanted.distinct().join(pages.hint("merge"), "page"))
     return fetched.groupBy("bundle").agg(F.collect_list(F.struct(*pages.columns)).alias("fetched"))
 
 

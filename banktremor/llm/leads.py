@@ -78,13 +78,12 @@ class Evidence:
         return tuple(map(np.concatenate, zip(*parts)))
 
     def leads(self, second_answers: list[bytes] | None) -> np.ndarray:
-        """Four lines: each lead's first place and end, and its source's first location and end; the widest first."""
+        """Four lines: each lead's first place and end, and its source's first location and end."""
         keys, places, sizes = self.second_keys()
         later = self._borrowed(Hits(places, sizes, first_locations(keys, places, second_answers)))
         hits = Hits(*map(np.concatenate, zip(self._hits, later.take((later.sizes > 2) | self._beyond_chance(later)))))
         leads = self._leads_of(hits)
-        boxes = np.array([*_extents(leads, hits.places, hits.sizes), *_extents(leads, hits.sources, hits.sizes)])
-        return boxes[:, np.argsort(np.maximum(boxes[0] - boxes[1], boxes[2] - boxes[3]), kind="stable")]
+        return np.array([*_extents(leads, hits.places, hits.sizes), *_extents(leads, hits.sources, hits.sizes)])
 
     def _beyond_chance(self, later: Hits) -> np.ndarray:
         """Around a much-held line, some holder has many a common word pair too.
@@ -106,9 +105,8 @@ class Evidence:
         stretches = (hits.places - _extents(leads, hits.places, hits.sizes)[0][leads]) // reach
         anchors = self._groups(hits, (leads << 32 | stretches, 0))
         firsts, ends = _extents(anchors, hits.places, hits.sizes)
-        shifts, owners = hits.sources[hits.places.searchsorted(firsts)] - firsts, bundle.owners[firsts]
-        lows = np.maximum(firsts - reach, bundle.firsts[owners])
-        sizes = np.minimum(ends + reach, bundle.ends[owners] - 1) - lows
+        lows, highs = bundle.around(firsts, ends, reach)
+        shifts, sizes = hits.sources[hits.places.searchsorted(firsts)] - firsts, highs - 1 - lows
         places = spans(lows, sizes)
         unsettled = ~self._settled[places]
         return places[unsettled], np.repeat(shifts, sizes)[unsettled]

@@ -4,8 +4,8 @@
 2. Every run of four words is a seed, and is joined to its first holder. That is linear however many texts share it.
 3. Stretches whose seeds are borrowed join a second set of keys in the same way, which finds the sources that
    fragments hide. ``leads`` explains both, and groups the hits by their locations.
-4. Only then are words fetched: the pages of each lead's source travel to the bundle that needs them. There
-   ``chaining`` matches the two stretches, chains the matches and aligns the chains.
+4. Short leads are tested against a sketch of their source. Only then are words fetched: the source's pages travel to
+   the bundle that needs them. There ``chaining`` matches the two stretches, chains the matches and aligns the chains.
 
 Every passage is a true alignment. Afterwards no run of ``min_words`` words of the input survives whole in two
 documents. An edited passage is found if its source is first holder of ``lead_seeds`` of its seeds, or of one of its
@@ -14,7 +14,7 @@ second keys. Holders of a key are never paired with each other, so a source that
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,15 +28,20 @@ from banktremor.llm.bundles import (
     bundle_texts,
     each_row,
     fetch_pages,
+    sketches,
     with_first_holders,
 )
 from banktremor.llm.chaining import Match, PassageRules, Source
 from banktremor.llm.frames import attach, column, fold_repeats, long_id, settle, with_fields
 from banktremor.llm.leads import Evidence, seed_keys
-from banktremor.llm.packed import pack, spans, unpack
-from banktremor.llm.texts import each_text, map_rows, utf8
+from banktremor.llm.texts import byte_windows, each_text, map_rows, utf8
 
 _PASSAGE = "struct<first: int, end: int, source_id: long, source_first: int, source_end: int, edits: int>"
+_FOUND = f"id long, text_hash long, passages array<{_PASSAGE}>"
+_LEAD = "bundle long, page long, first long, end long, source_first long, source_end long, probe binary"
+_BOX = ("first", "end", "source_first", "source_end")
+_PHASES = 2
+_MOST_PROBES = 8
 _REMEMBERED_ALIGNMENTS = 256
 
 
@@ -80,27 +85,53 @@ def _passages_by_text(docs: DataFrame, rules: PassageRules, id_col: str, text: s
     bundles = bundle_texts(texts, rules.min_source_words, max(docs.rdd.getNumPartitions(), 1))
     n_words = bundles.agg(F.sum("n_words")).first()[0] or 0
 
-    seeded = with_first_holders(bundles, lambda row: seed_keys(Bundle(row), rules), "seeds", n_words, n_phases=2)
-    keyed = with_first_holders(seeded, lambda row: _evidence(rules, row).second_keys()[:2], "second", n_words)
-    leads = settle(map_rows(keyed, partial(_leads, rules), "bundle long, leads binary, pages array<long>"))
+    seeded = with_first_holders(bundles, lambda row: seed_keys(Bundle(row), rules), "seeds", n_words, _PHASES)
+    keyed = with_first_holders(seeded, lambda row: _evidence(rules, row).second_keys()[:2], "second", n_words, _PHASES)
+    leads = settle(_promising(keyed.mapInArrow(partial(_leads, rules), _LEAD), bundles, rules))
 
-    work = bundles.join(leads.drop("pages"), "bundle").join(fetch_pages(bundles, leads), "bundle")
-    return settle(map_rows(work, partial(_passages, rules), f"id long, text_hash long, passages array<{_PASSAGE}>"))
+    bounds = F.col("source_first") - rules.min_words, F.col("source_end") + rules.min_words
+    pages = F.sequence(*[F.call_function("div", location, F.lit(PAGE_WORDS)) for location in bounds])
+    fetched = fetch_pages(bundles, leads.select("bundle", F.explode(pages).alias("page")))
+    listed = leads.groupBy("bundle").agg(F.collect_list(F.array(*_BOX)).alias("leads"))
+    work, phase = bundles.join(listed, "bundle").join(fetched, "bundle"), F.pmod(F.xxhash64("bundle"), F.lit(_PHASES))
+    found = (map_rows(work.where(phase == number), partial(_passages, rules), _FOUND) for number in range(_PHASES))
+    return reduce(DataFrame.union, map(settle, found))
 
 
 def _evidence(rules: PassageRules, row: dict) -> Evidence:
     return Evidence(Bundle(row), rules, row["seeds"])
 
 
-def _leads(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[tuple]:
-    for row in each_row(batch):
-        leads = _evidence(rules, row).leads(row["second"])
-        firsts, lasts = (leads[2] - rules.min_words) // PAGE_WORDS, (leads[3] + rules.min_words) // PAGE_WORDS
-        yield row["bundle"], pack(*leads), np.unique(spans(firsts, lasts - firsts + 1))
+def _leads(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Short leads carry a sketch of their surroundings as a ``probe``, unless many share the cost of their page."""
+    for row in (row for batch in batches for row in each_row(batch)):
+        bundle = Bundle(row)
+        firsts, ends, source_firsts, source_ends = boxes = Evidence(bundle, rules, row["seeds"]).leads(row["second"])
+        pages, numbers, counts = np.unique(source_firsts // PAGE_WORDS, return_inverse=True, return_counts=True)
+        is_short = np.maximum(ends - firsts, source_ends - source_firsts) <= rules.min_words
+        surroundings = zip(*bundle.around(firsts, ends, rules.min_words), is_short & (counts[numbers] <= _MOST_PROBES))
+        probes = pa.array([bundle.sketch[low:high] if probed else b"" for low, high, probed in surroundings], "binary")
+        address = {"bundle": np.full(len(firsts), row["bundle"]), "page": pages[numbers]}
+        yield pa.record_batch({**address, **dict(zip(_BOX, boxes)), "probe": probes})
+
+
+def _promising(leads: DataFrame, bundles: DataFrame, rules: PassageRules) -> DataFrame:
+    """Drop the leads, mostly stock phrases, whose probe shares too few word pairs with the source for a passage."""
+
+    def may_repeat(probes: pa.Array, sources: pa.Array) -> pa.Array:
+        last_seen, verdicts, least = np.full(1 << 16, -1), [], rules.intact(rules.min_words, 2)
+        for number, (probe, source) in enumerate(zip(probes.to_pylist(), sources.to_pylist())):
+            if probe:
+                last_seen[byte_windows(source, "u2")] = number
+            verdicts.append(not probe or np.count_nonzero(last_seen[byte_windows(probe, "u2")] == number) >= least)
+        return pa.array(verdicts, pa.bool_())
+
+    probed = leads.join(sketches(bundles, rules.min_words, 2 * rules.min_words).hint("merge"), "page")
+    return probed.where(F.arrow_udf(may_repeat, "boolean")("probe", "sketch")).select("bundle", *_BOX)
 
 
 def _passages(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[tuple]:
-    """Align each lead with a margin, unless its words are already cut. Copies share one alignment."""
+    """Align each lead with a margin, the widest first, unless its words are already cut. Copies share one alignment."""
 
     @lru_cache(_REMEMBERED_ALIGNMENTS)
     def align(own: bytes, other: bytes) -> list[Match]:
@@ -108,12 +139,13 @@ def _passages(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[tuple]:
 
     for row in each_row(batch):
         bundle, pages, found = Bundle(row), Pages(row["fetched"]), defaultdict(list)
-        leads, cut = unpack(row["leads"], 4), np.zeros(len(bundle.codes), bool)
-        texts = np.array([bundle.ids, bundle.hashes, bundle.firsts, bundle.ends])[:, bundle.owners[leads[0]]]
-        for (first, end, *source), (own_id, text_hash, own_first, own_end) in zip(leads.T.tolist(), texts.T.tolist()):
+        leads = np.array(sorted(row["leads"], key=lambda box: (max(box[0] - box[1], box[2] - box[3]), box))).T
+        texts = np.array([bundle.ids, bundle.hashes, bundle.firsts])[:, bundle.owners[leads[0]]]
+        leads = np.vstack([leads, *bundle.around(*leads[:2], rules.min_words), texts])
+        cut = np.zeros(len(bundle.codes), bool)
+        for first, end, *source, low, high, own_id, text_hash, own_first in leads.T.tolist():
             if cut[first:end].all():
                 continue
-            low, high = max(first - rules.min_words, own_first), min(end + rules.min_words, own_end)
             for source_id, skipped, codes in pages.excerpts(*source, rules.min_words):
                 for match in align(bundle.codes[low:high].tobytes(), codes) if source_id < own_id else ():
                     cut[low + match.first : low + match.end] = True

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from banktremor.llm import bundles, passages, queries
 from banktremor.llm.chaining import Match, PassageRules, Source, collinear_chains, edit_distance
-from banktremor.llm.packed import unpack
 from banktremor.llm.passages import remove_repeated_passages
 from tests.comparing import ordered, rows_of
 from tests.llm.corpora import frame, odd_rows, prose
@@ -187,12 +186,11 @@ def test_recall_behind_fragments_equals_brute_force_across_bundles(spark, monkey
 
 
 def test_doubling_the_holders_of_a_footer_doubles_the_alignments(spark, monkeypatch):
-    stored, fetch, counts = [], passages.fetch_pages, []
-    monkeypatch.setattr(passages, "fetch_pages", lambda *tables: stored.append(tables[1]) or fetch(*tables))
+    counts, sift = [], passages._promising
+    monkeypatch.setattr(passages, "_promising", lambda leads, *rest: counts.append(leads.count()) or sift(leads, *rest))
     for holders in (200, 400):
         texts = [_embedded([*prose(1, 45), *prose(100 + n, 18), *prose(2, 12)], n) for n in range(holders)]
         assert not any(row.removed_words for row in _cleaned(spark, texts))
-        counts.append(sum(unpack(row.leads, 4).shape[1] for row in stored[-1].collect()))
     assert 200 <= counts[0] < 600 and counts[1] < 2.1 * counts[0]
 
 
