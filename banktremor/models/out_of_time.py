@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from banktremor.functions.numbers import clamp_non_negative
 from banktremor.models.features import median_fills
-from banktremor.models.linear import Fit, fit_linear_models, moments_by_period, ridge_coefficients
+from banktremor.models.linear import Fit, Moments, fit_linear_models, moments_by_period, ridge_coefficients
 from banktremor.models.stress import StressColumns, attach_no_scores, attach_scores, severity_fits
 from banktremor.operators.joins import attach_by_period
 from banktremor.operators.periods import by_period, distinct_periods, period_slice
