@@ -15,10 +15,10 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from banktremor.llm.chaining import kmer_hasher, word_codes
+from banktremor.llm.chaining import kmer_hasher
 from banktremor.llm.frames import settle
-from banktremor.llm.packed import pack, run_starts, unpack
-from banktremor.llm.texts import map_rows, runs_of
+from banktremor.llm.packed import pack, run_starts, spans, unpack
+from banktremor.llm.texts import inked, map_rows, runs_of
 
 BUNDLE_BYTES = 2 << 20
 KEYS_PER_TASK = 2_000_000
@@ -88,6 +88,23 @@ def each_row(batch: pa.RecordBatch) -> Iterator[dict]:
     return (batch.slice(number, 1).to_pylist()[0] for number in range(len(batch)))
 
 
+def word_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A 32-bit code for each word of all texts, with A to Z in lower case, and each text's number of words.
+
+    A word is read eight bytes at a time. Each piece is hashed with the number of bytes left, and the hashes are added.
+    """
+    data = b" ".join([*texts, b" " * 8]).lower()
+    firsts, ends = np.flatnonzero(np.diff(inked(np.frombuffer(data, np.uint8)), prepend=False)).reshape(-1, 2).T
+    n_pieces = (ends - firsts + 7) // 8
+    places = np.repeat(firsts, n_pieces) + 8 * spans(np.zeros_like(firsts), n_pieces)
+    left = (np.repeat(ends, n_pieces) - places).view(np.uint64)
+    hashes = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))[places] << 64 - 8 * np.minimum(left, 8)
+    for addend in (0, left, 0):
+        hashes = ((hashes ^ hashes >> 32) + addend) * np.uint64(MIXER)
+    codes = (np.add.reduceat(hashes, np.cumsum(n_pieces) - n_pieces) >> 32).astype("<u4")
+    return codes, np.diff(firsts.searchsorted(np.cumsum([0, *(len(body) + 1 for body in texts)])))
+
+
 def bundle_texts(texts: DataFrame, least_words: int, partitions: int) -> DataFrame:
     """Store the distinct rows of ``id``, ``variant`` and binary ``text`` that have enough words, as bundles."""
     ordered = texts.repartitionByRange(partitions, "id", "variant").sortWithinPartitions("id", "variant")
@@ -106,7 +123,7 @@ def with_first_holders(
     nor the estimate ``n_keys`` change the result.
     """
     shares, phases = max(math.ceil(n_keys / n_phases / KEYS_PER_TASK), 1), []
-    for phase in range(_PHASES):
+    for phase in range(n_phases):
         parcels = bundles.mapInArrow(partial(_parcels, keys_of, phase, n_phases, shares), _PARCEL)
         answers = parcels.repartitionById(shares, "share").mapInArrow(_answers, _ANSWERS)
         gathered = answers.groupBy("bundle").agg(F.collect_list("answer").alias("answers"))
@@ -117,13 +134,15 @@ def with_first_holders(
 
 def first_locations(keys: np.ndarray, places: np.ndarray, answers: list[bytes] | None) -> np.ndarray:
     """For the same keys as were sent, each one's first location in the corpus; -1 if no other text holds it."""
-    labels, firsts = [np.zeros(0, np.int64)], []
+    parts = [np.array([[np.iinfo(np.int64).max], [-1]])]
     for steps, tags, drifts in (unpack(answer, 3) for answer in answers or []):
-        labels.append(_labels(np.cumsum(steps), tags))
-        firsts.append(np.cumsum(steps) + np.bitwise_xor.accumulate(drifts))
-    numbers = _positions(_labels(places, keys), np.concatenate(labels))
-    answered = numbers >= 0
-    return np.concatenate([*firsts, [-1]])[np.append(numbers[answered], -1)][_positions(keys, keys[answered])]
+        own = np.cumsum(steps)
+        parts.append([_labels(own, tags), own + np.bitwise_xor.accumulate(drifts)])
+    listed, wanted = np.hstack(parts), _labels(places, keys)
+    labels, firsts = listed[:, listed[0].argsort(kind="stable")]
+    numbers = labels.searchsorted(wanted)
+    answered = labels[numbers] == wanted
+    return np.append(firsts[numbers[answered]], -1)[_positions(keys, keys[answered])]
 
 
 def sketches(bundles: DataFrame, before: int, after: int) -> DataFrame:
@@ -153,20 +172,24 @@ def _bundles(least_words: int, size: int, batches: Iterator[pa.RecordBatch]) ->
     for sequence, run in enumerate(runs):
         if sequence >> _SEQUENCE_BITS:
             raise ValueError("The texts need more partitions, as one of them holds too many to number")
-        coded = list(map(word_codes, run["text"].to_pylist()))
-        sizes = np.fromiter(map(len, coded), np.int64)
+        codes, sizes = word_codes(run["text"].to_pylist())
         if (kept := sizes >= least_words).any():
             row = {
                 "bundle": run["range"][0].as_py() << _SEQUENCE_BITS | sequence,
                 "n_words": sizes[kept].sum(),
                 "texts": pack(run["id"].to_numpy()[kept], run["hash"].to_numpy()[kept], sizes[kept]),
-                "codes": zstandard.compress(b"".join(codes for codes in coded if len(codes) >= least_words)),
+                "codes": zstandard.compress(codes[np.repeat(kept, sizes)].tobytes()),
             }
             yield pa.RecordBatch.from_pylist([row])
 
 
 def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = keys.argsort()
+    """An order that brings equal unsigned keys together, and where their runs start.
+
+    Positions ride in the keys' lowest bits, because sorting values is several times faster than sorting by them.
+    """
+    mask = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort(keys & ~mask | np.arange(len(keys), dtype=np.uint64)) & mask).view(np.int64)
     return order, run_starts(keys[order])
 
 
@@ -222,9 +245,8 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     widths = np.repeat(place_bits.astype(np.uint8), sizes)
     keys = entries >> widths
     places = (entries - (keys << widths)) >> 1
-    keys &= (1 << 64 - int(place_bits.max())) - 1
 
-    order, starts = _grouped(keys)
+    order, starts = _grouped((keys << int(place_bits.max())).view(np.uint64))
     counts, firsts = np.diff(starts, append=len(keys)), np.repeat(bundles << _PLACE_BITS, sizes) + places
     least = np.minimum.reduceat(firsts[order], starts)
     firsts[order] = np.repeat(np.where(counts + (entries[order[starts]] & 1) > 1, least, -1), counts)

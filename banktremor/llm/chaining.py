@@ -12,7 +12,6 @@ from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
-from xxhash import xxh32_intdigest
 
 from banktremor.llm.texts import word_windows
 
@@ -73,11 +72,6 @@ class Match(NamedTuple):
     edits: int = 0
 
 
-def word_codes(body: bytes) -> np.ndarray:
-    """One code per word, with A to Z in lower case."""
-    return np.fromiter(map(xxh32_intdigest, body.lower().split()), "<u4")
-
-
 def kmer_hasher(codes: np.ndarray) -> Callable[[np.ndarray, int], np.ndarray]:
     """A function from places and a length to the 64-bit polynomial hashes of the runs of words there."""
     powers, inverses = (np.full(len(codes), factor, np.uint64).cumprod() for factor in (_MULTIPLIER, _INVERSE))
@@ -257,17 +251,19 @@ class _Extension(NamedTuple):
 def _extensions(own: Sequence[int], other: Sequence[int], most_edits: int) -> list[_Extension]:
     """For each cost up to the band's, the longest alignment of two beginnings that ends in a pair of equal words.
 
-    Only equal words cost nothing, so the search ends once the best of them lies too far back.
+    Only equal words cost nothing. So a row is settled if the best alignment so far goes on there, and the search ends
+    once that one lies too far back.
     """
-    longest, last_row = {0: (0, 0, 0)}, most_edits + 1
+    longest, most_equal, onward = {0: (0, 0, 0)}, 0, 0
     for words, (equal, rises, falls) in enumerate(_edit_rows(own, other)):
-        equal &= (1 << words + most_edits) - 1
+        equal, onward = equal & onward or equal & (1 << words + most_edits) - 1, 0
         while equal:
             so_far, equal = equal ^ (equal - 1), equal & (equal - 1)
             if (edits := words + (rises & so_far).bit_count() - (falls & so_far).bit_count()) <= most_edits:
                 longest[edits] = words, so_far.bit_length(), edits
-                last_row = max(last_row, words - edits + most_edits + 1)
-        if words == last_row:
+                if words - edits > most_equal:
+                    most_equal, onward = words - edits, so_far + 1
+        if words > most_equal + most_edits:
             break
     return list(map(_Extension._make, longest.values()))
 

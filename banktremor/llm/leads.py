@@ -43,7 +43,11 @@ def seed_keys(bundle: Bundle, rules: PassageRules) -> Keys:
 
 
 class Evidence:
-    """What the first holders of its seeds tell about a bundle."""
+    """What the first holders of its seeds tell about a bundle.
+
+    Hits on one diagonal that cover a passage's length *settle* those words as an exact repeat. An outline of such a
+    run is kept, and other hits inside it are not followed up.
+    """
 
     def __init__(self, bundle: Bundle, rules: PassageRules, seed_answers: list[bytes] | None):
         self._bundle, self._rules, k = bundle, rules, rules.exact_words
@@ -57,9 +61,12 @@ class Evidence:
         firsts, ends = _extents(runs, hits.places, hits.sizes)
         exact = (ends - firsts >= rules.min_words)[runs]
         self._settled = self._words_of(hits.places[exact], k)
-        hits = hits.take(exact | ~(self._settled[hits.places] & self._settled[hits.places + k - 1]))
+        inside = self._settled[hits.places] & self._settled[hits.places + k - 1]
+        outlines_run = (np.diff(runs << 32 | hits.places // k, prepend=-1) != 0) | (hits.places + k == ends[runs])
+        hits = hits.take(np.where(exact, outlines_run, ~inside))
         leads = self._leads_of(hits)
-        self._hits = hits.take(np.bincount(leads)[leads] >= rules.least_lead_seeds)
+        strong = np.bincount(leads)[leads] >= rules.least_lead_seeds
+        self._hits, self._leads = hits.take(strong), leads[strong]
 
     def second_keys(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The second keys, their places and their numbers of words."""
@@ -100,8 +107,8 @@ class Evidence:
     def _surroundings(self) -> tuple[np.ndarray, np.ndarray]:
         """The unsettled places within reach of fragments that hold a passage's seeds, and how far those lie back."""
         bundle, reach = self._bundle, self._rules.min_words
-        hits = self._hits.take(self._dense(self._hits.places, self._rules.exact_words))
-        leads = self._leads_of(hits)
+        dense = self._dense(self._hits.places, self._rules.exact_words)
+        hits, leads = self._hits.take(dense), np.unique_inverse(self._leads[dense]).inverse_indices
         stretches = (hits.places - _extents(leads, hits.places, hits.sizes)[0][leads]) // reach
         anchors = self._groups(hits, (leads << 32 | stretches, 0))
         firsts, ends = _extents(anchors, hits.places, hits.sizes)

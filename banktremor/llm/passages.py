@@ -34,7 +34,7 @@ from banktremor.llm.bundles import (
 from banktremor.llm.chaining import Match, PassageRules, Source
 from banktremor.llm.frames import attach, column, fold_repeats, long_id, settle, with_fields
 from banktremor.llm.leads import Evidence, seed_keys
-from banktremor.llm.texts import byte_windows, each_text, map_rows, utf8
+from banktremor.llm.texts import byte_windows, each_text, inked, map_rows, utf8
 
 _PASSAGE = "struct<first: int, end: int, source_id: long, source_first: int, source_end: int, edits: int>"
 _FOUND = f"id long, text_hash long, passages array<{_PASSAGE}>"
@@ -172,8 +172,8 @@ def _cut_texts(texts: pa.Array, passages: pa.Array) -> pa.Array:
 def _cut(body: bytes, passages: list[dict]) -> tuple[str, int]:
     """The text without the passages' words and the white space after each, and the number of those words."""
     raw = np.frombuffer(body, np.uint8)
-    inked = (raw != 32) & ((raw < 9) | (raw > 13))
-    words_so_far = np.cumsum(inked & np.diff(inked, prepend=False), dtype=np.int32)
+    in_word = inked(raw)
+    words_so_far = np.cumsum(in_word & np.diff(in_word, prepend=False), dtype=np.int32)
     removed = np.zeros(words_so_far[-1] + 1, bool)
     for passage in passages:
         removed[passage["first"] + 1 : passage["end"] + 1] = True

@@ -76,11 +76,9 @@ def map_rows(rows: DataFrame, helper: Callable[[pa.RecordBatch], Iterable[tuple]
     return rows.mapInArrow(apply, schema)
 
 
-def in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows a few at a time, because nested values take many times their Arrow size as Python objects."""
-    for batch in batches:
-        for first in range(0, len(batch), ROWS_PER_STEP):
-            yield batch.slice(first, ROWS_PER_STEP)
+def inked(raw: np.ndarray) -> np.ndarray:
+    """Which bytes belong to a word."""
+    return (raw != 32) & ((raw < 9) | (raw > 13))
 
 
 def word_windows(words: list[bytes], size: int) -> Iterator[tuple[bytes, ...]]:

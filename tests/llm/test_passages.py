@@ -11,7 +11,7 @@ from banktremor.llm import bundles, passages, queries
 from banktremor.llm.chaining import Match, PassageRules, Source, collinear_chains, edit_distance
 from banktremor.llm.passages import remove_repeated_passages
 from tests.comparing import ordered, rows_of
-from tests.llm.corpora import frame, odd_rows, prose
+from tests.llm.corpora import ODD_TEXTS, frame, odd_rows, prose
 
 SMALL = PassageRules(min_words=10, max_gap=4, seed_words=3)
 PLACES = strategies.integers(0, 40)
@@ -57,6 +57,15 @@ def test_edit_distance_equals_the_plain_table(own, other):
     assert edit_distance(own, other) == row[-1]
 
 
+def test_words_have_equal_codes_just_if_they_are_equal():
+    texts = [(text or "").encode() for text in [*ODD_TEXTS, "X x\0 abcdefgh ABCDEFGH abcdefghabcdefgh abcdefgha"]]
+    texts += [" ".join(prose(seed, 2_000, "abC") + ["".join(prose(seed, 3))]).encode() for seed in range(5)]
+    words, (codes, sizes) = b" ".join(texts).lower().split(), bundles.word_codes(texts)
+    assert list(sizes) == [len(text.split()) for text in texts]
+    assert len(set(words)) == len(set(codes)) == len(set(zip(words, codes)))
+    assert list(map(list, bundles.word_codes([b""]))) == [[], [0]]
+
+
 def test_a_stray_copy_of_an_end_word_does_not_pad_a_short_repeat():
     shared, own = list(range(45)), list(range(100, 105))
     source = Source(np.array(shared, np.uint32), PassageRules())
