@@ -117,14 +117,14 @@ def read_headlines(
 
 
 def read_labeled_text(
-    spark: SparkSession, path: str, encoding: str = "windows-1252", multiline: bool = True
+    spark: SparkSession, path: str, encoding: str = "windows-1252", multiline: bool = True, line_end: str | None = None
 ) -> DataFrame:
-    """Headerless records of ``label`` and ``text``."""
+    """Headerless records of ``label`` and ``text``. Without ``line_end``, each file's first record tells it."""
     filesystem.require(spark, path, "the labelled sentences")
     translated = encoding.lower() in ("windows-1252", "cp1252")
     by_line_end = defaultdict(list)
     for record, file in filesystem.files_by_opening(spark, path, _FIRST_RECORD, _HEADER_BYTES):
-        by_line_end[_line_end(record)].append(file)
+        by_line_end[_line_end(line_end.encode() if line_end else record)].append(file)
     options = {"encoding": "ISO-8859-1" if translated else encoding}
     layouts = by_line_end.items() or [("\n", [path])]
     parts = [_read_records(spark, files, ["label", "text"], multiline, end, **options) for end, files in layouts]

@@ -136,6 +136,8 @@ def _articles(rng):
         body = f"In {rng.choice(places)} the {rng.choice(['Fed', 'mill'])} met {rng.choice(places)}"
         rows.append([published, published + delay, "Wire", rng.choice([*TICKERS, "FUND", "FUND", None, "GONE"]), body])
     rows = [[n, *row, rng.gauss(0, 3)] for n, row in enumerate(rows)]
+    for row in rows:
+        row[6] -= 5 * ("Hub" in row[5] and row[1].year in (2017, 2018))
     bodies, tones = [None, "", "new " * 4000 + "Hub"], [None, NAN, math.inf, 0]
     for column, value in [(1, None), *[(5, body) for body in bodies], *[(6, tone) for tone in tones]]:
         rng.choice(rows)[column] = value
