@@ -40,8 +40,8 @@ def _area_sentiment(spark: SparkSession, data_dir: str, model: SentimentModel |
     articles = spread(read_table(spark, data_dir, "articles")).dropna(subset=["published_at", "body"])
     scored = (model or train_classifier(spark, data_dir)).score(articles, "body")
     scored = scored.withColumns({"year": F.year(day), "quarter": F.quarter(day)})
-    phrases, scores = area_phrases(read_table(spark, data_dir, "area_aliases")), ["sent_score", "sent_neg_p"]
-    mentions = area_mentions(scored, phrases, ["article_id", "year", "quarter", *scores])
+    aliases, scores = read_table(spark, data_dir, "area_aliases"), ["sent_score", "sent_neg_p"]
+    mentions = area_mentions(scored, area_phrases(aliases), aliases.count(), ["article_id", "year", "quarter", *scores])
     tagged = mentions.groupBy("article_id", *_KEY).agg(*[F.max(name).alias(name) for name in scores])
     means = exact_mean("sent_score").alias("sent_mean"), exact_mean("sent_neg_p").alias("sent_neg_share")
     return tagged.groupBy(*_KEY).agg(F.count("*").alias("news_count"), *means)
