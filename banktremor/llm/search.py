@@ -5,27 +5,32 @@ two, and the postings of one impact form a segment. A search adds whole segments
 impact first. After each it bounds what the unread postings can still add to any vector. It stops only when those
 bounds prove that all but a few vectors are out of the top ``k``, and it rescores the possible members exactly.
 
-The index is cut into shards and the queries into blocks, both of a bounded size. Each pair of them is an
-independent piece of work that yields ``k`` rows per query, so ties and repeated vectors make no hot key.
+The index is cut into shards and the queries into blocks, both of a bounded size. The shards stay where they are
+stored, and one block at a time is broadcast past them. A search therefore shuffles only its queries and each task's
+``k`` best rows per query, and ties and repeated vectors make no hot key.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from banktremor.llm.frames import column, long_id
 from banktremor.operators.ranking import top_k
-from banktremor.workspace import stage
+from banktremor.workspace import scratch_folder, stage
 
 RESCORED_PER_RESULT = 8
 
 _QUERIES_PER_STEP = 128
 _ROW_COMPONENTS = 64
+_TASKS_PER_CORE = 64
+_FOUND = "query_id long, vec_id long, score long"
 _SEGMENT = "struct<impact: int, slots: array<int>, dimensions: array<int>, weights: array<long>>"
 
 
@@ -46,7 +51,10 @@ def quantize(vector: Column, scale: float) -> Column:
 def build_impact_index(
     vectors: DataFrame, *, shard_rows: int = 16_384, id_col: str = "vec_id", vector: str = "vector"
 ) -> ImpactIndex:
-    """Index every integer vector. Rows whose id or vector is null, or holds a null, are left out."""
+    """Index every integer vector. Rows whose id or vector is null, or holds a null, are left out.
+
+    Repeated rows count once, other columns are ignored, and no rows give an index without shards.
+    """
     rows, n_shards = _in_groups(vectors, id_col, vector, shard_rows)
     shards = rows.groupBy("group").applyInArrow(_build_shard, f"shard int, ids array<long>, segments array<{_SEGMENT}>")
     return ImpactIndex(stage(shards), n_shards)
@@ -58,7 +66,7 @@ def search_top_k(
     k: int,
     *,
     skip_own_id: bool = True,
-    block_rows: int = 1_024,
+    block_rows: int = 32_768,
     id_col: str = "vec_id",
     vector: str = "vector",
 ) -> DataFrame:
@@ -67,26 +75,21 @@ def search_top_k(
     Ties go to the smaller id. Vectors of different lengths count as padded with zeros, so an empty one scores 0.
     Repeated rows count once, unusable queries are left out as in the index, and no rows give no rows. A best score
     beyond 64 bits stops the search with an error. Shard and block sizes never change the result.
+
+    A block has about 512 bytes per ``block_rows``, 16 MiB by default, however many queries there are; only a vector
+    longer than that exceeds it. Its result is stored and its broadcast released before the next block is sent.
     """
+    spark, folder = queries.sparkSession, scratch_folder(queries.sparkSession, "search")
     rows, n_blocks = _in_groups(queries, id_col, vector, block_rows)
-    blocks = rows.groupBy(F.col("group").alias("block")).agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
-    n_tasks = min(n_blocks * index.n_shards, 64 * queries.sparkSession.sparkContext.defaultParallelism)
-
-    def to_tasks(side: DataFrame, other: str, count: int) -> DataFrame:
-        copies = side.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-        return copies.repartition(n_tasks, "block", "shard")
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, ids, segments in zip(batch["queries"], batch["ids"], batch["segments"]):
-                yield from _search_shard(block.values, ids.values.to_numpy(), segments.values, k, skip_own_id)
-
-    work = to_tasks(blocks, "shard", index.n_shards).join(
-        to_tasks(index.shards, "block", n_blocks).hint("merge"), ["block", "shard"]
-    )
-    found = work.select("queries", "ids", "segments").mapInArrow(search, "query_id long, vec_id long, score long")
-    best = top_k(found, [F.desc("score"), "vec_id"], k, ["query_id"])
-    return best.select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")
+    blocks = stage(rows.sortWithinPartitions("group"))
+    for number in range(n_blocks):
+        block = spark.sparkContext.broadcast(blocks.where(F.col("group") == number).select("id", "vector").toArrow())
+        found = index.shards.select("ids", "segments").mapInArrow(partial(_search, block, k, skip_own_id), _FOUND)
+        best = top_k(found, [F.desc("score"), "vec_id"], k, ["query_id"])
+        best = best.select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")
+        best.write.parquet(folder, "append")
+        block.unpersist()
+    return spark.read.schema(best.schema).parquet(folder)
 
 
 def _in_groups(vectors: DataFrame, id_col: str, vector: str, size: int) -> tuple[DataFrame, int]:
@@ -103,7 +106,8 @@ def _in_groups(vectors: DataFrame, id_col: str, vector: str, size: int) -> tuple
         n_groups = min(-(-(n_rows << own) // size), n_rows)
         group = F.when(doublings == own, count + F.pmod(F.hash("id", "vector"), F.lit(n_groups))).otherwise(group)
         count += n_groups
-    return rows.withColumn("group", group), max(count, 1)
+    n_tasks = min(max(count, 1), _TASKS_PER_CORE * vectors.sparkSession.sparkContext.defaultParallelism)
+    return rows.withColumn("group", group).repartitionById(n_tasks, "group"), max(count, 1)
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -128,14 +132,21 @@ def _build_shard(key: tuple, rows: pa.Table) -> pa.Table:
     return pa.table({"shard": [key[0]], "ids": [rows["id"].to_numpy()], "segments": pa.array([segments], kind)})
 
 
+def _search(block: Broadcast, k: int, skip_own_id: bool, shards: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in shards:
+        if block.value.num_rows:
+            for ids, segments in zip(batch["ids"], batch["segments"]):
+                yield from _search_shard(block.value, ids.values.to_numpy(), segments.values, k, skip_own_id)
+
+
 def _search_shard(
-    block: pa.StructArray, ids: np.ndarray, segments: pa.StructArray, k: int, skip_own_id: bool
+    block: pa.Table, ids: np.ndarray, segments: pa.StructArray, k: int, skip_own_id: bool
 ) -> Iterator[pa.RecordBatch]:
     """The exact top ``k`` of one shard for each query of a block. Only dimensions that both have can score."""
     postings = [[part[name].values.to_numpy() for name in ("slots", "dimensions", "weights")] for part in segments]
-    query_ids = block.field("id").to_numpy()
+    query_ids = block["id"].to_numpy()
     width = max((dimensions.max() + 1 for _, dimensions, _ in postings), default=1)
-    queries = _matrix(block.field("vector"))[:, :width]
+    queries = _matrix(block["vector"])[:, :width]
     postings = [[values[part[1] < queries.shape[1]] for values in part] for part in postings]
     vectors = np.zeros((len(ids), queries.shape[1]), np.int64)
     layers = np.zeros((len(postings), *vectors.T.shape), np.float32)

@@ -40,6 +40,32 @@ def test_ties_copies_ragged_and_huge_vectors(spark, k, shard_rows):
     assert rows_of(result) == _brute_force(vectors, [n for n in vectors if n % 10 == 0 or n > 300], k)
 
 
+def test_the_index_is_read_in_place_and_the_broadcasts_stay_small(spark, monkeypatch):
+    vectors = dict(enumerate(np.random.default_rng(0).integers(-9, 9, (400, 64)).tolist()))
+    table, plans, sizes = frame(spark, vectors.items(), VECTORS), [], []
+    index, kind = build_impact_index(table, shard_rows=100), type(table)
+    map_in_arrow, broadcast = kind.mapInArrow, spark.sparkContext.broadcast
+
+    def watched_map(rows, *arguments):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return map_in_arrow(rows, *arguments)
+
+    def watched_broadcast(block):
+        sizes.append(block.num_rows)
+        return broadcast(block)
+
+    monkeypatch.setattr(kind, "mapInArrow", watched_map)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", watched_broadcast)
+    assert rows_of(search_top_k(index, table, 2, block_rows=100)) == _brute_force(vectors, vectors, 2)
+    assert len(plans) == 4 and not any("Exchange" in plan or "Join" in plan for plan in plans)
+    assert sum(sizes) == 400 and max(sizes) < 150
+
+
+def test_no_queries_give_no_rows(spark):
+    index = build_impact_index(frame(spark, [(1, [1]), (2, [2])], VECTORS))
+    assert search_top_k(index, frame(spark, [], VECTORS), 5).collect() == []
+
+
 def test_the_search_stops_once_the_bounds_prove_the_rest_out():
     vectors = np.array([[100, 1]] + [[1, 1]] * 30, np.float32)
     layers = np.array([np.where(vectors > 1, vectors, 0).T, np.full((2, 31), np.nan)])
