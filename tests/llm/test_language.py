@@ -1,8 +1,10 @@
 """Rank-order profiles, against a direct version and by held-out accuracy."""
 
+import zlib
 from collections import Counter
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import regex
 from pyspark.sql import functions as F
@@ -60,3 +62,19 @@ def test_held_out_accuracy(spark, corpus, documents):
     result = ordered(queries.rank_order_languages(spark, corpus), "doc_id")
     assert 0.28 < result.held_out.mean() < 0.38 and result.score.between(0, 1).all()
     assert (result.lang_pred == documents.lang)[result.held_out].mean() > 0.99
+
+
+def test_nothing_is_learned_from_held_out_documents_or_from_sources(spark, tmp_path):
+    names, ids = list(ALPHABETS), list(range(-5, 55))
+    held_out = [zlib.crc32(str(n).encode()) % 3 == 1 for n in ids]
+    texts = [" ".join(prose(n + 5, 30, ALPHABETS[names[n % 3]])) for n in ids]
+    true = [names[n % 3] for n in ids]
+    spoiled = ["leak" if hidden else name for name, hidden in zip(true, held_out)]
+    results = []
+    for source, langs in (("true", true), ("spoiled", spoiled)):
+        (tmp_path / source).mkdir()
+        table = {"doc_id": ids, "text": texts, "lang": langs, "source": [source] * 60, "n_chars": list(map(len, texts))}
+        pq.write_table(pa.table(table), tmp_path / source / "documents.parquet")
+        results.append(rows_of(queries.rank_order_languages(spark, str(tmp_path / source))))
+    assert results[0] == results[1]
+    assert [row[:3] for row in results[0]] == list(zip(ids, held_out, true))

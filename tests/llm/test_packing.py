@@ -104,3 +104,11 @@ def test_job_packs_the_library_ids_nearly_without_waste(spark, corpus, documents
     assert pieces[["doc_id", "piece", "start", "length", "ids_crc32"]].values.tolist() == expected
     assert_gapless(pieces, 2048)
     assert pieces.sequence_id.nunique() <= math.ceil(1.005 * pieces.length.sum() / 2048)
+
+
+@pytest.mark.parametrize(("capacity", "grain", "n_sequences"), [(2048, None, 8), (2050, 1, 8), (2050, None, 12)])
+def test_a_grain_of_one_fills_long_sequences_exactly(spark, capacity, grain, n_sequences):
+    pieces = spark.range(16).withColumn("length", F.when(F.col("id") < 8, 801).otherwise(capacity - 801))
+    packed = ordered(pack_pieces(pieces, capacity, grain=grain), "id")
+    assert_gapless(packed, capacity)
+    assert list(packed.id) == list(range(16)) and packed.sequence_id.nunique() == n_sequences
