@@ -164,15 +164,20 @@ def paired_predictions(rows: DataFrame, base: Sequence[str], news: Sequence[str]
     return reduce(DataFrame.union, tested, rows.sparkSession.createDataFrame([], _PREDICTION_SCHEMA).limit(0))
 
 
-def gain_significance(predictions: DataFrame, resamples: int = RESAMPLES, seed: int = 0) -> DataFrame:
-    """Per horizon and ``metric`` of stored ``paired_predictions``, the gain from news and its bootstrap by area."""
+def resampled_gains(predictions: DataFrame, resamples: int = RESAMPLES, seed: int = 0) -> DataFrame:
+    """The ``gain`` from news in stored ``paired_predictions``, per horizon, ``metric`` and resample of the areas."""
     trial, area = ["horizon", "setup"], F.struct(F.lit(seed), "stname")
     values = []
     for kind, resample in (("logistic", resampled_classification_metrics), ("ridge", resampled_r_squared)):
         metrics = resample(predictions.where(F.col("kind") == kind), "actual", "predicted", area, trial, resamples)
         keep = [*trial, "replicate", "n_rows"]
         values.append(unpivot_metrics(metrics, keep, metrics.drop(*keep).columns))
-    gains = DataFrame.union(*values).groupBy("horizon", "metric", "replicate", "n_rows").agg(_gain()[-1].alias("gain"))
+    return DataFrame.union(*values).groupBy("horizon", "metric", "replicate", "n_rows").agg(_gain()[-1].alias("gain"))
+
+
+def gain_significance(predictions: DataFrame, resamples: int = RESAMPLES, seed: int = 0) -> DataFrame:
+    """Per horizon and ``metric`` of stored ``paired_predictions``, the gain from news and its bootstrap by area."""
+    gains = resampled_gains(predictions, resamples, seed)
     return gain_intervals(gains, ["horizon", "metric"]).withColumnRenamed("n_rows", "n_test")
 
 

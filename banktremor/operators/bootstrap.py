@@ -8,7 +8,8 @@ Rows are packed into blocks of a bounded size, and a block is reduced to a few s
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +28,22 @@ _UNIFORM_BITS = 16
 _POISSON_SHARES = np.cumsum([1 / (math.e * math.factorial(count)) for count in range(12)])
 
 # A gain this small is what summing equal errors in different orders leaves.
-_NO_GAIN = 1e-14
+NO_GAIN = 1e-14
 
 
-def poisson_weights(lots: np.ndarray, replicates: np.ndarray) -> np.ndarray:
-    """``weights[unit, replicate]`` for units with these 64-bit hashes, mixed by the SplitMix64 generator."""
+def hashed_draws(lots: np.ndarray, replicates: np.ndarray) -> np.ndarray:
+    """Uniform 64-bit ``draws[unit, replicate]`` for units with these hashes, mixed by the SplitMix64 generator."""
     mixed = lots.astype(np.uint64)[:, None] + replicates.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         mixed ^= mixed >> np.uint64(shift)
         mixed *= np.uint64(factor)
+    return mixed
+
+
+def poisson_weights(lots: np.ndarray, replicates: np.ndarray) -> np.ndarray:
+    """``weights[unit, replicate]`` for units with these 64-bit hashes."""
     slots = np.diff(np.round(_POISSON_SHARES * 2**_UNIFORM_BITS), prepend=0).astype(int)
-    uniform = (mixed >> np.uint64(64 - _UNIFORM_BITS)).view(np.int64)
+    uniform = (hashed_draws(lots, replicates) >> np.uint64(64 - _UNIFORM_BITS)).view(np.int64)
     weights = np.repeat(np.arange(len(slots), dtype=np.uint8), slots)[uniform].astype(float)
     weights[:, replicates == 0] = 1
     return weights
@@ -108,6 +114,50 @@ def resampled_r_squared(
     return pooled.agg(F.sum(n).cast("bigint").alias("n_rows"), fit.alias("r2"))
 
 
+def resampled_capture(
+    ranked: DataFrame,
+    amounts: Mapping[str, Column],
+    unit: Column,
+    by: Sequence[str],
+    period: str,
+    budgets: Sequence[float],
+    resamples: int = RESAMPLES,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Per group, ``budget``, replicate and amount, named as ``metric``: the ``share`` caught over all periods.
+
+    ``rank_no`` numbers each group's rows of a period, and a budget watches that share of them from the top, the last
+    one in part. Each resample spends the budget anew on the rows that it drew, so all groups always watch equally
+    many. Null amounts count as zero, and the share of a total of zero is null.
+    """
+    lists, budgets = [*by, period], sorted(set(map(float, budgets)))
+    values = [F.coalesce(amount.cast("double"), F.lit(0.0)).alias(name) for name, amount in amounts.items()]
+    row = F.struct("rank_no", *values, F.xxhash64(unit).alias("lot"))
+    block = F.floor((F.col("rank_no") - 1) / block_rows).alias("block")
+    blocks = materialize(ranked.groupBy(*lists, block).agg(F.sort_array(F.collect_list(row)).alias("rows")))
+
+    weights = _per_replicate(blocks, [*lists, "block"], lambda drawn, *_: [drawn.sum(axis=0)], ["all"], resamples)
+    whole = Window.partitionBy(*lists, "replicate")
+    before = F.sum("all").over(whole.orderBy("block")) - F.col("all")
+    edges = weights.select(*lists, "block", F.array("replicate", before, F.sum("all").over(whole)).alias("edges"))
+    edges = edges.groupBy(*lists, "block").agg(F.flatten(F.sort_array(F.collect_list("edges"))).alias("edges"))
+
+    sums = ["all", *amounts, *(f"{name}_{number}" for number in range(len(budgets)) for name in amounts)]
+    blocks = lookup(blocks, edges, [*lists, "block"], "inner")
+    caught = _per_replicate(blocks, by, partial(_catch, budgets), sums, resamples, "edges")
+    shares = [
+        F.struct(
+            F.lit(budget).alias("budget"),
+            F.lit(name).alias("metric"),
+            F.try_divide(F.sum(f"{name}_{number}"), F.sum(name)).alias("share"),
+        )
+        for number, budget in enumerate(budgets)
+        for name in amounts
+    ]
+    totals = F.sum("all").cast("bigint").alias("n_rows"), F.array(*shares).alias("shares")
+    return caught.groupBy(*by, "replicate").agg(*totals).select(*by, "replicate", "n_rows", F.inline("shares"))
+
+
 def gain_intervals(gains: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, the sample's ``gain``, and its spread, 95% interval and one-sided p-value over the resamples.
 
@@ -121,7 +171,7 @@ def gain_intervals(gains: DataFrame, by: Sequence[str]) -> DataFrame:
         F.stddev_samp(drawn).alias("std_error"),
         F.percentile(drawn, 0.025).alias("ci_low"),
         F.percentile(drawn, 0.975).alias("ci_high"),
-        F.avg((drawn <= _NO_GAIN).cast("int")).alias("p_value"),
+        F.avg((drawn <= NO_GAIN).cast("int")).alias("p_value"),
     )
 
 
@@ -166,6 +216,14 @@ def _sweep(weights: np.ndarray, scores: np.ndarray, labels: np.ndarray, *edges:
     return [bad_so_far[-1], all_so_far[-1], won.sum(axis=0), precision.sum(axis=0), errors]
 
 
+def _catch(budgets: Sequence[float], weights: np.ndarray, _: np.ndarray, *fields: np.ndarray) -> list[np.ndarray]:
+    """A block's weight, its amounts in full, and those within each budget, given the weight that ranks before it."""
+    *amounts, _, before, total = fields
+    ahead = before + np.cumsum(weights, axis=0) - weights
+    watched = [weights, *(np.clip(budget * total - ahead, 0, weights) for budget in budgets)]
+    return [weights.sum(axis=0), *(np.einsum("i,ij", amount, part) for part in watched for amount in amounts)]
+
+
 def _moments(weights: np.ndarray, targets: np.ndarray, errors: np.ndarray) -> list[np.ndarray]:
     n, drawn = weights.sum(axis=0), weights > 0
     mean, column = np.einsum("i,ij", targets, weights) / np.maximum(n, 1), targets[:, None]

@@ -3,9 +3,10 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from banktremor.operators.bootstrap import RESAMPLES, resampled_capture
 from banktremor.operators.joins import attach_by_period
 from banktremor.operators.panel import AREA_YEAR, PanelSpec
 from banktremor.operators.ranking import running_totals, top_k
@@ -108,3 +109,24 @@ def capture_curves(rows: DataFrame, scores: Mapping[str, Column], label: str, se
     recall = F.try_divide("hits", "total_bad").alias("recall")
     identity = "policy", "year", "stname", "score", "rank_no"
     return ranked.select(*identity, label, severity, "hits", recall, "captured_severity")
+
+
+def resampled_policy_gains(
+    curves: DataFrame,
+    challenger: str,
+    label: str,
+    severity: str,
+    budgets: Sequence[float],
+    resamples: int = RESAMPLES,
+    seed: int = 0,
+) -> DataFrame:
+    """By how much one policy of ``capture_curves`` beats each ``rival``, per budget, metric and resample of the areas.
+
+    A budget is a share of each year's areas. An area is drawn with all its years, which are far from independent.
+    """
+    amounts, area = {"recall": F.col(label), "severity_share": F.col(severity)}, F.struct(F.lit(seed), "stname")
+    shares = resampled_capture(curves, amounts, area, ["policy"], "year", budgets, resamples)
+    trial, is_challenger = ["budget", "metric", "replicate"], F.col("policy") == challenger
+    gain = F.max(F.when(is_challenger, F.col("share"))).over(Window.partitionBy(*trial)) - F.col("share")
+    gains = shares.withColumn("gain", gain).where(~is_challenger)
+    return gains.select(F.col("policy").alias("rival"), *trial, "n_rows", "gain")
