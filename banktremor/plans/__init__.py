@@ -23,7 +23,7 @@ from banktremor.plans.forecast.next_year import (
     stress_forecast_drivers,
     wide_deep_stress_model,
 )
-from banktremor.plans.forecast.shocks import area_tone_shifts, news_shock_event_window
+from banktremor.plans.forecast.shocks import area_tone_shifts, news_shock_effects, news_shock_event_window
 from banktremor.plans.forecast.signals import (
     bad_year_gain_by_horizon,
     failure_event_window,
@@ -32,8 +32,8 @@ from banktremor.plans.forecast.signals import (
     nested_model_gain,
     news_coefficient_tests,
 )
-from banktremor.plans.forecast.significance import news_gain_significance
-from banktremor.plans.forecast.watchlists import bandit_watchlists, out_of_time_watchlists
+from banktremor.plans.forecast.significance import news_gain_joint_tests, news_gain_significance
+from banktremor.plans.forecast.watchlists import bandit_watchlists, out_of_time_watchlists, watchlist_gain_significance
 from banktremor.plans.fundamentals.baselines import (
     base_rate_probability_metrics,
     indicator_auc,
@@ -54,6 +54,7 @@ from banktremor.plans.fundamentals.storage import panel_new_year_merge, panel_pu
 from banktremor.plans.geography.concentration import (
     area_mean_tests,
     bad_year_clusters,
+    bad_year_scan,
     division_mean_comparison,
     global_moran_by_year,
     group_difference_significance,
@@ -141,6 +142,7 @@ __all__ = [
     "bad_year_clusters",
     "bad_year_gain_by_horizon",
     "bad_year_probability",
+    "bad_year_scan",
     "bad_year_share_map",
     "bandit_watchlists",
     "bank_failure_backtest",
@@ -193,8 +195,10 @@ __all__ = [
     "neighbor_stress_spillover",
     "nested_model_gain",
     "news_coefficient_tests",
+    "news_gain_joint_tests",
     "news_gain_significance",
     "news_sentiment_index",
+    "news_shock_effects",
     "news_shock_event_window",
     "next_year_stress_forecast",
     "ordered_panel_export",
@@ -231,5 +235,6 @@ __all__ = [
     "volatility_signal_comparison",
     "volatility_trend_significance",
     "walk_forward_evaluation",
+    "watchlist_gain_significance",
     "wide_deep_stress_model",
 ]

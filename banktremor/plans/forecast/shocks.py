@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from banktremor.functions.statistics import sum_of_squares
 from banktremor.operators.change_points import level_shifts
 from banktremor.operators.cleaning import available
+from banktremor.operators.event_study import event_effects
 from banktremor.operators.periods import around_events
 from banktremor.operators.tone import WHOLE_YEAR, distinct_articles
 from banktremor.plans.fundamentals.panel import labeled_panel
@@ -58,3 +59,18 @@ def news_shock_event_window(
     profile = windows.groupBy("year_offset").agg(F.count("*").alias("n_shocks"), *means).orderBy("year_offset")
     (outputs or Outputs.scratch(spark, "shocks")).write_csv(profile, "news_shock_profile")
     return windows
+
+
+def news_shock_effects(spark: SparkSession, data_dir: str, reach: int = 3, strictness: float = 1.0) -> DataFrame:
+    """Estimate how bank results move around an area's first news shock, against areas not shocked so far.
+
+    Changes count from the year before the shock, so a national downturn that also darkens the news drops out. Only
+    areas with news are compared, as no other could have had a shock. Effects at negative offsets mean that the
+    results moved first. A year without a change in return counts as neither bad nor good.
+    """
+    tone, shifts = _tone_and_shifts(spark, data_dir, strictness)
+    shocks = shifts.where(F.col("level_after") < F.col("level_before"))
+    panel = labeled_panel(spark, data_dir).withColumn("bad_year", F.when(F.isnotnull("droa"), F.col("bad_year")))
+    covered = panel.join(tone, "stname", "left_semi")
+    effects = event_effects(covered, shocks, "stname", "year", ["roa", "severity", "bad_year"], reach)
+    return effects.withColumnsRenamed({"metric": "outcome", "offset": "year_offset", "n_treated": "n_shocked"})

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from banktremor.functions.numbers import clamp_non_negative
-from banktremor.models.evaluation import gain_significance, paired_predictions
+from banktremor.models.evaluation import gain_significance, paired_predictions, resampled_gains
 from banktremor.models.features import (
     CURRENT_FINANCIAL_FEATURES,
     FINANCIAL_FEATURES,
@@ -14,6 +14,8 @@ from banktremor.models.features import (
 from banktremor.models.sentiment import SentimentModel
 from banktremor.operators.bootstrap import RESAMPLES
 from banktremor.operators.cleaning import available, drop_incomplete
+from banktremor.operators.significance import LEVEL
+from banktremor.operators.simultaneous import joint_gain_tests
 from banktremor.plans.forecast.signals import HORIZON_TARGETS, features_and_outcomes
 from banktremor.plans.news.sentiment import with_sentiment_index
 from banktremor.plans.stress.build import model_inputs
@@ -36,6 +38,13 @@ def _later_year_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return paired_predictions(rows, available(rows, CURRENT_FINANCIAL_FEATURES), REGIONAL_NEWS_FEATURES, targets)
 
 
+def _all_predictions(spark: SparkSession, data_dir: str, model: SentimentModel | None) -> DataFrame:
+    now, later = concurrently(
+        spark, lambda: _same_year_predictions(spark, data_dir, model), lambda: _later_year_predictions(spark, data_dir)
+    )
+    return materialize(now.unionByName(later))
+
+
 def news_gain_significance(
     spark: SparkSession, data_dir: str, model: SentimentModel | None = None, resamples: int = RESAMPLES, seed: int = 0
 ) -> DataFrame:
@@ -44,7 +53,21 @@ def news_gain_significance(
     There is one row per metric and horizon of 0, 1 and 2 years. No model is refitted, and a horizon without training
     rows is left out. A small p-value means that news helped in nearly all resamples.
     """
-    now, later = concurrently(
-        spark, lambda: _same_year_predictions(spark, data_dir, model), lambda: _later_year_predictions(spark, data_dir)
-    )
-    return gain_significance(materialize(now.unionByName(later)), resamples, seed)
+    return gain_significance(_all_predictions(spark, data_dir, model), resamples, seed)
+
+
+def news_gain_joint_tests(
+    spark: SparkSession,
+    data_dir: str,
+    model: SentimentModel | None = None,
+    resamples: int = RESAMPLES,
+    seed: int = 0,
+    level: float = LEVEL,
+) -> DataFrame:
+    """Say which gains from news stay significant once all metrics and horizons are tested together.
+
+    The gains and resamples are those of ``news_gain_significance``. The chance of claiming any gain that is not there
+    is held to ``level``, so the best of the rows may be quoted as it stands.
+    """
+    gains = resampled_gains(_all_predictions(spark, data_dir, model), resamples, seed)
+    return joint_gain_tests(gains, ["horizon", "metric"], level).withColumnRenamed("n_rows", "n_test")

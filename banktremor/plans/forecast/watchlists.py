@@ -1,5 +1,7 @@
 """Backtests of monitoring: each year's picks use only what was known then, and are judged by the next year."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,12 +9,16 @@ from banktremor.models.bandit import linucb_picks
 from banktremor.models.features import FORECAST_FEATURES
 from banktremor.models.out_of_time import yearly_stress_forecasts
 from banktremor.models.stress import NEXT_YEAR
+from banktremor.operators.bootstrap import RESAMPLES
 from banktremor.operators.cleaning import available
-from banktremor.operators.monitoring import capture_curves, caught_amounts
+from banktremor.operators.monitoring import capture_curves, caught_amounts, resampled_policy_gains
+from banktremor.operators.simultaneous import joint_gain_tests
 from banktremor.plans.forecast.signals import features_and_outcomes
 from banktremor.sources.outputs import Outputs
 from banktremor.workspace import materialize
 
+BUDGET_SHARES = (0.05, 0.1, 0.2)
+
 
 def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     table = features_and_outcomes(spark, data_dir, ["bad_year_then_f1", "severity_f1"])
@@ -38,6 +44,23 @@ def out_of_time_watchlists(
     return ranked
 
 
+def watchlist_gain_significance(
+    spark: SparkSession,
+    data_dir: str,
+    budgets: Sequence[float] = BUDGET_SHARES,
+    resamples: int = RESAMPLES,
+    seed: int = 0,
+) -> DataFrame:
+    """Test whether watching areas by forecast stress catches more trouble than the traditional rules, beyond noise.
+
+    The rankings are those of ``out_of_time_watchlists``, and a budget is a share of each year's areas. There is one
+    row per rule, budget and metric, pooled over the years, and the p-values allow for testing them all.
+    """
+    curves = rank_out_of_time(_candidates(spark, data_dir))
+    gains = resampled_policy_gains(curves, "stress_next", "bad_next", "severity_f1", budgets, resamples, seed)
+    return joint_gain_tests(gains, ["rival", "budget", "metric"]).withColumnRenamed("n_rows", "n_area_years")
+
+
 def bandit_watchlists(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Pick ``k`` areas a year with a contextual bandit that learns only from its own picks, and total its catch."""
     candidates = _candidates(spark, data_dir)

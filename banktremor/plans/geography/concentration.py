@@ -16,12 +16,15 @@ from banktremor.operators.maps import attach_to_boundaries, nearest_areas
 from banktremor.operators.panel import with_leads
 from banktremor.operators.periods import period_range
 from banktremor.operators.reports import bad_period_share
+from banktremor.operators.scan import SIMULATIONS, scan_circles
 from banktremor.operators.significance import LEVEL, with_q_values, with_student_test
 from banktremor.plans.fundamentals.panel import REPORT_YEARS, labeled_panel
-from banktremor.plans.geography.maps import NEAREST_AREAS, area_adjacency, bad_year_share_map
+from banktremor.plans.geography.maps import NEAREST_AREAS, area_adjacency, area_centroids, bad_year_share_map
 from banktremor.sources.tables import read_table
 from banktremor.workspace import concurrently, materialize, stage
 
+SCANNED_NEIGHBORS = 15
+
 
 def _on_map(spark: SparkSession, data_dir: str, figures: DataFrame) -> DataFrame:
     boundaries = read_table(spark, data_dir, "boundaries").select("geoid", "name", "division")
@@ -77,6 +80,21 @@ def nearest_neighbor_moran(
     return equal_weight_moran(units, links, "bad_year_share")
 
 
+def bad_year_scan(
+    spark: SparkSession, data_dir: str, k: int = SCANNED_NEIGHBORS, simulations: int = SIMULATIONS, seed: int = 0
+) -> DataFrame:
+    """Find, year by year, the circles of nearby areas with more bad years than chance gives anywhere on the map.
+
+    A circle is an area with up to ``k`` of its nearest areas, so islands take part. The rows with ``is_peak`` and a
+    small ``p_value`` are the clusters to report. Areas without a centroid or a change in return that year are left out.
+    """
+    centroids = stage(area_centroids(spark, data_dir).select("geoid", "centroid_x", "centroid_y")).dropna()
+    labeled = labeled_panel(spark, data_dir).dropna(subset="droa").select("stname", "year", "bad_year")
+    units = _on_map(spark, data_dir, labeled).join(centroids, "geoid", "left_semi")
+    circles = scan_circles(units, nearest_areas(centroids, k), "bad_year", "year", simulations, seed)
+    return circles.withColumnsRenamed({"n_units": "n_areas", "n_cases": "n_bad", "expected_cases": "expected_bad"})
+
+
 def global_moran_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test year by year, with Moran's I, whether changes in return on assets cluster on the map."""
     changes = labeled_panel(spark, data_dir).select("stname", "year", "droa").dropna()
