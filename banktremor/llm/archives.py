@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from banktremor import filesystem
+from banktremor.llm.members import MAGIC, stretches
 
 ARCHIVE_BYTES = 64 << 20
 
@@ -41,8 +42,9 @@ def parse_archives(archives: DataFrame, parse: Callable[[BinaryIO], Iterator[dic
     """The records that ``parse`` finds in each archive, plain or compressed. A null content is an empty archive.
 
     Beside its own ``fields``, a record has its ``archive``, its ``offset`` in the uncompressed file, its block as
-    ``http_head`` and ``payload``, and a ``problem`` or null. Broken compression ends a file with one last record
-    that says so; no file stops the job.
+    ``http_head`` and ``payload``, and a ``problem`` or null. Damaged gzip members become one record marked
+    'broken compression', which takes up one byte of offset, and reading goes on at the next sound member. What they
+    still yield is marked 'unverified', unless the file was only cut short. No file stops the job.
     """
     common = "http_head binary, payload binary, problem string"
     schema = StructType.fromDDL(f"archive string, offset long, {fields}, {common}")
@@ -98,13 +100,20 @@ def write_archives(
 
 
 def _records_in(content: pa.Buffer, parse: Callable[[BinaryIO], Iterator[dict]]) -> Iterator[dict]:
-    stream = io.BufferedReader(pa.BufferReader(content))
-    if stream.peek(2).startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
-    try:
-        yield from parse(stream)
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield {"offset": stream.tell(), "problem": "broken compression"}
+    data, passed = memoryview(content).cast("B"), 0
+    if data[: len(MAGIC)] != MAGIC:
+        yield from parse(io.BufferedReader(pa.BufferReader(content)))
+        return
+    for start, end, suspect in stretches(data):
+        stream = gzip.GzipFile(fileobj=io.BufferedReader(pa.BufferReader(content[start:end])))
+        doubt = {"problem": "unverified"} if suspect else {}
+        try:
+            for record in parse(stream):
+                yield {**record, "offset": passed + record["offset"], **doubt}
+        except (EOFError, gzip.BadGzipFile, zlib.error):
+            yield {"offset": passed + stream.tell(), "problem": "broken compression"}
+            passed += 1
+        passed += stream.tell()
 
 
 def _files(opening: bytes, archive_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

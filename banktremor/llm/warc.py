@@ -112,8 +112,8 @@ def write_warc(records: DataFrame, folder: str, archive_bytes: int = ARCHIVE_BYT
 def parse_warc(archives: DataFrame) -> DataFrame:
     """The records of ``read_archives`` rows, each checked against the SHA-1 of its block if it states one.
 
-    ``problem`` is 'truncated', 'wrong digest' or 'broken compression'; or 'unreadable' for a row that stands for
-    the lines up to the next record. No archives give no rows.
+    ``problem`` is 'truncated', 'wrong digest', 'unverified' or 'broken compression'; or 'unreadable' for a row that
+    stands for the lines up to the next record. No archives give no rows.
     """
     records = parse_archives(archives, _records, ", ".join(f"{name} string" for name in (*HEADERS, "block_digest")))
     stated = F.when(F.col("block_digest").rlike(r"\Asha1:[A-Z2-7]{32}\z"), F.col("block_digest"))

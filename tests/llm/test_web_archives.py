@@ -167,3 +167,30 @@ def test_the_command_line_converts_a_folder(spark, tmp_path):
     (tmp_path / "old.arc.gz").write_bytes(gzip.compress(VERSION_1 + _record("http://example.org/", HEAD + b"x") * 2))
     main(["convert_archives", "--archives", str(tmp_path / "*.arc.gz"), "--out", str(tmp_path / "out")], spark)
     assert sorted(fields["WARC-Type"] for fields, _ in _stored(tmp_path / "out")) == ["response", "revisit", "warcinfo"]
+
+
+def test_damage_to_any_byte_of_a_member_costs_no_other_record(spark):
+    payloads = [b"first", b"second " * 9, b"third", random.Random(0).randbytes(30_000)]
+    members = [gzip.compress(_record(f"http://{n}.example/", HEAD + body)) for n, body in enumerate(payloads)]
+    hit, before, after = members[1], gzip.compress(VERSION_1) + members[0], members[2] + b"\0\0" + members[3]
+    flipped = [hit[:at] + bytes([hit[at] ^ 0x10]) + hit[at + 1 :] for at in range(len(hit))]
+    damaged = [*flipped, *(hit[:at] for at in range(1, len(hit)))]
+    archives = frame(spark, [(str(n), before + member + after) for n, member in enumerate(damaged)], ARCHIVES)
+    found = parse_arc(archives).where("offset > 0").toArrow().sort_by("offset").to_pandas()
+
+    assert found.archive.nunique() == len(damaged) and {"unverified", "broken compression"} < set(found.problem)
+    for _, records in found.groupby("archive"):
+        sound, lost = list(records.payload[records.problem.isna()]), records.problem.notna().any()
+        assert sound == ([payloads[0], *payloads[2:]] if lost else payloads) and records.offset.is_unique
+
+
+def test_records_behind_damage_are_converted_and_a_suspect_one_is_no_original(spark, tmp_path):
+    first, second, third = (gzip.compress(_record(f"http://{n}/", HEAD + b"same", f"1996010{n}")) for n in (1, 2, 3))
+    content = gzip.compress(VERSION_1) + first[:-8] + bytes(8 * [1]) + second + third
+    records = convert_arc_to_warc(frame(spark, [("a", content)], ARCHIVES), str(tmp_path / "warc"))
+    assert records.select("record_id").distinct().count() == 5
+    assert rows_of(records.dropna(subset="url"), "url", "record_type", "truncated", "refers_to_url") == [
+        ("http://1/", "response", "unspecified", None),
+        ("http://2/", "response", None, None),
+        ("http://3/", "revisit", None, "http://2/"),
+    ]
