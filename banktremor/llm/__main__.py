@@ -5,12 +5,18 @@ import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from banktremor.llm import queries
 from banktremor.llm.arc import convert_arc_to_warc
 from banktremor.llm.archives import read_archives
+from banktremor.llm.coded_tables import write_coded
+from banktremor.llm.frames import settle
+from banktremor.llm.search import quantize
+from banktremor.llm.vector_codes import fit_product_quantizer
 from banktremor.session import start_session
 from banktremor.sources.outputs import Outputs
+from banktremor.sources.tables import read_table
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -28,6 +34,14 @@ def _parser() -> argparse.ArgumentParser:
     convert.add_argument("--archives", required=True, help="file, folder or glob of ARC files")
     convert.add_argument("--out", required=True, help="new folder for the WARC files")
     convert.add_argument("--min-revisit-bytes", type=int, default=0, help="store smaller payloads every time")
+
+    compress = commands.add_parser("compress_vectors", help="Store the embeddings as packed codes and their codebooks.")
+    compress.set_defaults(action=_compress)
+    compress.add_argument("--tables", required=True, help="folder of the table embeddings")
+    compress.add_argument("--out", required=True, help="new folder for the codes and the codebooks")
+    compress.add_argument("--scale", type=float, default=4096, help="a component x is coded as floor(scale * x)")
+    compress.add_argument("--parts", type=int, default=8, help="codes per vector")
+    compress.add_argument("--entries", type=int, default=16, help="entries per codebook")
     return parser
 
 
@@ -43,6 +57,12 @@ def _convert(spark: SparkSession, options: argparse.Namespace) -> None:
     records.groupBy("record_type", "truncated", "problem").count().show()
 
 
+def _compress(spark: SparkSession, options: argparse.Namespace) -> None:
+    embeddings = read_table(spark, options.tables, "embeddings")
+    vectors = settle(embeddings.withColumn("vector", quantize(F.col("embedding"), options.scale)).drop("embedding"))
+    write_coded(vectors, fit_product_quantizer(vectors, options.parts, options.entries), options.out)
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one job, in a new session unless given one."""
     options = _parser().parse_args(arguments)
