@@ -21,7 +21,8 @@ def joint_gain_tests(gains: DataFrame, by: Sequence[str], level: float = LEVEL)
     ``gains`` has a row per group and ``replicate``, 0 being the sample. ``p_single`` is the one-sided p-value of the
     group on its own. ``p_adjusted`` steps down from the strongest t-value, so a group is held only against those
     that are no stronger, and equal t-values fare alike. ``band_low`` to ``band_high`` covers all true gains together
-    with probability ``1 - level``. A gain that is null or never varies has no test and takes no part in the others'.
+    with probability ``1 - level``; being two-sided, it may hold zero for a gain that is just significant. A gain that
+    is null or never varies has no test and takes no part in the others'.
 
     The groups are a list of hypotheses, such as metrics and horizons, whose length must not grow with the data.
     """

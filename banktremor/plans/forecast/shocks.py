@@ -65,8 +65,11 @@ def news_shock_effects(spark: SparkSession, data_dir: str, reach: int = 3, stric
     """Estimate how bank results move around an area's first news shock, against areas not shocked so far.
 
     Changes count from the year before the shock, so a national downturn that also darkens the news drops out. Only
-    areas with news are compared, as no other could have had a shock. Effects at negative offsets mean that the
-    results moved first. A year without a change in return counts as neither bad nor good.
+    areas with news are compared, as no other could have had a shock. A year without a change in return counts as
+    neither bad nor good.
+
+    Read the negative offsets first. A fall in tone may just end a good spell, which makes the base year unusually
+    good. If they differ from zero, the areas were on their own path already, and later effects are not the shock's.
     """
     tone, shifts = _tone_and_shifts(spark, data_dir, strictness)
     shocks = shifts.where(F.col("level_after") < F.col("level_before"))
