@@ -16,6 +16,7 @@ from banktremor.errors import InputError
 from banktremor.functions.numbers import clamp_non_negative
 from banktremor.models.features import median_fills
 from banktremor.models.linear import Fit, LinearModel, fit_linear_models
+from banktremor.models.refitting import refitted_gains
 from banktremor.operators.bootstrap import (
     RESAMPLES,
     gain_intervals,
@@ -40,6 +41,9 @@ _GAIN_SCHEMA = (
 _PREDICTION_SCHEMA = (
     "kind string, horizon int, test_year int, n_train bigint, stname string, actual double, setup int, predicted double"
 )
+_REFIT_SCHEMA = (
+    "horizon int, test_year int, n_train bigint, resampled string, replicate bigint, n_rows bigint, gain double"
+)
 
 # For each kind of model, the column that it predicts at each horizon.
 Targets = Mapping[str, Mapping[int, str]]
@@ -106,9 +110,10 @@ def compare_feature_sets(rows: DataFrame, setups: Mapping[str, Sequence[str]], l
 
 
 class _HorizonTrial(NamedTuple):
-    """One horizon's kind of model, its test rows, the columns that describe it, and its fits without and with news."""
+    """One horizon's kind of model, its rows, the columns that describe it, and its fits without and with news."""
 
     kind: str
+    train: DataFrame
     test: DataFrame
     description: list[Column]
     target: Column
@@ -136,8 +141,10 @@ def _horizon_trials(rows: DataFrame, base: Sequence[str], news: Sequence[str], t
         if n_train := sum(year[target] for year in known if year.year <= last_trained):
             facts = {"horizon": F.lit(horizon), "test_year": F.lit(test_year), "n_train": F.lit(n_train).cast("bigint")}
             test = period_slice(rows.dropna(subset=target), [test_year])
-            splits.append((kind, test, [fact.alias(name) for name, fact in facts.items()], F.col(target)))
-            folds.append(Fit(kind, base, target, F.isnotnull(target) & (F.col("year") <= last_trained)))
+            is_train = F.isnotnull(target) & (F.col("year") <= last_trained)
+            description = [fact.alias(name) for name, fact in facts.items()]
+            splits.append((kind, rows.where(is_train), test, description, F.col(target)))
+            folds.append(Fit(kind, base, target, is_train))
     if not folds:
         return []
 
@@ -181,6 +188,22 @@ def gain_significance(predictions: DataFrame, resamples: int = RESAMPLES, seed:
     return gain_intervals(gains, ["horizon", "metric"]).withColumnRenamed("n_rows", "n_test")
 
 
+def refitted_gain_significance(
+    rows: DataFrame,
+    base: Sequence[str],
+    news: Sequence[str],
+    targets: Mapping[int, str],
+    resamples: int = RESAMPLES,
+    seed: int = 0,
+) -> DataFrame:
+    """The gains of ``nested_models``, with a bootstrap by area of the test rows, the training rows and both."""
+    area, gains = F.struct(F.lit(seed), "stname"), rows.sparkSession.createDataFrame([], _REFIT_SCHEMA).limit(0)
+    for trial in _horizon_trials(rows, base, news, {"ridge": targets}):
+        drawn = refitted_gains(trial.train, trial.test, trial.target, trial.with_news, base, area, resamples)
+        gains = gains.union(drawn.select(*trial.description, "*"))
+    return gain_intervals(gains, ["horizon", "resampled", "test_year", "n_train"]).withColumnRenamed("n_rows", "n_test")
+
+
 def nested_models(rows: DataFrame, base: Sequence[str], news: Sequence[str], targets: Mapping[int, str]) -> DataFrame:
     """Per horizon, the out-of-time R-squared of ridge models without and with news."""
     results = [

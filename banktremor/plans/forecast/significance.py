@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from banktremor.functions.numbers import clamp_non_negative
-from banktremor.models.evaluation import gain_significance, paired_predictions, resampled_gains
+from banktremor.models.evaluation import (
+    gain_significance,
+    paired_predictions,
+    refitted_gain_significance,
+    resampled_gains,
+)
 from banktremor.models.features import (
     CURRENT_FINANCIAL_FEATURES,
     FINANCIAL_FEATURES,
@@ -71,3 +76,14 @@ def news_gain_joint_tests(
     """
     gains = resampled_gains(_all_predictions(spark, data_dir, model), resamples, seed)
     return joint_gain_tests(gains, ["horizon", "metric"], level).withColumnRenamed("n_rows", "n_test")
+
+
+def refitted_news_gain(spark: SparkSession, data_dir: str, resamples: int = RESAMPLES, seed: int = 0) -> DataFrame:
+    """Test the R-squared that news gains one and two years ahead, with both models refitted in every resample of areas.
+
+    The rows ``resampled`` 'both' ask whether news would help again if the whole study were repeated. Those for 'test'
+    ask it only of the models at hand, as ``news_gain_significance`` does. Those for 'training' show the fits' noise.
+    """
+    rows = materialize(features_and_outcomes(spark, data_dir, list(HORIZON_TARGETS.values())))
+    base = available(rows, CURRENT_FINANCIAL_FEATURES)
+    return refitted_gain_significance(rows, base, REGIONAL_NEWS_FEATURES, HORIZON_TARGETS, resamples, seed)
