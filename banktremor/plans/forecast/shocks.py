@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from banktremor.functions.dates import to_period
 from banktremor.functions.statistics import sum_of_squares
+from banktremor.operators.alarms import FALSE_ALARM_RATE, SPAN, drop_alarms, variance_so_far
 from banktremor.operators.change_points import level_shifts
 from banktremor.operators.cleaning import available
 from banktremor.operators.event_study import event_effects
+from banktremor.operators.joins import attach_by_period
 from banktremor.operators.periods import around_events
-from banktremor.operators.tone import WHOLE_YEAR, distinct_articles
+from banktremor.operators.tone import WHOLE_YEAR, area_tone, distinct_articles
 from banktremor.plans.fundamentals.panel import labeled_panel
 from banktremor.plans.news.articles import area_tone_index
 from banktremor.sources.outputs import Outputs
 from banktremor.sources.tables import read_table
-from banktremor.workspace import concurrently, materialize
+from banktremor.workspace import concurrently, materialize, spread
 
 
 def _tone_and_shifts(spark: SparkSession, data_dir: str, strictness: float) -> tuple[DataFrame, DataFrame]:
@@ -77,3 +80,22 @@ def news_shock_effects(spark: SparkSession, data_dir: str, reach: int = 3, stric
     covered = panel.join(tone, "stname", "left_semi")
     effects = event_effects(covered, shocks, "stname", "year", ["roa", "severity", "bad_year"], reach)
     return effects.withColumnsRenamed({"metric": "outcome", "offset": "year_offset", "n_treated": "n_shocked"})
+
+
+def news_shock_alarms(
+    spark: SparkSession, data_dir: str, span: int = SPAN, false_alarm_rate: float = FALSE_ALARM_RATE
+) -> DataFrame:
+    """Say at each quarter's end which areas' news tone has dropped, from only the articles that had arrived by then.
+
+    ``area_tone_shifts`` dates a shock with hindsight; this tells when a supervisor could have known. A late article
+    counts in the quarter in which it came, so no later delivery changes a row. Quarters without news have no row.
+    """
+    known_at = F.when(F.isnotnull("published_at"), F.greatest("published_at", "received_at"))
+    articles = read_table(spark, data_dir, "articles").withColumn("published_at", known_at)
+    tone = area_tone(spread(articles), read_table(spark, data_dir, "area_aliases"), quarterly=True)
+    tone = tone.where(F.col("quarter") != WHOLE_YEAR).select("stname", "year", "quarter", "news_count", "tone_mean")
+    dated = distinct_articles(articles).withColumn("period", to_period("news_date", "quarter"))
+    numbered = tone.withColumn("period", F.col("year") * 4 + F.col("quarter") - 1)
+    quarters = attach_by_period(numbered, variance_so_far(dated, "period", "tone"), "period")
+    alarms = drop_alarms(quarters, ["stname"], "period", "tone_mean", "news_count", "variance", span, false_alarm_rate)
+    return alarms.drop("period", "variance").withColumnRenamed("periods_since", "quarters_since")
