@@ -13,10 +13,12 @@ the reserve, which loses no optimum. So neither a period nor a huge group ever h
 """
 
 import math
+from collections.abc import Sequence
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from banktremor.operators.joins import attach_by_period, lookup
@@ -48,16 +50,7 @@ def allocate_budget(
     dearest = setup_cost + (items.select(F.max(cost)).first()[0] or 0)
     reserve = math.ceil(dearest / tolerance)
 
-    rated, sums = items.withColumn("_rate", benefit / cost), {"_benefit": benefit, "_cost": cost}
-    within = stage(running_totals(rated, [period, group], [F.desc("_rate"), key], sums))
-    entry_price = F.max(F.col("_benefit") / (F.col("_cost") + setup_cost)).alias("_entry")
-    priced = lookup(within, within.groupBy(period, group).agg(entry_price), [period, group]).withColumns(
-        {
-            "_price": F.greatest(F.least("_rate", "_entry"), F.lit(0.0)),
-            "_charge": cost + F.when(F.col("_cost") == cost, setup_cost).otherwise(0),
-        }
-    )
-    ranked = running_totals(stage(priced), [period], [F.desc("_price"), group, "_cost"], {"_spent": charge})
+    ranked = _ranked_by_price(items, period, group, key, setup_cost)
     ranked = stage(ranked.withColumn("_sure", (spent <= F.col("budget") - reserve) & (benefit > 0)))
 
     left = F.max("budget") - F.coalesce(F.max(F.when(F.col("_sure"), spent)), F.lit(0))
@@ -71,9 +64,70 @@ def allocate_budget(
     winners = _tournament(contenders.toDF("period", "group", "key", "benefit", "cost", "setup", "room"), heat_items)
 
     marked = lookup(ranked, winners.select("period", "key", F.lit(True)).toDF(period, key, "_won"), [period, key])
-    affordable = F.greatest(F.least(F.col("budget") - spent + charge, charge), F.lit(0))
-    picked, bound_part = F.coalesce("_won", "_sure"), F.col("_price") * affordable
-    return marked.select(*items.columns, picked.alias("picked"), bound_part.alias("bound_part"))
+    return marked.select(*items.columns, F.coalesce("_won", "_sure").alias("picked"), _bound_part().alias("bound_part"))
+
+
+def budget_frontier(
+    items: DataFrame,
+    period: str,
+    group: str,
+    key: str,
+    setup_cost: int,
+    shares: Sequence[float],
+    amounts: Sequence[str] = (),
+) -> DataFrame:
+    """What each ``budget_share`` of the cost of all a period's items buys, rounded up to a whole ``budget``.
+
+    The ranking does not depend on the budget, so it is made once and followed to each. That gives a plan: what it has
+    ``spent``, its ``n_picked`` and ``n_groups``, its ``benefit``, and its ``<name>_share`` of that and of each other
+    amount. No plan exceeds ``benefit_bound``, and each further unit of budget adds at most ``unit_price`` to that.
+    The plan misses the bound by at most this price times the dearest cost and the setup. Items are as for
+    ``allocate_budget``, but need no budget.
+    """
+    if not shares or not all(0 <= share <= 1 for share in shares):
+        raise ValueError("Give at least one budget share, each from 0 to 1")
+    items = items.select(period, group, key, "benefit", "cost", *amounts)
+    ranked, spent = stage(_ranked_by_price(items, period, group, key, setup_cost)), F.col("_spent")
+    budgets = {float(share): F.ceil(F.max(spent) * F.lit(Decimal(str(share)))).cast("bigint") for share in shares}
+    options = [F.struct(F.lit(share).alias("budget_share"), own.alias("budget")) for share, own in budgets.items()]
+    offered = attach_by_period(ranked, ranked.groupBy(period).agg(F.array(*options).alias("_options")), period)
+    picked = (spent <= F.col("budget")) & (F.col("benefit") > 0)
+
+    def taken(name: str) -> Column:
+        return F.coalesce(F.sum(F.when(picked, F.col(name))), F.lit(0))
+
+    measures = {
+        "spent": taken("_charge"),
+        "n_picked": F.count_if(picked),
+        "n_groups": F.count_if(picked & (F.col("_cost") == F.col("cost"))),
+        "benefit": taken("benefit"),
+        "benefit_bound": F.sum(_bound_part()),
+        "unit_price": F.max(F.when(spent > F.col("budget"), F.col("_price")).otherwise(0.0)),
+        **{f"{name}_share": F.try_divide(taken(name), F.sum(name)) for name in ("benefit", *amounts)},
+    }
+    trials = offered.select("*", F.inline("_options")).groupBy(period, "budget_share", "budget")
+    return trials.agg(*[value.alias(name) for name, value in measures.items()])
+
+
+def _ranked_by_price(items: DataFrame, period: str, group: str, key: str, setup_cost: int) -> DataFrame:
+    """Add each item's ``_price``, its ``_charge`` with any setup, and what is ``_spent`` down the ranking up to it."""
+    benefit, cost, charge = F.col("benefit"), F.col("cost"), F.col("_charge")
+    rated, sums = items.withColumn("_rate", benefit / cost), {"_benefit": benefit, "_cost": cost}
+    within = stage(running_totals(rated, [period, group], [F.desc("_rate"), key], sums))
+    entry_price = F.max(F.col("_benefit") / (F.col("_cost") + setup_cost)).alias("_entry")
+    priced = lookup(within, within.groupBy(period, group).agg(entry_price), [period, group]).withColumns(
+        {
+            "_price": F.greatest(F.least("_rate", "_entry"), F.lit(0.0)),
+            "_charge": cost + F.when(F.col("_cost") == cost, setup_cost).otherwise(0),
+        }
+    )
+    return running_totals(stage(priced), [period], [F.desc("_price"), group, "_cost"], {"_spent": charge})
+
+
+def _bound_part() -> Column:
+    """The worth, at its price, of as much of a ranked item as the budget still pays for."""
+    charge = F.col("_charge")
+    return F.col("_price") * F.greatest(F.least(F.col("budget") - F.col("_spent") + charge, charge), F.lit(0))
 
 
 def _tournament(contenders: DataFrame, heat_items: int) -> DataFrame:

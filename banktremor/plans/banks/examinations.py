@@ -1,6 +1,6 @@
 """Which banks to examine each quarter, when visits to an area and examinations of its banks share one budget."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from decimal import Decimal
 
@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from banktremor.models.features import BANK_FEATURES
 from banktremor.models.stress import SAME_QUARTER, two_stage_score
-from banktremor.operators.allocation import allocate_budget
+from banktremor.operators.allocation import allocate_budget, budget_frontier
 from banktremor.operators.banks import bank_panel, headquarters
 from banktremor.operators.joins import attach_by_period
 from banktremor.sources.outputs import Outputs
 from banktremor.sources.tables import read_table
 from banktremor.workspace import materialize, stage
 
+BUDGET_SHARES = (0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.5, 0.75, 1.0)
+
 
 @dataclass(frozen=True)
 class ExaminationCosts:
@@ -35,6 +37,16 @@ class ExaminationCosts:
         return F.sum(F.when(examined, F.col("cost")).otherwise(0)) + self.per_area * areas
 
 
+def _candidates(spark: SparkSession, data_dir: str, costs: ExaminationCosts) -> DataFrame:
+    """Each quarter's scored banks with their area, their ``cost``, and their asset-weighted stress as ``benefit``."""
+    outcomes = ["asset", "bad_quarter", "severity"]
+    panel = bank_panel(read_table(spark, data_dir, "filings")).select("repdte", "cert", *BANK_FEATURES, *outcomes)
+    scored = two_stage_score(materialize(panel), BANK_FEATURES, SAME_QUARTER).dropna(subset="stress_score")
+    located = scored.where(F.col("asset") > 0).join(headquarters(read_table(spark, data_dir, "institutions")), "cert")
+    worth = {"benefit": F.col("stress_score") * F.col("asset"), "cost": costs.of_bank()}
+    return stage(located.select("repdte", "cert", "stname", "stress_score", *outcomes).withColumns(worth))
+
+
 def examination_budget_plan(
     spark: SparkSession,
     data_dir: str,
@@ -48,13 +60,7 @@ def examination_budget_plan(
     The budget is fixed, or else a share of what examining all the quarter's scored banks would take, rounded up.
     Each quarter's spending and catch are stored as ``examination_spending``.
     """
-    outcomes = ["asset", "bad_quarter", "severity"]
-    panel = bank_panel(read_table(spark, data_dir, "filings")).select("repdte", "cert", *BANK_FEATURES, *outcomes)
-    scored = two_stage_score(materialize(panel), BANK_FEATURES, SAME_QUARTER).dropna(subset="stress_score")
-    located = scored.where(F.col("asset") > 0).join(headquarters(read_table(spark, data_dir, "institutions")), "cert")
-    worth = {"benefit": F.col("stress_score") * F.col("asset"), "cost": costs.of_bank()}
-    candidates = stage(located.select("repdte", "cert", "stname", "stress_score", *outcomes).withColumns(worth))
-
+    candidates = _candidates(spark, data_dir, costs)
     share = F.ceil(costs.of_all(F.lit(True)) * F.lit(Decimal(str(budget_share))))
     budgets = candidates.groupBy("repdte").agg(F.coalesce(F.lit(budget), share).cast("bigint").alias("budget"))
     funded = stage(attach_by_period(candidates, budgets, "repdte"))
@@ -63,6 +69,22 @@ def examination_budget_plan(
     return plan.select("repdte", "cert", "stname", "asset", "stress_score", "benefit", "cost", "budget", "picked")
 
 
+def examination_budget_frontier(
+    spark: SparkSession,
+    data_dir: str,
+    budget_shares: Sequence[float] = BUDGET_SHARES,
+    costs: ExaminationCosts = ExaminationCosts(),
+) -> DataFrame:
+    """Show per quarter what smaller and larger budgets would cover, and what one more unit would be worth at each.
+
+    Use it to set the budget, and ``examination_budget_plan`` to spend it. ``recall`` and ``severity_share`` are the
+    shares of the quarter's bad banks and of its severity that the examined banks account for.
+    """
+    candidates, outcomes = _candidates(spark, data_dir, costs), ["bad_quarter", "severity"]
+    frontier = budget_frontier(candidates, "repdte", "stname", "cert", costs.per_area, budget_shares, outcomes)
+    return frontier.withColumnsRenamed({"n_groups": "n_areas", "bad_quarter_share": "recall"})
+
+
 def spending_report(plan: DataFrame, costs: ExaminationCosts) -> DataFrame:
     """Per quarter, what the picks take, the bad quarters and severity that they catch, and how good they are.
 
