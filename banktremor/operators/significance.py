@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from banktremor.functions.distributions import normal_p_value, student_critical_value, student_p_value
@@ -16,6 +16,9 @@ LEVEL = 0.05
 # Beyond this correlation, the residuals of a line are rounding errors.
 _PERFECT_FIT = 0.999999
 
+# Degrees of freedom of a variance with Bartlett's weights, per length of those weights in the series (Tukey 1950).
+_DEGREES_PER_SPAN = 1.5
+
 
 def with_student_test(rows: DataFrame, estimate: str, error: str, degrees: str, level: float = LEVEL) -> DataFrame:
     """Add the interval ``ci_low`` to ``ci_high`` and the two-sided ``p_value``; all null where the degrees are."""
@@ -48,12 +51,11 @@ def newey_west_lines(pairs: DataFrame, by: Sequence[str], order: str, lags: int)
     line = Window.partitionBy(*by, "_complete")
     dx, dy, score = F.col("_dx"), F.col("_dy"), F.col("_score")
     slope = F.try_divide(F.sum(dx * dy).over(line), F.sum(dx * dx).over(line))
-    earlier = sum((1 - lag / (lags + 1)) * F.lag(score, lag, 0).over(line.orderBy(order)) for lag in range(1, lags + 1))
     products = (
         pairs.withColumn("_complete", F.isnotnull("x") & F.isnotnull("y"))
         .withColumns({f"_d{name}": F.col(name) - F.avg(name).over(line) for name in "xy"})
         .withColumn("_score", (dy - slope * dx) * dx)
-        .withColumn("_product", score * (score + 2 * earlier))
+        .withColumn("_product", _bartlett_product(score, line.orderBy(order), lags))
     )
     fit, spread = fit_line(F.col("y"), F.col("x")), F.sum(F.when(F.col("_complete"), dx * dx))
     error = F.try_divide(F.sqrt(clamp_non_negative(F.sum("_product"))), spread)
@@ -65,3 +67,46 @@ def newey_west_lines(pairs: DataFrame, by: Sequence[str], order: str, lags: int)
     t_value, margin = F.try_divide("slope", "std_error"), Z_95 * F.col("std_error")
     limits = {"ci_low": F.col("slope") - margin, "ci_high": F.col("slope") + margin}
     return lines.withColumns({"t_value": t_value, **limits, "p_value": normal_p_value(t_value)})
+
+
+def driscoll_kraay_lines(pairs: DataFrame, by: Sequence[str], unit: str, period: str, lags: int) -> DataFrame:
+    """Per group, one slope of ``y`` on ``x`` for all units, each with its own intercept (Driscoll and Kraay 1998).
+
+    Units that move together tell little more than one of them would. So their scores are summed per period, and
+    ``std_error`` allows for dependence among those sums as ``newey_west_lines`` does; ``degrees`` are its equivalent
+    degrees of freedom. ``naive_error`` takes all pairs as independent. The three are null if the line is undefined or
+    fits perfectly, or has no more periods than ``lags`` or two. Groups without a complete pair are left out.
+
+    A unit should have one row per period. Windows then span one calendar, however many units there are.
+    """
+    own, line = Window.partitionBy(*by, unit), Window.partitionBy(*by)
+
+    def within(name: str) -> Column:
+        moves = F.min(name).over(own) < F.max(name).over(own)
+        return F.when(moves, F.col(name) - F.avg(name).over(own)).otherwise(0.0).alias(name)
+
+    opens = (F.col(period) == F.min(period).over(own)).alias("opens")
+    centred = pairs.dropna(subset=["x", "y"]).select(*by, period, within("x"), within("y"), opens)
+    products = [F.sum(F.col(a) * F.col(b)).alias(a + b) for a, b in ("xx", "xy", "yy")]
+    periods = centred.groupBy(*by, period).agg(F.count("*").alias("n"), F.count_if("opens").alias("opened"), *products)
+    score = F.col("xy") - F.try_divide(F.sum("xy").over(line), F.sum("xx").over(line)) * F.col("xx")
+    product = _bartlett_product(F.col("score"), line.orderBy(period), lags)
+
+    xx, xy, yy, n_pairs, n_units = map(F.sum, ("xx", "xy", "yy", "n", "opened"))
+    slope, n_periods = F.try_divide(xy, xx), F.count("*")
+    testable = (n_periods > max(lags, 2)) & (slope * xy < _PERFECT_FIT**2 * yy)
+    uncertainty = {
+        "naive_error": F.sqrt(F.try_divide(yy - slope * xy, (n_pairs - n_units - 1) * xx)),
+        "std_error": F.try_divide(F.sqrt(clamp_non_negative(F.sum("product"))), xx),
+        "degrees": _DEGREES_PER_SPAN * n_periods / (lags + 1),
+    }
+    measures = {"n_units": n_units, "n_periods": n_periods, "n_pairs": n_pairs, "slope": slope}
+    measures |= {name: F.when(testable, value) for name, value in uncertainty.items()}
+    scored = periods.withColumn("score", score).withColumn("product", product)
+    return scored.groupBy(*by).agg(*[value.alias(name) for name, value in measures.items()])
+
+
+def _bartlett_product(score: Column, series: WindowSpec, lags: int) -> Column:
+    """A row's part of the variance of the summed scores: its square, and its products with the ``lags`` before it."""
+    earlier = sum((1 - lag / (lags + 1)) * F.lag(score, lag, 0).over(series) for lag in range(1, lags + 1))
+    return score * (score + 2 * earlier)

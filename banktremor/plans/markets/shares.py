@@ -16,7 +16,7 @@ from banktremor.operators.inference import signal_pairs, trend_lines
 from banktremor.operators.joins import attach_by_period
 from banktremor.operators.metrics import r_squared
 from banktremor.operators.periods import NamedWindows, period_range
-from banktremor.operators.significance import newey_west_lines, with_q_values
+from banktremor.operators.significance import driscoll_kraay_lines, newey_west_lines, with_q_values, with_student_test
 from banktremor.operators.tone import daily_tone, smoothed_daily_tone, ticker_daily_tone
 from banktremor.plans.news.headlines import regulatory_headlines
 from banktremor.plans.news.sentiment import train_classifier
@@ -101,6 +101,19 @@ def volatility_trend_significance(
     return tests.withColumnsRenamed({"outcome": "metric", "n_pairs": "n_days"})
 
 
+def pooled_volatility_trend(spark: SparkSession, data_dir: str, lags: int = markets.VOLATILITY_ROWS - 1) -> DataFrame:
+    """Say whether bank shares as a whole follow the day's tone and disagreement, with one line per signal and metric.
+
+    All banks see the same news and the same market, so many significant lines in ``volatility_trend_significance``
+    may be one coincidence. The error here allows for that, and for the overlap of the rolling windows.
+    """
+    days = _days_with_national_tone(spark, data_dir)
+    pairs = signal_pairs(days, TONE_SIGNALS, SHARE_METRICS, ["ticker", "trade_date"])
+    lines = driscoll_kraay_lines(pairs, ["signal", "outcome"], "ticker", "trade_date", lags)
+    tests = with_student_test(lines, "slope", "std_error", "degrees")
+    return tests.withColumnsRenamed({"outcome": "metric", "n_units": "n_banks", "n_periods": "n_days"})
+
+
 def volatility_signal_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask whether news warns of large share moves earlier or more strongly than past volatility and volume."""
     articles = read_table(spark, data_dir, "articles")
