@@ -1,6 +1,6 @@
 """The batch jobs. Each takes a session and the folder of the raw tables, and returns a DataFrame."""
 
-from banktremor.plans.banks.examinations import examination_budget_plan
+from banktremor.plans.banks.examinations import examination_budget_frontier, examination_budget_plan
 from banktremor.plans.banks.filings import (
     approx_feature_quantiles,
     approx_indicator_auc,
@@ -23,7 +23,12 @@ from banktremor.plans.forecast.next_year import (
     stress_forecast_drivers,
     wide_deep_stress_model,
 )
-from banktremor.plans.forecast.shocks import area_tone_shifts, news_shock_effects, news_shock_event_window
+from banktremor.plans.forecast.shocks import (
+    area_tone_shifts,
+    news_shock_alarms,
+    news_shock_effects,
+    news_shock_event_window,
+)
 from banktremor.plans.forecast.signals import (
     bad_year_gain_by_horizon,
     failure_event_window,
@@ -32,7 +37,7 @@ from banktremor.plans.forecast.signals import (
     nested_model_gain,
     news_coefficient_tests,
 )
-from banktremor.plans.forecast.significance import news_gain_joint_tests, news_gain_significance
+from banktremor.plans.forecast.significance import news_gain_joint_tests, news_gain_significance, refitted_news_gain
 from banktremor.plans.forecast.watchlists import bandit_watchlists, out_of_time_watchlists, watchlist_gain_significance
 from banktremor.plans.fundamentals.baselines import (
     base_rate_probability_metrics,
@@ -78,6 +83,7 @@ from banktremor.plans.markets.shares import (
     headline_market_reaction,
     market_stress_episodes,
     market_volatility,
+    pooled_volatility_trend,
     price_tone_overlay,
     share_volatility_forecast,
     volatility_signal_comparison,
@@ -162,6 +168,7 @@ __all__ = [
     "dispersion_volatility_points",
     "division_mean_comparison",
     "early_positive_areas",
+    "examination_budget_frontier",
     "examination_budget_plan",
     "failure_event_window",
     "feature_drift",
@@ -198,6 +205,7 @@ __all__ = [
     "news_gain_joint_tests",
     "news_gain_significance",
     "news_sentiment_index",
+    "news_shock_alarms",
     "news_shock_effects",
     "news_shock_event_window",
     "next_year_stress_forecast",
@@ -207,9 +215,11 @@ __all__ = [
     "panel_publish_and_reload",
     "permutation_importance",
     "point_in_time_labels",
+    "pooled_volatility_trend",
     "prepared_features",
     "price_tone_overlay",
     "ranked_stress_table",
+    "refitted_news_gain",
     "regulatory_headlines",
     "return_recovery_curve",
     "rule_capture_at_k",

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from banktremor import plans
-from banktremor.operators.allocation import allocate_budget
+from banktremor.operators.allocation import allocate_budget, budget_frontier
 from banktremor.sources.outputs import Outputs
 from banktremor.workspace import stage
 from tests.comparing import assert_close, ordered, stated
@@ -91,3 +91,34 @@ def test_a_fixed_budget_and_no_candidates(spark, odd_tables, tmp_path):
     plan = ordered(plans.examination_budget_plan(spark, odd_tables, budget=1_000), "cert")
     assert set(plan.budget) == {1_000} and list(plan.picked) == list(plan.benefit > 0)
     assert plans.examination_budget_plan(spark, write_odd_tables(tmp_path, empty=["filings"])).collect() == []
+
+
+def test_the_frontier_encloses_the_optimum_at_every_budget(spark, many_partitions):
+    rows = [item for period, count in enumerate([1, 7, 400]) for item in _items(period, count, 60, 0)]
+    table, shares = stage(spark.createDataFrame(rows, ITEMS)), [0, 0.01, 0.1, 0.1, 0.35, 0.6, 1]
+    frontier = ordered(budget_frontier(table, "period", "stname", "cert", 2, shares), "period", "budget_share")
+    for period, items in ordered(table, "cert").groupby("period"):
+        lines = frontier[frontier.period == period]
+        assert list(lines.budget) == [-(-_spent(items) * percent // 100) for percent in (0, 1, 10, 35, 60, 100)]
+        for line in lines.itertuples():
+            best, with_more = (_best_benefit(items.assign(budget=line.budget + more)) for more in (0, 10))
+            assert line.spent <= line.budget and line.benefit <= _best_benefit(items.assign(budget=line.spent)) + 1e-9
+            assert best - 1e-9 <= line.benefit_bound <= line.benefit + 6 * line.unit_price + 1e-9
+            assert with_more <= line.benefit_bound + 10 * line.unit_price + 1e-9
+        useful = items[items.benefit > 0]
+        assert (line.spent, line.n_picked, line.n_groups) == (_spent(useful), len(useful), useful.stname.nunique())
+        assert lines.unit_price.is_monotonic_decreasing and line.unit_price == 0
+
+
+def test_the_examination_frontier_encloses_the_plan(spark, odd_tables):
+    plan = ordered(plans.examination_budget_plan(spark, odd_tables), "repdte")
+    plan["benefit"] *= plan.picked
+    quarters = plan.groupby("repdte").agg({"budget": "max", "benefit": "sum"})
+    frontier = ordered(plans.examination_budget_frontier(spark, odd_tables), "repdte", "budget_share")
+    tenth, reached = frontier[frontier.budget_share == 0.1], quarters.benefit.to_numpy()
+    assert list(tenth.budget) == list(quarters.budget) and frontier.recall.dropna().between(0, 1).all()
+    assert (tenth.benefit <= reached * (1 + 1e-6)).all() and (reached <= tenth.benefit_bound * (1 + 1e-6)).all()
+
+
+def test_no_items_give_no_frontier(spark):
+    assert budget_frontier(spark.createDataFrame([], ITEMS).limit(0), "period", "stname", "cert", 2, [0.5]).isEmpty()

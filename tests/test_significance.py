@@ -3,10 +3,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from banktremor.functions.distributions import normal_p_value, student_p_value, student_quantile, student_tails
-from banktremor.operators.significance import newey_west_lines, with_q_values
+from banktremor.operators.significance import driscoll_kraay_lines, newey_west_lines, with_q_values, with_student_test
 from tests.comparing import ordered, rows_of
 
 # Two-sided 5% points of Student's distribution by degrees of freedom, as printed in statistical tables.
@@ -58,3 +59,37 @@ def test_errors_allow_for_overlapping_windows(spark):
     assert list(lines.n_pairs) == [3, len(x), 3, 0] and error > 2 * np.linalg.norm(pulls)
     assert lines.std_error.dropna().to_dict() == {"overlapping": pytest.approx(error)}
     assert list(lines.p_value.dropna()) == [pytest.approx(math.erfc(abs(solver[1] @ y) / error / 2**0.5))]
+
+
+def test_the_pooled_line_equals_a_regression_with_a_column_per_unit(spark, many_partitions):
+    draw = np.random.default_rng(1)
+    units, days = np.nonzero(draw.random((9, 80)) < 0.8)
+    x = draw.normal(size=80)[days] + draw.normal(size=len(days))
+    y = 0.5 * x + 10 * units + draw.normal(size=80)[days] + draw.normal(size=len(days))
+    rows = [("panel", *row) for row in zip(units.tolist(), (2 * days).tolist(), x.tolist(), y.tolist())]
+    rows += [("panel", 0, 1, None, 9.0), ("panel", 99, 3, 9.0, None), ("unpaired", 0, 0, None, None)]
+    rows += [("perfect", 0, n, float(n), 0.1 * n) for n in range(9)] + [("flat", 0, n, 0.1, 1.0 * n) for n in range(9)]
+    rows += [("short", 0, n, float(n), float(n % 2)) for n in range(4)]
+    pairs = spark.createDataFrame(rows, "name string, unit int, day int, x double, y double")
+    lines = ordered(driscoll_kraay_lines(pairs, ["name"], "unit", "day", 4), "name").set_index("name")
+
+    design = np.column_stack([x, np.eye(9)[units]])
+    solver = np.linalg.pinv(design)
+    residuals = y - design @ solver @ y
+    pulls = solver[0] * residuals
+    robust = np.sqrt(pulls @ np.maximum(1 - np.abs(days[:, None] - days) / 5, 0) @ pulls)
+    naive = np.linalg.norm(solver[0]) * np.linalg.norm(residuals) / np.sqrt(len(y) - 10)
+    assert list(lines.loc["panel"]) == pytest.approx([9, 80, len(y), solver[0] @ y, naive, robust, 24])
+    assert list(lines.index) == ["flat", "panel", "perfect", "short"] and lines.std_error.count() == 1
+    assert list(lines.slope.isna()) == [True, False, False, False]
+
+
+def test_units_that_move_together_raise_few_false_alarms(spark):
+    draw = np.random.default_rng(2)
+    trials, units, days = np.indices((300, 10, 120)).reshape(3, -1)
+    news, market = np.apply_along_axis(np.convolve, 2, draw.normal(size=(2, 300, 123)), np.ones(4), "valid")
+    x, y = news[trials, days], market[trials, days] + draw.normal(size=len(days))
+    pairs = spark.createDataFrame(pa.table({"trial": trials, "unit": units, "day": days, "x": x, "y": y}))
+    lines = driscoll_kraay_lines(pairs, ["trial"], "unit", "day", 11)
+    tests = ordered(with_student_test(lines, "slope", "std_error", "degrees"), "trial")
+    assert (tests.p_value < 0.05).mean() < 0.12 and (tests.slope.abs() > 1.96 * tests.naive_error).mean() > 0.5
