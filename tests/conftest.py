@@ -7,10 +7,10 @@ from tests.odd_tables import write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The time zone is far from UTC on purpose: no result may depend on it."""
+    """The time zone is far from UTC on purpose: no result may depend on it. A failed task is tried once more."""
     session = start_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
