@@ -12,6 +12,7 @@ from banktremor.llm.arc import convert_arc_to_warc
 from banktremor.llm.archives import read_archives
 from banktremor.llm.coded_tables import write_coded
 from banktremor.llm.frames import settle
+from banktremor.llm.migration import PRESERVED, audit_conversion
 from banktremor.llm.search import quantize
 from banktremor.llm.vector_codes import fit_product_quantizer
 from banktremor.session import start_session
@@ -35,6 +36,12 @@ def _parser() -> argparse.ArgumentParser:
     convert.add_argument("--out", required=True, help="new folder for the WARC files")
     convert.add_argument("--min-revisit-bytes", type=int, default=0, help="store smaller payloads every time")
 
+    audit = commands.add_parser("audit_archives", help="Confirm that WARC files hold every capture of the ARC files.")
+    audit.set_defaults(action=_audit)
+    audit.add_argument("--archives", required=True, help="the ARC files, by the path that they were converted from")
+    audit.add_argument("--converted", required=True, help="file, folder or glob of the WARC files")
+    audit.add_argument("--out", required=True, help="new folder for each capture's status and new place, as Parquet")
+
     compress = commands.add_parser("compress_vectors", help="Store the embeddings as packed codes and their codebooks.")
     compress.set_defaults(action=_compress)
     compress.add_argument("--tables", required=True, help="folder of the table embeddings")
@@ -57,6 +64,14 @@ def _convert(spark: SparkSession, options: argparse.Namespace) -> None:
     records.groupBy("record_type", "truncated", "problem").count().show()
 
 
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    report = audit_conversion(read_archives(spark, options.archives), read_archives(spark, options.converted))
+    report.write.parquet(options.out)
+    faults = spark.read.parquet(options.out).where(F.col("status") != PRESERVED).groupBy("status").count().collect()
+    if faults:
+        raise SystemExit(f"See {options.out}: " + ", ".join(f"{count} {status}" for status, count in sorted(faults)))
+
+
 def _compress(spark: SparkSession, options: argparse.Namespace) -> None:
     embeddings = read_table(spark, options.tables, "embeddings")
     vectors = settle(embeddings.withColumn("vector", quantize(F.col("embedding"), options.scale)).drop("embedding"))

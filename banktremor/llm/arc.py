@@ -41,12 +41,16 @@ def parse_arc(archives: DataFrame) -> DataFrame:
     return parse_archives(archives, _captures, _CAPTURE)
 
 
+def capture_id() -> Column:
+    """The name-based UUID of a capture's archive and offset, so that a rerun gives its record the same id."""
+    return _named_uuid(F.concat_ws("#", "archive", "offset"))
+
+
 def to_warc_records(captures: DataFrame) -> DataFrame:
-    """The equivalent WARC record of each capture.
+    """The equivalent WARC record of each capture, under its ``capture_id``.
 
-    The id is the name-based UUID of the capture's archive and offset, so a rerun gives the same one. A version block
-    becomes 'warcinfo', an HTTP or DNS answer 'response', any other document 'resource', and what could not be read
-    'metadata'. A date that is missing or impossible becomes ``UNKNOWN_DATE``.
+    A version block becomes 'warcinfo', an HTTP or DNS answer 'response', any other document 'resource', and what could
+    not be read 'metadata'. A date that is missing or impossible becomes ``UNKNOWN_DATE``.
     """
     url, is_http = F.col("url"), F.length("http_head") > 0
     kind = (
@@ -60,7 +64,7 @@ def to_warc_records(captures: DataFrame) -> DataFrame:
     stated_type = F.coalesce(F.nullif("content_type", F.lit("no-type")), F.lit("application/octet-stream"))
     fields = {
         "record_type": kind,
-        "record_id": _named_uuid(F.concat_ws("#", "archive", "offset")),
+        "record_id": capture_id(),
         "date": F.when(stamp.try_cast("timestamp").isNotNull(), stamp).otherwise(UNKNOWN_DATE),
         "url": F.when(is_document, F.replace(url, F.lit(" "), F.lit("%20"))),
         "ip_address": F.when(is_document & ~F.col("ip_address").isin("0", "0.0.0.0"), F.col("ip_address")),

@@ -42,6 +42,16 @@ def stretches(data: memoryview) -> Iterator[Stretch]:
         yield Stretch(run_start, at, False)
 
 
+def sound_members(data: memoryview) -> Iterator[tuple[int, int]]:
+    """Where each member that passes its checksum starts and ends."""
+    at = 0
+    while found := _MEMBER_START.search(data, at):
+        end, _ = _member_end(data, found.start())
+        if end:
+            yield found.start(), end
+        at = end or found.end()
+
+
 def _member_end(data: memoryview, start: int) -> tuple[int | None, bool]:
     """Where the member and any zeros after it end, if it is sound; and whether it fails before the file does."""
     inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)

@@ -37,3 +37,10 @@ def odd_rows() -> list[tuple]:
     """The odd texts and a very long one, then a repeated row and a row without an id."""
     rows = list(enumerate([*ODD_TEXTS, " ".join(prose(0, 3_000) * 60)], 1_000))
     return [*rows, rows[3], (None, "a text without an id")]
+
+
+def arc_capture(number: int, body: bytes) -> bytes:
+    """A version 1 ARC record of a page. Higher numbers were fetched later."""
+    block = b"HTTP/1.0 200 OK\r\n\r\n" + body
+    header = f"http://example.org/{number} 192.0.2.1 {2000 + number}0101 text/html {len(block)}\n"
+    return header.encode() + block + b"\n"
