@@ -104,8 +104,7 @@ def _records_in(content: pa.Buffer, parse: Callable[[BinaryIO], Iterator[dict]])
     if data[: len(MAGIC)] != MAGIC:
         yield from parse(io.BufferedReader(pa.BufferReader(content)))
         return
-    for start, end, suspect in stretches(data):
-        stream = gzip.GzipFile(fileobj=io.BufferedReader(pa.BufferReader(content[start:end])))
+    for stream, suspect in stretches(data):
         doubt = {"problem": "unverified"} if suspect else {}
         try:
             for record in parse(stream):

@@ -1,66 +1,111 @@
-"""Finding the sound members of a damaged gzip file (RFC 1952).
+"""Reading the members of a gzip file (RFC 1952), damaged or not.
 
 Each member carries a checksum and can be inflated alone. So a flipped bit or a lost sector need cost only the
 members that it touches, and not the rest of the file.
 """
 
+import gzip
+import io
 import re
 import zlib
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 MAGIC = b"\x1f\x8b"
 
 _MEMBER_START = re.compile(MAGIC + b"\x08")
 _PADDING = re.compile(b"\0*")
+_GZIP_FORMAT = 16
 
 # Deflate expands by at most 1032 times, so a step yields little over 8 MB.
 _STEP_BYTES = 8_192
 
+# A member up to this size is held until its checksum has passed. A larger one is inflated a second time instead.
+_HELD_BYTES = 8 << 20
+
 
 class Stretch(NamedTuple):
-    """Compressed bytes. They are ``suspect`` if what they inflate to may differ from what was written."""
+    """Inflated bytes. They are ``suspect`` if they may differ from what was written."""
 
-    start: int
-    end: int
+    stream: BinaryIO
     suspect: bool
 
 
 def stretches(data: memoryview) -> Iterator[Stretch]:
-    """Cut a file into runs of sound members and the damage between them. A file merely cut short is not suspect."""
-    run_start = at = 0
+    """A file as runs of sound members and the damage between them. A file merely cut short is not suspect.
+
+    Each stretch must be read to its end before the next one is asked for.
+    """
+    at = 0
     while at < len(data):
-        end, corrupt = _member_end(data, at)
-        if end is None:
-            if run_start < at:
-                yield Stretch(run_start, at, False)
-            candidates = (found.start() for found in _MEMBER_START.finditer(data, at + 1))
-            run_start = end = next((start for start in candidates if _member_end(data, start)[0]), len(data))
-            yield Stretch(at, end, corrupt or end < len(data))
-        at = end
-    if run_start < at:
-        yield Stretch(run_start, at, False)
-
-
-def sound_members(data: memoryview) -> Iterator[tuple[int, int]]:
+        run = _SoundRun(data, at)
+        yield Stretch(io.BufferedReader(run), False)
+        if run.end == len(data):
+            return
+        at = next((start for start, _ in sound_members(data, run.end + 1)), len(data))
+        suspect = _member_at(data, run.end).corrupt or at < len(data)
+        yield Stretch(gzip.GzipFile(fileobj=io.BytesIO(data[run.end : at])), suspect)
+
+
+def sound_members(data: memoryview, at: int = 0) -> Iterator[tuple[int, int]]:
     """Where each member that passes its checksum starts and ends."""
-    at = 0
     while found := _MEMBER_START.search(data, at):
-        end, _ = _member_end(data, found.start())
-        if end:
+        if end := _member_at(data, found.start()).end:
             yield found.start(), end
         at = end or found.end()
 
 
-def _member_end(data: memoryview, start: int) -> tuple[int | None, bool]:
-    """Where the member and any zeros after it end, if it is sound; and whether it fails before the file does."""
-    inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
+class _Member(NamedTuple):
+    """Where a sound member and any zeros after it ``end``, and whether an unsound one fails before the file does."""
+
+    end: int | None
+    corrupt: bool = False
+    held: list[bytes] | None = None
+
+
+def _member_at(data: memoryview, start: int) -> _Member:
+    inflater, parts, size = zlib.decompressobj(_GZIP_FORMAT + zlib.MAX_WBITS), [], 0
     for at in range(start, len(data), _STEP_BYTES):
         step = data[at : at + _STEP_BYTES]
         try:
-            inflater.decompress(step)
+            part = inflater.decompress(step)
         except zlib.error:
-            return None, True
+            return _Member(None, corrupt=True)
+        if (size := size + len(part)) <= _HELD_BYTES:
+            parts.append(part)
         if inflater.eof:
-            return _PADDING.match(data, at + len(step) - len(inflater.unused_data)).end(), False
-    return None, False
+            end = _PADDING.match(data, at + len(step) - len(inflater.unused_data)).end()
+            return _Member(end, held=parts if size <= _HELD_BYTES else None)
+    return _Member(None)
+
+
+def _in_steps(member: memoryview) -> Iterator[bytes]:
+    inflater = zlib.decompressobj(_GZIP_FORMAT + zlib.MAX_WBITS)
+    return (inflater.decompress(member[at : at + _STEP_BYTES]) for at in range(0, len(member), _STEP_BYTES))
+
+
+class _SoundRun(io.RawIOBase):
+    """What the members from some place on inflate to, up to the first unsound one. ``end`` is how far they reach."""
+
+    def __init__(self, data: memoryview, start: int):
+        self._data, self.end, self._position = data, start, 0
+        self._parts, self._rest = iter(()), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not self._rest:
+            if (part := next(self._parts, None)) is not None:
+                self._rest = memoryview(part)
+            elif (member := _member_at(self._data, self.end)).end:
+                self._parts, self.end = iter(member.held or _in_steps(self._data[self.end : member.end])), member.end
+            else:
+                return 0
+        count = min(len(buffer), len(self._rest))
+        buffer[:count], self._rest = self._rest[:count], self._rest[count:]
+        self._position += count
+        return count
