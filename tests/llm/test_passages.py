@@ -7,7 +7,7 @@ import numpy as np
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
-from banktremor.llm import bundles, passages, queries
+from banktremor.llm import bundles, leftovers, passages, queries
 from banktremor.llm.chaining import Match, PassageRules, Source, collinear_chains, edit_distance
 from banktremor.llm.passages import remove_repeated_passages
 from tests.comparing import ordered, rows_of
@@ -194,6 +194,28 @@ def test_recall_behind_fragments_equals_brute_force_across_bundles(spark, monkey
     assert len(expected) > 170 and cleaned[3].removed_words == 56
 
 
+def test_a_source_that_is_first_holder_of_nothing_is_found(spark, monkeypatch):
+    """Three texts hold the passage in place, each too damaged to match. The damage is made up for the test."""
+    monkeypatch.setattr(bundles, "BUNDLE_BYTES", 20_000)
+    monkeypatch.setattr(leftovers, "BLOCK_BYTES", 30_000)
+    draw, texts = random.Random(2), []
+    for seed in range(40):
+        passage = prose(seed, draw.randint(56, 70))
+        decoys = [
+            [f"decoy{seed}.{turn}.{at}" if at // 6 % 3 == turn else word for at, word in enumerate(passage)]
+            for turn in range(3)
+        ]
+        copy = _damaged(passage, draw) if seed % 2 else _edited(passage, range(5, len(passage) - 1, 9))
+        texts += [_embedded(words, number) for number, words in enumerate([*decoys, passage, copy], len(texts))]
+    expected = [n for n, own in enumerate(texts) if any(_repeats(own, other) for other in texts[n - n % 5 : n])]
+    cut = [row for row in _cleaned(spark, texts) if row.removed_words]
+    assert len(expected) > 35 and [row.doc_id for row in cut] == expected
+    for row in cut:
+        for first, end, source_id, source_first, source_end, edits in row.passages:
+            distance = edit_distance(texts[row.doc_id][first:end], texts[source_id][source_first:source_end])
+            assert source_id == row.doc_id - 1 and distance <= edits and end - first >= max(50, 5 * edits)
+
+
 def test_doubling_the_holders_of_a_footer_doubles_the_alignments(spark, monkeypatch):
     counts, sift = [], passages._promising
     monkeypatch.setattr(passages, "_promising", lambda leads, *rest: counts.append(leads.count()) or sift(leads, *rest))
