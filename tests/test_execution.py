@@ -1,13 +1,16 @@
 """The shape of the physical plans, on which behaviour at scale depends."""
 
+import pickle
 import re
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from banktremor import plans
-from banktremor.models.blocks import cached_blocks
+from banktremor.models.blocks import Blocks, cached_blocks
 from banktremor.operators.joins import attach_by_period, lookup
 from banktremor.operators.mentions import area_phrases, likely_phrases, tag_entities
 from banktremor.operators.ranking import top_k
@@ -128,6 +131,20 @@ def test_training_blocks_are_rebuilt_when_their_cache_is_lost(spark):
         assert blocks.total(lambda block: block.sum()) == before == sum(range(50_000))
 
 
+@pytest.mark.parametrize("fan_in", [64, 3])
+def test_a_pass_collects_one_sum_however_many_tasks_it_has(spark, monkeypatch, fan_in):
+    monkeypatch.setattr("banktremor.models.blocks._LEAST_BYTES_PER_TASK", 1)
+    monkeypatch.setattr("banktremor.models.blocks._TASKS_PER_CORE", 9)
+    monkeypatch.setattr("banktremor.models.blocks._MERGE_FAN_IN", fan_in)
+    gradients = list(np.random.default_rng(0).normal(size=(8, 1_000)))
+    blocks = Blocks(spark.sparkContext.parallelize([pickle.dumps(gradient) for gradient in gradients], 9))
+    collected, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda sums: collected.append(collect(sums)) or collected[-1])
+    count, total = blocks.total(lambda block: (1, block))
+    assert count == 8 and total == pytest.approx(sum(gradients), abs=1e-12)
+    assert len(pickle.dumps(collected)) < 1.1 * total.nbytes
+
+
 def test_a_top_list_keeps_only_the_best_rows_of_each_task(spark, plan_of):
     assert "TakeOrderedAndProject" in plan_of(top_k(spark.range(99).selectExpr("-id AS x"), ["x"], 10))
 
