@@ -9,6 +9,7 @@ import pytest
 from banktremor import plans
 from banktremor.errors import InputError
 from banktremor.limits import require_room
+from banktremor.models.blocks import Blocks
 from banktremor.models.sentiment import SentimentModel, fit_text_classifier, validate_text_classifier
 from banktremor.operators.terms import stop_list
 from banktremor.plans.news.sentiment import train_classifier
@@ -158,3 +159,11 @@ def test_validation_guesses_among_all_classes(spark):
     sentences = [(label, f"{cue} report number{n}") for label, cue in cues.items() for n in range(60)]
     report = validate_text_classifier(spark.createDataFrame(sentences, "label string, text string"), [])
     assert rows_of(report, "label", "precision", "recall") == [(label, 1.0, 1.0) for label in cues]
+
+
+def test_a_training_pass_leaves_out_the_gradient_line_that_the_others_imply(spark, monkeypatch):
+    sums, total = [], Blocks.total
+    monkeypatch.setattr(Blocks, "total", lambda blocks, measure: sums.append(total(blocks, measure)) or sums[-1])
+    model = _fit(spark, [("positive", "gain"), ("negative", "loss"), ("neutral", "flat")] * 5)
+    assert sums[-1][1].shape == (2, 4)
+    assert [model.terms[term].as_py() for term in model.coefficients.argmax(axis=1)] == ["loss", "flat", "gain"]
