@@ -217,11 +217,15 @@ def test_a_source_that_is_first_holder_of_nothing_is_found(spark, monkeypatch):
 
 
 def test_doubling_the_holders_of_a_footer_doubles_the_alignments(spark, monkeypatch):
+    """A few holders share a word beside the footer by chance, which makes it a passage by brute force too."""
+    by_chance = [134, 203, 216, 233, 242, 246, 328, 348]
     counts, sift = [], passages._promising
     monkeypatch.setattr(passages, "_promising", lambda leads, *rest: counts.append(leads.count()) or sift(leads, *rest))
     for holders in (200, 400):
         texts = [_embedded([*prose(1, 45), *prose(100 + n, 18), *prose(2, 12)], n) for n in range(holders)]
-        assert not any(row.removed_words for row in _cleaned(spark, texts))
+        cut = [row for row in _cleaned(spark, texts) if row.removed_words]
+        assert [row.doc_id for row in cut] == [number for number in by_chance if number < holders]
+        assert all(_repeats(texts[row.doc_id], texts[found.source_id]) for row in cut for found in row.passages)
     assert 200 <= counts[0] < 600 and counts[1] < 2.1 * counts[0]
 
 
