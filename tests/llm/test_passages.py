@@ -4,10 +4,12 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
-from banktremor.llm import bundles, leftovers, passages, queries
+from banktremor.llm import bundles, edit_bounds, leftovers, passages, queries
 from banktremor.llm.chaining import Match, PassageRules, Source, collinear_chains, edit_distance
 from banktremor.llm.passages import remove_repeated_passages
 from tests.comparing import ordered, rows_of
@@ -229,6 +231,52 @@ def test_doubling_the_holders_of_a_footer_doubles_the_alignments(spark, monkeypa
     assert 200 <= counts[0] < 600 and counts[1] < 2.1 * counts[0]
 
 
+def _stored(texts, first_id=0):
+    """Lists of word codes as one row, which serves as a bundle or as a block of leftovers."""
+    rows = [
+        {"bundle": 0, "id": number, "text_hash": 0, "skipped": 0, "codes": np.array(codes, "<u4").tobytes()}
+        for number, codes in enumerate(texts, first_id)
+    ]
+    (block,) = leftovers._blocks(1 << 30, [pa.RecordBatch.from_pylist(rows)])
+    return block.to_pylist()[0]
+
+
+@pytest.mark.parametrize("shared", [list(range(30)), [7] * 45], ids=["one line", "one word"])
+def test_texts_that_share_too_little_have_no_matches_listed(shared):
+    texts = [[*range(100 * n, 100 * n + 30), *shared, *range(100 * n + 30, 100 * n + 60)] for n in range(1, 201)]
+    copy = [code if at % 10 != 5 else 99 for at, code in enumerate(texts[42])]
+    block = leftovers._Block(_stored([*texts[100:], copy], 100), PassageRules())
+    source = bundles.Bundle(_stored(texts[:100]))
+    pairing = leftovers._Pairing(block, source, PassageRules())
+    here, there, _ = np.hstack(list(pairing._matches()))
+    assert set(zip(block.ids[block.owners[here]], source.ids[source.owners[there]])) == {(200, 42)}
+    assert {(own_id, found[2]) for own_id, _, (found,) in pairing.passages()} == {(200, 42)}
+
+
+@settings(deadline=None, database=None)
+@given(strategies.integers(0, 10**6), strategies.sampled_from([PassageRules(), SMALL, PassageRules(20, 1.0)]))
+def test_the_edit_bounds_keep_every_passage_with_as_many_edits_as_allowed(seed, rules):
+    draw = random.Random(seed)
+    size, n_codes = draw.randint(rules.min_words, 2 * rules.min_words), draw.choice([3, 30, 10**6])
+    passage = draw.choices(range(n_codes), k=size)
+    origin, n_edits = list(passage), max(edits for edits in range(size) if rules.allows(size, edits))
+    for at in sorted(draw.sample(range(1, size - 1), n_edits), reverse=True):
+        origin[at : at + 1] = draw.choice([[], [10**7 + at], [origin[at], 10**7 + at]])
+    filler = list(range(10**8, 10**8 + draw.choice([0, 1, 60])))
+    stretches = edit_bounds.Stretches(bundles.Bundle(_stored([[10**9] * 60, filler + passage + filler], 2)))
+    source = bundles.Bundle(_stored([[10**9 + 1] * 60, origin]))
+    sources = edit_bounds.Sources(source, np.array([0, 60 + draw.randrange(len(origin) - 3)]), rules)
+    assert list(edit_bounds.may_repeat_any(stretches, source, rules)) == [False, True]
+    assert list(sources.may_be_repeated(stretches, np.array([0, 1, 1]), np.array([1, 0, 1]))) == [False, False, True]
+
+
+@settings(deadline=None, database=None)
+@given(*[strategies.lists(strategies.integers(0, 2**64 - 1), max_size=60)] * 2)
+def test_positions_equal_a_plain_search(values, among):
+    found = bundles.positions_among(np.array(values + among, np.uint64), np.array(among, np.uint64))
+    assert list(found) == [among.index(value) if value in among else -1 for value in values + among]
+
+
 def test_very_long_near_copies_align_from_end_to_end(spark):
     long, looping = prose(5, 120_000), prose(6, 7) * 3_000
     texts = [long, _edited(long, set(range(100, 120_000, 150))), looping, _edited(looping, {9, 40, 5_000, 5_020})]
