@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
-from banktremor.llm import bundles, edit_bounds, leftovers, passages, queries
+from banktremor.llm import bundles, edit_bounds, leads, leftovers, passages, queries
 from banktremor.llm.chaining import Match, PassageRules, Source, collinear_chains, edit_distance
 from banktremor.llm.passages import remove_repeated_passages
 from tests.comparing import ordered, rows_of
@@ -253,6 +254,33 @@ def test_texts_that_share_too_little_have_no_matches_listed(shared):
     assert {(own_id, found[2]) for own_id, _, (found,) in pairing.passages()} == {(200, 42)}
 
 
+def test_the_edit_tables_do_not_grow_with_a_run_of_one_word(monkeypatch):
+    """A short run matches a long one at every place, but can only go on at its ends. Here it does so at the last."""
+    rules, tail, read, tables = PassageRules(), list(range(200, 210)), leftovers._words_at, []
+
+    def counted(bundle, places, offsets, filler):
+        tables[-1] += len(places) if len(offsets) > 2 * rules.most_edits else 0
+        return read(bundle, places, offsets, filler)
+
+    monkeypatch.setattr(leftovers, "_words_at", counted)
+    block = leftovers._Block(_stored([[*range(100, 130), *[7] * 45, 99, *tail]], 1), rules)
+    for run in (200, 2_000):
+        tables.append(0)
+        source = bundles.Bundle(_stored([[*range(300, 330), *[7] * run, 98, *tail]]))
+        found = [passage for *_, (passage,) in leftovers._Pairing(block, source, rules).passages()]
+        assert [passage[:3] for passage in found] == [(30, 86, 0)]
+    assert 0 < tables[0] == tables[1] < 200
+
+
+@settings(deadline=None, database=None)
+@given(strategies.lists(strategies.tuples(PLACES, PLACES)), strategies.sampled_from([-20, 2**60]), PLACES)
+def test_hits_are_split_as_by_a_plain_sort_however_large_their_locations(hits, shift, gap):
+    groups, values = np.array(hits, np.int64).reshape(-1, 2).T
+    order, breaks = leads._split(groups, values + shift, gap)
+    assert [hits[number] for number in order] == sorted(hits)
+    assert list(breaks) == [a[0] != b[0] or b[1] - a[1] > gap for a, b in pairwise(sorted(hits))]
+
+
 @settings(deadline=None, database=None)
 @given(strategies.integers(0, 10**6), strategies.sampled_from([PassageRules(), SMALL, PassageRules(20, 1.0)]))
 def test_the_edit_bounds_keep_every_passage_with_as_many_edits_as_allowed(seed, rules):
