@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
-from banktremor.llm import bundles, edit_bounds, leads, leftovers, passages, queries
+from banktremor.llm import bundles, chaining, edit_bounds, leads, leftovers, passages, queries
 from banktremor.llm.chaining import Match, PassageRules, Source, collinear_chains, edit_distance
 from banktremor.llm.passages import remove_repeated_passages
 from tests.comparing import ordered, rows_of
@@ -242,6 +242,56 @@ def _stored(texts, first_id=0):
     return block.to_pylist()[0]
 
 
+def test_new_words_before_a_cut_are_not_paired_with_the_corpus(spark, monkeypatch):
+    """Only the last text could hold a passage before its cut, as it joins two earlier fragments there."""
+    footer, pieces, blocks, pair = prose(1, 120), [prose(2, 40), prose(3, 40)], [], passages.leftover_pairings
+
+    def watched(*arguments):
+        pairings = pair(*arguments)
+        blocks.extend(row.block.asDict() for row in pairings.collect() if row.block)
+        return pairings
+
+    monkeypatch.setattr(passages, "leftover_pairings", watched)
+    openings = [*(prose(100 + n, 90) for n in range(30)), sum(pieces, [])]
+    cleaned = _cleaned(spark, [*pieces, footer, *(words + footer for words in openings)])
+    assert [row.removed_words for row in cleaned] == [0] * 3 + [120] * 31
+    assert {own_id for block in blocks for own_id in bundles.Bundle(block).ids} == {33}
+
+
+@settings(deadline=None, database=None)
+@given(strategies.integers(0, 10**6), strategies.sampled_from([PassageRules(), SMALL, PassageRules(20, 1.0)]))
+def test_a_passage_that_ends_at_a_cut_stays_open_with_as_many_edits_as_allowed(seed, rules):
+    draw, k = random.Random(seed), rules.exact_words
+    size = draw.randint(rules.min_words, 2 * rules.min_words)
+    n_edits, stops = max(edits for edits in range(size) if rules.allows(size, edits)), np.full(size + 62, size + 60)
+    for at in draw.sample(range(1, size - 1), n_edits):
+        novel = np.arange(max(at - k + 1, 0), at + 1)
+        stops[novel] = novel + k - 1
+    bundle = bundles.Bundle(_stored([range(size + 60)]))
+    assert list(leftovers._open_stretches(bundle, stops, [(size, size + 60)], rules)) == [(0, size)]
+
+
+def test_a_task_receives_and_indexes_each_block_once(spark, monkeypatch):
+    """Each block repeats the text of every bundle, and must meet those up to its own, in whatever order they come."""
+    texts, indexed, index = [range(100 * n, 100 * n + 60) for n in range(6)], [], leftovers._Block
+    sources = [_stored([texts[n]], n) | {"bundle": n} for n in (5, 0, 3, 1, 4, 2)]
+    blocks = [_stored(texts, 10 * (n + 1)) | {"bundle": last} for n, last in enumerate([2, 2, 5])]
+    tables = (spark.createDataFrame(rows, leftovers._BLOCK).coalesce(1) for rows in (blocks, sources))
+    pairings = leftovers._paired(*tables).toArrow()
+    monkeypatch.setattr(leftovers, "_Block", lambda row, rules: indexed.append(row["bundle"]) or index(row, rules))
+    found = leftovers.leftover_passages(PassageRules(), pairings.to_batches(2))
+    expected = [(first + n, n) for first, last in [(10, 2), (20, 2), (30, 5)] for n in range(last + 1)]
+    assert sorted((own_id, passage[2]) for own_id, _, (passage,) in found) == expected
+    assert len(pairings["block"].drop_null()) == 3 and indexed == [2, 2, 5]
+
+
+@settings(deadline=None, database=None)
+@given(strategies.lists(strategies.integers(0, 2**32 - 1), max_size=20), strategies.integers(1, 9))
+def test_runs_have_the_same_hashes_with_and_without_tables_of_powers(codes, k):
+    codes = np.array(codes, np.uint32)
+    assert list(chaining.run_hashes(codes, k)) == list(chaining.kmer_hasher(codes)(np.arange(len(codes) - k + 1), k))
+
+
 @pytest.mark.parametrize("shared", [list(range(30)), [7] * 45], ids=["one line", "one word"])
 def test_texts_that_share_too_little_have_no_matches_listed(shared):
     texts = [[*range(100 * n, 100 * n + 30), *shared, *range(100 * n + 30, 100 * n + 60)] for n in range(1, 201)]
